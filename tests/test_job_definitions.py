@@ -1,0 +1,57 @@
+"""The loading, quality, identity, batch and streaming queries against their SQL definitions."""
+
+import pytest
+
+from tallyhouse.identity import queries as identity
+from tallyhouse.models import queries as models
+from tallyhouse.plans import queries as plans
+from tallyhouse.quality import queries as quality
+from tallyhouse.sources import queries as sources
+from tallyhouse.streaming import queries as streaming
+from tests.helpers import assert_matches_definition
+
+QUERIES = [
+    sources.csv_load_records,
+    sources.csv_round_trip,
+    quality.clean_sales,
+    quality.null_profile,
+    quality.repeated_key_audit,
+    quality.csv_header_check,
+    quality.csv_schema_inference,
+    quality.csv_load_profile,
+    identity.item_attribute_history,
+    identity.item_code_families,
+    identity.supplier_networks,
+    identity.supplier_name_matches,
+    models.transfer_demand_fit,
+    plans.csv_clean_to_table,
+    plans.csv_resend_replace,
+    plans.corrections_merge,
+    plans.corrections_report_impact,
+    plans.monthly_report_refresh,
+    streaming.stream_clean_feed,
+    streaming.stream_sales_spike_alerts,
+    streaming.stream_year_monthly_sales,
+    streaming.stream_supplier_leaderboard,
+    streaming.stream_daily_channel_sales,
+    streaming.stream_item_year_to_date,
+    streaming.stream_corrections_upsert,
+    streaming.stream_csv_ingest,
+]
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_definition(spark, data_dir, query):
+    assert_matches_definition(query(spark, data_dir), query.__name__, data_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_session_settings_do_not_change_a_query(spark, awkward_dir, query, configure, as_if_large):
+    configure(
+        {
+            "spark.sql.ansi.enabled": "false",
+            "spark.sql.caseSensitive": "true",
+            "spark.sql.session.timeZone": "Pacific/Auckland",
+        }
+    )
+    assert_matches_definition(query(spark, awkward_dir), query.__name__, awkward_dir)

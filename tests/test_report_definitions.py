@@ -1,0 +1,66 @@
+"""Every exact report against its SQL definition."""
+
+import pytest
+
+from tallyhouse.definitions import sql_definition
+from tallyhouse.reports import queries
+from tests.helpers import assert_matches_definition, assert_same_rows, rows_of, run_sql
+
+ORDERED = [
+    queries.yearly_sales,
+    queries.monthly_sales,
+    queries.year_monthly_sales,
+    queries.month_growth,
+    queries.month_growth_lead,
+    queries.cummulative_sales,
+    queries.top_suppliers,
+    queries.supplier_market_share,
+    queries.item_per_supplier,
+    queries.top_supplier_item_combinations,
+    queries.top_suppliers_per_year,
+    queries.top_items,
+    queries.bottom_items,
+    queries.item_type_sales,
+    queries.channel_by_item_type,
+    queries.transfer_analysis,
+]
+UNORDERED = [
+    queries.overall_metrics,
+    queries.sales_distribution,
+    queries.kpi_summary,
+    queries.sales_subtotals,
+    queries.item_month_growth,
+    queries.item_type_year_over_year,
+    queries.supplier_scorecard,
+    queries.supplier_trailing_year,
+    queries.supplier_concentration,
+    queries.supplier_growth_bridge,
+    queries.top_items_per_year_by_item,
+    queries.item_pareto_classes,
+    queries.item_net_retail_balance,
+    queries.item_sales_outliers,
+    queries.sales_comparison,
+    queries.top_items_per_year,
+    queries.sales_percentiles,
+]
+
+
+@pytest.mark.parametrize("query", ORDERED + UNORDERED)
+def test_report_matches_its_definition(spark, data_dir, query):
+    assert_matches_definition(query(spark, data_dir), query.__name__, data_dir, query in ORDERED)
+
+
+@pytest.mark.parametrize("query", ORDERED + UNORDERED)
+def test_session_settings_do_not_change_a_report(spark, awkward_dir, query, configure, as_if_large):
+    configure({"spark.sql.ansi.enabled": "false", "spark.sql.caseSensitive": "true"})
+    result = query(spark, awkward_dir)
+    assert_matches_definition(result, query.__name__, awkward_dir, query in ORDERED)
+
+
+def test_record_ranks_match_their_definition_up_to_the_order_of_ties(spark, data_dir, as_if_large):
+    result = queries.record_ranks_per_year(spark, data_dir)
+    columns, expected = run_sql(sql_definition("record_ranks_per_year"), data_dir)
+    actual = rows_of(result)
+    assert result.dtypes == columns
+    assert_same_rows([row[:-1] for row in actual], [row[:-1] for row in expected])
+    assert_same_rows(*([(row[0], *row[-3:]) for row in rows] for rows in (actual, expected)))
