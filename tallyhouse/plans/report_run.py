@@ -17,7 +17,7 @@ from tallyhouse.operators.cleaning import clean_sales, conform_columns
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
 from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.csv_export import read_csv, write_csv
+from tallyhouse.sources.csv_export import export_report, import_report
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ class ReportRun:
 
     def _describe(self, report: str) -> DataFrame:
         schema = self.schemas[report]
-        export = read_csv(self.spark, report_folder(self.output, report), schema)
+        export = import_report(self.spark, report_folder(self.output, report), schema)
         amounts = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
         total = " + ".join(["0.0", *(f"coalesce(sum({name}), 0)" for name in amounts)])
         return export.agg(
@@ -87,12 +87,13 @@ def run_reports(
     output: str,
     source_format: str = "csv",
     reports: Reports = STANDARD_REPORTS,
+    single_file: bool = True,
 ) -> ReportRun:
     """Export each report to a folder of its own under ``output``, such as ``Overall_Metrics``.
 
     ``source`` is a CSV file or folder (``csv``), a Parquet table with one whole CSV file per
     row (``deliveries``) or a Parquet table of sales records (``parquet``). It is read and
-    cleaned once for all reports.
+    cleaned once for all reports. Without ``single_file`` a folder may hold several files.
 
     Any failure is raised. The summary file says ``succeeded`` only after the last export, and
     running the job again replaces every folder, including one that a stop left half written.
@@ -105,7 +106,7 @@ def run_reports(
     @inheritable_thread_target(spark)
     def export(name: str) -> StructType:
         report = reports[name](sales)
-        write_csv(report, report_folder(output, name), single_file=True)
+        export_report(report, report_folder(output, name), single_file)
         logger.info("Exported %s", name)
         return report.schema
 
@@ -139,7 +140,7 @@ def _load(spark: SparkSession, source: str, source_format: str, output: str) ->
         csv = CsvFiles.from_path(spark, source)
     else:
         csv = CsvFiles.from_deliveries(spark.read.parquet(source).select(*DELIVERY_SCHEMA.names))
-    write_csv(csv.rejected(), f"{output}/{REJECTED_FILES}")
+    export_report(csv.rejected(), f"{output}/{REJECTED_FILES}", single_file=False)
     return csv.records().select(*SALES_COLUMNS)
 
 

@@ -5,3 +5,4 @@ SELECT * REPLACE (
 )
 FROM {{record_ranks_per_year}}
 WHERE sales_rank <= 10
+ORDER BY year, sales_row_number

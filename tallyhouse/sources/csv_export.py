@@ -1,4 +1,8 @@
-"""Writing tables and reports as headed CSV files, and reading such exports back."""
+"""Writing tables and reports as headed CSV files, and reading such exports back.
+
+An export replaces the content of its folder and has a header even without rows. Line breaks in
+text become spaces: with one record per line, the files can be read back in parallel splits.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,35 +14,45 @@ from tallyhouse.operators.cleaning import conform_columns
 from tallyhouse.schema import MEASURES
 from tallyhouse.sources.csv_files import parsed_numbers
 
+# On reading, a file whose header differs from the others' fails instead of being misread.
+_SALES_OPTIONS = DIALECT | {"header": "true", "enforceSchema": "false"}
 
-def write_csv(rows: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace the content of ``folder`` with ``rows``. Even an empty export has its header.
+# Reports tell names apart that differ only in padding, so their text is not trimmed.
+_REPORT_OPTIONS = _SALES_OPTIONS | {
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-    Text is trimmed and its line breaks become spaces: with one record per line, the files can
-    be read back in parallel splits. ``single_file`` keeps the order of ``rows`` and sends them
-    through one task for the writing only, so it is meant for reports, not for full tables.
-    """
-    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    rows = rows.withColumns({name: F.regexp_replace(name, r"[\r\n]", " ") for name in texts})
-    if single_file:
-        numbered = rows.withColumn("_position", F.monotonically_increasing_id())
-        rows = numbered.repartition(1).sortWithinPartitions("_position").drop("_position")
-    rows.write.mode("overwrite").options(header=True, **DIALECT).csv(folder)
+
+def export_sales(records: DataFrame, folder: str) -> None:
+    """Write raw sales records in parallel, trimmed; a measure that is no amount is left empty."""
+    amounts = {name: to_amount(F.col(name)) for name in MEASURES}
+    _overwrite(records.withColumns(amounts), folder, _SALES_OPTIONS)
 
 
-def read_csv(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder whose files share one header; a file with another header fails the read.
+def import_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what :func:`export_sales` wrote, binding the columns by their header names."""
+    text = spark.read.options(**_SALES_OPTIONS).csv(folder)
+    return conform_columns(text.withColumns(parsed_numbers()))
 
-    Without a ``schema`` the columns are text, named as in the header.
+
+def export_report(report: DataFrame, folder: str, single_file: bool = True) -> None:
+    """Write a report in its own order, as one file or, if it is large, as several in parallel.
+
+    Either way it is computed in parallel; only the finished rows meet in the task that writes.
     """
-    return spark.read.options(header=True, enforceSchema=False, **DIALECT).csv(folder, schema)
+    if single_file:
+        numbered = report.withColumn("_position", F.monotonically_increasing_id())
+        report = numbered.repartition(1).sortWithinPartitions("_position").drop("_position")
+    _overwrite(report, folder, _REPORT_OPTIONS)
 
 
-def export_sales(records: DataFrame, folder: str) -> None:
-    """Write raw sales records in parallel; a measure that is no exact amount is left empty."""
-    write_csv(records.withColumns({name: to_amount(F.col(name)) for name in MEASURES}), folder)
+def import_report(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read what :func:`export_report` wrote."""
+    return spark.read.options(**_REPORT_OPTIONS).csv(folder, schema)
 
 
-def import_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Read what :func:`export_sales` wrote, binding the columns by their header names."""
-    return conform_columns(read_csv(spark, folder).withColumns(parsed_numbers()))
+def _overwrite(rows: DataFrame, folder: str, options: dict[str, str]) -> None:
+    texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+    lines = rows.withColumns({name: F.regexp_replace(name, r"[\r\n]", " ") for name in texts})
+    lines.write.mode("overwrite").options(**options).csv(folder)

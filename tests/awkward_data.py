@@ -69,6 +69,7 @@ def _records(chance):
     records += [(2021, 6, "ACME CO", "0000000", "OPEN ITEM", "SODA", 9e5, 1.0, 0.5)] * 700
     records += [(2022, 5, name, "ZERO", "NONE", "SUPPLIES", 0.0, 3.0, None) for name in SUPPLIERS]
     records += [(2023, 1, "A", "BACK", "CRATE", "CRATES", -4.0, -1.0, 4.0)]
+    records += [(2019, 1, "CHAIN 0", "H0", None, "TEA", 3.0, 0.0, 0.0)]
     records += [(None,) * 9] * 3
     # Chains of handed-over items and of renamed codes.
     for step in range(40):

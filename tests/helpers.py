@@ -1,13 +1,17 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs, comparing results and stopping jobs."""
 
 import math
+from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
+import pytest
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.functions.money import as_doubles
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.schema import SALES_SCHEMA
+from tallyhouse.sources.stored_table import StoredTable
 from tests.awkward_data import TABLES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
@@ -75,3 +79,35 @@ def _same(found, wanted):
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6f}" if isinstance(value, float) else "" for value in row]
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(write_number):
+    """Let the block's n-th write to a stored table lose its files midway, and stop the job there."""
+    writes = []
+
+    def fragile(write):
+        def write_or_stop(table, *arguments):
+            before = set(Path(table.path).rglob("*.parquet"))
+            write(table, *arguments)
+            writes.append(table.path)
+            if len(writes) == write_number:
+                for path in sorted(set(Path(table.path).rglob("*.parquet")) - before)[::2]:
+                    path.unlink()
+                raise Stopped
+
+        return write_or_stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("_write", "_write_folder"):
+            patch.setattr(StoredTable, name, fragile(getattr(StoredTable, name)))
+        yield
+
+
+def data_files(folder):
+    """The Parquet files of a table; a rewritten file has a new name."""
+    return {path for path in Path(folder).rglob("*.parquet") if "_merge" not in path.parts}
