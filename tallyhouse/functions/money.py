@@ -1,7 +1,9 @@
 """Exact arithmetic on sales amounts.
 
-Amounts are decimals from cleaning to output, so a figure never depends on the order in which
-partitions are added up. Rounding is half away from zero, and dividing by zero gives null.
+A figure must not depend on the order in which partitions are added up, so nothing is summed as a
+double. Spark's wide decimals are exact but several times slower. Records therefore carry their
+amounts as whole millionths, in bigint columns whose names end in ``_micros``, and only sums
+become decimals. Rounding is half away from zero, and dividing by zero gives null.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 AMOUNT = "decimal(18,6)"
+MICROS_SUFFIX = "_micros"
 
 
 def to_amount(value: Column) -> Column:
@@ -16,31 +19,61 @@ def to_amount(value: Column) -> Column:
     return value.try_cast(AMOUNT)
 
 
-def to_cents(amount: Column | str) -> Column:
-    """An amount rounded to two decimals."""
-    return F.round(amount, 2)
+def to_micros(name: str) -> Column:
+    """The :func:`to_amount` of a column, in millionths.
+
+    A number of up to 15 digits that survives scaling there and back needs no decimal on the way.
+    """
+    number = f"try_cast(`{name}` AS double)"
+    scaled = f"rint({number} * 1e6)"
+    return F.expr(
+        f"""CASE
+            WHEN abs({number}) < 1e9 AND {scaled} / 1e6 = {number} THEN bigint({scaled})
+            WHEN abs({number}) <= 1e12 THEN bigint(try_cast(`{name}` AS {AMOUNT}) * 1000000)
+        END"""
+    )
+
+
+def from_micros(micros: Column) -> Column:
+    """Millionths as a decimal amount."""
+    return (micros * F.expr("0.000001")).cast("decimal(19,6)")
+
+
+def exact_sum(micros: str) -> Column:
+    """Aggregate: the sum of a column of millionths, as a decimal amount.
+
+    Whole units and their fractions are added up apart. That leaves room for 9e18 in sales and
+    9e12 records, where one plain bigint sum would overflow at 9e12 in sales.
+    """
+    if not micros.endswith(MICROS_SUFFIX):
+        raise ValueError(f"{micros} is not a column of millionths; add up decimals with F.sum")
+    return F.expr(f"sum({micros} div 1000000) + sum(bigint({micros} % 1000000)) * 0.000001")
+
+
+def rounded_sum(micros: str) -> Column:
+    """Aggregate: the :func:`exact_sum`, rounded to two decimals."""
+    return to_cents(exact_sum(micros))
 
 
-def rounded_sum(amount: Column | str) -> Column:
-    """Aggregate: the exact sum, rounded to two decimals."""
-    return to_cents(F.sum(amount))
+def rounded_mean(micros: str) -> Column:
+    """Aggregate: the exact mean per record, rounded to two decimals."""
+    return rounded_quotient(exact_sum(micros), F.count("*"))
 
 
-def rounded_mean(amount: Column | str) -> Column:
-    """Aggregate: the exact mean, rounded to two decimals."""
-    return rounded_quotient(F.sum(amount), F.count(amount))
+def to_cents(amount: Column | str) -> Column:
+    """A decimal amount rounded to two decimals."""
+    return F.round(amount, 2)
 
 
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
-    """The exact quotient, rounded once to two decimals.
+    """The exact quotient of two decimals, rounded once to two decimals.
 
-    Dividing wide decimals rounds to six places, and rounding that again would turn 0.0049996
-    into 0.01. Taking off the remainder first truncates to thousandths instead, which leaves
-    the final rounding unaffected.
+    Dividing the widest decimals rounds to six places, and rounding that again would turn
+    0.0049996 into 0.01. Shifting by four places makes the division's own rounding the only one.
     """
-    scaled = dividend * 1000
-    thousandths = F.try_divide(scaled - F.try_mod(scaled, divisor), divisor)
-    return to_cents(thousandths / 1000)
+    widest = "decimal(38,6)"
+    shifted = F.try_divide(dividend.cast(widest), divisor.cast(widest) * 10_000)
+    return to_cents(shifted * 10_000)
 
 
 def percent(part: Column, whole: Column) -> Column:
@@ -58,7 +91,27 @@ def ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 
+def as_decimals(rows: DataFrame) -> DataFrame:
+    """Turn every ``<amount>_micros`` column into the decimal ``<amount>``, as it is stored."""
+    names = _amount_names(rows)
+    amounts = {name: from_micros(F.col(name)) for name in names}
+    return rows.withColumns(amounts).withColumnsRenamed(names) if names else rows
+
+
 def as_doubles(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, as the last step before a result is handed out."""
-    decimals = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.expr(f"double(`{name}`)") for name in decimals})
+    """Turn millionths and decimals into doubles, as the last step before a result is handed out."""
+    names = _amount_names(rows)
+    # Dividing gives the nearest double as long as the millionths themselves fit into one.
+    doubles = {
+        name: F.expr(f"if(abs({name}) < 9e15, {name} / 1e6, double({name} * 0.000001))")
+        for name in names
+    }
+    for field in rows.schema:
+        if isinstance(field.dataType, DecimalType):
+            doubles.setdefault(field.name, F.expr(f"double(`{field.name}`)"))
+    return rows.withColumns(doubles).withColumnsRenamed(names)
+
+
+def _amount_names(rows: DataFrame) -> dict[str, str]:
+    in_micros = (name for name in rows.columns if name.endswith(MICROS_SUFFIX))
+    return {name: name.removesuffix(MICROS_SUFFIX) for name in in_micros}

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import percent, to_cents
+from tallyhouse.functions.money import exact_sum, percent, to_cents
 from tallyhouse.functions.names import plain_form, trading_form
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.operators.similarity import within_one_edit
 from tallyhouse.reports.suppliers import supplier_totals
+from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def resolve_firms(sales: DataFrame, min_overlap: float = 0.5) -> DataFrame:
     supplied = materialize(
         sales.where("supplier IS NOT NULL")
         .groupBy("supplier", "item_code")
-        .agg(F.count("*").alias("records"), F.sum("total_sales").alias("sales"))
+        .agg(F.count("*").alias("records"), exact_sum(TOTAL).alias("sales"))
         .withColumn("name", _name())
     )
     spellings = materialize(

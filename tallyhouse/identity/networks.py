@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import rounded_sum, to_cents
+from tallyhouse.functions.money import exact_sum, to_cents
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
 
@@ -29,7 +30,7 @@ def item_code_families(sales: DataFrame) -> DataFrame:
 
 def _linked_sales(sales: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
     """Per member: its component, the component's size, its own sales and the component's."""
-    pairs = materialize(sales.groupBy(member, *keys).agg(F.sum("total_sales").alias("sales")))
+    pairs = materialize(sales.groupBy(member, *keys).agg(exact_sum(TOTAL).alias("sales")))
     members = materialize(
         pairs.groupBy(member)
         .agg(F.sum("sales").alias("sales"))
@@ -37,7 +38,7 @@ def _linked_sales(sales: DataFrame, member: str, keys: Sequence[str]) -> DataFra
         .withColumn("root", F.coalesce("root", member))
     )
     components = members.groupBy("root").agg(
-        F.count("*").alias("members"), rounded_sum("sales").alias("joint_sales")
+        F.count("*").alias("members"), to_cents(F.sum("sales")).alias("joint_sales")
     )
     return lookup_join(members, measured(components), ["root"]).select(
         member, "root", "members", to_cents("sales"), "joint_sales"

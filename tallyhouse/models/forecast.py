@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.functions.periods import is_calendar_month, month_number, month_number_of, period_of
 from tallyhouse.models.seasonality import adjusted_history, season_factor
+from tallyhouse.schema import TOTAL
 
 # A month counts half as much towards an item's level as one this many months later.
 HALF_LIFE_MONTHS = 3
@@ -40,7 +42,7 @@ def item_sales_forecast(sales: DataFrame, year: int, month: int, horizon: int =
     actuals = (
         sales.where(is_calendar_month() & month_number().between(cutoff + 1, cutoff + horizon))
         .groupBy("item_code", month_number().cast("int").alias("period"))
-        .agg(F.sum("total_sales").alias("actual_sales"))
+        .agg(exact_sum(TOTAL).alias("actual_sales"))
     )
     return (
         forecasts.join(actuals, ["item_code", "period"], "left")

@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.functions.periods import is_calendar_month, month_number, period_of
+from tallyhouse.schema import TOTAL
 
 
 def like_for_like_index(sales: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def like_for_like_index(sales: DataFrame) -> DataFrame:
     items = (
         sales.where(is_calendar_month())
         .groupBy("item_code", month_number().alias("period"))
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
         .where("sales > 0")
         .groupBy("item_code")
         .agg(F.collect_list(F.struct("period", F.log("sales").alias("log_sales"))).alias("months"))

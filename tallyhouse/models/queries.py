@@ -4,7 +4,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import dropout, forecast, item_types, like_for_like, season_clusters, transfers
+from tallyhouse.models import (
+    dropout,
+    forecast,
+    item_types,
+    like_for_like,
+    season_clusters,
+    transfers,
+)
 from tallyhouse.reports.queries import run_report
 
 

@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.functions.periods import is_calendar_month
-from tallyhouse.schema import PERIOD
+from tallyhouse.schema import PERIOD, TOTAL
 from tallyhouse.sources.scratch import materialize
 
 Centres = Sequence[Sequence[float]]
@@ -57,7 +58,7 @@ def season_profiles(sales: DataFrame) -> DataFrame:
     return (
         sales.where(is_calendar_month())
         .groupBy("item_code", *PERIOD)
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
         .groupBy("item_code")
         .agg(F.expr(f"array_compact(array({means}))").alias("means"))
         .where("size(means) = 12 AND array_min(means) >= 0 AND array_max(means) > 0")

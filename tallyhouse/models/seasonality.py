@@ -5,8 +5,10 @@ from math import pi
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import exact_sum
 from tallyhouse.functions.periods import is_calendar_month, month_number
 from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
 # Every seasonal estimate starts from this many months without any season, to damp thin evidence.
@@ -54,7 +56,7 @@ def _item_months(sales: DataFrame) -> DataFrame:
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         sales.groupBy("item_code", month_number().alias("period"), "item_type")
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
         .repartition("item_code")
         .groupBy("item_code", "period")
         .agg(F.sum("sales").alias("sales"), F.max(F.upper("item_type")).alias("item_type"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.schema import RETAIL, TRANSFERS
+
 
 def transfer_demand_fit(sales: DataFrame) -> DataFrame:
     """Per item type, the least-squares line of transfers on retail sales and its R squared.
@@ -10,14 +12,14 @@ def transfer_demand_fit(sales: DataFrame) -> DataFrame:
     Whether a measure varies at all is decided on the exact amounts, where rounding noise in a
     variance cannot pass for a slope.
     """
-    transfers, retail = "retail_transfers", "retail_sales"
-    retail_varies = F.min(retail) < F.max(retail)
-    both_vary = retail_varies & (F.min(transfers) < F.max(transfers))
+    transfers, retail = F.col(TRANSFERS) / 1e6, F.col(RETAIL) / 1e6
+    retail_varies = F.min(RETAIL) < F.max(RETAIL)
+    both_vary = retail_varies & (F.min(TRANSFERS) < F.max(TRANSFERS))
     return sales.groupBy("item_type").agg(
         F.count("*").alias("total_records"),
         F.when(both_vary, F.regr_slope(transfers, retail)).when(retail_varies, 0.0).alias("slope"),
         F.when(both_vary, F.regr_intercept(transfers, retail))
-        .when(retail_varies, F.min(transfers).cast("double"))
+        .when(retail_varies, F.min(transfers))
         .alias("intercept"),
         F.when(both_vary, F.regr_r2(transfers, retail)).alias("r_squared"),
     )

@@ -5,9 +5,20 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import to_amount
+from tallyhouse.functions.money import MICROS_SUFFIX, to_micros
 from tallyhouse.functions.periods import year_month
-from tallyhouse.schema import ITEM, MEASURES, PERIOD, REQUIRED, SALES_COLUMNS
+from tallyhouse.schema import (
+    ITEM,
+    MEASURES,
+    NET_RETAIL,
+    PERIOD,
+    REQUIRED,
+    RETAIL,
+    SALES_COLUMNS,
+    TOTAL,
+    TRANSFERS,
+    WAREHOUSE,
+)
 
 
 class SalesSchemaError(ValueError):
@@ -44,14 +55,20 @@ def incompleteness() -> Column:
 def clean_sales(raw: DataFrame) -> DataFrame:
     """Keep the complete records, make their measures exact and add three derived columns.
 
-    A measure that is null, NaN, infinite or too large counts as 0. ``total_sales`` is retail
-    plus warehouse sales, ``net_retail_sales`` is retail sales less transfers. Text, repeated
-    rows and further columns stay as they are.
+    A measure that is null, NaN, infinite or too large counts as 0. Total sales are retail plus
+    warehouse sales, net retail sales are retail sales less transfers. All five amounts come in
+    millionths, such as ``total_sales_micros``; ``as_doubles`` and ``as_decimals`` turn them back
+    into plain amounts. Text, repeated rows and further columns stay as they are.
     """
-    measures = {name: F.coalesce(to_amount(F.col(name)), F.lit(0)) for name in MEASURES}
     derived = {
-        "total_sales": F.expr("retail_sales + warehouse_sales"),
+        TOTAL: F.expr(f"{RETAIL} + {WAREHOUSE}"),
         "year_month": year_month(),
-        "net_retail_sales": F.expr("retail_sales - retail_transfers"),
+        NET_RETAIL: F.expr(f"{RETAIL} - {TRANSFERS}"),
     }
-    return raw.where(is_complete()).withColumns(measures).withColumns(derived)
+    return (
+        raw.where(is_complete())
+        .drop("total_sales", "year_month", "net_retail_sales")
+        .withColumns({name: F.coalesce(to_micros(name), F.lit(0)) for name in MEASURES})
+        .withColumnsRenamed({name: name + MICROS_SUFFIX for name in MEASURES})
+        .withColumns(derived)
+    )

@@ -5,9 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import rounded_sum
+from tallyhouse.functions.money import exact_sum, from_micros, to_cents
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.schema import PERIOD
+from tallyhouse.schema import PERIOD, TOTAL
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import StoredTable
@@ -44,7 +44,7 @@ class MonthlyReport:
         if self.is_applied(HISTORY_LOAD):
             return
         entries = sales.groupBy(*PERIOD, "item_code").agg(
-            F.sum("total_sales").alias("sales"), F.count("*").alias("records")
+            exact_sum(TOTAL).alias("sales"), F.count("*").alias("records")
         )
         self.entries.replace_partitions(
             entries.withColumns({"record_id": F.lit(None), "load": F.lit(HISTORY_LOAD)})
@@ -56,13 +56,13 @@ class MonthlyReport:
         if self.is_applied(load):
             return
         postings = materialize(
-            clean_sales(feed).select("record_id", *PERIOD, "item_code", "total_sales").distinct()
+            clean_sales(feed).select("record_id", *PERIOD, "item_code", TOTAL).distinct()
         )
         # A redelivery is an exact copy, so it can only be among the entries of its own period.
         others = self.entries.read_partitions_of(postings).where(~F.col("load").isin(HISTORY_LOAD, load))
         new = postings.join(others, "record_id", "left_anti")
         self.entries.replace_partitions(
-            new.withColumns({"sales": F.col("total_sales"), "records": F.lit(1), "load": F.lit(load)})
+            new.withColumns({"sales": from_micros(F.col(TOTAL)), "records": F.lit(1), "load": F.lit(load)})
         )
         self._refresh(self.entries.read_partitions_of(postings), load)
 
@@ -73,7 +73,7 @@ class MonthlyReport:
     def _refresh(self, entries: DataFrame, load: str) -> None:
         """Upsert the periods of ``entries``, and the running sums of the rest of their years."""
         recounted = entries.groupBy(*PERIOD).agg(
-            rounded_sum("sales").alias("total_sales"),
+            to_cents(F.sum("sales")).alias("total_sales"),
             F.count_distinct("item_code").alias("distinct_items_sold"),
             F.sum("records").alias("total_records"),
             F.count("record_id").alias("feed_records"),

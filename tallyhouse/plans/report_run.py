@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from tallyhouse.functions.money import as_decimals
 from tallyhouse.operators.cleaning import clean_sales, conform_columns
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
 from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
@@ -105,7 +106,7 @@ def run_reports(
 
     @inheritable_thread_target(spark)
     def export(name: str) -> StructType:
-        report = reports[name](sales)
+        report = as_decimals(reports[name](sales))
         export_report(report, report_folder(output, name), single_file)
         logger.info("Exported %s", name)
         return report.schema

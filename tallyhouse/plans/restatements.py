@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import as_decimals, exact_sum
 from tallyhouse.operators.corrections import invalid_corrections, latest_per_key, valid_corrections
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import with_ranks
-from tallyhouse.schema import CLEAN_SALES_DDL, CORRECTION_SCHEMA, PERIOD, RECORD_KEY
+from tallyhouse.schema import CLEAN_SALES_DDL, CORRECTION_SCHEMA, PERIOD, RECORD_KEY, TOTAL
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import StoredTable
 
@@ -37,7 +38,7 @@ class SalesHistory:
         refused = invalid_corrections(corrections).dropDuplicates(["correction_id"])
         self.quarantine.merge(refused.withColumn("issue_year", F.year("issued_at")), ["correction_id"])
 
-        incoming = materialize(latest_per_key(valid_corrections(corrections)))
+        incoming = materialize(as_decimals(latest_per_key(valid_corrections(corrections))))
         earlier = self.applied.read_partitions_of(incoming)
         rivals = lookup_join(earlier, incoming.select(*RECORD_KEY), RECORD_KEY, "left_semi")
         winners = materialize(latest_per_key(incoming.unionByName(rivals)))
@@ -48,18 +49,18 @@ class SalesHistory:
 def report_impact(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """The yearly supplier totals and ranks that the corrections would change, before and after."""
     winners = measured(
-        latest_per_key(valid_corrections(corrections)).select(*RECORD_KEY, "is_deleted", "total_sales")
+        latest_per_key(valid_corrections(corrections)).select(*RECORD_KEY, "is_deleted", TOTAL)
     )
     history = lookup_join(
-        sales.select(*RECORD_KEY, "total_sales"), winners.drop("total_sales"), RECORD_KEY, "left"
+        sales.select(*RECORD_KEY, TOTAL), winners.drop(TOTAL), RECORD_KEY, "left"
     ).selectExpr(
-        "year", "supplier", "total_sales AS before", "if(is_deleted IS NULL, total_sales, NULL) AS after"
+        "year", "supplier", TOTAL, f"if(is_deleted IS NULL, {TOTAL}, NULL) AS after_micros"
     )
-    upserts = winners.where("NOT is_deleted").selectExpr("year", "supplier", "NULL", "total_sales")
+    upserts = winners.where("NOT is_deleted").selectExpr("year", "supplier", "NULL", TOTAL)
     totals = (
         history.union(upserts)
         .groupBy("year", "supplier")
-        .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
+        .agg(exact_sum(TOTAL).alias("before"), exact_sum("after_micros").alias("after"))
         .unpivot(["year", "supplier"], ["before", "after"], "side", "sales")
         .where("sales IS NOT NULL")
     )

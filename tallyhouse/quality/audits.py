@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import RECORD_KEY, SALES_COLUMNS
+from tallyhouse.functions.money import from_micros
+from tallyhouse.schema import ITEM, PERIOD, RECORD_KEY, RETAIL, TRANSFERS, WAREHOUSE
 
 
 def repeated_key_audit(sales: DataFrame) -> DataFrame:
     """Keys recorded more than once, and how much of their sales comes from exact copies."""
-    total, copies = F.expr("retail_sales + warehouse_sales"), F.col("copies")
+    total, copies = from_micros(F.col(RETAIL) + F.col(WAREHOUSE)), F.col("copies")
     return (
-        sales.groupBy(*SALES_COLUMNS)
+        sales.groupBy(*PERIOD, *ITEM, RETAIL, TRANSFERS, WAREHOUSE)
         .agg(F.count("*").alias("copies"))
         .groupBy(*RECORD_KEY)
         .agg(

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import percent, rounded_mean, rounded_sum
 from tallyhouse.operators.ranking import in_order
+from tallyhouse.schema import RETAIL, TRANSFERS, WAREHOUSE
 
 
 def sales_comparison(sales: DataFrame) -> DataFrame:
     """One row: retail sales, warehouse sales, transfers and the retail share."""
     totals = sales.agg(
-        rounded_sum("retail_sales").alias("total_retail_sales"),
-        rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
-        rounded_sum("retail_transfers").alias("total_transfers"),
+        rounded_sum(RETAIL).alias("total_retail_sales"),
+        rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
+        rounded_sum(TRANSFERS).alias("total_transfers"),
     )
     return with_retail_percentage(totals)
 
@@ -20,8 +21,8 @@ def sales_comparison(sales: DataFrame) -> DataFrame:
 def channel_by_item_type(sales: DataFrame) -> DataFrame:
     """Retail against warehouse sales per item type, highest retail sales first."""
     totals = sales.groupBy("item_type").agg(
-        rounded_sum("retail_sales").alias("total_retail_sales"),
-        rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
+        rounded_sum(RETAIL).alias("total_retail_sales"),
+        rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
     )
     order = in_order(F.desc("total_retail_sales"), then_by=["item_type"])
     return with_retail_percentage(totals).orderBy(order)
@@ -30,12 +31,12 @@ def channel_by_item_type(sales: DataFrame) -> DataFrame:
 def transfer_analysis(sales: DataFrame) -> DataFrame:
     """Transfers to shops per item type. Returns and records without a transfer do not count."""
     return (
-        sales.where("retail_transfers > 0")
+        sales.where(F.col(TRANSFERS) > 0)
         .groupBy("item_type")
         .agg(
-            rounded_sum("retail_transfers").alias("total_retail_transfers"),
+            rounded_sum(TRANSFERS).alias("total_retail_transfers"),
             F.count("*").alias("transfer_records"),
-            rounded_mean("retail_transfers").alias("avg_transfers_per_record"),
+            rounded_mean(TRANSFERS).alias("avg_transfers_per_record"),
         )
         .orderBy(in_order(F.desc("total_retail_transfers"), then_by=["item_type"]))
     )

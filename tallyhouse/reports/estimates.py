@@ -5,8 +5,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import rounded_sum
-from tallyhouse.schema import MEASURES, PERIOD
+from tallyhouse.functions.money import as_doubles, rounded_sum
+from tallyhouse.schema import MEASURES, PERIOD, TOTAL
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, so 5% lies six deviations out.
 DISTINCT_SKETCH_BITS = 14
@@ -25,7 +25,7 @@ def approx_item_per_supplier(sales: DataFrame) -> DataFrame:
         F.hll_sketch_estimate(_distinct_sketch("item_code")).alias("distinct_items_supplied"),
         F.hll_sketch_estimate(_distinct_sketch("item_type")).alias("distinct_item_types"),
         F.count("*").alias("total_records"),
-        rounded_sum("total_sales").alias("total_sales_by_supplier"),
+        rounded_sum(TOTAL).alias("total_sales_by_supplier"),
     )
 
 
@@ -52,9 +52,8 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
 
 def approx_sales_distribution(sales: DataFrame) -> DataFrame:
     """Estimated median and tails of each measure per item type, with exact extremes."""
-    values = sales.select(
-        "item_type", _lane(), *(F.col(name).cast("double") for name in MEASURES)
-    ).unpivot(["item_type", "lane"], list(MEASURES), "measure", "value")
+    measures = as_doubles(sales).select("item_type", _lane(), *MEASURES)
+    values = measures.unpivot(["item_type", "lane"], list(MEASURES), "measure", "value")
     lanes = values.groupBy("item_type", "measure", "lane").agg(
         F.count("*").alias("records"),
         F.min("value").alias("least"),

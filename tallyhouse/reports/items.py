@@ -5,9 +5,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import percent, ratio, rounded_mean, rounded_sum, to_cents
+from tallyhouse.functions.money import (
+    exact_sum,
+    percent,
+    ratio,
+    rounded_mean,
+    rounded_sum,
+    to_cents,
+)
 from tallyhouse.operators.ranking import in_order, leaders, with_running_totals
-from tallyhouse.schema import ITEM, PERIOD
+from tallyhouse.schema import ITEM, NET_RETAIL, PERIOD, RETAIL, TOTAL, WAREHOUSE
 
 
 def top_items(sales: DataFrame, limit: int = 20) -> DataFrame:
@@ -15,10 +22,10 @@ def top_items(sales: DataFrame, limit: int = 20) -> DataFrame:
     return (
         sales.groupBy(*ITEM)
         .agg(
-            rounded_sum("total_sales").alias("total_sales"),
-            rounded_sum("retail_sales").alias("total_retail_sales"),
-            rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
-            rounded_mean("retail_sales").alias("avg_retail_sales"),
+            rounded_sum(TOTAL).alias("total_sales"),
+            rounded_sum(RETAIL).alias("total_retail_sales"),
+            rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
+            rounded_mean(RETAIL).alias("avg_retail_sales"),
         )
         .orderBy(in_order(F.desc("total_sales"), then_by=ITEM))
         .limit(limit)
@@ -29,7 +36,7 @@ def bottom_items(sales: DataFrame, limit: int = 10) -> DataFrame:
     """The worst-selling items; those with more returns than sales come first."""
     return (
         sales.groupBy(*ITEM)
-        .agg(rounded_sum("total_sales").alias("total_sales"))
+        .agg(rounded_sum(TOTAL).alias("total_sales"))
         .orderBy(in_order(F.asc("total_sales"), then_by=ITEM))
         .limit(limit)
     )
@@ -40,9 +47,9 @@ def item_type_sales(sales: DataFrame) -> DataFrame:
     return (
         sales.groupBy("item_type")
         .agg(
-            rounded_sum("total_sales").alias("total_sales"),
-            rounded_sum("retail_sales").alias("total_retail_sales"),
-            rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
+            rounded_sum(TOTAL).alias("total_sales"),
+            rounded_sum(RETAIL).alias("total_retail_sales"),
+            rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
             F.count_distinct("item_code").alias("distinct_items"),
             F.count_distinct("supplier").alias("distinct_suppliers"),
         )
@@ -52,7 +59,7 @@ def item_type_sales(sales: DataFrame) -> DataFrame:
 
 def top_items_per_year_by_item(sales: DataFrame, places: int = 10) -> DataFrame:
     """Each year's best-selling items by their yearly sums; ties all stay."""
-    item_years = sales.groupBy("year", *ITEM).agg(rounded_sum("total_sales").alias("total_sales"))
+    item_years = sales.groupBy("year", *ITEM).agg(rounded_sum(TOTAL).alias("total_sales"))
     return leaders(item_years, ["year"], "total_sales", places, "sales_rank")
 
 
@@ -64,7 +71,7 @@ def item_pareto_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
     """
     items = (
         sales.groupBy("item_code")
-        .agg(F.sum("total_sales").alias("sales"), F.lit(1).alias("items"))
+        .agg(exact_sum(TOTAL).alias("sales"), F.lit(1).alias("items"))
         .where("sales > 0")
     )
     order = in_order(F.desc("sales"), then_by=["item_code"])
@@ -91,7 +98,7 @@ def item_net_retail_balance(sales: DataFrame) -> DataFrame:
     lowest = F.min(F.struct("balance", *PERIOD))
     return (
         sales.groupBy("item_code", *PERIOD)
-        .agg(F.sum("net_retail_sales").alias("net"))
+        .agg(exact_sum(NET_RETAIL).alias("net"))
         .withColumn("balance", F.sum("net").over(history))
         .groupBy("item_code")
         .agg(
@@ -114,7 +121,7 @@ def item_sales_outliers(sales: DataFrame, min_months: int = 12, deviations: int
     median = F.col("median_sales")
     series = (
         sales.groupBy("item_code", *PERIOD)
-        .agg(F.sum("total_sales").alias("monthly_sales"))
+        .agg(exact_sum(TOTAL).alias("monthly_sales"))
         .groupBy("item_code")
         .agg(F.sort_array(F.collect_list(F.struct("monthly_sales", *PERIOD))).alias("months"))
         .where(F.size("months") >= min_months)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import rounded_mean, rounded_sum, to_cents
+from tallyhouse.functions.money import exact_sum, from_micros, rounded_mean, rounded_sum, to_cents
+from tallyhouse.schema import RETAIL, TOTAL, TRANSFERS, WAREHOUSE
 
 DRILL_DOWN = ("year", "item_type", "supplier")
 
@@ -11,10 +12,10 @@ DRILL_DOWN = ("year", "item_type", "supplier")
 def overall_metrics(sales: DataFrame) -> DataFrame:
     """One row: sales per channel, transfers, and how many items, suppliers and types there are."""
     return sales.agg(
-        rounded_sum("retail_sales").alias("total_retail_sales"),
-        rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
-        rounded_sum("total_sales").alias("total_sales"),
-        rounded_sum("retail_transfers").alias("total_retail_transfers"),
+        rounded_sum(RETAIL).alias("total_retail_sales"),
+        rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
+        rounded_sum(TOTAL).alias("total_sales"),
+        rounded_sum(TRANSFERS).alias("total_retail_transfers"),
         F.count_distinct("item_code").alias("distinct_items_sold"),
         F.count_distinct("supplier").alias("distinct_suppliers"),
         F.count_distinct("item_type").alias("distinct_item_types"),
@@ -25,19 +26,19 @@ def overall_metrics(sales: DataFrame) -> DataFrame:
 def sales_distribution(sales: DataFrame) -> DataFrame:
     """One row: mean, largest and smallest sales per record in each channel."""
     return sales.agg(
-        rounded_mean("retail_sales").alias("avg_retail_sales"),
-        to_cents(F.max("retail_sales")).alias("max_retail_sales"),
-        to_cents(F.min("retail_sales")).alias("min_retail_sales"),
-        rounded_mean("warehouse_sales").alias("avg_warehouse_sales"),
-        to_cents(F.max("warehouse_sales")).alias("max_warehouse_sales"),
-        to_cents(F.min("warehouse_sales")).alias("min_warehouse"),
+        rounded_mean(RETAIL).alias("avg_retail_sales"),
+        to_cents(from_micros(F.max(RETAIL))).alias("max_retail_sales"),
+        to_cents(from_micros(F.min(RETAIL))).alias("min_retail_sales"),
+        rounded_mean(WAREHOUSE).alias("avg_warehouse_sales"),
+        to_cents(from_micros(F.max(WAREHOUSE))).alias("max_warehouse_sales"),
+        to_cents(from_micros(F.min(WAREHOUSE))).alias("min_warehouse"),
     )
 
 
 def kpi_summary(sales: DataFrame) -> DataFrame:
     """One row of closing figures: unrounded overall sales, distinct items and suppliers."""
     return sales.agg(
-        F.sum("total_sales").alias("overall_sales"),
+        exact_sum(TOTAL).alias("overall_sales"),
         F.count_distinct("item_code").alias("distinct_items"),
         F.count_distinct("supplier").alias("distinct_suppliers"),
     )
@@ -50,15 +51,15 @@ def sales_subtotals(sales: DataFrame) -> DataFrame:
     cube multiplies its input by eight, so it starts from yearly item totals, not from records.
     """
     item_years = sales.groupBy(*DRILL_DOWN, "item_code").agg(
-        F.sum("retail_sales").alias("retail"),
-        F.sum("warehouse_sales").alias("warehouse"),
+        exact_sum(RETAIL).alias("retail"),
+        exact_sum(WAREHOUSE).alias("warehouse"),
         F.count("*").alias("records"),
     )
     subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DRILL_DOWN))
     cube = item_years.cube(*DRILL_DOWN).agg(
         F.when(subset == "", "all").otherwise(subset).alias("grouped_by"),
-        rounded_sum("retail").alias("total_retail_sales"),
-        rounded_sum("warehouse").alias("total_warehouse_sales"),
+        to_cents(F.sum("retail")).alias("total_retail_sales"),
+        to_cents(F.sum("warehouse")).alias("total_warehouse_sales"),
         to_cents(F.sum("retail") + F.sum("warehouse")).alias("total_sales"),
         F.count_distinct("item_code").alias("distinct_items"),
         F.sum("records").alias("total_records"),

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import from_micros
 from tallyhouse.operators.ranking import top_ranked, with_ranks, with_running_totals
+from tallyhouse.schema import TOTAL
 
 _RANK_NAMES = {
     "rank": "sales_rank",
@@ -16,13 +18,13 @@ _RANK_NAMES = {
 
 def record_ranks_per_year(sales: DataFrame) -> DataFrame:
     """Every record with its rank, dense rank and row number by total sales within its year."""
-    return with_ranks(sales, ["year"], "total_sales").withColumnsRenamed(_RANK_NAMES)
+    return with_ranks(sales, ["year"], TOTAL).withColumnsRenamed(_RANK_NAMES)
 
 
 def top_items_per_year(sales: DataFrame, places: int = 10) -> DataFrame:
     """Each year's largest records, with ties. It ranks single records, not sums per item."""
     return (
-        top_ranked(sales, ["year"], "total_sales", places)
+        top_ranked(sales, ["year"], TOTAL, places)
         .withColumns({name: F.col(name).cast("int") for name in _RANK_NAMES})
         .withColumnsRenamed(_RANK_NAMES)
         .orderBy("year", "sales_row_number")
@@ -38,17 +40,14 @@ def sales_percentiles(
     running counts over the distinct totals are all it takes.
     """
     group = ["year", "item_type"]
-    counts = sales.groupBy(*group, "total_sales").agg(F.count("*").alias("records"))
-    reached = {
-        f"p{share}": F.expr(f"running_records * 100 >= overall_records * {share}")
-        for share in percentiles
-    }
-    total = F.col("total_sales")
+    counts = sales.groupBy(*group, TOTAL).agg(F.count("*").alias("records"))
+
+    def percentile(share: int) -> Column:
+        reached = F.expr(f"running_records * 100 >= overall_records * {share}")
+        return from_micros(F.min(F.when(reached, F.col(TOTAL)))).alias(f"p{share}")
+
     return (
-        with_running_totals(counts, group, [total], ["records"])
+        with_running_totals(counts, group, [F.col(TOTAL)], ["records"])
         .groupBy(*group)
-        .agg(
-            F.sum("records").alias("total_records"),
-            *(F.min(F.when(condition, total)).alias(name) for name, condition in reached.items()),
-        )
+        .agg(F.sum("records").alias("total_records"), *map(percentile, percentiles))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import (
+    exact_sum,
     growth_percent,
     percent,
     ratio,
@@ -14,6 +15,7 @@ from tallyhouse.functions.money import (
 from tallyhouse.functions.periods import is_calendar_month, month_number, period_of, year_before
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import in_order, leaders, with_ranks
+from tallyhouse.schema import RETAIL, TOTAL, WAREHOUSE
 from tallyhouse.sources.scratch import materialize
 
 TRAILING_MONTHS = 12
@@ -28,9 +30,9 @@ def top_suppliers(sales: DataFrame, limit: int = 20) -> DataFrame:
 def supplier_totals(sales: DataFrame) -> DataFrame:
     """Sales, distinct items and records of every supplier."""
     return sales.groupBy("supplier").agg(
-        rounded_sum("total_sales").alias("total_sales"),
-        rounded_sum("retail_sales").alias("total_retail_sales"),
-        rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
+        rounded_sum(TOTAL).alias("total_sales"),
+        rounded_sum(RETAIL).alias("total_retail_sales"),
+        rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
         F.count_distinct("item_code").alias("distinct_items_sold"),
         F.count("*").alias("total_records"),
     )
@@ -38,7 +40,7 @@ def supplier_totals(sales: DataFrame) -> DataFrame:
 
 def supplier_market_share(sales: DataFrame, limit: int = 20) -> DataFrame:
     """The suppliers with the largest share: their rounded sales over all unrounded sales."""
-    suppliers = sales.groupBy("supplier").agg(F.sum("total_sales").alias("sales"))
+    suppliers = sales.groupBy("supplier").agg(exact_sum(TOTAL).alias("sales"))
     market = suppliers.agg(F.sum("sales")).scalar()
     order = in_order(F.desc("market_share_percent"), F.desc("supplier_sales"), then_by=["supplier"])
     return (
@@ -56,7 +58,7 @@ def item_per_supplier(sales: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("item_code").alias("distinct_items_supplied"),
             F.count_distinct("item_type").alias("distinct_item_types"),
-            rounded_sum("total_sales").alias("total_sales_by_supplier"),
+            rounded_sum(TOTAL).alias("total_sales_by_supplier"),
         )
         .orderBy(in_order(F.desc("distinct_items_supplied"), then_by=["supplier"]))
     )
@@ -70,9 +72,9 @@ def top_supplier_item_combinations(sales: DataFrame, limit: int = 20) -> DataFra
     return (
         sales.groupBy("supplier", "item_type")
         .agg(
-            rounded_sum("total_sales").alias("total_sales"),
+            rounded_sum(TOTAL).alias("total_sales"),
             F.count_distinct("item_code").alias("distinct_items"),
-            rounded_mean("total_sales").alias("avg_sales_per_item"),
+            rounded_mean(TOTAL).alias("avg_sales_per_item"),
         )
         .orderBy(in_order(F.desc("total_sales"), then_by=["supplier", "item_type"]))
         .limit(limit)
@@ -81,7 +83,7 @@ def top_supplier_item_combinations(sales: DataFrame, limit: int = 20) -> DataFra
 
 def top_suppliers_per_year(sales: DataFrame, places: int = 5) -> DataFrame:
     """Each year's leading suppliers; ties all stay."""
-    yearly = sales.groupBy("year", "supplier").agg(rounded_sum("total_sales").alias("total_sales"))
+    yearly = sales.groupBy("year", "supplier").agg(rounded_sum(TOTAL).alias("total_sales"))
     ranked = leaders(yearly, ["year"], "total_sales", places, "supplier_rank")
     return ranked.orderBy(in_order(then_by=["year", "supplier_rank", "supplier"]))
 
@@ -92,8 +94,8 @@ def supplier_scorecard(sales: DataFrame) -> DataFrame:
     yearly = materialize(
         sales.groupBy("year", "supplier")
         .agg(
-            F.sum("total_sales").alias("sales"),
-            F.sum("retail_sales").alias("retail"),
+            exact_sum(TOTAL).alias("sales"),
+            exact_sum(RETAIL).alias("retail"),
             F.count_distinct("item_code").alias("distinct_items"),
         )
         .withColumns({"total_sales": to_cents("sales"), "before": year_before("sales", history)})
@@ -127,7 +129,7 @@ def supplier_trailing_year(sales: DataFrame) -> DataFrame:
     events = (
         sales.where(is_calendar_month())
         .groupBy("supplier", "item_code", month_number().alias("now"))
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
         .withColumns({"enters": silent_before.cast("int"), "leaves": silent_after.cast("int")})
         .selectExpr(
             "supplier",
@@ -162,7 +164,7 @@ def supplier_concentration(sales: DataFrame) -> DataFrame:
     market = ["year", "item_type"]
     shares = (
         sales.groupBy(*market, "supplier")
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
         .where("sales > 0")
     )
     place = F.row_number().over(Window.partitionBy(*market).orderBy(F.desc("sales")))
@@ -210,7 +212,7 @@ def _against_year_before(sales: DataFrame, *keys: str) -> DataFrame:
     """Per key and year, the sales of that year (``later``) and the one before (``earlier``)."""
     return (
         sales.groupBy(*keys, "year")
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
         .selectExpr(
             *keys,
             "stack(2, bigint(year), sales, NULL, bigint(year) + 1, NULL, sales)"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import growth_percent, rounded_sum
 from tallyhouse.functions.periods import year_before, year_month
-from tallyhouse.schema import PERIOD
+from tallyhouse.schema import PERIOD, RETAIL, TOTAL, WAREHOUSE
 
 
 def yearly_sales(sales: DataFrame) -> DataFrame:
@@ -84,14 +84,14 @@ def item_type_year_over_year(sales: DataFrame) -> DataFrame:
 
 def monthly_totals(sales: DataFrame, *by: str) -> DataFrame:
     """Rounded ``monthly_sales`` per period and, if given, per further columns."""
-    return sales.groupBy(*by, *PERIOD).agg(rounded_sum("total_sales").alias("monthly_sales"))
+    return sales.groupBy(*by, *PERIOD).agg(rounded_sum(TOTAL).alias("monthly_sales"))
 
 
 def _sales_per(sales: DataFrame, *keys: str) -> DataFrame:
     return sales.groupBy(*keys).agg(
-        rounded_sum("retail_sales").alias("total_retail_sales"),
-        rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
-        rounded_sum("total_sales").alias("total_sales"),
+        rounded_sum(RETAIL).alias("total_retail_sales"),
+        rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
+        rounded_sum(TOTAL).alias("total_sales"),
         F.count_distinct("item_code").alias("distinct_items_sold"),
         F.count("*").alias("total_records"),
     )

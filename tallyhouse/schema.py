@@ -14,6 +14,13 @@ PERIOD = ("year", "month")
 ITEM = ("item_code", "item_description", "item_type", "supplier")
 MEASURES = ("retail_sales", "retail_transfers", "warehouse_sales")
 
+# The amounts of a clean record, each in whole millionths: the measures and two derived from them.
+RETAIL = "retail_sales_micros"
+TRANSFERS = "retail_transfers_micros"
+WAREHOUSE = "warehouse_sales_micros"
+TOTAL = "total_sales_micros"
+NET_RETAIL = "net_retail_sales_micros"
+
 # A record that lacks one of these cannot be placed in any report.
 REQUIRED = ("item_code", "year", "month")
 
@@ -35,7 +42,7 @@ SALES_SCHEMA = StructType(
 )
 SALES_COLUMNS = tuple(SALES_SCHEMA.fieldNames())
 
-# Cleaned records as they are stored: exact amounts and three derived columns.
+# Cleaned records as they are stored, with their amounts as decimals.
 CLEAN_SALES_DDL = """
     year int, month int, supplier string, item_code string, item_description string,
     item_type string, retail_sales decimal(18,6), retail_transfers decimal(18,6),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.money import as_decimals
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.sources import filesystem
 
@@ -30,13 +31,17 @@ class StoredTable:
         if not filesystem.exists(self.spark, self.path):
             return self._no_rows()
         self._publish()
-        return self._conform(self.spark.read.schema(self.ddl).parquet(self.path))
+        return self.conform(self.spark.read.schema(self.ddl).parquet(self.path))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """Only the partitions that ``rows`` fall into, by the partition columns that they have."""
         columns = [name for name in self.partition_by if name in rows.columns]
         return self.read().where(_folder(columns).isin(_folders_of(rows, columns)))
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and its types."""
+        return as_decimals(rows).to(StructType.fromDDL(self.ddl))
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, "static")
@@ -74,7 +79,7 @@ class StoredTable:
             return
         stored = self.read().where(_folder(self.partition_by).isin(touched))
         kept = lookup_join(stored, replacing.select(*keys), keys, "left_anti")
-        kept.unionByName(self._conform(rows)).write.mode("overwrite").parquet(self._staged_rows)
+        kept.unionByName(self.conform(rows)).write.mode("overwrite").parquet(self._staged_rows)
         filesystem.write_note(self.spark, self._pending_note, json.dumps(touched))
         self._publish()
 
@@ -98,19 +103,16 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = self._conform(rows).hint("rebalance", *self.partition_by)
+        balanced = self.conform(rows).hint("rebalance", *self.partition_by)
         writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
-        content = self._conform(rows).drop(*self.partition_by)
+        content = self.conform(rows).drop(*self.partition_by)
         content.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.ddl))
-
     def _no_rows(self) -> DataFrame:
-        return self._conform(self.spark.range(0).select().limit(0))
+        return self.conform(self.spark.range(0).select().limit(0))
 
 
 def _folder(columns: Sequence[str]) -> Column:

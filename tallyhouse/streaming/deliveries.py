@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import rounded_sum
+from tallyhouse.functions.money import to_cents
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans.csv_load import LOADED_SALES_DDL, QUARANTINE_DDL, parsed_records, quarantined
 from tallyhouse.schema import PERIOD
@@ -38,5 +38,5 @@ def ingested_by_period(sales: DataFrame) -> DataFrame:
         F.count_distinct("file_id").alias("files"),
         F.count("*").alias("total_records"),
         F.count_distinct("item_code").alias("distinct_items_sold"),
-        rounded_sum("total_sales").alias("total_sales"),
+        to_cents(F.sum("total_sales")).alias("total_sales"),
     )

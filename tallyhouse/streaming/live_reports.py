@@ -7,11 +7,11 @@ state holds exact sums; only the rows that a micro-batch changes are written out
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import percent, rounded_sum, to_cents
+from tallyhouse.functions.money import exact_sum, percent, rounded_sum, to_cents
 from tallyhouse.functions.periods import year_month
 from tallyhouse.operators.ranking import leaders
 from tallyhouse.reports.channels import with_retail_percentage
-from tallyhouse.schema import PERIOD
+from tallyhouse.schema import NET_RETAIL, PERIOD, RETAIL, TOTAL, WAREHOUSE
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.postings import clean_postings
 from tallyhouse.streaming.runner import LiveTable, start_batches, start_upserts
@@ -45,17 +45,16 @@ def start_year_monthly_sales(
     Distinct items are counted as first sightings in a period, which keeps one small state
     entry per item rather than one large set per period.
     """
-    amounts = ("retail_sales", "warehouse_sales", "total_sales")
-    postings = clean_postings(feed, *PERIOD, "item_code", *amounts)
+    postings = clean_postings(feed, *PERIOD, "item_code", RETAIL, WAREHOUSE, TOTAL)
     sightings = postings.select(*PERIOD, "item_code").dropDuplicates()
     report = (
         postings.drop("item_code")
         .unionByName(sightings, allowMissingColumns=True)
         .groupBy(*PERIOD)
         .agg(
-            rounded_sum("retail_sales").alias("total_retail_sales"),
-            rounded_sum("warehouse_sales").alias("total_warehouse_sales"),
-            rounded_sum("total_sales").alias("total_sales"),
+            rounded_sum(RETAIL).alias("total_retail_sales"),
+            rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
+            rounded_sum(TOTAL).alias("total_sales"),
             F.count("item_code").alias("distinct_items_sold"),
             F.count("record_id").alias("total_records"),
         )
@@ -82,9 +81,9 @@ def start_supplier_leaderboard(
         board.replace_partitions(_leaderboard(totals.read_partitions_of(changed), places))
 
     supplier_sales = (
-        clean_postings(feed, *PERIOD, "supplier", "total_sales")
+        clean_postings(feed, *PERIOD, "supplier", TOTAL)
         .groupBy(*PERIOD, "supplier")
-        .agg(F.sum("total_sales").alias("sales"))
+        .agg(exact_sum(TOTAL).alias("sales"))
     )
     return LiveTable(start_batches(supplier_sales, update, folder, interval), board)
 
@@ -97,19 +96,18 @@ def start_daily_channel_sales(
     A posting received more than ``grace_hours`` after it was made is counted as late and adds
     no sales. Its own timestamps decide that, not a watermark, so batching has no effect.
     """
-    columns = ("posted_at", "received_at", "item_type", "retail_sales", "warehouse_sales")
+    columns = ("posted_at", "received_at", "item_type", RETAIL, WAREHOUSE)
     late = F.expr(f"received_at > posted_at + INTERVAL {grace_hours} HOURS")
-    on_time_sums = (
-        rounded_sum(F.when(late, 0).otherwise(F.col(name))).alias(f"total_{name}")
-        for name in ("retail_sales", "warehouse_sales")
-    )
+    on_time = {name: F.when(late, 0).otherwise(F.col(name)) for name in (RETAIL, WAREHOUSE)}
     days = (
         clean_postings(feed.where("posted_at IS NOT NULL"), *columns)
+        .withColumns(on_time)
         .groupBy(F.to_date("posted_at").alias("posting_day"), "item_type")
         .agg(
             F.count_if(~late).alias("on_time_records"),
             F.count_if(late).alias("late_records"),
-            *on_time_sums,
+            rounded_sum(RETAIL).alias("total_retail_sales"),
+            rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
         )
         .transform(with_retail_percentage)
         .withColumn("posting_year", F.year("posting_day"))
@@ -120,14 +118,14 @@ def start_daily_channel_sales(
 
 def start_item_year_to_date(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep every item's sales so far in each year, and the supplier of its latest posting."""
-    columns = ("item_code", *PERIOD, "received_at", "supplier", "total_sales", "net_retail_sales")
+    columns = ("item_code", *PERIOD, "received_at", "supplier", TOTAL, NET_RETAIL)
     latest = F.max(F.struct("month", "received_at", "record_id", "supplier"))
     item_years = (
         clean_postings(feed, *columns)
         .groupBy("item_code", "year")
         .agg(
-            rounded_sum("total_sales").alias("year_to_date_sales"),
-            rounded_sum("net_retail_sales").alias("net_retail_sales"),
+            rounded_sum(TOTAL).alias("year_to_date_sales"),
+            rounded_sum(NET_RETAIL).alias("net_retail_sales"),
             F.count("*").alias("total_records"),
             F.size(F.collect_set("month")).alias("active_months"),
             latest["supplier"].alias("latest_supplier"),

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import ratio
+from tallyhouse.functions.money import exact_sum, from_micros, ratio
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.joins import lookup_join
-from tallyhouse.schema import CLEAN_SALES_DDL
+from tallyhouse.schema import CLEAN_SALES_DDL, TOTAL
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.runner import LiveTable, once_per_id, start_batches, start_query
@@ -28,7 +28,7 @@ def start_clean_feed(feed: DataFrame, folder: str, interval: str | None = None)
     spark = feed.sparkSession
     table = StoredTable(spark, f"{folder}/postings", f"record_id bigint, {CLEAN_SALES_DDL}")
     postings = once_per_id(clean_sales(feed.drop("posted_at", "received_at")), "record_id")
-    writer = postings.writeStream.format("parquet").option("path", table.path)
+    writer = table.conform(postings).writeStream.format("parquet").option("path", table.path)
     return LiveTable(start_query(writer, spark, folder, interval), table)
 
 
@@ -51,18 +51,18 @@ def start_spike_alerts(
     if not filesystem.exists(spark, f"{baselines.path}/_SUCCESS"):
         baselines.overwrite(
             history.groupBy("item_code")
-            .agg(F.sum("total_sales").alias("history_sales"), F.count("*").alias("history_records"))
+            .agg(exact_sum(TOTAL).alias("history_sales"), F.count("*").alias("history_records"))
             .where((F.col("history_records") >= min_records) & (F.col("history_sales") > 0))
         )
     known_items = baselines.read()
     usual, records = F.col("history_sales"), F.col("history_records")
     # Multiplying by the count, rather than dividing, keeps the comparison exact.
-    scaled = F.col("total_sales") * records
+    scaled = from_micros(F.col(TOTAL)) * records
 
     def write_alerts(postings: DataFrame, batch_id: int) -> None:
         spikes = lookup_join(postings, known_items, ["item_code"]).where(scaled > usual * factor)
         figures = {"baseline_sales": ratio(usual, records), "ratio": ratio(scaled, usual)}
         alerts.write_partition(spikes.withColumns(figures), batch_id=batch_id)
 
-    postings = clean_postings(feed, "item_code", "supplier", "total_sales")
+    postings = clean_postings(feed, "item_code", "supplier", TOTAL)
     return LiveTable(start_batches(postings, write_alerts, folder, interval), alerts)

@@ -4,6 +4,7 @@ import random
 from decimal import Decimal
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money
@@ -50,11 +51,36 @@ def test_doubles_become_the_amounts_they_are_written_as(spark):
     ]
     values += [0.0000005, -0.0000005, 1.0000005, 0.1 + 0.2, -0.0, 999999999999.99, 5e-324]
     frame = spark.createDataFrame([(value,) for value in values], "value double")
-    for value, amount in frame.select("value", money.to_amount(F.col("value"))).collect():
+    converted = frame.select("value", money.to_amount(F.col("value")), money.to_micros("value"))
+    for value, amount, micros in converted.collect():
         assert amount == Decimal(repr(value)).quantize(Decimal("0.000001"), "ROUND_HALF_UP")
+        assert micros == amount.scaleb(6)
 
 
 def test_values_that_are_no_amounts_become_null(spark):
     values = [None, float("nan"), float("inf"), float("-inf"), 1e12, -1e12, 1e300]
     frame = spark.createDataFrame([(value,) for value in values], "value double")
     assert frame.where(money.to_amount(F.col("value")).isNotNull()).isEmpty()
+    assert frame.where(money.to_micros("value").isNotNull()).isEmpty()
+
+
+@pytest.mark.parametrize("kind", ["string", "decimal(18,6)"])
+def test_amounts_with_more_digits_than_a_double_survive_as_millionths(spark, kind):
+    texts = ["999999999999.999999", "-123456789012.345678", "999999999.999999", "0.000001", "0"]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    micros = frame.select(F.col("text").cast(kind)).select(money.to_micros("text").alias("x_micros"))
+    assert [row.x for row in money.as_decimals(micros).collect()] == list(map(Decimal, texts))
+    assert [row.x for row in money.as_doubles(micros).collect()] == list(map(float, texts))
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_sum_beyond_64_bits_of_millionths_is_exact(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
+    frame = spark.range(30_000).selectExpr("if(id % 3 = 0, -id, 999999999999999999) AS x_micros")
+    exact = sum(-n if n % 3 == 0 else 10**18 - 1 for n in range(30_000))
+    assert frame.agg(money.exact_sum("x_micros")).first()[0] == Decimal(exact).scaleb(-6)
+
+
+def test_only_millionths_are_summed_as_such():
+    with pytest.raises(ValueError, match="not a column of millionths"):
+        money.exact_sum("total_sales")
