@@ -1,12 +1,17 @@
-"""Command line: ``python -m tallyhouse report|query|list``."""
+"""Command line: ``python -m tallyhouse report|query|list``.
+
+Master, memory and the checkpoint folder come from Spark's own configuration.
+"""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
 from tallyhouse.identity import queries as identity
 from tallyhouse.models import queries as models
 from tallyhouse.plans import queries as plans
@@ -26,49 +31,104 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
     and inspect.signature(function).return_annotation is DataFrame
 }
 
+_SHOWN_WIDTH = 60
+
+
+class UsageError(ValueError):
+    """The arguments of a command do not fit together."""
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Master, memory and folders come from Spark's own configuration."""
+    """Run one command."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    if arguments.command == "list":
-        for name, query in QUERIES.items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
-    elif arguments.command == "report":
-        run_reports(_session(), arguments.source, arguments.output, arguments.format)
-    else:
-        query = QUERIES[arguments.name]
-        options = {"folder": arguments.folder} if arguments.folder else {}
-        if options and "folder" not in inspect.signature(query).parameters:
-            parser.error(f"{arguments.name} keeps no tables, so it takes no --folder")
-        result = query(_session(), arguments.data_dir, **options)
-        if arguments.save:
-            result.write.parquet(arguments.save)
-        else:
-            result.show(arguments.rows, truncate=60)
+    try:
+        arguments.run(arguments)
+    except UsageError as error:
+        parser.error(str(error))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Sales analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    report = commands.add_parser("report", help="export all standard reports as CSV")
+    report = commands.add_parser("report", help="export the standard reports as CSV")
+    report.set_defaults(run=_report)
     report.add_argument("source", help="where the sales are")
     report.add_argument("output", help="gets one folder per report")
     report.add_argument("--format", choices=SOURCE_FORMATS, default="csv", help="default: csv")
+    for mark, default in asdict(STANDARD_DIALECT).items():
+        report.add_argument(f"--{mark}", default=default, help=f"of the source; default: {default}")
+    report.add_argument("--many-files", action="store_true", help="write each report in parallel")
+    report.add_argument("--show", type=int, metavar="ROWS", help="print the top of each report")
 
     query = commands.add_parser("query", help="run one query on a data folder")
+    query.set_defaults(run=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder with the input tables")
-    query.add_argument("--folder", help="where a job keeps its tables and resumes from")
+    query.add_argument("options", nargs="*", metavar="option=value", help="see the list command")
     query.add_argument("--save", help="write the result to this new Parquet folder")
     query.add_argument("--rows", type=int, default=20, help="rows to show if it is not saved")
 
-    commands.add_parser("list", help="list the queries")
+    commands.add_parser("list", help="list the queries and their options").set_defaults(run=_list)
     return parser
 
 
+def _report(arguments: argparse.Namespace) -> None:
+    try:
+        dialect = Dialect(arguments.separator, arguments.quote, arguments.escape)
+    except ValueError as error:
+        raise UsageError(error) from error
+    run = run_reports(
+        _session(),
+        arguments.source,
+        arguments.output,
+        arguments.format,
+        single_file=not arguments.many_files,
+        dialect=dialect,
+    )
+    if arguments.show:
+        for name in run.schemas:
+            print(name)
+            run.exported(name).show(arguments.show, truncate=_SHOWN_WIDTH)
+
+
+def _query(arguments: argparse.Namespace) -> None:
+    query = QUERIES[arguments.name]
+    options = dict(_option(query, text) for text in arguments.options)
+    result = query(_session(), arguments.data_dir, **options)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.rows, truncate=_SHOWN_WIDTH)
+
+
+def _list(_arguments: argparse.Namespace) -> None:
+    for name, query in QUERIES.items():
+        options = (f" [{option}={value or '...'}]" for option, value in _defaults(query).items())
+        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}{''.join(options)}")
+
+
+def _defaults(query: Callable[..., DataFrame]) -> dict[str, int | str | None]:
+    """A query's options are its parameters after the session and the data folder."""
+    options = list(inspect.signature(query).parameters.values())[2:]
+    return {option.name: option.default for option in options}
+
+
+def _option(query: Callable[..., DataFrame], text: str) -> tuple[str, int | str]:
+    name, _, value = text.partition("=")
+    defaults = _defaults(query)
+    if name not in defaults or not value:
+        known = ", ".join(f"{option}=..." for option in defaults) or "no options"
+        raise UsageError(f"{query.__name__} takes {known}, not {text}")
+    if not isinstance(defaults[name], int):
+        return name, value
+    if not value.isdecimal():
+        raise UsageError(f"{name} must be a whole number, not {value}")
+    return name, int(value)
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("tallyhouse").getOrCreate()

@@ -1,77 +1,115 @@
 """Expressions that take CSV text apart: header, fields and typed values."""
 
+import re
+from dataclasses import astuple, dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_amount
 
-# The dialect of sales extracts, as options of Spark's CSV reader and writer.
-DIALECT = {
-    "sep": ",",
-    "quote": '"',
-    "escape": "\\",
-    "mode": "PERMISSIVE",
-    "nullValue": "",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    "dateFormat": "yyyy-MM-dd",
-}
-
 # Inferred types from narrowest to widest; text that fits none of them is a string.
 INFERRED_TYPES = ("int", "bigint", "double", "date")
 
-_UP_TO_HEADER_END = r"\A\uFEFF?\s*+([^\n]*+)"
-_FIELD_AND_COMMA = r'(\s*+"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"\s*+|[^,]*+),'
+# Every line is parsed into these text fields; its file's header says which column each one is.
+FIELDS = tuple(f"field_{index}" for index in range(16))
+
+# Spark's parser gives up at 20,480 fields, which a line of this size cannot reach.
+_SAFE_LINE_BYTES = 20_000
+
+_UP_TO_HEADER_END = r"\A\x{FEFF}?\s*+([^\n]*+)"
 _INTEGER = r"[+-]?\d++"
 _PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
 _DATE = r"\d{4}-\d{2}-\d{2}"
 
-# Lines up to this size are parsed in one go; Spark's parser stops at 20,480 fields.
-_DECLARED_FIELDS = 16
-_DECLARED_LINE_BYTES = 20_000
 
+@dataclass(frozen=True)
+class Dialect:
+    """How fields are separated and quoted. A record is always one line.
 
-def header_line(content: Column) -> Column:
-    """A file's first non-blank line, without byte-order mark; empty if there is none."""
-    return F.regexp_extract(content, _UP_TO_HEADER_END, 1)
+    For files that double their inner quotes, give the quote as ``escape`` too.
+    """
 
+    separator: str = ","
+    quote: str = '"'
+    escape: str = "\\"
 
-def lines_after_header(content: Column) -> Column:
-    """All lines below the header as an array, blank ones included."""
-    return F.split(F.regexp_replace(content, _UP_TO_HEADER_END, ""), "\n")
+    def __post_init__(self) -> None:
+        if any(len(mark) != 1 or mark.isspace() for mark in astuple(self)):
+            raise ValueError("separator, quote and escape must each be one visible character")
+        if self.separator in (self.quote, self.escape):
+            raise ValueError("the separator must differ from quote and escape")
 
+    def options(self) -> dict[str, str]:
+        """The dialect as options of Spark's CSV reader and writer: trimmed, empty is null."""
+        return {
+            "sep": self.separator,
+            "quote": self.quote,
+            "escape": self.escape,
+            "mode": "PERMISSIVE",
+            "nullValue": "",
+            "emptyValue": "",
+            "ignoreLeadingWhiteSpace": "true",
+            "ignoreTrailingWhiteSpace": "true",
+            "dateFormat": "yyyy-MM-dd",
+        }
 
-def is_blank(line: Column) -> Column:
-    """True for a line of nothing but white space."""
-    return ~line.rlike(r"\S")
+    def parse(self, line: Column, width: Column) -> Column:
+        """The :data:`FIELDS` of a line that :func:`fits_fields`, as a struct of unquoted texts."""
+        # Padding keeps well-formed lines off the parser's slow path for short records.
+        padded = F.concat(line, F.repeat(F.lit(self.separator), len(FIELDS) - width))
+        return F.from_csv(padded, ", ".join(f"{name} string" for name in FIELDS), self.options())
 
+    def cut(self, line: Column) -> Column:
+        """A line of any size as an array, cut at the separators outside quotes. Quotes stay."""
+        separator, quote, escape = map(re.escape, astuple(self))
+        inside = f"[^{quote}{escape}]*+"
+        escaped = escape + (quote if escape == quote else r"[\s\S]")
+        quoted = rf"\s*+{quote}{inside}(?:{escaped}{inside})*+{quote}\s*+"
+        field = f"({quoted}|[^{separator}]*+){separator}"
+        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
 
-def column_names(header: Column) -> Column:
-    """A header's names: trimmed, spaces turned into underscores, in upper case."""
+    def column_names(self, header: Column) -> Column:
+        """A header's names: trimmed, spaces turned into underscores, in upper case."""
 
-    def normalise(name: Column) -> Column:
-        trimmed = F.btrim(F.coalesce(name, F.lit("")), F.lit(" \t\n\v\f\r"))
-        return F.upper(F.translate(trimmed, " ", "_"))
+        def normalise(field: Column) -> Column:
+            unquoted = F.from_csv(field, "name string", self.options())["name"]
+            name = F.when(field.contains(self.quote), unquoted).otherwise(field)
+            trimmed = F.btrim(F.coalesce(name, F.lit("")), F.lit(" \t\n\v\f\r"))
+            return F.upper(F.translate(trimmed, " ", "_"))
 
-    return F.when(is_blank(header), F.array()).otherwise(F.transform(_fields(header), normalise))
+        names = F.transform(self.cut(header), normalise)
+        return F.when(is_blank(header), F.array()).otherwise(names)
 
 
-def line_fields(line: Column, width: Column) -> Column:
-    """The fields of a line below a header of ``width`` names, unquoted, null where empty.
+STANDARD_DIALECT = Dialect()
 
-    The array may be shorter or longer than ``width``; read it with ``get``.
-    """
-    schema = ", ".join(f"field_{index} string" for index in range(_DECLARED_FIELDS))
-    # Padding keeps well-formed lines off the parser's slow path for short records.
-    padded = F.concat(line, F.repeat(F.lit(","), _DECLARED_FIELDS - width))
-    in_one_go = F.transform(
-        F.array(F.from_csv(padded, schema, DIALECT)),
-        lambda record: F.array(*(record[f"field_{index}"] for index in range(_DECLARED_FIELDS))),
-    )[0]
-    fits = (width <= _DECLARED_FIELDS) & (F.octet_length(line) <= _DECLARED_LINE_BYTES)
-    return F.when(fits, in_one_go).otherwise(_fields(line))
+
+def up_to_header_end(content: Column) -> Column:
+    """The top of a file: any byte-order mark and blank lines, and then the header."""
+    return F.regexp_extract(content, _UP_TO_HEADER_END, 0)
+
+
+def header_line(top: Column) -> Column:
+    """The first non-blank line, without byte-order mark; empty if there is none."""
+    return F.regexp_extract(top, _UP_TO_HEADER_END, 1)
+
+
+def lines_below(top: Column, content: Column) -> Column:
+    """All lines of a file that follow its ``top`` as an array, blank ones included."""
+    body = F.substr(content.cast("binary"), F.octet_length(top) + 1)
+    return F.split(body.cast("string"), "\n")
+
+
+def is_blank(line: Column) -> Column:
+    """True for a line of nothing but white space."""
+    return ~line.rlike(r"\S")
+
+
+def fits_fields(line: Column, width: Column) -> Column:
+    """Whether a line below a header of ``width`` names can be parsed without being cut first."""
+    return (width <= len(FIELDS)) & (F.octet_length(line) <= _SAFE_LINE_BYTES)
 
 
 def parse_int(text: Column) -> Column:
@@ -89,20 +127,11 @@ def parse_amount(text: Column) -> Column:
 
 def fits_type(text: Column, type_name: str) -> Column:
     """Whether ``text`` is a value of one of the :data:`INFERRED_TYPES`."""
-    spelling = {
-        "int": _INTEGER,
-        "bigint": _INTEGER,
-        "double": f"{_PLAIN_NUMBER}(?:{_EXPONENT})?|NaN",
-        "date": _DATE,
-    }[type_name]
+    if type_name == "double":
+        return _matches(text, f"{_PLAIN_NUMBER}(?:{_EXPONENT})?|NaN")
+    spelling = _DATE if type_name == "date" else _INTEGER
     return _matches(text, spelling) & text.try_cast(type_name).isNotNull()
 
 
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a line of any width, cut at the commas outside quotes and parsed singly."""
-    pieces = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(pieces, lambda piece: F.from_csv(piece, "text string", DIALECT)["text"])

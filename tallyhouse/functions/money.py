@@ -50,16 +50,16 @@ def exact_sum(micros: str) -> Column:
     return F.expr(f"sum({micros} div 1000000) + sum(bigint({micros} % 1000000)) * 0.000001")
 
 
+def micros_sum(micros: str) -> Column:
+    """Aggregate: the :func:`exact_sum` in millionths again, ready to be summed further."""
+    return (exact_sum(micros) * 1_000_000).cast("decimal(26,0)")
+
+
 def rounded_sum(micros: str) -> Column:
     """Aggregate: the :func:`exact_sum`, rounded to two decimals."""
     return to_cents(exact_sum(micros))
 
 
-def rounded_mean(micros: str) -> Column:
-    """Aggregate: the exact mean per record, rounded to two decimals."""
-    return rounded_quotient(exact_sum(micros), F.count("*"))
-
-
 def to_cents(amount: Column | str) -> Column:
     """A decimal amount rounded to two decimals."""
     return F.round(amount, 2)

@@ -51,7 +51,7 @@ def resolve_firms(sales: DataFrame, min_overlap: float = 0.5) -> DataFrame:
         )
     )
     slips = _best_matches(_similar_names(spellings), supplied, min_overlap)
-    linked = slips.select(F.col("name").alias("link"), F.explode(F.array("name", "match")).alias("name"))
+    linked = slips.selectExpr("name AS link", "explode(array(name, match)) AS name")
     grouped = materialize(
         lookup_join(spellings, connected_components(linked, "name", ["link"]), ["name"], "left")
         .withColumn("root", F.coalesce("root", "name"))
@@ -106,7 +106,7 @@ def _similar_names(spellings: DataFrame) -> DataFrame:
         spellings.where(plain_form("name") != "")
         .groupBy("name")
         .agg(F.sum("records").alias("records"), F.min(trading_form("supplier")).alias("trading"))
-        .select("records", "name", F.explode(F.array_distinct(F.array("name", "trading"))).alias("form"))
+        .selectExpr("records", "name", "explode(array_distinct(array(name, trading))) AS form")
         .where("form != ''")
     )
     return (

@@ -15,7 +15,9 @@ from tallyhouse.sources.scratch import materialize
 def supplier_networks(sales: DataFrame) -> DataFrame:
     """Suppliers linked by shared or handed-over item codes, named after the least of them."""
     linked = _linked_sales(sales.where("supplier IS NOT NULL"), "supplier", ["item_code"])
-    return linked.toDF("supplier", "network", "network_suppliers", "supplier_sales", "network_sales")
+    return linked.toDF(
+        "supplier", "network", "network_suppliers", "supplier_sales", "network_sales"
+    )
 
 
 def item_code_families(sales: DataFrame) -> DataFrame:

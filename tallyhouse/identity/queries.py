@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.identity import firms, history, networks
+from tallyhouse.identity import firms, handovers, history, networks
 from tallyhouse.reports.queries import run_report
 
 
@@ -29,3 +29,8 @@ def supplier_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplier spelling's firm, with the supplier figures restated per firm."""
     return run_report(firms.supplier_identity_resolution, spark, data_dir)
+
+
+def supplier_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items each firm took over from each other firm, year by year."""
+    return run_report(handovers.supplier_handovers, spark, data_dir)

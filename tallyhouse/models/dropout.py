@@ -68,6 +68,7 @@ def _with_risk(current: DataFrame, training: DataFrame) -> DataFrame:
         # With one outcome or none there is nothing to tell apart; use the rule of succession.
         return current.withColumn("risk", F.lit((dropouts + 1) / (cases + 2)))
     features = array_to_vector(F.col("signs"))
-    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(training.withColumn("features", features))
+    regression = LogisticRegression(regParam=0.001, tol=1e-5)
+    model = regression.fit(training.withColumn("features", features))
     scored = model.transform(current.withColumn("features", features))
     return scored.withColumn("risk", F.round(vector_to_array(F.col("probability"))[1], 6))

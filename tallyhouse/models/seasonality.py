@@ -22,7 +22,8 @@ def adjusted_history(sales: DataFrame, cutoff: int) -> DataFrame:
     :func:`season_factor` needs. An item's season is the monthly pattern of its type plus a yearly
     wave of its own, both fitted to how far the logarithm of sales lies from the item's mean.
     """
-    months = materialize(_item_months(sales.where(is_calendar_month() & (month_number() <= cutoff))))
+    known = sales.where(is_calendar_month() & (month_number() <= cutoff))
+    months = materialize(_item_months(known))
     patterns = (
         months.groupBy("item_type", _month_of_year(F.col("period")).alias("month"))
         .agg((F.sum("lift") / (F.count("lift") + PRIOR_MONTHS)).alias("lift"))

@@ -53,22 +53,27 @@ def incompleteness() -> Column:
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
-    """Keep the complete records, make their measures exact and add three derived columns.
+    """Keep the complete records, :func:`with_exact_amounts`. Repeated rows and returns stay."""
+    return with_exact_amounts(raw.where(is_complete()))
+
+
+def with_exact_amounts(raw: DataFrame) -> DataFrame:
+    """Make the measures exact, and add total sales, the period's label and net retail sales.
 
     A measure that is null, NaN, infinite or too large counts as 0. Total sales are retail plus
     warehouse sales, net retail sales are retail sales less transfers. All five amounts come in
     millionths, such as ``total_sales_micros``; ``as_doubles`` and ``as_decimals`` turn them back
-    into plain amounts. Text, repeated rows and further columns stay as they are.
+    into plain amounts. Other columns, and measures already in millionths, stay as they are.
     """
+    plain = [name for name in MEASURES if name + MICROS_SUFFIX not in raw.columns]
     derived = {
         TOTAL: F.expr(f"{RETAIL} + {WAREHOUSE}"),
         "year_month": year_month(),
         NET_RETAIL: F.expr(f"{RETAIL} - {TRANSFERS}"),
     }
     return (
-        raw.where(is_complete())
-        .drop("total_sales", "year_month", "net_retail_sales")
-        .withColumns({name: F.coalesce(to_micros(name), F.lit(0)) for name in MEASURES})
-        .withColumnsRenamed({name: name + MICROS_SUFFIX for name in MEASURES})
+        raw.drop("total_sales", "year_month", "net_retail_sales", TOTAL, NET_RETAIL)
+        .withColumns({name: F.coalesce(to_micros(name), F.lit(0)) for name in plain})
+        .withColumnsRenamed({name: name + MICROS_SUFFIX for name in plain})
         .withColumns(derived)
     )

@@ -15,7 +15,8 @@ PRECEDENCE = ("issued_at", "correction_id")
 def valid_corrections(corrections: DataFrame) -> DataFrame:
     """The complete upserts and deletes, cleaned, with ``is_deleted`` for ``change_type``."""
     known = corrections.where(_change_type().isin(*CHANGE_TYPES))
-    return clean_sales(known.withColumn("is_deleted", _change_type() == "delete").drop("change_type"))
+    flagged = known.withColumn("is_deleted", _change_type() == "delete")
+    return clean_sales(flagged.drop("change_type"))
 
 
 def invalid_corrections(corrections: DataFrame) -> DataFrame:

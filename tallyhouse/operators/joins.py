@@ -5,17 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.sketches import frequent_values
 from tallyhouse.sources.scratch import materialize
 
-# A key counts as hot from this share of the rows, so there are at most 1,000 hot keys.
+# A key counts as hot from this share of the rows, so there are fewer than 2,000 hot keys.
 HOT_SHARE = 0.001
 
 _SALT = "_salt"
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Over how many tasks a shuffle of ``rows`` can spread."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def salt(rows: DataFrame, *columns: Column | str) -> Column:
     """A number below the session's shuffle partitions that depends only on ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(_shuffle_partitions(rows)))
+    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the session's broadcast threshold, going by its source files."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -24,7 +37,7 @@ def measured(table: DataFrame) -> DataFrame:
     The planner assumes that an aggregate is about as large as its input, even if it has one
     row per year.
     """
-    return table if _fits_broadcast(table) else materialize(table)
+    return table if fits_broadcast(table) else materialize(table)
 
 
 def lookup_join(
@@ -37,12 +50,12 @@ def lookup_join(
     more pass over ``rows`` finds the hot keys; their rows are spread over all shuffle
     partitions, and their table rows are repeated to meet them.
     """
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), keys, how)
     is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
     # The input partition takes part so that even exact copies of one row are spread.
     spread = salt(rows, *rows.columns, F.spark_partition_id())
-    last_salt = F.when(is_hot, _shuffle_partitions(rows) - 1).otherwise(0).cast("long")
+    last_salt = F.when(is_hot, shuffle_partitions(rows) - 1).otherwise(0).cast("long")
     return _null_safe_join(
         rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0)),
         _with_key_types(table, rows, keys).withColumn(
@@ -66,19 +79,7 @@ def _with_key_types(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> D
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    most = round(1 / HOT_SHARE)
-    summary = rows.select(F.xxhash64(*keys).alias("key")).agg(
-        F.count("*").alias("rows"), F.expr(f"approx_top_k(key, {most}, {4 * most})").alias("top")
-    )
-    total, top = summary.first()
-    return [key for key, count in top if count >= HOT_SHARE * total]
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Grouped by a constant, no rows give no sketch; merging none at all would fail.
+    hashes = rows.select(F.xxhash64(*keys).alias("key"), F.lit(0).alias("whole"))
+    hot = frequent_values(hashes, ["whole"], "key", HOT_SHARE, HOT_SHARE / 2)
+    return [row.key for row in hot.collect()]

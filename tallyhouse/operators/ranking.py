@@ -1,24 +1,27 @@
-"""Top-k lists, ranks and running totals that never sort a whole group in one task.
+"""Top-k lists and ranks that never sort a whole group in one task.
 
-A window partitioned by year would hand a sixth of the history to a single task. The operators
-here count equal values first and cut the ordered counts into ranges, so that each task sorts
-one range and needs only a subtotal from the others.
+A window partitioned by year would hand a sixth of the history to a single task. Here the values
+are cut into bands of about equal size, and a value that many rows share into blocks. Each task
+ranks one such part and needs only counts from the others.
 """
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, shuffle_partitions
+from tallyhouse.operators.sketches import even_cuts
 from tallyhouse.sources.scratch import materialize
 
-# The most tied rows that one task numbers; larger ties are split.
+# A top list numbers a tie of up to this many rows in one task; larger ties are split.
 TIE_ROWS_PER_TASK = 1_000_000
 
-_RANGE = "_range"
-_ORIGIN = "_origin"
+_BANDS_PER_PARTITION = 2
 
 
 def in_order(*leading: Column, then_by: Sequence[str]) -> list[Column]:
@@ -36,58 +39,31 @@ def leaders(rows: DataFrame, by: Sequence[str], value: str, places: int, name: s
     return rows.withColumn(name, rank).where(F.col(name) <= places)
 
 
-def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], values: Sequence[str]
-) -> DataFrame:
-    """Add ``running_<value>`` (up to this row) and ``overall_<value>`` (whole group) sums.
-
-    ``order`` must have no ties within a group. ``rows`` are computed when this is called,
-    because both readers of the ranges have to see the same range bounds.
-    """
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    )
-    part = [*by, _RANGE]
-    in_part = Window.partitionBy(*part)
-    so_far = in_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {}
-    for value in values:
-        before = F.coalesce(f"_before_{value}", F.lit(0))
-        sums[f"running_{value}"] = before + F.sum(value).over(so_far)
-        sums[f"overall_{value}"] = F.coalesce(f"_whole_{value}", F.sum(value).over(in_part))
-    same_part = F.expr(" AND ".join(f"`{name}` <=> `_part`.`{name}`" for name in part))
-    # Only a range's first and last group can reach beyond it: at most two rows per range.
-    carried = F.broadcast(_sums_across_ranges(ranged, by, values))
-    return ranged.join(carried, same_part, "left").withColumns(sums).select(*rows.columns, *sums)
-
-
 def with_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add ``rank``, ``dense_rank`` and ``row_number`` by descending ``value`` within each group.
 
-    ``by`` and ``value`` must not be null. Tied rows are counted per stretch of their input file,
-    and each stretch gets its own block of row numbers. The rows themselves are shuffled once,
-    evenly, however many of them tie.
+    ``by`` and the numeric ``value`` must not be null. Two narrow passes find the parts and count
+    them. The rows themselves are shuffled once, evenly, however many of them tie.
     """
-    placed = _with_origin(rows)
-    cell = [*by, value, _ORIGIN]
-    in_tie = Window.partitionBy(*by, value).orderBy(_ORIGIN)
-    counts = (
-        placed.groupBy(*cell)
-        .agg(F.count("*").alias("rows"))
-        .withColumn("tied_so_far", F.sum("rows").over(in_tie))
-        .withColumn("ties", F.expr("int(tied_so_far = rows)"))
-    )
-    order = [F.desc(value), F.asc(_ORIGIN)]
-    starts = with_running_totals(counts, by, order, ["rows", "ties"]).select(
-        *cell,
-        F.expr("running_rows - tied_so_far + 1 AS rank"),
-        F.expr("running_ties AS dense_rank"),
-        F.expr("running_rows - rows AS _rows_before"),
-    )
-    in_cell = F.row_number().over(Window.partitionBy(*cell).orderBy(_ORIGIN))
-    # A merge join leaves the rows partitioned and sorted just as the window needs them.
-    return placed.join(starts.hint("merge"), cell).select(
-        *rows.columns, "rank", "dense_rank", (F.col("_rows_before") + in_cell).alias("row_number")
+    placed = _in_parts(_with_origin(rows), value)
+    part = [*by, "_band", "_tie", "_block"]
+    in_part = Window.partitionBy(*part).orderBy(F.desc(value))
+    local_ranks = {
+        "rank": F.rank().over(in_part),
+        "dense_rank": F.dense_rank().over(in_part),
+        "row_number": F.row_number().over(in_part),
+    }
+    ranks = {
+        "rank": F.expr("rank + _greater_rows"),
+        "dense_rank": F.expr("dense_rank + _greater_values"),
+        "row_number": F.expr("row_number + _earlier_rows"),
+    }
+    # The window leaves the rows partitioned and sorted just as the join needs them.
+    return (
+        placed.withColumns(local_ranks)
+        .join(_counts_ahead(placed, by, value), part)
+        .withColumns(ranks)
+        .select(*rows.columns, *ranks)
     )
 
 
@@ -102,11 +78,11 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, places: int) -> D
         rows.groupBy(*by, value)
         .agg(F.count("*").alias("_rows"))
         .withColumn("dense_rank", F.row_number().over(descending))
-        .where(F.col("dense_rank") <= places)
+        .where(f"dense_rank <= {places}")
         .withColumn("rank", F.sum("_rows").over(descending) - F.col("_rows") + 1)
-        .where(F.col("rank") <= places)
+        .where(f"rank <= {places}")
     )
-    if not levels.where(F.col("_rows") > TIE_ROWS_PER_TASK).isEmpty():
+    if not levels.where(f"_rows > {TIE_ROWS_PER_TASK}").isEmpty():
         qualifying = lookup_join(rows, levels, [*by, value], "left_semi")
         return with_ranks(materialize(qualifying), by, value)
     in_tie = Window.partitionBy(*by, value).orderBy(*in_order(then_by=rows.columns))
@@ -118,28 +94,51 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, places: int) -> D
     )
 
 
-def _sums_across_ranges(ranged: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """For each part of a group that spans several ranges: its sums before that part and in all."""
-    group = Window.partitionBy(*by).orderBy(_RANGE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    subtotals = ranged.groupBy(*by, _RANGE).agg(*(F.sum(value).alias(value) for value in values))
-    return subtotals.select(
-        F.struct(*by, _RANGE).alias("_part"),
-        F.count("*").over(whole).alias("_parts"),
-        *(F.sum(value).over(earlier).alias(f"_before_{value}") for value in values),
-        *(F.sum(value).over(whole).alias(f"_whole_{value}") for value in values),
-    ).where("_parts > 1")
-
-
 def _with_origin(rows: DataFrame) -> DataFrame:
-    """Label each row with the stretch of a Parquet file it lies in, the same on every read.
+    """Label each row by its place in its Parquet file, which tells copies apart on every read.
 
     Rows that do not come straight from Parquet are written out first.
     """
     try:
         source = rows.metadataColumn("_metadata")
-        stretch = F.floor(source["row_index"] / TIE_ROWS_PER_TASK)
-        return rows.withColumn(_ORIGIN, F.xxhash64(source["file_path"], stretch))
+        return rows.withColumn("_origin", F.xxhash64(source["file_path"], source["row_index"]))
     except AnalysisException:
         return _with_origin(materialize(rows))
+
+
+def _in_parts(rows: DataFrame, value: str) -> DataFrame:
+    """Add the ``_band`` of values that a row lies in and, in a large ``_tie``, its ``_block``.
+
+    Bands start at estimated quantiles, which decide the balance of the work but no rank. A value
+    that is several quantiles at once gets a band of its own, with a block for each of them.
+    """
+    quantiles = Counter(even_cuts(rows, value, _BANDS_PER_PARTITION * shuffle_partitions(rows)))
+    after_ties = (math.nextafter(tie, math.inf) for tie, times in quantiles.items() if times > 1)
+    starts = sorted({-math.inf, 0.0, *quantiles, *after_ties})
+    blocks = f"array({', '.join(str(quantiles[start] or 1) for start in starts)})[int(_band)]"
+    banding = Bucketizer(splits=[*starts, math.inf], inputCol=value, outputCol="_band")
+    part = {
+        "_band": "int(_band)",
+        # Bands go by doubles, and two very long amounts can be the same double.
+        "_tie": f"CASE WHEN {blocks} > 1 THEN `{value}` END",
+        "_block": f"CASE WHEN {blocks} > 1 THEN pmod(_origin, {blocks}) END",
+    }
+    # Keys that cannot be null spare a join the null checks that would compute them all again.
+    keys = {name: F.expr(f"coalesce({key}, 0)") for name, key in part.items()}
+    return banding.transform(rows).withColumns(keys)
+
+
+def _counts_ahead(placed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Per part: the rows and distinct values that beat all of its own, and all earlier rows."""
+    group = Window.partitionBy(*by).orderBy(F.desc("_band"), F.desc("_tie"), "_block")
+    tie = Window.partitionBy(*by, "_band", "_tie").orderBy("_block")
+    earlier_rows = F.sum("_rows").over(group) - F.col("_rows")
+    return (
+        placed.groupBy(*by, "_band", "_tie", "_block")
+        .agg(F.count("*").alias("_rows"), F.count_distinct(value).alias("_values"))
+        .withColumn("_earlier_rows", earlier_rows)
+        .withColumn("_greater_rows", F.first("_earlier_rows").over(tie))
+        .withColumn("_new_values", F.expr("if(_greater_rows = _earlier_rows, _values, 0)"))
+        .withColumn("_greater_values", F.sum("_new_values").over(group) - F.col("_values"))
+        .drop("_rows", "_values", "_new_values")
+    )

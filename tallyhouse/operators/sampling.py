@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, measured
-from tallyhouse.operators.ranking import with_running_totals
+from tallyhouse.operators.running_totals import with_running_totals
 
 # Exact copies of one row are numbered in blocks of this size, which spread over the tasks.
 COPIES_PER_BLOCK = 10_000

@@ -59,11 +59,11 @@ class MonthlyReport:
             clean_sales(feed).select("record_id", *PERIOD, "item_code", TOTAL).distinct()
         )
         # A redelivery is an exact copy, so it can only be among the entries of its own period.
-        others = self.entries.read_partitions_of(postings).where(~F.col("load").isin(HISTORY_LOAD, load))
+        same_periods = self.entries.read_partitions_of(postings)
+        others = same_periods.where(~F.col("load").isin(HISTORY_LOAD, load))
+        entry = {"sales": from_micros(F.col(TOTAL)), "records": F.lit(1), "load": F.lit(load)}
         new = postings.join(others, "record_id", "left_anti")
-        self.entries.replace_partitions(
-            new.withColumns({"sales": from_micros(F.col(TOTAL)), "records": F.lit(1), "load": F.lit(load)})
-        )
+        self.entries.replace_partitions(new.withColumns(entry))
         self._refresh(self.entries.read_partitions_of(postings), load)
 
     def is_applied(self, load: str) -> bool:
@@ -83,7 +83,7 @@ class MonthlyReport:
         years = same_years.join(recounted, list(PERIOD), "left_anti").unionByName(recounted)
         to_date = F.sum("total_sales").over(Window.partitionBy("year").orderBy("month"))
         self.report.merge(years.withColumn("cummulative_sales", to_date), ["year"], recounted)
-        filesystem.write_note(self.spark, self._receipt(load), "applied")
+        filesystem.write_note(self.spark, self._receipt(load), {"applied": load})
 
     def _receipt(self, load: str) -> str:
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load):

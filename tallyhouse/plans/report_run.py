@@ -1,6 +1,5 @@
 """The report job: load, profile and clean sales, then export every report as a CSV file."""
 
-import json
 import logging
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -13,9 +12,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
+from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
 from tallyhouse.functions.money import as_decimals
 from tallyhouse.operators.cleaning import clean_sales, conform_columns
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
+from tallyhouse.reports.rollup import item_rollup
 from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_export import export_report, import_report
@@ -24,30 +25,6 @@ from tallyhouse.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-Reports = Mapping[str, Callable[[DataFrame], DataFrame]]
-
-STANDARD_REPORTS: Reports = {
-    "overall_metrics": overview.overall_metrics,
-    "sales_distribution": overview.sales_distribution,
-    "yearly_sales": trends.yearly_sales,
-    "monthly_sales": trends.monthly_sales,
-    "year_monthly_sales": trends.year_monthly_sales,
-    "top_suppliers": suppliers.top_suppliers,
-    "supplier_market_share": suppliers.supplier_market_share,
-    "top_items": items.top_items,
-    "item_type_sales": items.item_type_sales,
-    "bottom_items": items.bottom_items,
-    "top_items_per_year": records.top_items_per_year,
-    "top_suppliers_per_year": suppliers.top_suppliers_per_year,
-    "month_growth": trends.month_growth,
-    "cummulative_sales": trends.cummulative_sales,
-    "sales_comparison": channels.sales_comparison,
-    "channel_by_item_type": channels.channel_by_item_type,
-    "transfer_analysis": channels.transfer_analysis,
-    "item_per_supplier": suppliers.item_per_supplier,
-    "top_supplier_item_combinations": suppliers.top_supplier_item_combinations,
-}
-
 SOURCE_FORMATS = ("csv", "deliveries", "parquet")
 SUMMARY_FILE = "_run.json"
 REJECTED_FILES = "_rejected/files"
@@ -56,6 +33,39 @@ REJECTED_FILES = "_rejected/files"
 CONCURRENT_EXPORTS = 8
 
 
+@dataclass(frozen=True)
+class Report:
+    """A function of clean sales, and whether their rollup per item is all that it needs."""
+
+    compute: Callable[[DataFrame], DataFrame]
+    from_rollup: bool = False
+
+
+STANDARD_REPORTS: Mapping[str, Report] = {
+    "overall_metrics": Report(overview.overall_metrics, from_rollup=True),
+    "sales_distribution": Report(overview.sales_distribution),
+    "yearly_sales": Report(trends.yearly_sales),
+    "monthly_sales": Report(trends.monthly_sales),
+    "year_monthly_sales": Report(trends.year_monthly_sales),
+    "top_suppliers": Report(suppliers.top_suppliers, from_rollup=True),
+    "supplier_market_share": Report(suppliers.supplier_market_share, from_rollup=True),
+    "top_items": Report(items.top_items, from_rollup=True),
+    "item_type_sales": Report(items.item_type_sales, from_rollup=True),
+    "bottom_items": Report(items.bottom_items, from_rollup=True),
+    "top_items_per_year": Report(records.top_items_per_year),
+    "top_suppliers_per_year": Report(suppliers.top_suppliers_per_year),
+    "month_growth": Report(trends.month_growth),
+    "cummulative_sales": Report(trends.cummulative_sales),
+    "sales_comparison": Report(channels.sales_comparison, from_rollup=True),
+    "channel_by_item_type": Report(channels.channel_by_item_type, from_rollup=True),
+    "transfer_analysis": Report(channels.transfer_analysis),
+    "item_per_supplier": Report(suppliers.item_per_supplier, from_rollup=True),
+    "top_supplier_item_combinations": Report(
+        suppliers.top_supplier_item_combinations, from_rollup=True
+    ),
+}
+
+
 @dataclass(frozen=True)
 class ReportRun:
     """A finished run: where it wrote, its ``summary`` and the schema of each report."""
@@ -65,20 +75,26 @@ class ReportRun:
     summary: dict[str, Any]
     schemas: dict[str, StructType]
 
+    def exported(self, report: str) -> DataFrame:
+        """One report, read from its export."""
+        return import_report(self.spark, report_folder(self.output, report), self.schemas[report])
+
     def read_back(self) -> DataFrame:
         """Per report, from its export: files, records and the sum of all its amounts."""
-        return reduce(DataFrame.union, map(self._describe, self.schemas))
-
-    def _describe(self, report: str) -> DataFrame:
-        schema = self.schemas[report]
-        export = import_report(self.spark, report_folder(self.output, report), schema)
-        amounts = [field.name for field in schema if isinstance(field.dataType, DecimalType)]
-        total = " + ".join(["0.0", *(f"coalesce(sum({name}), 0)" for name in amounts)])
-        return export.agg(
-            F.lit(report).alias("report"),
-            F.lit(len(export.inputFiles())).alias("data_files"),
-            F.expr("count(*) AS data_rows"),
-            F.expr(f"{total} AS control_total"),
+        exports = {report: self.exported(report) for report in self.schemas}
+        # Each report also gets a row that stands for no record, so that an empty one is listed.
+        folders = ", ".join(
+            f"('{report}', {len(export.inputFiles())}, 0, 0)" for report, export in exports.items()
+        )
+        entries = reduce(
+            DataFrame.union,
+            (_control_entries(report, export) for report, export in exports.items()),
+            self.spark.sql(f"VALUES {folders} AS entries(report, files, records, amount)"),
+        )
+        return entries.groupBy("report").agg(
+            F.max("files").alias("data_files"),
+            F.sum("records").alias("data_rows"),
+            F.sum("amount").alias("control_total"),
         )
 
 
@@ -87,34 +103,44 @@ def run_reports(
     source: str,
     output: str,
     source_format: str = "csv",
-    reports: Reports = STANDARD_REPORTS,
+    reports: Mapping[str, Report] = STANDARD_REPORTS,
     single_file: bool = True,
+    dialect: Dialect = STANDARD_DIALECT,
 ) -> ReportRun:
     """Export each report to a folder of its own under ``output``, such as ``Overall_Metrics``.
 
     ``source`` is a CSV file or folder (``csv``), a Parquet table with one whole CSV file per
-    row (``deliveries``) or a Parquet table of sales records (``parquet``). It is read and
-    cleaned once for all reports. Without ``single_file`` a folder may hold several files.
+    row (``deliveries``) or a Parquet table of sales records (``parquet``). It is read, cleaned
+    and rolled up once for all reports. Without ``single_file`` a folder may hold several files.
 
     Any failure is raised. The summary file says ``succeeded`` only after the last export, and
     running the job again replaces every folder, including one that a stop left half written.
     """
+    if source_format not in SOURCE_FORMATS:
+        raise ValueError(f"source format must be one of {', '.join(SOURCE_FORMATS)}")
+    if not reports or not all(name.isidentifier() for name in reports):
+        raise ValueError("give at least one report, each named with letters, digits and '_'")
+    if filesystem.lies_within(spark, source, [report_folder(output, name) for name in reports]):
+        raise ValueError(f"an export would overwrite the source {source}")
+
     _write_summary(spark, output, {"status": "started"})
-    raw = _load(spark, source, source_format, output)
-    sales, profile = _profile_and_clean(raw)
+    sales, profile = _profile_and_clean(_load(spark, source, source_format, dialect, output))
     logger.info("Input: %s", profile)
+    rollup = materialize(item_rollup(sales))
 
     @inheritable_thread_target(spark)
     def export(name: str) -> StructType:
-        report = as_decimals(reports[name](sales))
-        export_report(report, report_folder(output, name), single_file)
+        report = reports[name]
+        result = as_decimals(report.compute(rollup if report.from_rollup else sales))
+        export_report(result, report_folder(output, name), single_file)
         logger.info("Exported %s", name)
-        return report.schema
+        return result.schema
 
     with ThreadPoolExecutor(CONCURRENT_EXPORTS) as pool:
-        schemas = dict(zip(reports, pool.map(export, reports)))
+        exports = pool.map(export, reports)
+        key_figures = overview.kpi_summary(rollup).first().asDict()
+        schemas = dict(zip(reports, exports))
 
-    key_figures = overview.kpi_summary(sales).first().asDict()
     logger.info("Key figures: %s", key_figures)
     summary = {"status": "succeeded", "input": profile, "key_figures": key_figures}
     _write_summary(spark, output, summary)
@@ -124,7 +150,7 @@ def run_reports(
 def run_succeeded(spark: SparkSession, output: str) -> bool:
     """Whether the latest run on ``output`` finished, so that its reports belong together."""
     summary = filesystem.read_note(spark, f"{output}/{SUMMARY_FILE}")
-    return bool(summary) and json.loads(summary)["status"] == "succeeded"
+    return summary is not None and summary["status"] == "succeeded"
 
 
 def report_folder(output: str, report: str) -> str:
@@ -132,15 +158,16 @@ def report_folder(output: str, report: str) -> str:
     return f"{output}/{report.title()}"
 
 
-def _load(spark: SparkSession, source: str, source_format: str, output: str) -> DataFrame:
-    if source_format not in SOURCE_FORMATS:
-        raise ValueError(f"source format must be one of {', '.join(SOURCE_FORMATS)}")
+def _load(
+    spark: SparkSession, source: str, source_format: str, dialect: Dialect, output: str
+) -> DataFrame:
     if source_format == "parquet":
         return conform_columns(spark.read.parquet(source))
     if source_format == "csv":
-        csv = CsvFiles.from_path(spark, source)
+        csv = CsvFiles.from_path(spark, source, dialect)
     else:
-        csv = CsvFiles.from_deliveries(spark.read.parquet(source).select(*DELIVERY_SCHEMA.names))
+        deliveries = spark.read.parquet(source).select(*DELIVERY_SCHEMA.names)
+        csv = CsvFiles.from_deliveries(deliveries, dialect)
     export_report(csv.rejected(), f"{output}/{REJECTED_FILES}", single_file=False)
     return csv.records().select(*SALES_COLUMNS)
 
@@ -148,13 +175,18 @@ def _load(spark: SparkSession, source: str, source_format: str, output: str) ->
 def _profile_and_clean(raw: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     """Store the clean sales, and count the raw records and their nulls in the same pass."""
     seen = Observation()
-    nulls = (F.count_if(F.isnull(name)).alias(name) for name in raw.columns)
+    nulls = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in raw.columns)
     sales = materialize(clean_sales(raw.observe(seen, F.count("*").alias("records"), *nulls)))
     # Spark drops the counting step, and with it the counts, once it knows the input is empty.
     counts = dict.fromkeys(["records", *raw.columns], 0) | seen.get
     return sales, {"schema": dict(raw.dtypes), "records": counts.pop("records"), "nulls": counts}
 
 
+def _control_entries(report: str, export: DataFrame) -> DataFrame:
+    amounts = [field.name for field in export.schema if isinstance(field.dataType, DecimalType)]
+    total = " + ".join(["0", *(f"coalesce(`{name}`, 0)" for name in amounts)])
+    return export.selectExpr(f"'{report}'", "0", "1", f"cast({total} AS decimal(38,6))")
+
+
 def _write_summary(spark: SparkSession, output: str, summary: dict[str, Any]) -> None:
-    text = json.dumps(summary, indent=2, default=str)
-    filesystem.write_note(spark, f"{output}/{SUMMARY_FILE}", text)
+    filesystem.write_note(spark, f"{output}/{SUMMARY_FILE}", summary)

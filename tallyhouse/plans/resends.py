@@ -1,5 +1,7 @@
 """A stored sales table in which a resent file replaces its earlier delivery."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,30 +14,34 @@ from tallyhouse.sources.stored_table import StoredTable
 
 _SALES_DDL = f"{LOADED_SALES_DDL}, delivery_month int"
 _FILES_DDL = """
-    file_id bigint, file_name string, delivered_at timestamp_ntz, reason string, delivery_month int
+    file_id bigint, file_name string, delivered_at timestamp_ntz, reason string,
+    delivery_month int, delivery_year int
 """
 
 
 class LatestDeliveries:
     """The clean rows of the latest usable file of each name, and a register of all files seen.
 
-    Both tables are partitioned by month of delivery, so a load rewrites only the months of its
-    own files and of those that they replace. Loads may come in any order, and any number of
-    times; a stopped load is simply run again.
+    The rows are partitioned by month of delivery, so a load rewrites only the months of its own
+    files and of those that they replace. Loads may come in any order, and any number of times;
+    a stopped load is simply run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.sales = StoredTable(spark, f"{folder}/sales", _SALES_DDL, ["delivery_month"])
-        self.files = StoredTable(spark, f"{folder}/files", _FILES_DDL, ["delivery_month"])
+        self.files = StoredTable(spark, f"{folder}/files", _FILES_DDL, ["delivery_year"])
 
     def load(self, deliveries: DataFrame) -> None:
         """Take in delivered files. One that cannot be used is registered with the reason."""
         csv = CsvFiles.from_deliveries(deliveries)
-        month = F.expr("year(delivered_at) * 100 + month(delivered_at) AS delivery_month")
-        arrived = materialize(csv.files.select("file_id", "file_name", "delivered_at", "reason", month))
+        delivery = {
+            "delivery_month": F.expr("year(delivered_at) * 100 + month(delivered_at)"),
+            "delivery_year": F.year("delivered_at"),
+        }
+        arrived = materialize(self.files.conform(csv.files.withColumns(delivery)))
         changes = materialize(self._changes(arrived))
         winners = changes.where("wins").select("file_id", "delivery_month")
-        winning = CsvFiles(csv.files, lookup_join(csv.lines, winners, ["file_id"]))
+        winning = replace(csv, lines=lookup_join(csv.lines, winners, ["file_id"]))
         rows = clean_sales(winning.records("delivery_month"))
         self.sales.merge(rows, ["file_id"], replacing=changes)
         self.files.merge(arrived, ["file_id"])
@@ -59,7 +65,7 @@ class LatestDeliveries:
         usable = arrived.where("reason IS NULL")
         names = measured(usable.select("file_name").distinct())
         namesakes = lookup_join(self.files.read(), names, ["file_name"], "left_semi")
-        winners = _latest_usable(namesakes.union(usable)).select("file_id", F.lit(True).alias("wins"))
+        winners = _latest_usable(namesakes.union(usable)).selectExpr("file_id", "true AS wins")
         contenders = usable.selectExpr("file_id", "delivery_month", "true AS arrived").union(
             _latest_usable(namesakes).selectExpr("file_id", "delivery_month", "false")
         )

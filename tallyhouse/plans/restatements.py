@@ -35,8 +35,8 @@ class SalesHistory:
 
     def merge(self, corrections: DataFrame) -> None:
         """Replace, add and delete rows by key, rewriting only the periods that are corrected."""
-        refused = invalid_corrections(corrections).dropDuplicates(["correction_id"])
-        self.quarantine.merge(refused.withColumn("issue_year", F.year("issued_at")), ["correction_id"])
+        refused = invalid_corrections(corrections).withColumn("issue_year", F.year("issued_at"))
+        self.quarantine.merge(refused.dropDuplicates(["correction_id"]), ["correction_id"])
 
         incoming = materialize(as_decimals(latest_per_key(valid_corrections(corrections))))
         earlier = self.applied.read_partitions_of(incoming)

@@ -1,10 +1,21 @@
 """Checks on how far the reports can be trusted."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import from_micros
-from tallyhouse.schema import ITEM, PERIOD, RECORD_KEY, RETAIL, TRANSFERS, WAREHOUSE
+from tallyhouse.functions.money import exact_sum, from_micros, to_micros
+from tallyhouse.functions.periods import is_calendar_month, month_number
+from tallyhouse.operators.cleaning import incompleteness, is_complete, with_exact_amounts
+from tallyhouse.schema import (
+    ITEM,
+    MEASURES,
+    PERIOD,
+    RECORD_KEY,
+    RETAIL,
+    TOTAL,
+    TRANSFERS,
+    WAREHOUSE,
+)
 
 
 def repeated_key_audit(sales: DataFrame) -> DataFrame:
@@ -22,3 +33,73 @@ def repeated_key_audit(sales: DataFrame) -> DataFrame:
         )
         .where("total_records > 1")
     )
+
+
+def cleaning_audit(raw: DataFrame) -> DataFrame:
+    """What cleaning does to the raw records: per ``outcome``, their number and their sales.
+
+    The outcome is ``kept`` or the reason for dropping them, so the other rows show the sales
+    that no report includes. ``unusable_measures`` counts the values that are taken as 0.
+    """
+    unusable = sum(F.isnull(to_micros(name)).cast("int") for name in MEASURES)
+    return (
+        with_exact_amounts(raw.withColumn("unusable", unusable))
+        .groupBy(F.coalesce(incompleteness(), F.lit("kept")).alias("outcome"))
+        .agg(
+            F.count("*").alias("total_records"),
+            F.sum("unusable").alias("unusable_measures"),
+            exact_sum(TOTAL).alias("total_sales"),
+        )
+    )
+
+
+def period_coverage_audit(sales: DataFrame) -> DataFrame:
+    """Per period, whether growth figures that involve it can be taken at face value.
+
+    The growth reports compare each period with the latest earlier one, whatever lies between.
+    The ``finding`` warns of a booking period, a month without sales, a month after missing ones,
+    and a month with fewer than half the records of the one before.
+    """
+    calendar = Window.partitionBy(is_calendar_month()).orderBy(*PERIOD)
+    skipped = month_number() - F.lag(month_number()).over(calendar) - 1
+    finding = (
+        F.when(~is_calendar_month(), "not a calendar month")
+        .when(F.col("selling_records") == 0, "no sales")
+        .when(F.col("missing_months_before") > 0, "after a gap")
+        .when(F.col("total_records") * 2 < F.lag("total_records").over(calendar), "thin")
+        .otherwise("ok")
+    )
+    return (
+        sales.groupBy(*PERIOD)
+        .agg(
+            F.count("*").alias("total_records"),
+            F.count_if(F.col(TOTAL) != 0).alias("selling_records"),
+        )
+        .withColumn("missing_months_before", F.when(is_calendar_month(), skipped))
+        .withColumn("finding", finding)
+        .orderBy(*PERIOD)
+    )
+
+
+def feed_arrival_audit(feed: DataFrame, grace_hours: int = 48) -> DataFrame:
+    """Per day of first arrival: postings, their redeliveries, and how punctual they were.
+
+    It shows how long to wait before a day's live figures can be called final. A posting that
+    arrives before it was made points to a depot whose clock is wrong.
+    """
+    postings = feed.groupBy("record_id", "posted_at", "received_at", is_complete().alias("whole"))
+    delay = "timestampdiff(MINUTE, posted_at, received_at)"
+    late = f"received_at > posted_at + INTERVAL {grace_hours} HOURS"
+    return (
+        postings.agg(F.count("*").alias("deliveries"))
+        .groupBy(F.to_date("received_at").alias("arrival_day"))
+        .agg(
+            F.expr("count(*) AS postings"),
+            F.expr("sum(deliveries - 1) AS redeliveries"),
+            F.expr("count_if(NOT whole) AS incomplete_postings"),
+            F.expr("count_if(posted_at IS NULL) AS untimed_postings"),
+            F.expr("count_if(received_at < posted_at) AS early_postings"),
+            F.expr(f"count_if({late}) AS late_postings"),
+            F.expr(f"max({delay}) AS longest_delay_minutes"),
+        )
+    )

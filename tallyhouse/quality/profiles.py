@@ -31,8 +31,9 @@ def csv_load_profile(csv: CsvFiles) -> DataFrame:
     parsed = parsed_numbers()
     empty = {name: F.count_if(F.isnull(name)) for name in SALES_COLUMNS}
     unparsed = {name: F.count(name) - F.count(parsed.get(name, name)) for name in SALES_COLUMNS}
-    counts = _per_column(csv.text_records(), SALES_SCHEMA, null_count=empty, unparsed_count=unparsed)
-    return counts.select("column_name", "data_type", "total_records", "null_count", "unparsed_count")
+    figures = {"null_count": empty, "unparsed_count": unparsed}
+    counts = _per_column(csv.text_records(), SALES_SCHEMA, **figures)
+    return counts.select("column_name", "data_type", "total_records", *figures)
 
 
 def csv_header_check(csv: CsvFiles) -> DataFrame:
@@ -55,9 +56,7 @@ def csv_schema_inference(csv: CsvFiles) -> DataFrame:
     date, string = types.index("date"), types.index("string")
     fitting = (F.when(fits_type(F.col("text"), name), types.index(name)) for name in INFERRED_TYPES)
     seen = (
-        csv.fields()
-        .select("file_id", F.posexplode(F.slice("fields", 1, "width")).alias("index", "text"))
-        .where("text IS NOT NULL")
+        csv.values()
         .withColumn("kind", F.coalesce(*fitting, F.lit(string)))
         .groupBy("file_id", "index")
         .agg(F.min("kind").alias("narrowest"), F.max("kind").alias("widest"))
@@ -67,11 +66,12 @@ def csv_schema_inference(csv: CsvFiles) -> DataFrame:
     )
     # Each numeric type includes the narrower ones, but a date includes none of them.
     uniform = (F.col("widest") < date) | (F.col("narrowest") == date)
+    fitting_all = F.when(uniform, F.col("widest")).otherwise(string)
     return columns.join(seen, ["file_id", "index"], "left").select(
         "file_id",
         (F.col("index") + 1).alias("column_position"),
         "column_name",
-        F.get(F.lit(types), F.when(uniform, F.col("widest")).otherwise(string)).alias("inferred_type"),
+        F.get(F.lit(types), fitting_all).alias("inferred_type"),
     )
 
 

@@ -8,7 +8,7 @@ from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.quality import audits, profiles
 from tallyhouse.reports.queries import run_report
 from tallyhouse.sources.queries import delivered_files
-from tallyhouse.sources.tables import SALES_RECORDS
+from tallyhouse.sources.tables import SALES_FEED, SALES_RECORDS
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,21 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(audits.repeated_key_audit, spark, data_dir)
 
 
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and sales that cleaning keeps, and those that it drops for each reason."""
+    return as_doubles(audits.cleaning_audit(SALES_RECORDS.read(spark, data_dir)))
+
+
+def period_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, empty months and booking periods that distort the growth reports."""
+    return run_report(audits.period_coverage_audit, spark, data_dir)
+
+
+def feed_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How punctual and how often repeated the live postings are, day by day."""
+    return audits.feed_arrival_audit(SALES_FEED.read(spark, data_dir))
+
+
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each delivered file, and whether the file can be loaded."""
     return profiles.csv_header_check(delivered_files(spark, data_dir))

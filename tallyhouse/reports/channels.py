@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import percent, rounded_mean, rounded_sum
+from tallyhouse.functions.money import exact_sum, percent, rounded_sum
 from tallyhouse.operators.ranking import in_order
+from tallyhouse.reports.rollup import mean_per_record
 from tallyhouse.schema import RETAIL, TRANSFERS, WAREHOUSE
 
 
@@ -36,12 +37,33 @@ def transfer_analysis(sales: DataFrame) -> DataFrame:
         .agg(
             rounded_sum(TRANSFERS).alias("total_retail_transfers"),
             F.count("*").alias("transfer_records"),
-            rounded_mean(TRANSFERS).alias("avg_transfers_per_record"),
+            mean_per_record(sales, TRANSFERS).alias("avg_transfers_per_record"),
         )
         .orderBy(in_order(F.desc("total_retail_transfers"), then_by=["item_type"]))
     )
 
 
+def returns_analysis(sales: DataFrame) -> DataFrame:
+    """Per year, item type and channel: the returns that the other reports net off unseen.
+
+    A record with negative sales counts as a return. ``return_percent`` sets the returns against
+    the gross sales, which are those of the other records.
+    """
+    channels = f"stack(2, 'retail', {RETAIL}, 'warehouse', {WAREHOUSE}) AS (channel, amount)"
+    gross, returned = "gross_micros", "returned_micros"
+    return (
+        sales.selectExpr("year", "item_type", channels)
+        .selectExpr("*", f"greatest(amount, 0) AS {gross}", f"greatest(-amount, 0) AS {returned}")
+        .groupBy("year", "item_type", "channel")
+        .agg(
+            rounded_sum(gross).alias("gross_sales"),
+            rounded_sum(returned).alias("returned_sales"),
+            F.count_if(F.col("amount") < 0).alias("return_records"),
+            percent(exact_sum(returned), exact_sum(gross)).alias("return_percent"),
+        )
+    )
+
+
 def with_retail_percentage(totals: DataFrame) -> DataFrame:
     """Add the retail share of the two rounded channel totals; returns can push it past 100."""
     retail = F.col("total_retail_sales")

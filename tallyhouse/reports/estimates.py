@@ -1,11 +1,10 @@
 """Estimates from mergeable sketches of bounded size, for when exact answers cost too much."""
 
-from math import ceil
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_doubles, rounded_sum
+from tallyhouse.operators.sketches import frequent_values, merge_lane
 from tallyhouse.schema import MEASURES, PERIOD, TOTAL
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, so 5% lies six deviations out.
@@ -15,8 +14,7 @@ DISTINCT_SKETCH_BITS = 14
 QUANTILE_SKETCH_SIZE = 8192
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Large sketches are merged in this many lanes first, so no task receives one per input split.
-MERGE_LANES = 512
+MONTHLY_SKETCHES_DDL = "year int, month int, records bigint, items binary, suppliers binary"
 
 
 def approx_item_per_supplier(sales: DataFrame) -> DataFrame:
@@ -52,7 +50,7 @@ def distinct_rollup(sketches: DataFrame) -> DataFrame:
 
 def approx_sales_distribution(sales: DataFrame) -> DataFrame:
     """Estimated median and tails of each measure per item type, with exact extremes."""
-    measures = as_doubles(sales).select("item_type", _lane(), *MEASURES)
+    measures = as_doubles(sales).select("item_type", merge_lane(), *MEASURES)
     values = measures.unpivot(["item_type", "lane"], list(MEASURES), "measure", "value")
     lanes = values.groupBy("item_type", "measure", "lane").agg(
         F.count("*").alias("records"),
@@ -74,36 +72,11 @@ def approx_sales_distribution(sales: DataFrame) -> DataFrame:
 
 
 def approx_frequent_keys(sales: DataFrame, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """The suppliers and item codes that hold at least ``share`` of all records.
-
-    None of them is missed, none below ``share - error`` is returned, and each count is within
-    ``error`` of all records. Memory depends on ``error`` alone, not on the number of keys.
-    """
-    tracked = ceil(10 / error)
-    candidates = ceil(1 / (share - error)) + 1
-    keys = sales.select("supplier", "item_code", _lane()).unpivot(
-        "lane", ["supplier", "item_code"], "dimension", "key_value"
-    )
-    lanes = keys.groupBy("dimension", "lane").agg(
-        F.count("*").alias("records"),
-        F.expr(f"approx_top_k_accumulate(key_value, {tracked})").alias("sketch"),
-    )
-    merged = lanes.groupBy("dimension").agg(
-        F.sum("records").alias("total_records"),
-        F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
-    )
-    frequent = F.col("estimated_records") >= F.col("total_records") * (share - error / 2)
-    return merged.selectExpr(
-        "dimension",
-        f"inline(approx_top_k_estimate(sketch, {candidates})) AS (key_value, estimated_records)",
-        "total_records",
-    ).where(F.isnotnull("key_value") & frequent)
+    """The suppliers and item codes with ``share`` of all records, give or take ``error``."""
+    keys = sales.unpivot([], ["supplier", "item_code"], "dimension", "key_value")
+    return frequent_values(keys, ["dimension"], "key_value", share, error)
 
 
 def _distinct_sketch(name: str) -> Column:
     # Hashing first makes the empty string count, which the sketch would skip.
     return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_SKETCH_BITS)
-
-
-def _lane() -> Column:
-    return (F.spark_partition_id() % MERGE_LANES).alias("lane")

@@ -5,15 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import (
-    exact_sum,
-    percent,
-    ratio,
-    rounded_mean,
-    rounded_sum,
-    to_cents,
-)
-from tallyhouse.operators.ranking import in_order, leaders, with_running_totals
+from tallyhouse.functions.money import exact_sum, percent, ratio, rounded_sum, to_cents
+from tallyhouse.operators.ranking import in_order, leaders
+from tallyhouse.operators.running_totals import with_running_totals
+from tallyhouse.reports.rollup import mean_per_record
 from tallyhouse.schema import ITEM, NET_RETAIL, PERIOD, RETAIL, TOTAL, WAREHOUSE
 
 
@@ -25,7 +20,7 @@ def top_items(sales: DataFrame, limit: int = 20) -> DataFrame:
             rounded_sum(TOTAL).alias("total_sales"),
             rounded_sum(RETAIL).alias("total_retail_sales"),
             rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
-            rounded_mean(RETAIL).alias("avg_retail_sales"),
+            mean_per_record(sales, RETAIL).alias("avg_retail_sales"),
         )
         .orderBy(in_order(F.desc("total_sales"), then_by=ITEM))
         .limit(limit)
@@ -89,6 +84,23 @@ def item_pareto_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
     )
 
 
+def item_cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many of the items first recorded in each year still have records in later years.
+
+    Items older than the history count as launched in its first year.
+    """
+    cohort = Window.partitionBy("launch_year").orderBy("year")
+    return (
+        sales.groupBy("item_code", "year")
+        .agg(exact_sum(TOTAL).alias("sales"))
+        .withColumn("launch_year", F.min("year").over(Window.partitionBy("item_code")))
+        .groupBy("launch_year", "year")
+        .agg(F.count("*").alias("active_items"), to_cents(F.sum("sales")).alias("total_sales"))
+        .withColumn("launched_items", F.first("active_items").over(cohort))
+        .withColumn("retention_percent", percent(F.col("active_items"), F.col("launched_items")))
+    )
+
+
 def item_net_retail_balance(sales: DataFrame) -> DataFrame:
     """How each item's running retail sales less transfers ended, peaked and bottomed out.
 

@@ -1,9 +1,10 @@
 """Figures for the business as a whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, from_micros, rounded_mean, rounded_sum, to_cents
+from tallyhouse.functions.money import exact_sum, from_micros, rounded_sum, to_cents
+from tallyhouse.reports.rollup import mean_per_record, record_count
 from tallyhouse.schema import RETAIL, TOTAL, TRANSFERS, WAREHOUSE
 
 DRILL_DOWN = ("year", "item_type", "supplier")
@@ -19,17 +20,17 @@ def overall_metrics(sales: DataFrame) -> DataFrame:
         F.count_distinct("item_code").alias("distinct_items_sold"),
         F.count_distinct("supplier").alias("distinct_suppliers"),
         F.count_distinct("item_type").alias("distinct_item_types"),
-        F.count("*").alias("total_records"),
+        record_count(sales).alias("total_records"),
     )
 
 
 def sales_distribution(sales: DataFrame) -> DataFrame:
     """One row: mean, largest and smallest sales per record in each channel."""
     return sales.agg(
-        rounded_mean(RETAIL).alias("avg_retail_sales"),
+        mean_per_record(sales, RETAIL).alias("avg_retail_sales"),
         to_cents(from_micros(F.max(RETAIL))).alias("max_retail_sales"),
         to_cents(from_micros(F.min(RETAIL))).alias("min_retail_sales"),
-        rounded_mean(WAREHOUSE).alias("avg_warehouse_sales"),
+        mean_per_record(sales, WAREHOUSE).alias("avg_warehouse_sales"),
         to_cents(from_micros(F.max(WAREHOUSE))).alias("max_warehouse_sales"),
         to_cents(from_micros(F.min(WAREHOUSE))).alias("min_warehouse"),
     )
@@ -47,21 +48,32 @@ def kpi_summary(sales: DataFrame) -> DataFrame:
 def sales_subtotals(sales: DataFrame) -> DataFrame:
     """Sales and distinct items for every subset of year, item type and supplier.
 
-    ``grouped_by`` names the subset, which tells a subtotal from a null supplier or type. The
-    cube multiplies its input by eight, so it starts from yearly item totals, not from records.
+    ``grouped_by`` names the subset, which tells a subtotal from a null supplier or type. A cube
+    multiplies its input by eight, so the sums start from the finest subtotals and the distinct
+    counts from bare keys, not from records.
     """
-    item_years = sales.groupBy(*DRILL_DOWN, "item_code").agg(
+    finest = sales.groupBy(*DRILL_DOWN).agg(
         exact_sum(RETAIL).alias("retail"),
         exact_sum(WAREHOUSE).alias("warehouse"),
         F.count("*").alias("records"),
     )
-    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DRILL_DOWN))
-    cube = item_years.cube(*DRILL_DOWN).agg(
-        F.when(subset == "", "all").otherwise(subset).alias("grouped_by"),
-        to_cents(F.sum("retail")).alias("total_retail_sales"),
-        to_cents(F.sum("warehouse")).alias("total_warehouse_sales"),
-        to_cents(F.sum("retail") + F.sum("warehouse")).alias("total_sales"),
-        F.count_distinct("item_code").alias("distinct_items"),
-        F.sum("records").alias("total_records"),
+    sums = _cube(finest, *(F.sum(name).alias(name) for name in ("retail", "warehouse", "records")))
+    ranges = sales.select(*DRILL_DOWN, "item_code").distinct()
+    counts = _cube(ranges, F.count_distinct("item_code").alias("items"))
+    return (
+        sums.unionByName(counts, allowMissingColumns=True)
+        .groupBy("grouped_by", *DRILL_DOWN)
+        .agg(
+            to_cents(F.max("retail")).alias("total_retail_sales"),
+            to_cents(F.max("warehouse")).alias("total_warehouse_sales"),
+            to_cents(F.max("retail") + F.max("warehouse")).alias("total_sales"),
+            F.max("items").alias("distinct_items"),
+            F.max("records").alias("total_records"),
+        )
     )
-    return cube.select("grouped_by", *cube.drop("grouped_by").columns)
+
+
+def _cube(rows: DataFrame, *figures: Column) -> DataFrame:
+    subset = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in DRILL_DOWN))
+    grouped_by = F.when(subset == "", "all").otherwise(subset).alias("grouped_by")
+    return rows.cube(*DRILL_DOWN).agg(grouped_by, *figures)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import as_doubles
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.reports import channels, estimates, items, overview, records, suppliers, trends
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import scratch_folder
+from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SALES_RECORDS
 
 
@@ -148,6 +149,11 @@ def item_pareto_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(items.item_pareto_classes, spark, data_dir)
 
 
+def item_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long the items launched in each year stay in the range."""
+    return run_report(items.item_cohort_retention, spark, data_dir)
+
+
 def item_net_retail_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course of each item's retail sales less transfers."""
     return run_report(items.item_net_retail_balance, spark, data_dir)
@@ -173,6 +179,11 @@ def transfer_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(channels.transfer_analysis, spark, data_dir)
 
 
+def returns_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns against gross sales per year, item type and channel."""
+    return run_report(channels.returns_analysis, spark, data_dir)
+
+
 def record_ranks_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with its three ranks within its year."""
     return run_report(records.record_ranks_per_year, spark, data_dir)
@@ -193,10 +204,17 @@ def approx_item_per_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_report(estimates.approx_item_per_supplier, spark, data_dir)
 
 
-def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct items and suppliers for any span, from stored monthly summaries."""
-    stored = materialize(run_report(estimates.monthly_sketches, spark, data_dir))
-    return estimates.distinct_rollup(stored)
+def approx_distinct_rollup(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Estimated distinct items and suppliers for any span, from stored monthly summaries.
+
+    The summaries are kept under ``folder``, by default in scratch space.
+    """
+    path = f"{folder or scratch_folder(spark, 'sketches')}/monthly_sketches"
+    sketches = StoredTable(spark, path, estimates.MONTHLY_SKETCHES_DDL)
+    sketches.overwrite(run_report(estimates.monthly_sketches, spark, data_dir))
+    return estimates.distinct_rollup(sketches.read())
 
 
 def approx_sales_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

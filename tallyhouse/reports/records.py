@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import from_micros
-from tallyhouse.operators.ranking import top_ranked, with_ranks, with_running_totals
+from tallyhouse.operators.ranking import top_ranked, with_ranks
+from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.schema import TOTAL
 
 _RANK_NAMES = {

@@ -8,13 +8,13 @@ from tallyhouse.functions.money import (
     growth_percent,
     percent,
     ratio,
-    rounded_mean,
     rounded_sum,
     to_cents,
 )
 from tallyhouse.functions.periods import is_calendar_month, month_number, period_of, year_before
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import in_order, leaders, with_ranks
+from tallyhouse.reports.rollup import mean_per_record, record_count
 from tallyhouse.schema import RETAIL, TOTAL, WAREHOUSE
 from tallyhouse.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def supplier_totals(sales: DataFrame) -> DataFrame:
         rounded_sum(RETAIL).alias("total_retail_sales"),
         rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
         F.count_distinct("item_code").alias("distinct_items_sold"),
-        F.count("*").alias("total_records"),
+        record_count(sales).alias("total_records"),
     )
 
 
@@ -74,7 +74,7 @@ def top_supplier_item_combinations(sales: DataFrame, limit: int = 20) -> DataFra
         .agg(
             rounded_sum(TOTAL).alias("total_sales"),
             F.count_distinct("item_code").alias("distinct_items"),
-            rounded_mean(TOTAL).alias("avg_sales_per_item"),
+            mean_per_record(sales, TOTAL).alias("avg_sales_per_item"),
         )
         .orderBy(in_order(F.desc("total_sales"), then_by=["supplier", "item_type"]))
         .limit(limit)
@@ -102,7 +102,7 @@ def supplier_scorecard(sales: DataFrame) -> DataFrame:
     )
     markets = measured(yearly.groupBy("year").agg(F.sum("sales").alias("market")))
     sold = F.col("sales")
-    return with_ranks(lookup_join(yearly, markets, ["year"]), ["year"], "total_sales").select(
+    return lookup_join(with_ranks(yearly, ["year"], "total_sales"), markets, ["year"]).select(
         "year",
         "supplier",
         "total_sales",
@@ -118,26 +118,10 @@ def supplier_scorecard(sales: DataFrame) -> DataFrame:
 def supplier_trailing_year(sales: DataFrame) -> DataFrame:
     """Each supplier's sales and distinct items over the twelve calendar months up to each month.
 
-    Distinct items are counted without holding any set. An item enters the count in a month
-    that follows a year of silence and leaves it a year after its last record, so the count is
-    a running sum of entries and exits.
+    Distinct items are counted without holding any set, as a running sum of entries and exits.
     """
-    now = F.col("now")
-    item_history = Window.partitionBy("supplier", "item_code").orderBy("now")
-    silent_before = F.coalesce(now - F.lag(now).over(item_history) > TRAILING_MONTHS, F.lit(True))
-    silent_after = F.coalesce(F.lead(now).over(item_history) - now > TRAILING_MONTHS, F.lit(True))
-    events = (
-        sales.where(is_calendar_month())
-        .groupBy("supplier", "item_code", month_number().alias("now"))
-        .agg(exact_sum(TOTAL).alias("sales"))
-        .withColumns({"enters": silent_before.cast("int"), "leaves": silent_after.cast("int")})
-        .selectExpr(
-            "supplier",
-            f"stack(2, now, sales, enters, now + {TRAILING_MONTHS}, NULL, -leaves)"
-            " AS (now, sales, item_change)",
-        )
-        .where("sales IS NOT NULL OR item_change != 0")
-    )
+    dated = sales.where(is_calendar_month()).withColumn("now", month_number())
+    monthly = dated.groupBy("supplier", "now").agg(exact_sum(TOTAL).alias("sales"))
     history = Window.partitionBy("supplier").orderBy("now")
     trailing = history.rangeBetween(1 - TRAILING_MONTHS, Window.currentRow)
     figures = {
@@ -147,11 +131,12 @@ def supplier_trailing_year(sales: DataFrame) -> DataFrame:
         "active_months": F.count("sales").over(trailing).cast("int"),
     }
     return (
-        events.groupBy("supplier", "now")
+        monthly.unionByName(_item_entries_and_exits(dated), allowMissingColumns=True)
+        .groupBy("supplier", "now")
         .agg(F.sum("sales").alias("sales"), F.sum("item_change").alias("item_change"))
         .withColumns(figures)
         .where("sales IS NOT NULL")
-        .select("supplier", *period_of(now), *figures)
+        .select("supplier", *period_of(F.col("now")), *figures)
     )
 
 
@@ -208,6 +193,27 @@ def supplier_growth_bridge(sales: DataFrame) -> DataFrame:
     return bridge.where(comparable).withColumn("year", year.cast("int"))
 
 
+def _item_entries_and_exits(dated: DataFrame) -> DataFrame:
+    """The months in which an item enters (+1) or leaves (-1) its supplier's trailing year.
+
+    It enters after a year of silence and leaves a year after its last record. No such silence
+    fits into a calendar year, so only the item's first and last month of each year matter.
+    """
+    history = Window.partitionBy("supplier", "item_code").orderBy("year")
+    changes = f"""stack(2,
+        first, if(first - previous <= {TRAILING_MONTHS}, 0, 1),
+        last + {TRAILING_MONTHS}, if(next - last <= {TRAILING_MONTHS}, 0, -1)
+    ) AS (now, item_change)"""
+    return (
+        dated.groupBy("supplier", "item_code", "year")
+        .agg(F.min("now").alias("first"), F.max("now").alias("last"))
+        .withColumn("previous", F.lag("last").over(history))
+        .withColumn("next", F.lead("first").over(history))
+        .selectExpr("supplier", changes)
+        .where("item_change != 0")
+    )
+
+
 def _against_year_before(sales: DataFrame, *keys: str) -> DataFrame:
     """Per key and year, the sales of that year (``later``) and the one before (``earlier``)."""
     return (

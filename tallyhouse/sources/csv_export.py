@@ -4,18 +4,18 @@ An export replaces the content of its folder and has a header even without rows.
 text become spaces: with one record per line, the files can be read back in parallel splits.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tallyhouse.functions.csv_text import DIALECT
-from tallyhouse.functions.money import to_amount
+from tallyhouse.functions.csv_text import STANDARD_DIALECT
+from tallyhouse.functions.money import from_micros, to_micros
 from tallyhouse.operators.cleaning import conform_columns
 from tallyhouse.schema import MEASURES
 from tallyhouse.sources.csv_files import parsed_numbers
 
 # On reading, a file whose header differs from the others' fails instead of being misread.
-_SALES_OPTIONS = DIALECT | {"header": "true", "enforceSchema": "false"}
+_SALES_OPTIONS = STANDARD_DIALECT.options() | {"header": "true", "enforceSchema": "false"}
 
 # Reports tell names apart that differ only in padding, so their text is not trimmed.
 _REPORT_OPTIONS = _SALES_OPTIONS | {
@@ -26,7 +26,7 @@ _REPORT_OPTIONS = _SALES_OPTIONS | {
 
 def export_sales(records: DataFrame, folder: str) -> None:
     """Write raw sales records in parallel, trimmed; a measure that is no amount is left empty."""
-    amounts = {name: to_amount(F.col(name)) for name in MEASURES}
+    amounts = {name: from_micros(to_micros(name)) for name in MEASURES}
     _overwrite(records.withColumns(amounts), folder, _SALES_OPTIONS)
 
 
@@ -54,5 +54,9 @@ def import_report(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 def _overwrite(rows: DataFrame, folder: str, options: dict[str, str]) -> None:
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
-    lines = rows.withColumns({name: F.regexp_replace(name, r"[\r\n]", " ") for name in texts})
+    lines = rows.withColumns({name: _on_one_line(name) for name in texts})
     lines.write.mode("overwrite").options(**options).csv(folder)
+
+
+def _on_one_line(name: str) -> Column:
+    return F.expr(f"replace(replace(`{name}`, char(13), ' '), char(10), ' ')")

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.functions.csv_text import FIELDS, STANDARD_DIALECT, Dialect
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.schema import MEASURES, PERIOD, SALES_COLUMNS
 from tallyhouse.sources.scratch import materialize
 
 HEADER_NAMES = [name.upper() for name in SALES_COLUMNS]
 
-# A delivery is parsed in pieces of this many lines, so a huge file occupies many tasks.
+# A delivery above this size is dealt out to many tasks, in pieces of so many lines.
+LARGE_FILE_BYTES = 256 * 1024
 LINES_PER_PIECE = 2000
 
 
@@ -26,33 +28,38 @@ class CsvFiles:
 
     ``files`` has ``file_id``, ``file_name``, ``column_names``, ``missing_columns``, ``status``
     (``ok``, ``empty``, ``collision`` or ``missing``) and, unless it is ``ok``, a ``reason``.
-    ``lines`` has the non-blank lines below the header of the files that are ``ok``.
+    ``lines`` has the non-blank lines below the header of the files that are ``ok``, each with
+    its header's ``width`` and the ``positions`` of the sales columns in it.
     """
 
     files: DataFrame
     lines: DataFrame
+    dialect: Dialect
 
     @classmethod
-    def from_deliveries(cls, deliveries: DataFrame) -> "CsvFiles":
-        """From a table with one row per file and the whole file in ``content``."""
-        content = F.col("content")
-        files = _with_header_check(deliveries, csv_text.header_line(content))
-        pieces = F.transform(
-            F.sequence(F.lit(1), F.size("body"), F.lit(LINES_PER_PIECE)),
-            lambda start: F.slice("body", start, LINES_PER_PIECE),
-        )
-        lines = (
-            files.where("status = 'ok'")
-            .select("file_id", *_layout(), csv_text.lines_after_header(content).alias("body"))
-            .select("file_id", "width", "positions", F.posexplode(pieces).alias("piece", "lines"))
-            .repartition("file_id", "piece")
-            .select("file_id", "width", "positions", F.explode("lines").alias("line"))
-            .where(~csv_text.is_blank(F.col("line")))
-        )
-        return cls(files.drop("content"), lines)
+    def from_deliveries(
+        cls, deliveries: DataFrame, dialect: Dialect = STANDARD_DIALECT
+    ) -> "CsvFiles":
+        """From a table with one row per file and the whole file in ``content``.
+
+        Ordinary files are parsed in the task that reads them. Only the lines of large files are
+        shuffled, or all lines if the table is so small that a task or two would read it all.
+        """
+        files = deliveries.withColumn("top", csv_text.up_to_header_end(F.col("content")))
+        files = _with_header_check(files, csv_text.header_line(F.col("top")), dialect)
+        usable = files.where("status = 'ok'").select("file_id", *_layout(), "top", "content")
+        if fits_broadcast(deliveries):
+            lines = _dealt_out(_data_lines(usable))
+        else:
+            is_large = F.octet_length("content") > LARGE_FILE_BYTES
+            large, ordinary = (_data_lines(usable.where(size)) for size in (is_large, ~is_large))
+            lines = _dealt_out(large).union(ordinary)
+        return cls(files.drop("top", "content"), lines.drop("line_number"), dialect)
 
     @classmethod
-    def from_path(cls, spark: SparkSession, path: str) -> "CsvFiles":
+    def from_path(
+        cls, spark: SparkSession, path: str, dialect: Dialect = STANDARD_DIALECT
+    ) -> "CsvFiles":
         """From a CSV file, a folder of them or a glob. Large files are read in parallel splits.
 
         Headers are collected in a pass of their own. A line that repeats its file's header is
@@ -71,34 +78,67 @@ class CsvFiles:
             .groupBy("file_id", "file_name")
             .agg(F.coalesce(first_line, F.lit("")).alias("header"))
         )
-        files = materialize(_with_header_check(headers, F.col("header")))
+        files = materialize(_with_header_check(headers, F.col("header"), dialect))
         layouts = files.where("status = 'ok'").select("file_id", "header", *_layout())
         lines = (
             lookup_join(text.where(~is_blank).select("file_id", "line"), layouts, ["file_id"])
             .where("line != header")
             .drop("header")
         )
-        return cls(files.drop("header"), lines)
+        return cls(files.drop("header"), lines, dialect)
 
     def rejected(self) -> DataFrame:
         """The files that give no records, each with the ``reason``."""
         return self.files.where("status != 'ok'").select("file_id", "file_name", "reason")
 
-    def fields(self) -> DataFrame:
-        """The lines with their ``fields``, an array in the order of the file's header."""
-        fields = csv_text.line_fields(F.col("line"), F.col("width"))
-        return self.lines.withColumn("fields", _evaluated_once(fields))
+    def records(self, *carried: str) -> DataFrame:
+        """:meth:`text_records` in their declared types; a number that cannot be read is null."""
+        return self.text_records(*carried).withColumns(parsed_numbers())
 
     def text_records(self, *carried: str) -> DataFrame:
-        """``file_id``, the nine sales columns as text, and the ``carried`` columns of ``lines``."""
+        """``file_id``, the nine sales columns as text, and the ``carried`` columns of ``lines``.
+
+        An oversized line is first narrowed to its nine sales fields, in their usual order.
+        """
+        places = range(len(SALES_COLUMNS))
+        wanted = (F.expr(f"coalesce(get(cut, positions[{place}]), '')") for place in places)
+        as_it_is = F.isnull("cut")
+        parsed = self.dialect.parse(
+            F.when(as_it_is, F.col("line")).otherwise(F.concat_ws(self.dialect.separator, *wanted)),
+            F.when(as_it_is, F.col("width")).otherwise(len(SALES_COLUMNS)),
+        )
         bound = (
-            f"get(fields, positions[{index}]) AS {name}" for index, name in enumerate(SALES_COLUMNS)
+            f"get(fields, if(cut IS NULL, positions[{place}], {place})) AS {name}"
+            for place, name in zip(places, SALES_COLUMNS)
+        )
+        # What a generator puts out is computed once, and not again in each filter that uses it.
+        return (
+            self._oversized_cut()
+            .select("*", F.inline(F.array(parsed)))
+            .withColumn("fields", F.explode(F.array(F.array(*FIELDS))))
+            .selectExpr("file_id", *bound, *carried)
         )
-        return self.fields().selectExpr("file_id", *bound, *carried)
 
-    def records(self, *carried: str) -> DataFrame:
-        """:meth:`text_records` in their declared types; a number that cannot be read is null."""
-        return self.text_records(*carried).withColumns(parsed_numbers())
+    def values(self) -> DataFrame:
+        """Every non-empty ``text`` below any header name, with that name's ``index`` from 0."""
+        pieces = self._oversized_cut().selectExpr(
+            "file_id",
+            "if(cut IS NULL, width, 1) AS width",
+            "posexplode(coalesce(slice(cut, 1, width), array(line))) AS (first, piece)",
+        )
+        parsed = self.dialect.parse(F.col("piece"), F.col("width"))
+        return (
+            pieces.select("*", F.inline(F.array(parsed)))
+            .select("*", F.posexplode(F.array(*FIELDS)).alias("place", "text"))
+            .where("place < width AND text IS NOT NULL")
+            .selectExpr("file_id", "first + place AS index", "text")
+        )
+
+    def _oversized_cut(self) -> DataFrame:
+        """The lines; the rare one that is too wide or long for the parser has its fields cut."""
+        line = F.col("line")
+        oversized = ~csv_text.fits_fields(line, F.col("width"))
+        return self.lines.withColumn("cut", F.when(oversized, self.dialect.cut(line)))
 
 
 def parsed_numbers() -> dict[str, Column]:
@@ -107,37 +147,39 @@ def parsed_numbers() -> dict[str, Column]:
     return periods | {name: csv_text.parse_amount(F.col(name)) for name in MEASURES}
 
 
-def _with_header_check(files: DataFrame, header: Column) -> DataFrame:
+def _with_header_check(files: DataFrame, header: Column, dialect: Dialect) -> DataFrame:
+    verdict = """inline(array(CASE
+        WHEN size(column_names) = 0 THEN ('empty', 'no header')
+        WHEN size(repeated) > 0
+            THEN ('collision', 'colliding columns: ' || array_join(repeated, ', '))
+        WHEN size(missing_columns) > 0
+            THEN ('missing', 'missing columns: ' || array_join(missing_columns, ', '))
+        ELSE ('ok', NULL)
+    END)) AS (status, reason)"""
     names = F.col("column_names")
-    repeated = F.filter(names, lambda name, index: F.array_position(names, name) <= index)
-    status = (
-        F.when(F.size(names) == 0, "empty")
-        .when(F.size(F.array_distinct(names)) < F.size(names), "collision")
-        .when(F.size("missing_columns") > 0, "missing")
-        .otherwise("ok")
-    )
-    reasons = F.create_map(
-        F.lit("empty"),
-        F.lit("no header"),
-        F.lit("collision"),
-        F.concat(F.lit("colliding columns: "), F.array_join(repeated, ", ")),
-        F.lit("missing"),
-        F.concat(F.lit("missing columns: "), F.array_join("missing_columns", ", ")),
-    )
+    findings = {
+        "missing_columns": F.array_except(F.lit(HEADER_NAMES), names),
+        "repeated": F.filter(names, lambda name, index: F.array_position(names, name) <= index),
+    }
     return (
-        files.withColumn("column_names", _evaluated_once(csv_text.column_names(header)))
-        .withColumn("missing_columns", F.array_except(F.lit(HEADER_NAMES), names))
-        .withColumn("status", status)
-        .withColumn("reason", F.try_element_at(reasons, "status"))
+        files.withColumn("column_names", dialect.column_names(header))
+        .withColumns(findings)
+        .selectExpr("*", verdict)
+        .drop("repeated")
     )
 
 
 def _layout() -> tuple[Column, Column]:
     """The number of names in a header, and where each sales column stands among them."""
-    positions = ", ".join(f"int(array_position(column_names, '{name}')) - 1" for name in HEADER_NAMES)
-    return F.size("column_names").alias("width"), F.expr(f"array({positions})").alias("positions")
+    places = ", ".join(f"int(array_position(column_names, '{name}')) - 1" for name in HEADER_NAMES)
+    return F.size("column_names").alias("width"), F.expr(f"array({places})").alias("positions")
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
+    lines = F.posexplode(csv_text.lines_below(F.col("top"), F.col("content")))
+    numbered = files.select("file_id", "width", "positions", lines.alias("line_number", "line"))
+    return numbered.where(~csv_text.is_blank(F.col("line")))
 
 
-def _evaluated_once(costly: Column) -> Column:
-    """Keep the optimizer from copying an expression into every filter that uses its result."""
-    return F.explode(F.array(costly))
+def _dealt_out(lines: DataFrame) -> DataFrame:
+    return lines.repartition("file_id", F.expr(f"line_number div {LINES_PER_PIECE}"))

@@ -1,5 +1,9 @@
 """Small files and folders on whatever file system Spark can reach (local, HDFS, object stores)."""
 
+import json
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -12,26 +16,39 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def read_note(spark: SparkSession, path: str) -> str:
-    """The text of a small bookkeeping file; empty if there is no such file."""
+def lies_within(spark: SparkSession, path: str, folders: Iterable[str]) -> bool:
+    """Whether ``path`` is one of ``folders`` or lies below one, however each is spelled."""
+
+    def in_full(name: str) -> str:
+        file_system, location = _locate(spark, name)
+        return f"{file_system.makeQualified(location)}/"
+
+    return in_full(path).startswith(tuple(map(in_full, folders)))
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    """What a small bookkeeping file holds; None if it is absent or its writer was cut short."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
-        return ""
-    stream = file_system.open(location)
+        return None
+    with closing(file_system.open(location)) as stream:
+        text = bytes(stream.readAllBytes())
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
-    finally:
-        stream.close()
+        return json.loads(text)
+    except json.JSONDecodeError:
+        return None
+
+
+def write_note(spark: SparkSession, path: str, content: dict | list) -> None:
+    """Set the content of a small bookkeeping file, as JSON."""
+    write_text(spark, path, json.dumps(content, indent=2, default=str))
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Set the text of a small bookkeeping file."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the text of a small file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
 
 
 def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -43,6 +60,19 @@ def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+@contextmanager
+def folder_until_done(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder with a fresh name in ``parent`` and yield that name.
+
+    It alone goes when the block ends well. After a failure it stays, to recover from.
+    """
+    name = f"{prefix}-{uuid4().hex}"
+    file_system, location = _locate(spark, f"{parent}/{name}")
+    file_system.mkdirs(location)
+    yield name
+    file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

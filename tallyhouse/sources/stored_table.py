@@ -1,6 +1,5 @@
 """Partitioned Parquet tables whose updates can be repeated after a stop."""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import as_decimals
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join
 from tallyhouse.sources import filesystem
 
 
@@ -39,12 +38,13 @@ class StoredTable:
         return self.read().where(_folder(columns).isin(_folders_of(rows, columns)))
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """The table's columns of ``rows``, in its order and its types."""
-        return as_decimals(rows).to(StructType.fromDDL(self.ddl))
+        """The table's columns of ``rows``, in its order and its types. None may be missing."""
+        schema = StructType.fromDDL(self.ddl)
+        return as_decimals(rows).selectExpr(*schema.names).to(schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "static")
+        self._write(self._clustered(self.conform(rows)), "static")
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -53,12 +53,13 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall into; leave the others alone."""
-        self._write(rows, "dynamic")
+        self._publish()
+        self._write(self._clustered(self.conform(rows)), "dynamic")
 
     def write_partition(self, rows: DataFrame, **values: int | str) -> None:
         """Make ``rows``, which may be none, the content of one partition, without a shuffle."""
-        folder = "/".join(f"{name}={values[name]}" for name in self.partition_by)
-        self._write_folder(rows, folder)
+        placed = rows.withColumns({name: F.lit(value) for name, value in values.items()})
+        self._write_folder(placed, "/".join(f"{name}={values[name]}" for name in self.partition_by))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
@@ -66,45 +67,57 @@ class StoredTable:
         """Take out the stored rows with the ``keys`` of ``replacing``, then add ``rows``.
 
         ``replacing`` has the key and partition columns and covers ``rows``; by default it is
-        ``rows``, which makes an upsert. Only the partitions it touches are rewritten.
+        ``rows``, which makes an upsert. Only the partitions it touches are rewritten, and as
+        long as its keys can be broadcast, the stored rows are not shuffled.
+
         Overwriting a partition is not atomic, so the new content is staged and noted first:
         whenever the job stops, either the old rows or the complete new ones are on disk.
         """
         if not filesystem.exists(self.spark, self.path):
             self.replace_partitions(rows)
             return
-        replacing = rows if replacing is None else replacing
+        is_upsert = replacing is None
+        replacing = rows if is_upsert else replacing
         touched = _folders_of(replacing, self.partition_by)
         if not touched:
             return
         stored = self.read().where(_folder(self.partition_by).isin(touched))
-        kept = lookup_join(stored, replacing.select(*keys), keys, "left_anti")
-        kept.unionByName(self.conform(rows)).write.mode("overwrite").parquet(self._staged_rows)
-        filesystem.write_note(self.spark, self._pending_note, json.dumps(touched))
-        self._publish()
-
-    @property
-    def _staged_rows(self) -> str:
-        return f"{self.path}/_merge/rows"
+        replaced_keys, added = replacing.select(*keys), self.conform(rows)
+        kept = lookup_join(stored, replaced_keys, keys, "left_anti")
+        if fits_broadcast(replaced_keys):
+            merged = kept.union(self._clustered(added))
+        else:
+            merged = self._clustered(kept.union(added))
+
+        with filesystem.folder_until_done(self.spark, f"{self.path}/_merge", "staged") as name:
+            merged.write.parquet(f"{self.path}/_merge/{name}/rows")
+            note = {"staged": name, "may_be_emptied": [] if is_upsert else touched}
+            filesystem.write_note(self.spark, self._pending_note, note)
+            self._publish()
 
     @property
     def _pending_note(self) -> str:
-        return f"{self.path}/_merge/pending"
+        return f"{self.path}/_merge/pending.json"
 
     def _publish(self) -> None:
+        """Put the staged partitions of the pending merge, if there is one, into their places."""
         pending = filesystem.read_note(self.spark, self._pending_note)
         if not pending:
             return
-        staged = self.spark.read.schema(self.ddl).parquet(self._staged_rows)
-        self.replace_partitions(staged)
-        for emptied in set(json.loads(pending)) - set(_folders_of(staged, self.partition_by)):
-            self._write_folder(self._no_rows(), emptied)
-        filesystem.write_note(self.spark, self._pending_note, "")
+        reader = self.spark.read.schema(self.ddl)
+        staged = reader.parquet(f"{self.path}/_merge/{pending['staged']}/rows")
+        self._write(staged, "dynamic")
+        if doubtful := set(pending["may_be_emptied"]):
+            for emptied in doubtful - set(_folders_of(staged, self.partition_by)):
+                self._write_folder(self._no_rows(), emptied)
+        filesystem.write_note(self.spark, self._pending_note, {})
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
+        return rows.hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        balanced = self.conform(rows).hint("rebalance", *self.partition_by)
-        writer = balanced.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
@@ -112,7 +125,7 @@ class StoredTable:
         content.write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
     def _no_rows(self) -> DataFrame:
-        return self.conform(self.spark.range(0).select().limit(0))
+        return self.spark.range(0).select().limit(0).to(StructType.fromDDL(self.ddl))
 
 
 def _folder(columns: Sequence[str]) -> Column:
@@ -122,4 +135,5 @@ def _folder(columns: Sequence[str]) -> Column:
 
 def _folders_of(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     """One name per partition, so never more than listing the table yields."""
-    return [folder for (folder,) in rows.select(*columns).distinct().select(_folder(columns)).collect()]
+    partitions = rows.select(*columns).distinct()
+    return [folder for (folder,) in partitions.select(_folder(columns)).collect()]

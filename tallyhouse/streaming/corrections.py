@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.corrections import PRECEDENCE, latest_per_key, valid_corrections
 from tallyhouse.schema import PERIOD, RECORD_KEY, TOTAL
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.runner import LiveTable, once_per_id, start_upserts
+from tallyhouse.streaming.runner import LiveTable, once_per, start_upserts
 
 _WINNERS_DDL = """
     year int, month int, supplier string, item_code string, correction_id bigint,
@@ -21,11 +21,9 @@ def start_latest_corrections(
 
     A delete stays as a row, so an older upsert that arrives after it cannot revive the key.
     """
-    valid = valid_corrections(corrections).select(
-        *RECORD_KEY, *PRECEDENCE, "is_deleted", TOTAL
-    )
+    valid = valid_corrections(corrections).select(*RECORD_KEY, *PRECEDENCE, "is_deleted", TOTAL)
     winners = latest_per_key(
-        once_per_id(valid, "correction_id"), F.count("*").alias("corrections")
+        once_per(valid, "correction_id"), F.count("*").alias("corrections")
     ).withColumn(TOTAL, F.when(~F.col("is_deleted"), F.col(TOTAL)))
     table = StoredTable(corrections.sparkSession, f"{folder}/winners", _WINNERS_DDL, PERIOD)
     return start_upserts(winners, table, RECORD_KEY, folder, interval)

@@ -17,8 +17,9 @@ def start_csv_ingest(deliveries: DataFrame, folder: str, interval: str | None =
 
     Each micro-batch has its own partition in both tables, which a replay overwrites.
     """
+    spark = deliveries.sparkSession
     sales, quarantine = (
-        StoredTable(deliveries.sparkSession, f"{folder}/{name}", f"{ddl}, batch_id bigint", ["batch_id"])
+        StoredTable(spark, f"{folder}/{name}", f"{ddl}, batch_id bigint", ["batch_id"])
         for name, ddl in (("sales", LOADED_SALES_DDL), ("quarantine", QUARANTINE_DDL))
     )
 

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, percent, rounded_sum, to_cents
 from tallyhouse.functions.periods import year_month
+from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.ranking import leaders
 from tallyhouse.reports.channels import with_retail_percentage
 from tallyhouse.schema import NET_RETAIL, PERIOD, RETAIL, TOTAL, WAREHOUSE
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.postings import clean_postings
-from tallyhouse.streaming.runner import LiveTable, start_batches, start_upserts
+from tallyhouse.streaming.runner import LiveTable, once_per, start_batches, start_upserts
 
 _YEAR_MONTHLY_DDL = """
     year_month string, year int, month int, total_retail_sales decimal(26,2),
@@ -45,10 +46,9 @@ def start_year_monthly_sales(
     Distinct items are counted as first sightings in a period, which keeps one small state
     entry per item rather than one large set per period.
     """
-    postings = clean_postings(feed, *PERIOD, "item_code", RETAIL, WAREHOUSE, TOTAL)
-    sightings = postings.select(*PERIOD, "item_code").dropDuplicates()
+    sightings = once_per(clean_sales(feed).select(*PERIOD, "item_code"), *PERIOD, "item_code")
     report = (
-        postings.drop("item_code")
+        clean_postings(feed, *PERIOD, RETAIL, WAREHOUSE, TOTAL)
         .unionByName(sightings, allowMissingColumns=True)
         .groupBy(*PERIOD)
         .agg(

@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup_join
 from tallyhouse.schema import CLEAN_SALES_DDL, TOTAL
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.runner import LiveTable, once_per_id, start_batches, start_query
+from tallyhouse.streaming.runner import LiveTable, once_per, start_batches, start_query
 
 _BASELINES_DDL = "item_code string, history_sales decimal(29,6), history_records bigint"
 _ALERTS_DDL = """
@@ -20,14 +20,14 @@ _ALERTS_DDL = """
 
 def clean_postings(feed: DataFrame, *columns: str) -> DataFrame:
     """``record_id`` and the given columns of each clean posting, once."""
-    return once_per_id(clean_sales(feed).select("record_id", *columns), "record_id")
+    return once_per(clean_sales(feed).select("record_id", *columns), "record_id")
 
 
 def start_clean_feed(feed: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Append each clean posting once, through Spark's transactional file sink."""
     spark = feed.sparkSession
     table = StoredTable(spark, f"{folder}/postings", f"record_id bigint, {CLEAN_SALES_DDL}")
-    postings = once_per_id(clean_sales(feed.drop("posted_at", "received_at")), "record_id")
+    postings = once_per(clean_sales(feed.drop("posted_at", "received_at")), "record_id")
     writer = table.conform(postings).writeStream.format("parquet").option("path", table.path)
     return LiveTable(start_query(writer, spark, folder, interval), table)
 

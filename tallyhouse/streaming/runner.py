@@ -8,8 +8,8 @@ however often a batch is written.
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +24,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Queries started from several threads take turns, so that none takes back another's settings.
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -38,19 +41,20 @@ class LiveTable:
         return self.table.read()
 
 
-def once_per_id(stream: DataFrame, id_column: str) -> DataFrame:
-    """Drop redeliveries, however late they come.
+def once_per(stream: DataFrame, *keys: str) -> DataFrame:
+    """Only the first row of each key, however late the others come.
 
-    Stateful deduplication sends every copy of an id to the same task. Dropping the copies
-    within each Arrow batch first keeps a flood of redeliveries from piling up there.
+    Stateful deduplication sends every row of a key to the same task. Dropping the repeats within
+    each Arrow batch first keeps a hot key or a flood of redeliveries from piling up there.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch.column(id_column).to_numpy(), return_index=True)
-            yield batch.take(firsts)
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.arange(0, len(batch)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(keys))
 
 
 def start_query(
@@ -58,8 +62,8 @@ def start_query(
 ) -> StreamingQuery:
     """Start a query that looks for input every ``interval``, or else ends once it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with _unless_set(spark, STATE_SETTINGS):
-        return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    with _STARTING, _unless_set(spark, STATE_SETTINGS):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def start_batches(
@@ -86,8 +90,11 @@ def start_upserts(
     interval: str | None,
 ) -> LiveTable:
     """Start upserting the changed rows of a streaming aggregate into ``table``."""
-    query = start_batches(aggregate, lambda changed, _: table.merge(changed, keys), folder, interval)
-    return LiveTable(query, table)
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        table.merge(changed, keys)
+
+    return LiveTable(start_batches(aggregate, upsert, folder, interval), table)
 
 
 @contextmanager

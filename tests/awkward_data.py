@@ -114,6 +114,8 @@ def _deliveries():
     numbers += ["2147483648", '" 7"', "Infinity", "1.5E-2", "0x1F", "1d", "٣", '""', "7 7"]
     line = "2020,1,ACME,007,COLA,SODA,1.50,2,3"
     extras = ",".join(f"EXTRA {number}" for number in range(30))
+    escapes = '12\\" \\\\ \\"X\\"\\\\'
+    bulk = "".join(f"\n2022,{n % 3},S,{n % 50},D,T,{n},0,0.005" for n in range(4500))
     contents = [
         ("plain", f"{HEADER}\n{line}\n{line}\n"),
         ("plain", f"{HEADER}\n{line}"),
@@ -128,7 +130,7 @@ def _deliveries():
         ("unnamed twice", f'{HEADER}, ,""\n{line}\n'),
         ("spaced", HEADER.replace("ITEM CODE", "ITEM  CODE")),
         ("ragged", f"{HEADER}\n2020\n2020,2,,5\n{line},surplus,more\n,,,,,,,,\n{HEADER}\n#{line}"),
-        ("quoted", f'" year "{HEADER[4:]}\n2020,3, " A, B " ,"1","12\\" \\\\ \\"X\\"\\\\","",1,2,3'),
+        ("quoted", f'" year "{HEADER[4:]}\n2020,3, " A, B " ,"1","{escapes}","",1,2,3'),
         ("slashed", f'{HEADER}\n2020,3,A\\B,2,"C\\D", TÉA,1,2,3\n'),
         ("wide", f"{extras},{HEADER}\n" + '"x,\\"",' * 30 + f"{line}\n" + "1," * 31),
         ("long", f'{HEADER}\n2020,4,A,3,"{"word, " * 9000}",T,1,2,3\n{line}{"," * 30000}\n'),
@@ -140,7 +142,7 @@ def _deliveries():
             f"3000000000,99999999999999999999,2024-02-29,2023-02-29,2020,1,,1,D,T,NaN,1e999,\n"
             f"7,1,,2023-01-01,{line}\n",
         ),
-        ("bulk", HEADER + "".join(f"\n2022,{n % 3},S,{n % 50},D,T,{n},0,0.005" for n in range(4500))),
+        ("bulk", HEADER + bulk),
     ]
     start = datetime(2024, 1, 1)
     return [

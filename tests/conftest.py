@@ -1,12 +1,14 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_data
+from tests.helpers import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -32,30 +34,13 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    original = {}
-
-    def apply(settings):
-        for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield apply
-    for key, value in original.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small data take the paths of large data: no broadcasts, no merged partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

@@ -16,6 +16,28 @@ from tests.awkward_data import TABLES
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "DOUBLE[]": "array<double>"}
 
+# Makes small data take the paths of large data: no broadcasts, no merged partitions.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def session_settings(spark, settings):
+    """Change session settings for the length of a block."""
+    original = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in original.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def sale(year=2020, month=1, supplier="S", code="1", description="D", kind="T", **measures):
     """One raw record; ``retail``, ``transfers`` and ``warehouse`` default to 0."""
@@ -87,7 +109,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stopping_at(write_number):
-    """Let the block's n-th write to a stored table lose its files midway, and stop the job there."""
+    """Let the block's n-th write to a stored table lose files midway, and stop the job there."""
     writes = []
 
     def fragile(write):

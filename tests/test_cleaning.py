@@ -29,7 +29,8 @@ def test_cleaning_drops_only_incomplete_records_and_fills_measures(spark):
 
 
 def test_cleaning_twice_changes_nothing(spark, awkward_dir):
-    once = as_doubles(clean_sales(SALES_RECORDS.read(spark, awkward_dir)))
+    once = clean_sales(SALES_RECORDS.read(spark, awkward_dir))
+    assert_same_rows(rows_of(clean_sales(as_doubles(once))), rows_of(once))
     assert_same_rows(rows_of(clean_sales(once)), rows_of(once))
 
 

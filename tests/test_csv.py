@@ -6,6 +6,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
 from tallyhouse.schema import SALES_COLUMNS
 from tallyhouse.sources import queries
 from tallyhouse.sources.csv_export import export_report, export_sales, import_sales
@@ -15,10 +16,10 @@ from tests.awkward_data import HEADER
 from tests.helpers import assert_same_rows, plan_of, raw_frame, rows_of, sale
 
 
-def delivered(spark, *contents):
+def delivered(spark, *contents, dialect=STANDARD_DIALECT):
     files = [(number, f"{number}.csv", content) for number, content in enumerate(contents)]
     schema = "file_id bigint, file_name string, content string"
-    return CsvFiles.from_deliveries(spark.createDataFrame(files, schema))
+    return CsvFiles.from_deliveries(spark.createDataFrame(files, schema), dialect)
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
@@ -35,6 +36,28 @@ def test_each_file_is_bound_by_its_own_header(spark):
     ]
 
 
+@pytest.mark.parametrize("extra_columns", [0, 20])
+@pytest.mark.parametrize(
+    "dialect, written, meant",
+    [
+        (Dialect(";", '"', '"'), '"12"" A;B,"""', '12" A;B,"'),
+        (Dialect("|", "'", "^"), "'A^'S|^^'", "A'S|^"),
+    ],
+)
+def test_other_dialects_load_at_any_width(spark, dialect, written, meant, extra_columns):
+    header = [*(f"X{number}" for number in range(extra_columns)), *HEADER.split(",")]
+    fields = [*[written] * extra_columns, "2020", "1", "S", "1", written, "T", "1", "2", "3"]
+    content = "\n".join(map(dialect.separator.join, (header, fields)))
+    records = delivered(spark, content, dialect=dialect).records()
+    assert rows_of(records) == [(0, 2020, 1, "S", "1", meant, "T", 1.0, 2.0, 3.0)]
+
+
+@pytest.mark.parametrize("marks", [{"separator": "\t"}, {"separator": '"'}, {"quote": ""}])
+def test_an_ambiguous_dialect_is_refused(marks):
+    with pytest.raises(ValueError):
+        Dialect(**marks)
+
+
 def test_unusable_files_are_rejected_with_a_reason(spark):
     csv = delivered(spark, " \n", f"{HEADER},item_code\n1", f"{HEADER[5:]}\n1", HEADER)
     assert rows_of(csv.rejected()) == [
@@ -78,12 +101,14 @@ def test_files_on_disk_load_like_deliveries(spark, awkward_dir, tmp_path, config
     on_disk = CsvFiles.from_path(spark, str(tmp_path))
     in_table = queries.delivered_files(spark, awkward_dir)
     data_lines = in_table.records("line").where(f"line != '{HEADER}'")
-    assert_same_rows(*(rows_of(rows.select(*SALES_COLUMNS)) for rows in (on_disk.records(), data_lines)))
-    with_bytes = in_table.rejected().where("file_name != 'empty.csv'")
-    assert_same_rows(*(rows_of(files.select("reason")) for files in (on_disk.rejected(), with_bytes)))
+    expected = rows_of(data_lines.select(*SALES_COLUMNS))
+    assert_same_rows(rows_of(on_disk.records().select(*SALES_COLUMNS)), expected)
+    with_bytes = in_table.rejected().where("file_name != 'empty.csv'").select("reason")
+    assert_same_rows(rows_of(on_disk.rejected().select("reason")), rows_of(with_bytes))
 
 
-AWKWARD_TEXT = st.none() | st.text('\\",#\' \t\r\n\x00\x1f\u00a0\u2028\ufeffaÉ柚\U00020000', max_size=6)
+AWKWARD_CHARACTERS = '\\",#\' \t\r\n\x00\x1f\u00a0\u2028\ufeffaÉ柚\U00020000'
+AWKWARD_TEXT = st.none() | st.text(AWKWARD_CHARACTERS, max_size=6)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tallyhouse.functions.money import as_doubles
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.quality import queries as quality
 from tallyhouse.reports import queries
@@ -35,7 +36,7 @@ def many_items_dir(spark, tmp_path_factory):
 def history(request, spark):
     """A data folder and its clean records."""
     folder = request.getfixturevalue(f"{request.param}_dir")
-    return folder, clean_sales(SALES_RECORDS.read(spark, folder)).toArrow().to_pylist()
+    return folder, as_doubles(clean_sales(SALES_RECORDS.read(spark, folder))).toArrow().to_pylist()
 
 
 def grouped(records, *keys):
@@ -53,7 +54,8 @@ def roughly_distinct(records, column):
 def test_items_per_supplier_are_within_five_percent(spark, history):
     folder, records = history
     exact_sales = {row[0]: row[-1] for row in rows_of(queries.item_per_supplier(spark, folder))}
-    assert {row[0]: row[1:] for row in rows_of(queries.approx_item_per_supplier(spark, folder))} == {
+    estimates = rows_of(queries.approx_item_per_supplier(spark, folder))
+    assert {row[0]: row[1:] for row in estimates} == {
         supplier: (
             roughly_distinct(group, "item_code"),
             roughly_distinct(group, "item_type"),

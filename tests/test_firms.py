@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.identity import firms, queries
+from tallyhouse.identity import firms, handovers, queries
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.reports.suppliers import top_suppliers
 from tallyhouse.sources.tables import SALES_RECORDS
@@ -54,6 +54,25 @@ def test_each_spelling_carries_its_firms_figures(sales, as_if_large):
     ]
 
 
+def test_only_a_change_of_an_items_sole_firm_is_a_handover(spark):
+    suppliers_by_month = {
+        "moved": [["ACME FOODS"], [None], ["BOLT TRADING"], ["BOLT TRADING"]],
+        "moved back": [["ACME FOODS"], ["BOLT TRADING"], ["ACME FOODS"]],
+        "mistyped": [["ACME FOODS"], ["ACM FOODS"], ["Acme Foods"], ["ACME FOODS"]],
+        "shared": [["ACME FOODS"], ["ACME FOODS", "BOLT TRADING"], ["ACME FOODS"]],
+    }
+    records = [
+        sale(month=month, supplier=supplier, code=code)
+        for code, months in suppliers_by_month.items()
+        for month, suppliers in enumerate(months, 1)
+        for supplier in suppliers
+    ]
+    assert sorted(rows_of(handovers.supplier_handovers(sales_frame(spark, records)))) == [
+        (2020, "ACME FOODS", "BOLT TRADING", 2),
+        (2020, "BOLT TRADING", "ACME FOODS", 1),
+    ]
+
+
 def test_no_spelling_or_record_is_lost_or_doubled(spark, data_dir):
     named = clean_sales(SALES_RECORDS.read(spark, data_dir)).where("supplier IS NOT NULL")
     result = queries.supplier_identity_resolution(spark, data_dir).collect()

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.money import as_decimals
 from tallyhouse.models import dropout, forecast, item_types, like_for_like, queries, season_clusters
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.sources.tables import SALES_RECORDS
@@ -15,7 +16,8 @@ def history(spark, folder):
 
 
 def monthly_sums(spark, folder):
-    sums = history(spark, folder).groupBy("item_code", "year", "month").sum("total_sales")
+    sales = as_decimals(history(spark, folder))
+    sums = sales.groupBy("item_code", "year", "month").sum("total_sales")
     return {row[:3]: row[3] for row in rows_of(sums) if 1 <= row[2] <= 12}
 
 
@@ -25,7 +27,7 @@ def test_index_equals_a_full_least_squares_fit(spark, request, configure, folder
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     observed = {key: sold for key, sold in monthly_sums(spark, folder).items() if sold > 0}
     effects = sorted({key[0] for key in observed}) + sorted({key[1:] for key in observed})
-    design = np.array([[effect in (key[0], key[1:]) for effect in effects] for key in observed], float)
+    design = [[float(effect in (key[0], key[1:])) for effect in effects] for key in observed]
     fitted = dict(zip(effects, np.linalg.lstsq(design, np.log(list(observed.values())))[0]))
 
     result = queries.like_for_like_index(spark, folder).collect()
@@ -62,7 +64,7 @@ def test_clusters_are_settled_on_the_right_profiles(spark, medium_dir):
     by_item = {}
     for (code, _, month), sold in monthly_sums(spark, medium_dir).items():
         by_item.setdefault(code, [[] for _ in range(12)])[month - 1].append(sold)
-    means = {code: np.array(list(map(np.mean, year))) for code, year in by_item.items() if all(year)}
+    means = {code: np.array([*map(np.mean, year)]) for code, year in by_item.items() if all(year)}
     expected = {code: m / m.sum() for code, m in means.items() if m.min() >= 0 and m.max() > 0}
 
     result = queries.item_season_clusters(spark, medium_dir).collect()
@@ -124,14 +126,16 @@ def test_types_are_learned_from_older_descriptions_only_and_ignore_case(spark):
 
 @pytest.mark.parametrize("year, predicted", [(2020, "T"), (2024, None)])
 def test_types_with_next_to_nothing_to_learn_from(spark, year, predicted):
-    result = item_types.item_type_from_description(sales_frame(spark, [sale(year, description="")]), 2023)
+    sales = sales_frame(spark, [sale(year, description="")])
+    result = item_types.item_type_from_description(sales, 2023)
     assert result.first().predicted_type == predicted
 
 
 @pytest.mark.parametrize("folder", ["medium_dir", "large_dir"])
 def test_forecast_beats_repeating_the_last_month(spark, request, folder):
     result = queries.item_sales_forecast(spark, request.getfixturevalue(folder))
-    errors = (F.avg(F.abs(F.col(name) - F.col("actual_sales"))) for name in ("forecast_sales", "last_sales"))
+    actual = F.col("actual_sales")
+    errors = (F.avg(F.abs(F.col(name) - actual)) for name in ("forecast_sales", "last_sales"))
     model_error, naive_error = result.agg(*errors).first()
     assert model_error < naive_error
 
@@ -175,7 +179,7 @@ def test_risks_come_with_the_true_outcome(spark, data_dir):
 )
 def test_records_after_the_cutoff_do_not_affect_predictions(spark, small_dir, model, outcome):
     sales = history(spark, small_dir)
-    with_future, without = (model(known, 2022, 12) for known in (sales, sales.where("year <= 2022")))
+    with_future, without = model(sales, 2022, 12), model(sales.where("year <= 2022"), 2022, 12)
     assert_same_rows(rows_of(with_future.drop(outcome)), rows_of(without.drop(outcome)))
 
 

@@ -68,7 +68,8 @@ def test_values_that_are_no_amounts_become_null(spark):
 def test_amounts_with_more_digits_than_a_double_survive_as_millionths(spark, kind):
     texts = ["999999999999.999999", "-123456789012.345678", "999999999.999999", "0.000001", "0"]
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
-    micros = frame.select(F.col("text").cast(kind)).select(money.to_micros("text").alias("x_micros"))
+    typed = frame.select(F.col("text").cast(kind))
+    micros = typed.select(money.to_micros("text").alias("x_micros"))
     assert [row.x for row in money.as_decimals(micros).collect()] == list(map(Decimal, texts))
     assert [row.x for row in money.as_doubles(micros).collect()] == list(map(float, texts))
 

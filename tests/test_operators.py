@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import components, ranking, sampling
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.operators.similarity import within_one_edit
 from tallyhouse.sources.scratch import materialize
 from tests.helpers import assert_same_rows, plan_of, rows_of
@@ -33,7 +35,8 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, skewed, as_if_large, how):
-    table = spark.createDataFrame([(1, "a"), (1, "b"), (None, "c"), (9, "d")], "group int, tag string")
+    tags = [(1, "a"), (1, "b"), (None, "c"), (9, "d")]
+    table = spark.createDataFrame(tags, "group int, tag string")
     plain = skewed.join(table.toDF("key", "tag"), F.expr("group <=> key"), how).drop("key")
     assert_same_rows(rows_of(lookup_join(skewed, table, ["group"], how)), rows_of(plain))
 
@@ -46,7 +49,12 @@ def test_salted_lookup_spreads_copies_of_one_row(spark, as_if_large):
 
 
 def test_a_small_lookup_table_is_broadcast(spark, skewed):
-    assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, spark.range(3).toDF("group"), ["group"]))
+    joined = lookup_join(skewed, spark.range(3).toDF("group"), ["group"])
+    assert "BroadcastHashJoin" in plan_of(joined)
+
+
+def test_a_salted_lookup_of_no_rows_gives_none(spark, skewed, as_if_large):
+    assert lookup_join(skewed.where("value < 0"), spark.range(3).toDF("group"), ["group"]).isEmpty()
 
 
 @pytest.mark.parametrize("by", [[], ["group"]])
@@ -54,8 +62,9 @@ def test_running_totals_equal_a_window(spark, as_if_large, by):
     rows = spark.range(3000).selectExpr("id", "nullif(id % 3, 0) AS group", "hash(id) % 9 AS value")
     order = [F.desc("value"), F.asc("id")]
     group = Window.partitionBy(*by)
-    expected = rows.select("*", F.sum("value").over(group.orderBy(order)), F.sum("value").over(group))
-    result = ranking.with_running_totals(rows, by, order, ["value"])
+    total = F.sum("value")
+    expected = rows.select("*", total.over(group.orderBy(order)), total.over(group))
+    result = with_running_totals(rows, by, order, ["value"])
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
@@ -75,8 +84,16 @@ def test_ranks_equal_a_window(skewed, as_if_large, monkeypatch, tie_rows, places
     assert_same_rows(rows_of(result), expected)
 
 
-def test_ranking_spreads_a_large_tie(skewed, as_if_large, monkeypatch):
-    monkeypatch.setattr(ranking, "TIE_ROWS_PER_TASK", 100)
+@pytest.mark.parametrize("value", ["0", "-id", "1000000000000000000 + id % 3", "id % 7 * -0.01"])
+def test_ranks_are_exact_for_equal_distinct_and_very_long_values(spark, value):
+    rows = spark.range(500).selectExpr(f"{value} AS value")
+    window = Window.orderBy(F.desc("value"))
+    ranks = (rank().over(window) for rank in (F.rank, F.dense_rank, F.row_number))
+    expected = rows_of(rows.select("*", *ranks))
+    assert_same_rows(rows_of(ranking.with_ranks(rows, [], "value")), expected)
+
+
+def test_ranking_spreads_a_large_tie(skewed, as_if_large):
     assert largest_partition_share(ranking.with_ranks(skewed.dropna(), ["group"], "value")) < 0.3
 
 
@@ -101,12 +118,13 @@ def test_components_equal_brute_force(spark, as_if_large, seed):
 
 @pytest.mark.parametrize("label", ["place", "-place", "hash(place)"])
 def test_a_long_chain_takes_few_passes(spark, monkeypatch, label):
-    written = []
-    monkeypatch.setattr(components, "materialize", lambda rows: written.append(1) or materialize(rows))
+    passes = Mock(wraps=materialize)
+    monkeypatch.setattr(components, "materialize", passes)
     chain = spark.range(4096).selectExpr("id AS key", "explode(array(id, id + 1)) AS place")
-    result = components.connected_components(chain.withColumn("member", F.expr(label)), "member", ["key"])
+    links = chain.withColumn("member", F.expr(label))
+    result = components.connected_components(links, "member", ["key"])
     assert tuple(result.agg(F.count("*"), F.count_distinct("root")).first()) == (4096, 1)
-    assert len(written) <= 20
+    assert passes.call_count <= 20
 
 
 def edit_distance(one, other):
@@ -114,7 +132,8 @@ def edit_distance(one, other):
     for done, letter in enumerate(one, 1):
         above, row = row, [done]
         for place, counterpart in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != counterpart)))
+            replaced = above[place] + (letter != counterpart)
+            row.append(min(row[-1] + 1, above[place + 1] + 1, replaced))
     return row[-1]
 
 
@@ -145,7 +164,8 @@ def test_sample_has_the_exact_size_and_weight_in_each_stratum(spark, as_if_large
 
 def test_sample_does_not_depend_on_order_or_partitioning(skewed):
     layouts = (skewed, skewed.repartition(7).sortWithinPartitions(F.desc("value")))
-    assert_same_rows(*(rows_of(sampling.stratified_sample(rows, ["group"], 100)) for rows in layouts))
+    samples = (sampling.stratified_sample(rows, ["group"], 100) for rows in layouts)
+    assert_same_rows(*map(rows_of, samples))
 
 
 def test_sample_favours_neither_copies_nor_places(spark):

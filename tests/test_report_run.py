@@ -10,8 +10,7 @@ from tallyhouse import cli
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.cleaning import SalesSchemaError
 from tallyhouse.plans import queries
-from tallyhouse.plans.report_run import STANDARD_REPORTS, report_folder, run_reports, run_succeeded
-from tallyhouse.sources.csv_export import import_report
+from tallyhouse.plans.report_run import STANDARD_REPORTS, Report, run_reports, run_succeeded
 from tallyhouse.sources.tables import SALES_RECORDS
 from tests import awkward_data
 from tests.awkward_data import HEADER
@@ -25,8 +24,7 @@ def test_each_export_is_one_file_with_its_report_in_order(spark, data_dir, tmp_p
     for name, schema in run.schemas.items():
         (export,) = (tmp_path / name.title()).glob("*.csv")
         assert export.read_text().splitlines()[0] == ",".join(schema.names)
-        exported = import_report(spark, report_folder(str(tmp_path), name), schema)
-        assert_matches_definition(exported, name, data_dir, ordered=True)
+        assert_matches_definition(run.exported(name), name, data_dir, ordered=True)
 
 
 def control_totals(data_dir):
@@ -63,8 +61,9 @@ def test_a_restart_leaves_what_an_undisturbed_run_leaves(spark, small_dir, tmp_p
 
     run_reports(spark, source, output, "parquet")
     undisturbed = exports()
+    doomed = {**STANDARD_REPORTS, "top_items": Report(stop_while_writing)}
     with pytest.raises(Stopped):
-        run_reports(spark, source, output, "parquet", {**STANDARD_REPORTS, "top_items": stop_while_writing})
+        run_reports(spark, source, output, "parquet", doomed)
     assert not run_succeeded(spark, output)
     run_reports(spark, source, output, "parquet")
     assert run_succeeded(spark, output)
@@ -81,13 +80,23 @@ def test_a_failed_load_fails_the_run(spark, tmp_path):
     assert not run_succeeded(spark, output)
 
 
-def test_the_command_line_reports_on_a_folder_of_csv_files(spark, tmp_path):
+def test_a_source_inside_a_report_folder_is_not_overwritten(spark, tmp_path):
+    source = tmp_path / "Monthly_Sales/extract.csv"
+    source.parent.mkdir()
+    source.write_text(HEADER)
+    with pytest.raises(ValueError, match="would overwrite the source"):
+        run_reports(spark, source.as_uri(), f"{tmp_path}/")
+    assert source.read_text() == HEADER
+
+
+def test_the_command_line_reports_on_a_folder_of_csv_files(spark, tmp_path, capsys):
     source, output = tmp_path / "in", tmp_path / "out"
     source.mkdir()
     (source / "good.csv").write_text(f"{HEADER}\n2020,1,A,007,D,T,1.5,,2\n2020,,A,8,D,T,9,9,9\n")
     (source / "bad.csv").write_text(f"{HEADER},YEAR\n2020,1,A,9,D,T,9,9,9\n")
-    cli.main(["report", str(source), str(output)])
+    cli.main(["report", str(source), str(output), "--show", "3"])
 
+    assert set(STANDARD_REPORTS) <= set(capsys.readouterr().out.splitlines())
     (yearly,) = (output / "Yearly_Sales").glob("*.csv")
     assert yearly.read_text().splitlines()[1] == "2020,1.50,2.00,3.50,1,1"
     summary = json.loads((output / "_run.json").read_text())
@@ -108,3 +117,24 @@ def test_the_command_line_lists_shows_and_saves_queries(spark, small_dir, tmp_pa
     assert "total_retail_sales" in capsys.readouterr().out
     cli.main(["query", "top_items", small_dir, "--save", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20
+
+
+def test_the_command_line_passes_options_to_a_query(spark, small_dir, tmp_path, capsys):
+    cli.main(["query", "item_sales_forecast", small_dir, "year=2021", "month=12"])
+    assert "|2022|" in capsys.readouterr().out
+    cli.main(["query", "approx_distinct_rollup", small_dir, f"folder={tmp_path}"])
+    assert "items" in spark.read.parquet(str(tmp_path / "monthly_sketches")).columns
+
+
+@pytest.mark.parametrize(
+    "arguments, complaint",
+    [
+        (["query", "yearly_sales", "data", "folder=x"], "takes no options"),
+        (["query", "item_sales_forecast", "data", "year=soon"], "must be a whole number"),
+        (["report", "in", "out", "--separator", ";;"], "one visible character"),
+    ],
+)
+def test_the_command_line_explains_wrong_arguments(capsys, arguments, complaint):
+    with pytest.raises(SystemExit):
+        cli.main(arguments)
+    assert complaint in capsys.readouterr().err

@@ -2,7 +2,10 @@
 
 import pytest
 
+from tallyhouse.plans.report_run import STANDARD_REPORTS
+from tallyhouse.quality import audits
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
+from tallyhouse.reports.rollup import item_rollup
 from tests.helpers import assert_same_rows, rows_of, sale, sales_frame
 
 
@@ -90,6 +93,31 @@ def test_report_gives_the_worked_answer(sales, report):
     assert rows_of(report(sales)) == ANSWERS[report]
 
 
+@pytest.mark.parametrize("report", [r.compute for r in STANDARD_REPORTS.values() if r.from_rollup])
+def test_the_item_rollup_gives_the_same_report_as_the_records(sales, report):
+    assert rows_of(report(item_rollup(sales))) == rows_of(report(sales))
+
+
+def test_returns_are_set_against_the_gross_sales_of_their_channel(sales):
+    result = channels.returns_analysis(sales).where("item_type = 'TEA'")
+    assert sorted(rows_of(result)) == [
+        (2020, "TEA", "retail", 25.0, 0.0, 0, 0.0),
+        (2020, "TEA", "warehouse", 0.0, 25.0, 1, None),
+    ]
+
+
+def test_each_kind_of_doubtful_period_is_found(spark):
+    months = [1, 1, 1, 2, 5, 13]
+    history = [*(sale(month=month, retail=1) for month in months), sale(month=3)]
+    assert rows_of(audits.period_coverage_audit(sales_frame(spark, history))) == [
+        (2020, 1, 3, 3, None, "ok"),
+        (2020, 2, 1, 1, 0, "thin"),
+        (2020, 3, 1, 0, 0, "no sales"),
+        (2020, 5, 1, 1, 1, "after a gap"),
+        (2020, 13, 1, 1, None, "not a calendar month"),
+    ]
+
+
 def test_a_tie_at_the_limit_goes_to_the_lesser_key(sales):
     assert rows_of(items.top_items(sales, limit=2)) == [
         ("1", "COLA", "SODA", "A", 80.0, 20.0, 60.0, 10.0),

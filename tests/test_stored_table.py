@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyhouse.sources import scratch
 from tallyhouse.sources.stored_table import StoredTable
@@ -37,6 +38,20 @@ def test_merge_leaves_plain_parquet_and_spares_other_partitions(spark, table):
     update_add_and_delete(table)
     assert_same_rows(rows_of(spark.read.parquet(table.path).select("part", "key", "value")), MERGED)
     assert data_files(f"{table.path}/part=2") == untouched
+    assert not list(Path(table.path, "_merge").rglob("*.parquet"))
+
+
+def test_a_merge_stopped_while_noting_its_staged_rows_is_forgotten(table):
+    # Made up for the test: the note of a killed writer.
+    Path(table.path, "_merge").mkdir()
+    Path(table.path, "_merge/pending.json").write_text('{"staged": "stag')
+    assert_same_rows(rows_of(table.read()), STORED)
+
+
+def test_rows_that_lack_a_column_are_not_stored(spark, table):
+    with pytest.raises(AnalysisException, match="value"):
+        table.overwrite(spark.sql("SELECT 1 AS part, 'a' AS key"))
+    assert_same_rows(rows_of(table.read()), STORED)
 
 
 @pytest.mark.parametrize("write_number", [1, 2])
@@ -49,7 +64,7 @@ def test_a_merge_stopped_while_overwriting_is_completed(table, write_number):
 
 
 def test_a_merge_that_fails_before_overwriting_changes_nothing(spark, table):
-    broken = spark.range(1).selectExpr("1 AS part", "'a' AS key", "int(raise_error('bad')) AS value")
+    broken = spark.sql("SELECT 1 AS part, 'a' AS key, int(raise_error('bad')) AS value")
     with pytest.raises(Exception, match="bad"):
         table.merge(broken, ["key"])
     assert_same_rows(rows_of(table.read()), STORED)
@@ -68,7 +83,8 @@ def session_like(master, settings):
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
-    folder = spark.conf.get(scratch.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get(scratch.CHECKPOINT_SETTING, None)
+    folder = configured or spark.sparkContext.getCheckpointDir()
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(str(Path(folder.removeprefix("file:"))) in name for name in files)
 

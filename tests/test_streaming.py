@@ -39,7 +39,9 @@ class Inbox:
 
 
 @pytest.mark.parametrize("query, table", JOBS_WITH_BATCH_SINKS)
-def test_a_crash_while_writing_loses_and_doubles_nothing(spark, awkward_dir, tmp_path, query, table):
+def test_a_crash_while_writing_loses_and_doubles_nothing(
+    spark, awkward_dir, tmp_path, query, table
+):
     inbox, folder = Inbox(table, awkward_dir, tmp_path / "in"), str(tmp_path / "job")
     inbox.deliver(2)
     query(spark, inbox.data_dir, folder)
