@@ -88,7 +88,10 @@ STANDARD_DIALECT = Dialect()
 
 def up_to_header_end(content: Column) -> Column:
     """The top of a file: any byte-order mark and blank lines, and then the header."""
-    return F.regexp_extract(content, _UP_TO_HEADER_END, 0)
+    # A pattern has the whole file decoded, which the usual file can be spared.
+    first_line = F.substring_index(content, "\n", 1)
+    is_header = first_line.rlike(r"[^\s\x{FEFF}]")
+    return F.when(is_header, first_line).otherwise(F.regexp_extract(content, _UP_TO_HEADER_END, 0))
 
 
 def header_line(top: Column) -> Column:

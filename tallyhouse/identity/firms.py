@@ -9,10 +9,14 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.operators.similarity import within_one_edit
+from tallyhouse.reports.rollup import item_rollup, record_count
 from tallyhouse.reports.suppliers import supplier_totals
 from tallyhouse.schema import TOTAL
 from tallyhouse.sources.scratch import materialize
 
+# The part of a name's items that another name must also sell for it to be a slip of that one.
+MIN_OVERLAP = 0.5
+
 
 def supplier_name_matches(sales: DataFrame) -> DataFrame:
     """Pairs of spellings at most one letter or digit apart, and the records of each."""
@@ -30,7 +34,7 @@ def supplier_name_matches(sales: DataFrame) -> DataFrame:
     )
 
 
-def resolve_firms(sales: DataFrame, min_overlap: float = 0.5) -> DataFrame:
+def resolve_firms(sales: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFrame:
     """Map each ``supplier`` spelling to its ``firm``, which is named by its commonest spelling.
 
     Spellings that differ only in case, spacing or punctuation are one name. A name is taken for
@@ -39,27 +43,7 @@ def resolve_firms(sales: DataFrame, min_overlap: float = 0.5) -> DataFrame:
     their own thus stay apart, and as each name follows only its best match, an ambiguous slip
     never joins two firms. Each spelling comes with its ``records`` and exact ``sales``.
     """
-    supplied = materialize(
-        sales.where("supplier IS NOT NULL")
-        .groupBy("supplier", "item_code")
-        .agg(F.count("*").alias("records"), exact_sum(TOTAL).alias("sales"))
-        .withColumn("name", _name())
-    )
-    spellings = materialize(
-        supplied.groupBy("supplier", "name").agg(
-            F.sum("records").alias("records"), F.sum("sales").alias("sales")
-        )
-    )
-    slips = _best_matches(_similar_names(spellings), supplied, min_overlap)
-    linked = slips.selectExpr("name AS link", "explode(array(name, match)) AS name")
-    grouped = materialize(
-        lookup_join(spellings, connected_components(linked, "name", ["link"]), ["name"], "left")
-        .withColumn("root", F.coalesce("root", "name"))
-    )
-    commonest = F.min(F.struct(-F.col("records"), "supplier"))["supplier"]
-    firms = measured(grouped.groupBy("root").agg(commonest.alias("firm")))
-    resolved = lookup_join(grouped, firms, ["root"]).select("supplier", "firm", "records", "sales")
-    return materialize(resolved)
+    return _firms_of(_supplied_items(sales), min_overlap)
 
 
 def restate_by_firm(sales: DataFrame, firms: DataFrame) -> DataFrame:
@@ -73,8 +57,9 @@ def supplier_identity_resolution(sales: DataFrame) -> DataFrame:
 
     Records without a supplier get no row, but count in rank and share as in the other reports.
     """
-    firms = resolve_firms(sales)
-    totals = materialize(supplier_totals(restate_by_firm(sales, firms)))
+    supplied = _supplied_items(sales)
+    firms = _firms_of(supplied, MIN_OVERLAP)
+    totals = materialize(supplier_totals(restate_by_firm(supplied, firms)))
     market = totals.agg(F.sum("total_sales")).scalar()
     restated = with_ranks(totals, [], "total_sales").select(
         F.col("supplier").alias("firm"),
@@ -95,6 +80,29 @@ def supplier_identity_resolution(sales: DataFrame) -> DataFrame:
     return lookup_join(spellings, measured(restated), ["firm"])
 
 
+def _supplied_items(sales: DataFrame) -> DataFrame:
+    """The one pass over the records: their rollup per spelling and item code."""
+    return materialize(item_rollup(sales, ["supplier", "item_code"]))
+
+
+def _firms_of(supplied: DataFrame, min_overlap: float) -> DataFrame:
+    named = supplied.where("supplier IS NOT NULL").withColumn("name", _name())
+    spellings = materialize(
+        named.groupBy("supplier", "name").agg(
+            record_count(named).alias("records"), exact_sum(TOTAL).alias("sales")
+        )
+    )
+    slips = _best_matches(_similar_names(spellings), named, min_overlap)
+    linked = slips.selectExpr("name AS link", "explode(array(name, match)) AS name")
+    roots = connected_components(linked, "name", ["link"])
+    grouped = lookup_join(spellings, roots, ["name"], "left")
+    grouped = materialize(grouped.withColumn("root", F.coalesce("root", "name")))
+    commonest = F.min(F.struct(-F.col("records"), "supplier"))["supplier"]
+    firms = measured(grouped.groupBy("root").agg(commonest.alias("firm")))
+    resolved = lookup_join(grouped, firms, ["root"]).select("supplier", "firm", "records", "sales")
+    return materialize(resolved)
+
+
 def _name() -> Column:
     """The plain form, or for a spelling without letters and digits the spelling itself."""
     return F.coalesce(F.nullif(plain_form("supplier"), F.lit("")), "supplier")

@@ -1,7 +1,7 @@
 """Which items are about to leave the range."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +25,11 @@ def item_dropout_risk(sales: DataFrame, year: int, month: int) -> DataFrame:
     """
     cutoff = month_number_of(year, month)
     last_settled = cutoff - LAST_MONTH_AHEAD
-    is_training = F.col("period").between(last_settled - TRAINING_CUTOFFS + 1, last_settled)
+    first_learned = last_settled - TRAINING_CUTOFFS + 1
+    is_training = F.col("period").between(first_learned, last_settled)
     is_current = F.col("period") == cutoff
-    cases = materialize(_cases(adjusted_history(sales, cutoff)).where(is_training | is_current))
+    cases = _cases(adjusted_history(sales, cutoff), first_learned)
+    cases = materialize(cases.where(is_training | is_current))
     watched = month_number().between(cutoff + FIRST_MONTH_AHEAD, cutoff + LAST_MONTH_AHEAD)
     kept = sales.where(is_calendar_month() & watched).groupBy("item_code").count()
     return (
@@ -37,10 +39,12 @@ def item_dropout_risk(sales: DataFrame, year: int, month: int) -> DataFrame:
     )
 
 
-def _cases(history: DataFrame) -> DataFrame:
-    """Each item month as a case: ``signs`` from the months up to it, ``label`` from those after."""
+def _cases(history: DataFrame, since: int) -> DataFrame:
+    """Item months from ``since``: ``signs`` from the months up to each, ``label`` from later."""
     so_far = Window.partitionBy("item_code").orderBy("period")
     past_year = so_far.rangeBetween(-11, 0)
+    aged = history.withColumn("age", F.log(F.row_number().over(so_far)))
+    looked_at = aged.where(F.col("period") >= since - 11)
     volume = F.abs("adjusted")
     usual = F.avg(volume).over(past_year)
 
@@ -52,13 +56,15 @@ def _cases(history: DataFrame) -> DataFrame:
         "month_change": against_usual(volume),
         "quarter_change": against_usual(F.avg(volume).over(so_far.rangeBetween(-2, 0))),
         "size": F.log1p(usual),
-        "age": F.log(F.count("*").over(so_far)),
         "regularity": F.count("*").over(past_year) / 12,
     }
     falls = (F.least(name, F.lit(0.0)) for name in ("month_change", "quarter_change"))
     later = F.count("*").over(so_far.rangeBetween(FIRST_MONTH_AHEAD, LAST_MONTH_AHEAD))
-    return history.withColumns(measures | {"label": (later == 0).cast("double")}).select(
-        "item_code", "period", "sales", "label", F.array(*measures, *falls).alias("signs")
+    signs = F.array("age", *measures, *falls)
+    return (
+        looked_at.withColumns(measures | {"label": (later == 0).cast("double")})
+        .where(F.col("period") >= since)
+        .select("item_code", "period", "sales", "label", signs.alias("signs"))
     )
 
 
@@ -67,8 +73,10 @@ def _with_risk(current: DataFrame, training: DataFrame) -> DataFrame:
     if dropouts in (0, cases):
         # With one outcome or none there is nothing to tell apart; use the rule of succession.
         return current.withColumn("risk", F.lit((dropouts + 1) / (cases + 2)))
-    features = array_to_vector(F.col("signs"))
-    regression = LogisticRegression(regParam=0.001, tol=1e-5)
-    model = regression.fit(training.withColumn("features", features))
-    scored = model.transform(current.withColumn("features", features))
-    return scored.withColumn("risk", F.round(vector_to_array(F.col("probability"))[1], 6))
+    examples = training.select("label", array_to_vector(F.col("signs")).alias("features"))
+    model = LogisticRegression(regParam=0.001, tol=1e-5).fit(examples)
+    # The fitted model holds on to the session and cannot always be sent to the executors.
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("signs")[index] * weight for index, weight in enumerate(weights))
+    log_odds = sum(terms, F.lit(model.intercept))
+    return current.withColumn("risk", F.round(1 / (1 + F.exp(-log_odds)), 6))

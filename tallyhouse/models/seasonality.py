@@ -18,7 +18,7 @@ PRIOR_MONTHS = 10
 def adjusted_history(sales: DataFrame, cutoff: int) -> DataFrame:
     """One row per item and ``period`` up to the month numbered ``cutoff``; nothing later is read.
 
-    Each has the exact ``sales``, the seasonally ``adjusted`` sales, and what
+    Each has the exact ``sales`` and the seasonally ``adjusted`` sales, and the cutoff's row what
     :func:`season_factor` needs. An item's season is the monthly pattern of its type plus a yearly
     wave of its own, both fitted to how far the logarithm of sales lies from the item's mean.
     """
@@ -31,7 +31,7 @@ def adjusted_history(sales: DataFrame, cutoff: int) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "lift"))).alias("pattern"))
     )
     item, period = Window.partitionBy("item_code"), F.col("period")
-    unexplained = F.col("lift") - _pattern_lift(period)
+    unexplained = F.col("lift") - F.col("type_lift")
     evidence = (F.count("lift").over(item) + PRIOR_MONTHS) / 2
     wave = {
         name: F.coalesce(F.sum(unexplained * shape(_angle(period))).over(item) / evidence, F.lit(0))
@@ -39,16 +39,16 @@ def adjusted_history(sales: DataFrame, cutoff: int) -> DataFrame:
     }
     return (
         lookup_join(months, measured(patterns), ["item_type"])
+        .withColumn("type_lift", _pattern_lift(period))
+        .withColumn("pattern", F.when(period == cutoff, F.col("pattern")))
         .withColumns(wave)
-        .withColumn("adjusted", F.col("sales") / season_factor(period))
+        .withColumn("adjusted", F.col("sales") / F.exp(F.col("type_lift") + _wave_lift(period)))
     )
 
 
 def season_factor(period: Column) -> Column:
     """How many times its usual sales the row's item sells in the month numbered ``period``."""
-    angle = _angle(period)
-    wave = F.col("cosine") * F.cos(angle) + F.col("sine") * F.sin(angle)
-    return F.exp(_pattern_lift(period) + wave)
+    return F.exp(_pattern_lift(period) + _wave_lift(period))
 
 
 def _item_months(sales: DataFrame) -> DataFrame:
@@ -78,5 +78,9 @@ def _pattern_lift(period: Column) -> Column:
     return F.coalesce(F.try_element_at("pattern", _month_of_year(period)), F.lit(0))
 
 
+def _wave_lift(period: Column) -> Column:
+    return F.col("cosine") * F.cos(_angle(period)) + F.col("sine") * F.sin(_angle(period))
+
+
 def _angle(period: Column) -> Column:
     return _month_of_year(period) * (pi / 6)

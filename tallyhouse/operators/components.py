@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, salt
+from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.skew import salt
 from tallyhouse.sources.scratch import materialize
 
 

@@ -2,28 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.sketches import frequent_values
+from tallyhouse.operators.skew import file_position, has_hot_key, salt, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-# A key counts as hot from this share of the rows, so there are fewer than 2,000 hot keys.
-HOT_SHARE = 0.001
-
 _SALT = "_salt"
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """Over how many tasks a shuffle of ``rows`` can spread."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def salt(rows: DataFrame, *columns: Column | str) -> Column:
-    """A number below the session's shuffle partitions that depends only on ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether ``table`` is within the session's broadcast threshold, going by its source files."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -52,9 +39,10 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), keys, how)
-    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, keys))
-    # The input partition takes part so that even exact copies of one row are spread.
-    spread = salt(rows, *rows.columns, F.spark_partition_id())
+    is_hot, position = has_hot_key(rows, keys), file_position(rows)
+    # Away from their files, exact copies of one row differ only in their input partition.
+    traits = [*rows.columns, F.spark_partition_id()] if position is None else [position]
+    spread = salt(rows, *traits)
     last_salt = F.when(is_hot, shuffle_partitions(rows) - 1).otherwise(0).cast("long")
     return _null_safe_join(
         rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0)),
@@ -76,10 +64,3 @@ def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how:
 def _with_key_types(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Equal keys hash alike only if they have the same type on both sides."""
     return table.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-
-
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    # Grouped by a constant, no rows give no sketch; merging none at all would fail.
-    hashes = rows.select(F.xxhash64(*keys).alias("key"), F.lit(0).alias("whole"))
-    hot = frequent_values(hashes, ["whole"], "key", HOT_SHARE, HOT_SHARE / 2)
-    return [row.key for row in hot.collect()]

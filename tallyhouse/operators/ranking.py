@@ -9,13 +9,13 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, shuffle_partitions
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.sketches import even_cuts
+from tallyhouse.operators.skew import file_position, shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
 # A top list numbers a tie of up to this many rows in one task; larger ties are split.
@@ -43,9 +43,12 @@ def with_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add ``rank``, ``dense_rank`` and ``row_number`` by descending ``value`` within each group.
 
     ``by`` and the numeric ``value`` must not be null. Two narrow passes find the parts and count
-    them. The rows themselves are shuffled once, evenly, however many of them tie.
+    them. The rows themselves are shuffled once, evenly, however many of them tie. Unless they
+    come straight from Parquet, they are written out first, so that all passes see the same parts.
     """
-    placed = _in_parts(_with_origin(rows), value)
+    if file_position(rows) is None:
+        rows = materialize(rows)
+    placed = _in_parts(rows.withColumn("_position", file_position(rows)), value)
     part = [*by, "_band", "_tie", "_block"]
     in_part = Window.partitionBy(*part).orderBy(F.desc(value))
     local_ranks = {
@@ -94,18 +97,6 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, places: int) -> D
     )
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Label each row by its place in its Parquet file, which tells copies apart on every read.
-
-    Rows that do not come straight from Parquet are written out first.
-    """
-    try:
-        source = rows.metadataColumn("_metadata")
-        return rows.withColumn("_origin", F.xxhash64(source["file_path"], source["row_index"]))
-    except AnalysisException:
-        return _with_origin(materialize(rows))
-
-
 def _in_parts(rows: DataFrame, value: str) -> DataFrame:
     """Add the ``_band`` of values that a row lies in and, in a large ``_tie``, its ``_block``.
 
@@ -121,7 +112,7 @@ def _in_parts(rows: DataFrame, value: str) -> DataFrame:
         "_band": "int(_band)",
         # Bands go by doubles, and two very long amounts can be the same double.
         "_tie": f"CASE WHEN {blocks} > 1 THEN `{value}` END",
-        "_block": f"CASE WHEN {blocks} > 1 THEN pmod(_origin, {blocks}) END",
+        "_block": f"CASE WHEN {blocks} > 1 THEN pmod(_position, {blocks}) END",
     }
     # Keys that cannot be null spare a join the null checks that would compute them all again.
     keys = {name: F.expr(f"coalesce({key}, 0)") for name, key in part.items()}

@@ -1,5 +1,7 @@
 """Loading CSV files into a stored table of clean sales, accounting for every line."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ QUARANTINE_DDL = "file_id bigint, line string, reason string"
 def load_csv_to_table(csv: CsvFiles, folder: str) -> DataFrame:
     """Overwrite the tables ``sales`` and ``quarantine`` in ``folder``; account for each file.
 
-    The account of kept rows, dropped rows and sales is taken from the stored tables.
+    Rows read are counted in the input and rows kept and dropped in the stored tables, so the
+    account adds up only if no line was lost on the way.
     """
     spark = csv.files.sparkSession
     sales = StoredTable(spark, f"{folder}/sales", LOADED_SALES_DDL, PERIOD)
@@ -29,24 +32,22 @@ def load_csv_to_table(csv: CsvFiles, folder: str) -> DataFrame:
     quarantine.overwrite(quarantined(files, records))
 
     filled = F.expr(" + ".join(f"int({name} IS NULL)" for name in MEASURES))
-    kept = sales.read().groupBy("file_id").agg(
-        F.count("*").alias("rows_kept"), F.sum("total_sales").alias("total_sales")
+    entries = (
+        files.select("file_id", F.isnull("reason").alias("accepted")),
+        records.select("file_id", F.when(is_complete(), filled).otherwise(0).alias("filled")),
+        sales.read().select("file_id", "total_sales"),
+        quarantine.read().select("file_id", "line"),
     )
-    dropped = quarantine.read().groupBy("file_id").agg(F.count("line").alias("rows_dropped"))
-    fills = records.where(is_complete()).groupBy("file_id").agg(F.sum(filled).alias("filled"))
     return (
-        files.join(kept, "file_id", "left")
-        .join(dropped, "file_id", "left")
-        .join(fills, "file_id", "left")
-        .fillna(0)
-        .selectExpr(
-            "file_id",
-            "reason IS NULL AS accepted",
-            "rows_kept + rows_dropped AS rows_read",
-            "rows_kept",
-            "rows_dropped",
-            "filled AS measures_filled",
-            "total_sales",
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy("file_id")
+        .agg(
+            F.expr("max(accepted) AS accepted"),
+            F.expr("count(filled) AS rows_read"),
+            F.expr("count(total_sales) AS rows_kept"),
+            F.expr("count(line) AS rows_dropped"),
+            F.expr("coalesce(sum(filled), 0) AS measures_filled"),
+            F.expr("coalesce(sum(total_sales), 0) AS total_sales"),
         )
     )
 

@@ -59,12 +59,12 @@ class MonthlyReport:
             clean_sales(feed).select("record_id", *PERIOD, "item_code", TOTAL).distinct()
         )
         # A redelivery is an exact copy, so it can only be among the entries of its own period.
-        same_periods = self.entries.read_partitions_of(postings)
-        others = same_periods.where(~F.col("load").isin(HISTORY_LOAD, load))
+        posted_to = self.entries.partitions_of(postings)
+        others = self.entries.read().where(posted_to & ~F.col("load").isin(HISTORY_LOAD, load))
         entry = {"sales": from_micros(F.col(TOTAL)), "records": F.lit(1), "load": F.lit(load)}
         new = postings.join(others, "record_id", "left_anti")
         self.entries.replace_partitions(new.withColumns(entry))
-        self._refresh(self.entries.read_partitions_of(postings), load)
+        self._refresh(self.entries.read().where(posted_to), load)
 
     def is_applied(self, load: str) -> bool:
         """Whether a load of this name has run to its end."""
@@ -77,12 +77,19 @@ class MonthlyReport:
             F.count_distinct("item_code").alias("distinct_items_sold"),
             F.sum("records").alias("total_records"),
             F.count("record_id").alias("feed_records"),
+            F.lit(True).alias("is_new"),
         )
-        recounted = materialize(recounted)
-        same_years = self.report.read_partitions_of(recounted).drop("cummulative_sales")
-        years = same_years.join(recounted, list(PERIOD), "left_anti").unionByName(recounted)
-        to_date = F.sum("total_sales").over(Window.partitionBy("year").orderBy("month"))
-        self.report.merge(years.withColumn("cummulative_sales", to_date), ["year"], recounted)
+        stored = self.report.read().drop("cummulative_sales").withColumn("is_new", F.lit(False))
+        year, period = Window.partitionBy("year"), Window.partitionBy(*PERIOD)
+        revised = (
+            stored.unionByName(recounted)
+            .withColumn("is_moved", F.max("is_new").over(year.orderBy("month")))
+            .withColumn("is_recounted", F.max("is_new").over(period))
+            .where("is_new = is_recounted")
+            .withColumn("cummulative_sales", F.sum("total_sales").over(year.orderBy("month")))
+            .where("is_moved")
+        )
+        self.report.merge(materialize(revised), PERIOD)
         filesystem.write_note(self.spark, self._receipt(load), {"applied": load})
 
     def _receipt(self, load: str) -> str:

@@ -115,13 +115,12 @@ def run_reports(
 
     Any failure is raised. The summary file says ``succeeded`` only after the last export, and
     running the job again replaces every folder, including one that a stop left half written.
+    A folder that holds anything but an export is never replaced.
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source format must be one of {', '.join(SOURCE_FORMATS)}")
     if not reports or not all(name.isidentifier() for name in reports):
         raise ValueError("give at least one report, each named with letters, digits and '_'")
-    if filesystem.lies_within(spark, source, [report_folder(output, name) for name in reports]):
-        raise ValueError(f"an export would overwrite the source {source}")
 
     _write_summary(spark, output, {"status": "started"})
     sales, profile = _profile_and_clean(_load(spark, source, source_format, dialect, output))

@@ -18,6 +18,10 @@ _FILES_DDL = """
     delivery_month int, delivery_year int
 """
 
+# Where a file's rows are stored, and which of several files has the last word.
+_PLACE = ("file_id", "delivery_month")
+_LATEST = "max(struct(delivered_at, file_id, delivery_month))"
+
 
 class LatestDeliveries:
     """The clean rows of the latest usable file of each name, and a register of all files seen.
@@ -39,11 +43,13 @@ class LatestDeliveries:
             "delivery_year": F.year("delivered_at"),
         }
         arrived = materialize(self.files.conform(csv.files.withColumns(delivery)))
-        changes = materialize(self._changes(arrived))
-        winners = changes.where("wins").select("file_id", "delivery_month")
+        usable = arrived.where("reason IS NULL")
+        takeovers = materialize(self._takeovers(usable))
+        winners = takeovers.select("latest.*").select(*_PLACE)
         winning = replace(csv, lines=lookup_join(csv.lines, winners, ["file_id"]))
-        rows = clean_sales(winning.records("delivery_month"))
-        self.sales.merge(rows, ["file_id"], replacing=changes)
+        # Arrivals that lose are taken out too, since a stopped attempt may have stored their rows.
+        ousted = takeovers.select("ousted.*").select(*_PLACE).dropna().union(usable.select(*_PLACE))
+        self.sales.merge(clean_sales(winning.records("delivery_month")), ["file_id"], ousted)
         self.files.merge(arrived, ["file_id"])
 
     def summary(self) -> DataFrame:
@@ -51,32 +57,27 @@ class LatestDeliveries:
         stored = self.sales.read().groupBy("file_id").agg(
             F.count("*").alias("total_records"), F.sum("total_sales").alias("total_sales")
         )
-        in_force = _latest_usable(self.files.read()).selectExpr(
-            "file_name", "file_id", "usable_files - 1 AS replaced_files"
+        in_force = (
+            self.files.read()
+            .where("reason IS NULL")
+            .groupBy("file_name")
+            .agg(F.expr(f"{_LATEST}.file_id AS file_id"), F.expr("count(*) - 1 AS replaced_files"))
         )
         joined = in_force.join(stored, "file_id", "left").fillna(0)
         return joined.select(*in_force.columns, "total_records", "total_sales")
 
-    def _changes(self, arrived: DataFrame) -> DataFrame:
-        """The files whose rows go in (``wins``) or must be out after this load.
-
-        Arrivals that lose are among them, since a stopped attempt may have stored their rows.
-        """
-        usable = arrived.where("reason IS NULL")
+    def _takeovers(self, usable: DataFrame) -> DataFrame:
+        """Each name whose ``latest`` file has just arrived, with the one ``ousted`` by it."""
         names = measured(usable.select("file_name").distinct())
-        namesakes = lookup_join(self.files.read(), names, ["file_name"], "left_semi")
-        winners = _latest_usable(namesakes.union(usable)).selectExpr("file_id", "true AS wins")
-        contenders = usable.selectExpr("file_id", "delivery_month", "true AS arrived").union(
-            _latest_usable(namesakes).selectExpr("file_id", "delivery_month", "false")
+        registered = self.files.read().where("reason IS NULL")
+        namesakes = lookup_join(registered, names, ["file_name"], "left_semi")
+        return (
+            namesakes.selectExpr("*", "false AS is_new")
+            .union(usable.selectExpr("*", "true"))
+            .groupBy("file_name")
+            .agg(
+                F.expr(f"{_LATEST} FILTER (WHERE is_new) AS latest"),
+                F.expr(f"{_LATEST} FILTER (WHERE NOT is_new) AS ousted"),
+            )
+            .where("ousted IS NULL OR latest >= ousted")
         )
-        return contenders.join(winners, "file_id", "left").where("arrived OR wins IS NULL")
-
-
-def _latest_usable(files: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("delivered_at", "file_id", "delivery_month"))
-    return (
-        files.where("reason IS NULL")
-        .groupBy("file_name")
-        .agg(latest.alias("latest"), F.count("*").alias("usable_files"))
-        .select("file_name", "latest.*", "usable_files")
-    )

@@ -1,5 +1,7 @@
 """One small table from which most reports follow, so that they need not all scan the records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,14 +11,14 @@ from tallyhouse.schema import ITEM, RETAIL, TOTAL, TRANSFERS, WAREHOUSE
 RECORDS = "rolled_up_records"
 
 
-def item_rollup(sales: DataFrame) -> DataFrame:
+def item_rollup(sales: DataFrame, keys: Sequence[str] = ITEM) -> DataFrame:
     """Clean sales added up to one row per item, with the number of records that it stands for.
 
-    A report that looks at neither periods nor single records takes this in place of the sales
-    and gives the same result.
+    A report that needs only sums and counts by some of the ``keys`` takes this in place of the
+    sales and gives the same result.
     """
     amounts = (micros_sum(name).alias(name) for name in (RETAIL, TRANSFERS, WAREHOUSE, TOTAL))
-    return sales.groupBy(*ITEM).agg(*amounts, record_count(sales).alias(RECORDS))
+    return sales.groupBy(*keys).agg(*amounts, record_count(sales).alias(RECORDS))
 
 
 def record_count(sales: DataFrame) -> Column:

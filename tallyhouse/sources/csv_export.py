@@ -1,6 +1,6 @@
 """Writing tables and reports as headed CSV files, and reading such exports back.
 
-An export replaces the content of its folder and has a header even without rows. Line breaks in
+An export replaces an earlier one in its folder and has a header even without rows. Line breaks in
 text become spaces: with one record per line, the files can be read back in parallel splits.
 """
 
@@ -13,6 +13,7 @@ from tallyhouse.functions.money import from_micros, to_micros
 from tallyhouse.operators.cleaning import conform_columns
 from tallyhouse.schema import MEASURES
 from tallyhouse.sources.csv_files import parsed_numbers
+from tallyhouse.sources.filesystem import check_replaceable
 
 # On reading, a file whose header differs from the others' fails instead of being misread.
 _SALES_OPTIONS = STANDARD_DIALECT.options() | {"header": "true", "enforceSchema": "false"}
@@ -53,6 +54,7 @@ def import_report(spark: SparkSession, folder: str, schema: StructType) -> DataF
 
 
 def _overwrite(rows: DataFrame, folder: str, options: dict[str, str]) -> None:
+    check_replaceable(rows.sparkSession, folder)
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     lines = rows.withColumns({name: _on_one_line(name) for name in texts})
     lines.write.mode("overwrite").options(**options).csv(folder)

@@ -1,7 +1,8 @@
 """Small files and folders on whatever file system Spark can reach (local, HDFS, object stores)."""
 
 import json
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
@@ -9,6 +10,9 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What a Spark writer leaves in a folder: data files, partitions and its own bookkeeping.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.spark-staging-*,.*.crc}"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -16,14 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def lies_within(spark: SparkSession, path: str, folders: Iterable[str]) -> bool:
-    """Whether ``path`` is one of ``folders`` or lies below one, however each is spelled."""
-
-    def in_full(name: str) -> str:
-        file_system, location = _locate(spark, name)
-        return f"{file_system.makeQualified(location)}/"
+def check_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise ``FileExistsError`` unless ``folder`` is absent or holds only earlier Spark output.
 
-    return in_full(path).startswith(tuple(map(in_full, folders)))
+    Spark's overwrite takes everything in a folder with it, so a mistyped path would cost data.
+    """
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return
+    literally = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
+    _, spark_output = _locate(spark, f"{literally}/{_SPARK_OUTPUT}")
+    if len(file_system.globStatus(spark_output)) < len(file_system.listStatus(location)):
+        raise FileExistsError(f"{folder} holds other files than earlier output; it is left alone")
 
 
 def read_note(spark: SparkSession, path: str) -> Any:

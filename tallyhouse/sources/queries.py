@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.money import as_doubles
 from tallyhouse.sources.csv_export import export_sales, import_sales
 from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.filesystem import check_replaceable
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import SALES_CSV_FILES, SALES_RECORDS
 
@@ -26,6 +27,7 @@ def csv_load_records(spark: SparkSession, data_dir: str, folder: str | None = No
     """
     csv = delivered_files(spark, data_dir)
     rejections = f"{folder or scratch_folder(spark, 'csv-load')}/rejected_files"
+    check_replaceable(spark, rejections)
     csv.rejected().write.mode("overwrite").parquet(rejections)
     logger.info("Rejected files are listed in %s", rejections)
     return as_doubles(csv.records())

@@ -33,9 +33,13 @@ class StoredTable:
         return self.conform(self.spark.read.schema(self.ddl).parquet(self.path))
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Only the partitions that ``rows`` fall into, by the partition columns that they have."""
+        """Only the :meth:`partitions_of` some rows."""
+        return self.read().where(self.partitions_of(rows))
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions that ``rows`` fall into, by the columns that they have."""
         columns = [name for name in self.partition_by if name in rows.columns]
-        return self.read().where(_folder(columns).isin(_folders_of(rows, columns)))
+        return _folder(columns).isin(_folders_of(rows, columns))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and its types. None may be missing."""
@@ -44,6 +48,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
+        filesystem.check_replaceable(self.spark, self.path)
         self._write(self._clustered(self.conform(rows)), "static")
 
     def clear(self) -> None:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import as_decimals
@@ -148,6 +149,15 @@ def test_items_that_dropped_out_had_the_higher_risk(spark, request, folder):
     assert np.mean(dropped > kept) + np.mean(dropped == kept) / 2 >= 0.6
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.item_dropout_risk, queries.item_season_clusters, queries.item_type_from_description],
+)
+def test_models_work_in_a_session_that_has_observed_metrics(spark, small_dir, query):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert query(spark, small_dir).collect()
+
+
 def test_forecasts_come_with_the_true_sales(spark, data_dir):
     sums = monthly_sums(spark, data_dir)
     result = rows_of(queries.item_sales_forecast(spark, data_dir))

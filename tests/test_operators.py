@@ -48,6 +48,13 @@ def test_salted_lookup_spreads_copies_of_one_row(spark, as_if_large):
     assert "Broadcast" not in plan_of(joined)
 
 
+def test_salted_lookup_spreads_copies_that_lie_in_one_file(spark, as_if_large):
+    rows = spark.range(0, 20_000, numPartitions=1).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    joined = lookup_join(materialize(rows), spark.range(20_000).toDF("key"), ["key"])
+    assert joined.columns == ["key"]
+    assert largest_partition_share(joined) < 0.35
+
+
 def test_a_small_lookup_table_is_broadcast(spark, skewed):
     joined = lookup_join(skewed, spark.range(3).toDF("group"), ["group"])
     assert "BroadcastHashJoin" in plan_of(joined)

@@ -84,9 +84,10 @@ def test_a_source_inside_a_report_folder_is_not_overwritten(spark, tmp_path):
     source = tmp_path / "Monthly_Sales/extract.csv"
     source.parent.mkdir()
     source.write_text(HEADER)
-    with pytest.raises(ValueError, match="would overwrite the source"):
+    with pytest.raises(FileExistsError, match="Monthly_Sales holds other files"):
         run_reports(spark, source.as_uri(), f"{tmp_path}/")
     assert source.read_text() == HEADER
+    assert not run_succeeded(spark, str(tmp_path))
 
 
 def test_the_command_line_reports_on_a_folder_of_csv_files(spark, tmp_path, capsys):

@@ -48,6 +48,16 @@ def test_a_merge_stopped_while_noting_its_staged_rows_is_forgotten(table):
     assert_same_rows(rows_of(table.read()), STORED)
 
 
+@pytest.mark.parametrize("target", ["notes [1]", "notes [1]/todo.txt"])
+def test_a_table_never_overwrites_other_files(spark, tmp_path, target):
+    notes = tmp_path / "notes [1]/todo.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError):
+        StoredTable(spark, str(tmp_path / target), "id bigint").overwrite(spark.range(1))
+    assert notes.read_text() == "keep"
+
+
 def test_rows_that_lack_a_column_are_not_stored(spark, table):
     with pytest.raises(AnalysisException, match="value"):
         table.overwrite(spark.sql("SELECT 1 AS part, 'a' AS key"))
