@@ -1,4 +1,4 @@
-"""Command line: ``python -m tallyhouse report|query|list``.
+"""Command line: ``python -m tallyhouse report|load|query|list``.
 
 Master, memory and the checkpoint folder come from Spark's own configuration.
 """
@@ -15,10 +15,13 @@ from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
 from tallyhouse.identity import queries as identity
 from tallyhouse.models import queries as models
 from tallyhouse.plans import queries as plans
+from tallyhouse.plans.csv_load import import_history
 from tallyhouse.plans.report_run import SOURCE_FORMATS, run_reports
 from tallyhouse.quality import queries as quality
+from tallyhouse.quality.profiles import null_profile, show_preview
 from tallyhouse.reports import queries as reports
 from tallyhouse.sources import queries as sources
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.streaming import queries as streaming
 
 # A query is a function of one of these modules that starts with a session and a data folder.
@@ -59,11 +62,19 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("source", help="where the sales are")
     report.add_argument("output", help="gets one folder per report")
     report.add_argument("--format", choices=SOURCE_FORMATS, default="csv", help="default: csv")
-    for mark, default in asdict(STANDARD_DIALECT).items():
-        report.add_argument(f"--{mark}", default=default, help=f"of the source; default: {default}")
     report.add_argument("--many-files", action="store_true", help="write each report in parallel")
+    report.add_argument("--capitalised", action="store_true", help="headers like Total_Sales")
     report.add_argument("--show", type=int, metavar="ROWS", help="print the top of each report")
 
+    load = commands.add_parser("load", help="profile CSV files and store them as a sales history")
+    load.set_defaults(run=_load)
+    load.add_argument("source", help="a CSV file, folder or glob")
+    load.add_argument("data_dir", help="a data folder that has no history yet")
+
+    for command in (report, load):
+        for mark, default in asdict(STANDARD_DIALECT).items():
+            command.add_argument(f"--{mark}", default=default, help=f"of the source, or {default}")
+
     query = commands.add_parser("query", help="run one query on a data folder")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
@@ -77,17 +88,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    try:
-        dialect = Dialect(arguments.separator, arguments.quote, arguments.escape)
-    except ValueError as error:
-        raise UsageError(error) from error
+    dialect = _dialect(arguments)
     run = run_reports(
         _session(),
         arguments.source,
         arguments.output,
         arguments.format,
-        single_file=not arguments.many_files,
         dialect=dialect,
+        single_file=not arguments.many_files,
+        capitalised=arguments.capitalised,
     )
     if arguments.show:
         for name in run.schemas:
@@ -95,6 +104,16 @@ def _report(arguments: argparse.Namespace) -> None:
             run.exported(name).show(arguments.show, truncate=_SHOWN_WIDTH)
 
 
+def _load(arguments: argparse.Namespace) -> None:
+    dialect = _dialect(arguments)
+    csv = CsvFiles.from_path(_session(), arguments.source, dialect)
+    history = import_history(csv, arguments.data_dir)
+    show_preview(history)
+    null_profile(history).show()
+    print(f"Rejected files: {csv.rejected().count()}")
+    csv.rejected().drop("file_id").show(truncate=False)
+
+
 def _query(arguments: argparse.Namespace) -> None:
     query = QUERIES[arguments.name]
     options = dict(_option(query, text) for text in arguments.options)
@@ -111,6 +130,13 @@ def _list(_arguments: argparse.Namespace) -> None:
         print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}{''.join(options)}")
 
 
+def _dialect(arguments: argparse.Namespace) -> Dialect:
+    try:
+        return Dialect(arguments.separator, arguments.quote, arguments.escape)
+    except ValueError as error:
+        raise UsageError(error) from error
+
+
 def _defaults(query: Callable[..., DataFrame]) -> dict[str, int | str | None]:
     """A query's options are its parameters after the session and the data folder."""
     options = list(inspect.signature(query).parameters.values())[2:]

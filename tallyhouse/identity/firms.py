@@ -92,7 +92,7 @@ def _firms_of(supplied: DataFrame, min_overlap: float) -> DataFrame:
             record_count(named).alias("records"), exact_sum(TOTAL).alias("sales")
         )
     )
-    slips = _best_matches(_similar_names(spellings), named, min_overlap)
+    slips = materialize(_best_matches(_similar_names(spellings), named, min_overlap))
     linked = slips.selectExpr("name AS link", "explode(array(name, match)) AS name")
     roots = connected_components(linked, "name", ["link"])
     grouped = lookup_join(spellings, roots, ["name"], "left")

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join
-from tallyhouse.operators.skew import salt
+from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.sources.scratch import materialize
 
 
@@ -14,6 +13,7 @@ def connected_components(rows: DataFrame, member: str, keys: Sequence[str]) -> D
     """For members that share ``keys``, directly or through others: the least of them, as ``root``.
 
     Null keys link nothing. A member that is the least of its component gets no row.
+    ``rows`` are read several times, so they should be stored.
 
     Links always point from the greater member to the lesser. Each pass moves every link one
     step closer to the least member (connect, shortcut and alter, after Liu and Tarjan, "Simple
@@ -29,22 +29,15 @@ def connected_components(rows: DataFrame, member: str, keys: Sequence[str]) -> D
 
 
 def _initial_links(rows: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
-    """Link the members of each key as a tree, with fewer links than members.
-
-    A key's members are salted into batches. Each links to the least of its batch, and those to
-    the least of all, so even a key that every member shares is never held by one task.
-    """
-    in_batch = Window.partitionBy(*keys, salt(rows, "greater"))
-    batched = (
-        rows.select(*keys, F.col(member).alias("greater"))
-        .dropna()
-        .distinct()
-        .withColumn("lesser", F.min("greater").over(in_batch))
-    )
-    across_batches = batched.where("greater = lesser").withColumn(
-        "lesser", F.min("greater").over(Window.partitionBy(*keys))
+    """Link the members of each key to the least of them: fewer links than members, never pairs."""
+    memberships = rows.select(*keys, F.col(member).alias("greater")).dropna()
+    shared_keys = (
+        memberships.groupBy(*keys)
+        .agg(F.min("greater").alias("lesser"), F.count("*").alias("members"))
+        .where("members > 1")
     )
-    return batched.union(across_batches).where("greater != lesser").drop(*keys).distinct()
+    links = lookup_join(memberships, measured(shared_keys), keys).select("greater", "lesser")
+    return links.where("greater != lesser").distinct()
 
 
 def _move_links(links: DataFrame) -> DataFrame:

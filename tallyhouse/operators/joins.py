@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import file_position, has_hot_key, salt, shuffle_partitions
+from tallyhouse.operators.skew import file_position, pieces_per_key
 from tallyhouse.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -34,21 +34,18 @@ def lookup_join(
 
     Null keys match each other. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     The table is broadcast if it is within the session's broadcast threshold. Beyond that, one
-    more pass over ``rows`` finds the hot keys; their rows are spread over all shuffle
-    partitions, and their table rows are repeated to meet them.
+    more pass over ``rows`` finds the hot keys; their rows are salted into pieces, and their table
+    rows are repeated to meet each piece.
     """
     if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), keys, how)
-    is_hot, position = has_hot_key(rows, keys), file_position(rows)
+    pieces, position = pieces_per_key(rows, keys), file_position(rows)
     # Away from their files, exact copies of one row differ only in their input partition.
-    traits = [*rows.columns, F.spark_partition_id()] if position is None else [position]
-    spread = salt(rows, *traits)
-    last_salt = F.when(is_hot, shuffle_partitions(rows) - 1).otherwise(0).cast("long")
+    trait = F.xxhash64(*rows.columns, F.spark_partition_id()) if position is None else position
+    every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return _null_safe_join(
-        rows.withColumn(_SALT, F.when(is_hot, spread).otherwise(0)),
-        _with_key_types(table, rows, keys).withColumn(
-            _SALT, F.explode(F.sequence(F.lit(0), last_salt))
-        ),
+        rows.withColumn(_SALT, F.when(pieces > 1, F.pmod(trait, pieces).cast("int")).otherwise(0)),
+        _with_key_types(table, rows, keys).withColumn(_SALT, every_salt),
         [*keys, _SALT],
         how,
     )

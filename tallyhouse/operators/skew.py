@@ -4,6 +4,8 @@ Nothing here is random. A task that is run again after a lost executor sends eac
 place as before.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -12,8 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.sketches import frequent_values
 
-# A key counts as hot from this share of the rows, so there are fewer than 2,000 hot keys.
-HOT_SHARE = 0.001
+# A key is hot if it fills half a shuffle partition. However many partitions there are, it needs
+# this share of the rows, so that there are fewer than 20,000 hot keys.
+LEAST_HOT_SHARE = 0.0001
+
+# A hot key is cut so fine that at least this many of its pieces fit into one partition.
+_PIECES_PER_PARTITION = 8
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -21,11 +27,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt(rows: DataFrame, *columns: Column | str) -> Column:
-    """A number below the session's shuffle partitions that depends only on ``columns``."""
-    return F.pmod(F.xxhash64(*columns), F.lit(shuffle_partitions(rows)))
-
-
 def file_position(rows: DataFrame) -> Column | None:
     """A hash of each row's place in its Parquet file; None for rows from anywhere else.
 
@@ -40,9 +41,22 @@ def file_position(rows: DataFrame) -> Column | None:
     return F.xxhash64(source["file_path"], source["row_index"])
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """True where ``keys`` have values that are hot among ``rows``, which are read to find out."""
+def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many pieces to cut the rows of a key: one, or for a hot key by its size.
+
+    ``rows`` are read once to find out. The result holds for any frame with the same key types.
+    """
+    partitions = shuffle_partitions(rows)
+    hot_share = max(0.5 / partitions, LEAST_HOT_SHARE)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # Grouped by a constant, no rows give no sketch; merging none at all would fail.
-    hashes = rows.select(F.xxhash64(*keys).alias("key"), F.lit(0).alias("whole"))
-    hot = frequent_values(hashes, ["whole"], "key", HOT_SHARE, HOT_SHARE / 2)
-    return F.xxhash64(*keys).isin([row.key for row in hot.collect()])
+    hashed = rows.selectExpr(f"{key_hash} AS key", "0 AS whole")
+    hot_keys = defaultdict(list)
+    for hot in frequent_values(hashed, ["whole"], "key", hot_share, hot_share / 2).collect():
+        needed = _PIECES_PER_PARTITION * partitions * hot.estimated_records / hot.total_records
+        hot_keys[2 ** math.ceil(math.log2(needed))].append(f"{hot.key}L")
+    cases = (
+        f"CASE WHEN {key_hash} IN ({', '.join(hashes)}) THEN {pieces} END"
+        for pieces, hashes in hot_keys.items()
+    )
+    return F.coalesce(*map(F.expr, cases), F.lit(1))

@@ -1,4 +1,4 @@
-"""Loading CSV files into a stored table of clean sales, accounting for every line."""
+"""Loading CSV files into stored tables, accounting for every line."""
 
 from functools import partial, reduce
 
@@ -10,6 +10,7 @@ from tallyhouse.schema import CLEAN_SALES_DDL, MEASURES, PERIOD
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.stored_table import StoredTable
+from tallyhouse.sources.tables import SALES_RECORDS
 
 LOADED_SALES_DDL = f"file_id bigint, {CLEAN_SALES_DDL}"
 
@@ -17,6 +18,12 @@ LOADED_SALES_DDL = f"file_id bigint, {CLEAN_SALES_DDL}"
 QUARANTINE_DDL = "file_id bigint, line string, reason string"
 
 
+def import_history(csv: CsvFiles, data_dir: str) -> DataFrame:
+    """Store the typed, uncleaned records as the history of a data folder that has none yet."""
+    csv.records().to(SALES_RECORDS.schema).write.parquet(SALES_RECORDS.path(data_dir))
+    return SALES_RECORDS.read(csv.files.sparkSession, data_dir)
+
+
 def load_csv_to_table(csv: CsvFiles, folder: str) -> DataFrame:
     """Overwrite the tables ``sales`` and ``quarantine`` in ``folder``; account for each file.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
-from tallyhouse.functions.money import as_decimals
+from tallyhouse.functions.money import MICROS_SUFFIX, as_decimals
 from tallyhouse.operators.cleaning import clean_sales, conform_columns
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
 from tallyhouse.reports.rollup import item_rollup
@@ -104,14 +104,17 @@ def run_reports(
     output: str,
     source_format: str = "csv",
     reports: Mapping[str, Report] = STANDARD_REPORTS,
-    single_file: bool = True,
+    *,
     dialect: Dialect = STANDARD_DIALECT,
+    single_file: bool = True,
+    capitalised: bool = False,
 ) -> ReportRun:
     """Export each report to a folder of its own under ``output``, such as ``Overall_Metrics``.
 
     ``source`` is a CSV file or folder (``csv``), a Parquet table with one whole CSV file per
     row (``deliveries``) or a Parquet table of sales records (``parquet``). It is read, cleaned
     and rolled up once for all reports. Without ``single_file`` a folder may hold several files.
+    With ``capitalised`` the headers read ``YEAR`` and ``Total_Sales``, not ``year`` and so on.
 
     Any failure is raised. The summary file says ``succeeded`` only after the last export, and
     running the job again replaces every folder, including one that a stop left half written.
@@ -130,7 +133,10 @@ def run_reports(
     @inheritable_thread_target(spark)
     def export(name: str) -> StructType:
         report = reports[name]
-        result = as_decimals(report.compute(rollup if report.from_rollup else sales))
+        computed = report.compute(rollup if report.from_rollup else sales)
+        result = as_decimals(computed)
+        if capitalised:
+            result = result.toDF(*map(_capitalised, computed.columns))
         export_report(result, report_folder(output, name), single_file)
         logger.info("Exported %s", name)
         return result.schema
@@ -181,6 +187,13 @@ def _profile_and_clean(raw: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
     return sales, {"schema": dict(raw.dtypes), "records": counts.pop("records"), "nulls": counts}
 
 
+def _capitalised(column: str) -> str:
+    """A column of the records themselves in upper case, a computed figure word by word."""
+    if column in (*SALES_COLUMNS, "year_month") or column.endswith(MICROS_SUFFIX):
+        return column.removesuffix(MICROS_SUFFIX).upper()
+    return column.title().replace("Mom_", "MoM_")
+
+
 def _control_entries(report: str, export: DataFrame) -> DataFrame:
     amounts = [field.name for field in export.schema if isinstance(field.dataType, DecimalType)]
     total = " + ".join(["0", *(f"coalesce(`{name}`, 0)" for name in amounts)])

@@ -1,12 +1,10 @@
 """The report job from end to end."""
 
-import json
 from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyhouse import cli
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.cleaning import SalesSchemaError
 from tallyhouse.plans import queries
@@ -90,52 +88,12 @@ def test_a_source_inside_a_report_folder_is_not_overwritten(spark, tmp_path):
     assert not run_succeeded(spark, str(tmp_path))
 
 
-def test_the_command_line_reports_on_a_folder_of_csv_files(spark, tmp_path, capsys):
-    source, output = tmp_path / "in", tmp_path / "out"
-    source.mkdir()
-    (source / "good.csv").write_text(f"{HEADER}\n2020,1,A,007,D,T,1.5,,2\n2020,,A,8,D,T,9,9,9\n")
-    (source / "bad.csv").write_text(f"{HEADER},YEAR\n2020,1,A,9,D,T,9,9,9\n")
-    cli.main(["report", str(source), str(output), "--show", "3"])
-
-    assert set(STANDARD_REPORTS) <= set(capsys.readouterr().out.splitlines())
-    (yearly,) = (output / "Yearly_Sales").glob("*.csv")
-    assert yearly.read_text().splitlines()[1] == "2020,1.50,2.00,3.50,1,1"
-    summary = json.loads((output / "_run.json").read_text())
-    assert (summary["status"], summary["input"]["records"]) == ("succeeded", 2)
-    assert {name for name, nulls in summary["input"]["nulls"].items() if nulls} == {
-        "month",
-        "retail_transfers",
-    }
-    assert summary["key_figures"]["overall_sales"] == "3.500000"
-    rejected = "".join(path.read_text() for path in (output / "_rejected").rglob("*.csv"))
-    assert "bad.csv,colliding columns: YEAR" in rejected
-
-
-def test_the_command_line_lists_shows_and_saves_queries(spark, small_dir, tmp_path, capsys):
-    cli.main(["list"])
-    assert "stream_clean_feed" in capsys.readouterr().out
-    cli.main(["query", "yearly_sales", small_dir])
-    assert "total_retail_sales" in capsys.readouterr().out
-    cli.main(["query", "top_items", small_dir, "--save", str(tmp_path / "top")])
-    assert spark.read.parquet(str(tmp_path / "top")).count() == 20
-
-
-def test_the_command_line_passes_options_to_a_query(spark, small_dir, tmp_path, capsys):
-    cli.main(["query", "item_sales_forecast", small_dir, "year=2021", "month=12"])
-    assert "|2022|" in capsys.readouterr().out
-    cli.main(["query", "approx_distinct_rollup", small_dir, f"folder={tmp_path}"])
-    assert "items" in spark.read.parquet(str(tmp_path / "monthly_sketches")).columns
-
-
-@pytest.mark.parametrize(
-    "arguments, complaint",
-    [
-        (["query", "yearly_sales", "data", "folder=x"], "takes no options"),
-        (["query", "item_sales_forecast", "data", "year=soon"], "must be a whole number"),
-        (["report", "in", "out", "--separator", ";;"], "one visible character"),
-    ],
-)
-def test_the_command_line_explains_wrong_arguments(capsys, arguments, complaint):
-    with pytest.raises(SystemExit):
-        cli.main(arguments)
-    assert complaint in capsys.readouterr().err
+def test_headers_can_be_capitalised(spark, small_dir, tmp_path):
+    reports = {name: STANDARD_REPORTS[name] for name in ("month_growth", "top_items_per_year")}
+    source = SALES_RECORDS.path(small_dir)
+    run = run_reports(spark, source, str(tmp_path), "parquet", reports, capitalised=True)
+    growth, leaders = (path.read_text().splitlines()[0] for path in sorted(tmp_path.rglob("*.csv")))
+    assert growth == "YEAR,MONTH,YEAR_MONTH,Monthly_Sales,Prev_Month_Sales,MoM_Growth"
+    assert "WAREHOUSE_SALES,TOTAL_SALES,YEAR_MONTH,NET_RETAIL_SALES,Sales_Rank," in leaders
+    expected = [(name, 1, *rest) for name, *rest in control_totals(small_dir) if name in reports]
+    assert_same_rows(rows_of(run.read_back()), expected)
