@@ -1,6 +1,8 @@
 """The command line. The CSV files are made up for the tests."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -41,6 +43,11 @@ def test_it_lists_shows_and_saves_queries(spark, small_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20
 
 
+def test_every_query_it_offers_is_documented():
+    catalogue = Path(__file__).parents[1].joinpath("docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \**`(\w+)`", catalogue, re.MULTILINE)) == sorted(cli.QUERIES)
+
+
 def test_it_passes_options_to_a_query(spark, small_dir, tmp_path, capsys):
     cli.main(["query", "item_sales_forecast", small_dir, "year=2021", "month=12"])
     assert "|2022|" in capsys.readouterr().out
