@@ -22,14 +22,17 @@ def to_amount(value: Column) -> Column:
 def to_micros(name: str) -> Column:
     """The :func:`to_amount` of a column, in millionths.
 
-    A number of up to 15 digits that survives scaling there and back needs no decimal on the way.
+    A double of up to 15 digits that survives scaling there and back needs no decimal on the way.
+    The optimizer keeps only the branches that apply to the column's type.
     """
     number = f"try_cast(`{name}` AS double)"
     scaled = f"rint({number} * 1e6)"
+    via_decimal = f"bigint(try_cast(`{name}` AS {AMOUNT}) * 1000000)"
     return F.expr(
         f"""CASE
+            WHEN typeof(`{name}`) LIKE 'decimal%' THEN {via_decimal}
             WHEN abs({number}) < 1e9 AND {scaled} / 1e6 = {number} THEN bigint({scaled})
-            WHEN abs({number}) <= 1e12 THEN bigint(try_cast(`{name}` AS {AMOUNT}) * 1000000)
+            WHEN abs({number}) <= 1e12 THEN {via_decimal}
         END"""
     )
 

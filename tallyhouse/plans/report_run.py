@@ -8,13 +8,14 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
 from tallyhouse.functions.money import MICROS_SUFFIX, as_decimals
-from tallyhouse.operators.cleaning import clean_sales, conform_columns
+from tallyhouse.operators.cleaning import conform_columns, is_complete, with_exact_amounts
+from tallyhouse.quality.profiles import null_profile
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
 from tallyhouse.reports.rollup import item_rollup
 from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
@@ -178,13 +179,19 @@ def _load(
 
 
 def _profile_and_clean(raw: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """Store the clean sales, and count the raw records and their nulls in the same pass."""
-    seen = Observation()
-    nulls = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in raw.columns)
-    sales = materialize(clean_sales(raw.observe(seen, F.count("*").alias("records"), *nulls)))
-    # Spark drops the counting step, and with it the counts, once it knows the input is empty.
-    counts = dict.fromkeys(["records", *raw.columns], 0) | seen.get
-    return sales, {"schema": dict(raw.dtypes), "records": counts.pop("records"), "nulls": counts}
+    """The clean sales and the profile of the raw records, from one pass over the source.
+
+    Incomplete records are stored too, and each record with a note of the values that it had.
+    """
+    had = ", ".join(f"if({name} IS NULL, NULL, true) AS {name}" for name in raw.columns)
+    stored = materialize(with_exact_amounts(raw.selectExpr("*", f"struct({had}) AS had")))
+    columns = null_profile(stored.select("had.*")).collect()
+    profile = {
+        "schema": dict(raw.dtypes),
+        "records": columns[0].total_records,
+        "nulls": {column.column_name.lower(): column.null_count for column in columns},
+    }
+    return stored.drop("had").where(is_complete()), profile
 
 
 def _capitalised(column: str) -> str:
