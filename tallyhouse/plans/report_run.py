@@ -1,8 +1,9 @@
 """The report job: load, profile and clean sales, then export every report as a CSV file."""
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -129,12 +130,10 @@ def run_reports(
     _write_summary(spark, output, {"status": "started"})
     sales, profile = _profile_and_clean(_load(spark, source, source_format, dialect, output))
     logger.info("Input: %s", profile)
-    rollup = materialize(item_rollup(sales))
 
-    @inheritable_thread_target(spark)
-    def export(name: str) -> StructType:
+    def export(name: str, rollup: Future[DataFrame]) -> StructType:
         report = reports[name]
-        computed = report.compute(rollup if report.from_rollup else sales)
+        computed = report.compute(rollup.result() if report.from_rollup else sales)
         result = as_decimals(computed)
         if capitalised:
             result = result.toDF(*map(_capitalised, computed.columns))
@@ -142,10 +141,12 @@ def run_reports(
         logger.info("Exported %s", name)
         return result.schema
 
-    with ThreadPoolExecutor(CONCURRENT_EXPORTS) as pool:
-        exports = pool.map(export, reports)
-        key_figures = overview.kpi_summary(rollup).first().asDict()
-        schemas = dict(zip(reports, exports))
+    with _side_by_side(spark) as start:
+        rollup = start(materialize, item_rollup(sales))
+        records_first = sorted(reports, key=lambda name: reports[name].from_rollup)
+        exports = {name: start(export, name, rollup) for name in records_first}
+        key_figures = overview.kpi_summary(rollup.result()).first().asDict()
+        schemas = {name: exports[name].result() for name in reports}
 
     logger.info("Key figures: %s", key_figures)
     summary = {"status": "succeeded", "input": profile, "key_figures": key_figures}
@@ -164,6 +165,21 @@ def report_folder(output: str, report: str) -> str:
     return f"{output}/{report.title()}"
 
 
+@contextmanager
+def _side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts a step in a thread. After a failure, no further step begins."""
+    pool = ThreadPoolExecutor(CONCURRENT_EXPORTS)
+
+    def start(step: Callable[..., Any], *arguments: Any) -> Future:
+        # Steps that shared one wrapper would also share, and overwrite, its job properties.
+        return pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
+    try:
+        yield start
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _load(
     spark: SparkSession, source: str, source_format: str, dialect: Dialect, output: str
 ) -> DataFrame:

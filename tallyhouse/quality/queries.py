@@ -7,8 +7,9 @@ from tallyhouse.operators import cleaning
 from tallyhouse.operators.sampling import stratified_sample
 from tallyhouse.quality import audits, profiles
 from tallyhouse.reports.queries import run_report
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.queries import delivered_files
-from tallyhouse.sources.tables import SALES_FEED, SALES_RECORDS
+from tallyhouse.sources.tables import SALES_CSV_FILES, SALES_FEED, SALES_RECORDS
 
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +65,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the schema and five delivered records; count empty and unreadable values."""
-    csv = delivered_files(spark, data_dir)
-    profiles.show_preview(as_doubles(csv.records()))
-    return profiles.csv_load_profile(csv)
+    deliveries = SALES_CSV_FILES.read(spark, data_dir)
+    first_records = CsvFiles.from_deliveries(deliveries, deal_out=False).records()
+    profiles.show_preview(as_doubles(first_records))
+    return profiles.csv_load_profile(CsvFiles.from_deliveries(deliveries))

@@ -38,17 +38,20 @@ class CsvFiles:
 
     @classmethod
     def from_deliveries(
-        cls, deliveries: DataFrame, dialect: Dialect = STANDARD_DIALECT
+        cls, deliveries: DataFrame, dialect: Dialect = STANDARD_DIALECT, deal_out: bool = True
     ) -> "CsvFiles":
         """From a table with one row per file and the whole file in ``content``.
 
         Ordinary files are parsed in the task that reads them. Only the lines of large files are
         shuffled, or all lines if the table is so small that a task or two would read it all.
+        Without ``deal_out`` none are, so that a look at the first records reads no further.
         """
         files = deliveries.withColumn("top", csv_text.up_to_header_end(F.col("content")))
         files = _with_header_check(files, csv_text.header_line(F.col("top")), dialect)
         usable = files.where("status = 'ok'").select("file_id", *_layout(), "top", "content")
-        if fits_broadcast(deliveries):
+        if not deal_out:
+            lines = _data_lines(usable)
+        elif fits_broadcast(deliveries):
             lines = _dealt_out(_data_lines(usable))
         else:
             is_large = F.octet_length("content") > LARGE_FILE_BYTES

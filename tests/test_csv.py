@@ -1,5 +1,6 @@
 """Reading CSV files and exporting them. All file contents are made up for the tests."""
 
+import random
 from pathlib import Path
 
 import pytest
@@ -7,7 +8,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
-from tallyhouse.schema import SALES_COLUMNS
+from tallyhouse.quality.queries import csv_load_profile
+from tallyhouse.schema import ITEM, SALES_COLUMNS
 from tallyhouse.sources import queries
 from tallyhouse.sources.csv_export import export_report, export_sales, import_sales
 from tallyhouse.sources.csv_files import CsvFiles
@@ -58,6 +60,34 @@ def test_an_ambiguous_dialect_is_refused(marks):
         Dialect(**marks)
 
 
+def random_field(chance):
+    """A text, and one of the ways in which a depot might write it."""
+    text = "".join(chance.choices("ab \t,\"\\#'É柚\U00020000", k=chance.randrange(5)))
+    written = text
+    if text != text.strip() or set(text) & set(',"') or chance.random() < 0.3:
+        written = '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
+    before, after = chance.choices(["", "", " ", "\t "], k=2)
+    return text or None, before + written + after
+
+
+@pytest.mark.parametrize("extra_columns", [0, 7, 8])
+def test_random_files_give_back_the_texts_they_were_written_from(spark, extra_columns):
+    chance = random.Random(extra_columns)
+    contents, expected = [], []
+    for file_id in range(20):
+        names = [*SALES_COLUMNS, *(f"extra_{number}" for number in range(extra_columns))]
+        chance.shuffle(names)
+        lines = [",".join(names)]
+        for _ in range(150):
+            length = len(names) + chance.choice([0, 0, 0, -3, 9])
+            texts, written = zip(*(random_field(chance) for _ in range(length)))
+            lines.append(",".join(written))
+            expected.append((file_id, *map(dict(zip(names, texts)).get, ITEM)))
+        contents.append(chance.choice(["\n", "\r\n"]).join(lines))
+    records = delivered(spark, *contents).records()
+    assert_same_rows(rows_of(records.select("file_id", *ITEM)), expected)
+
+
 def test_unusable_files_are_rejected_with_a_reason(spark):
     csv = delivered(spark, " \n", f"{HEADER},item_code\n1", f"{HEADER[5:]}\n1", HEADER)
     assert rows_of(csv.rejected()) == [
@@ -74,6 +104,12 @@ def test_loading_lists_the_rejected_files(spark, awkward_dir, tmp_path):
     assert ("twice.csv", "colliding columns: ITEM_CODE") in rows_of(rejected.drop("file_id"))
 
 
+def test_profiling_shows_the_schema_and_five_records(spark, small_dir, capsys):
+    csv_load_profile(spark, small_dir)
+    shown = capsys.readouterr().out
+    assert "retail_sales: double" in shown and "only showing top 5 rows" in shown
+
+
 def test_a_stray_quote_spoils_no_other_line(spark):
     lines = ['2020,1,"OPEN,1', '2020,2,A"B,2', '2020,3,"A"B",3', '2020,4,"A\\', "2020,5,S,5"]
     records = delivered(spark, "\n".join([HEADER, *lines])).records().orderBy("month").collect()

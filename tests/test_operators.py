@@ -13,6 +13,8 @@ from tallyhouse.operators import components, ranking, sampling
 from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.operators.similarity import within_one_edit
+from tallyhouse.operators.sketches import even_cuts
+from tallyhouse.operators.skew import pieces_per_key
 from tallyhouse.sources.scratch import materialize
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
@@ -55,6 +57,23 @@ def test_salted_lookup_spreads_copies_that_lie_in_one_file(spark, as_if_large):
     assert largest_partition_share(joined) < 0.35
 
 
+def test_hot_keys_are_cut_by_their_size_and_others_not_at_all(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "100"})
+    rows = spark.range(100_000).selectExpr(
+        "CASE WHEN id < 33000 THEN NULL WHEN id < 34000 THEN 'warm' ELSE string(id) END AS key"
+    )
+    cut = rows.withColumn("pieces", pieces_per_key(rows, ["key"])).where("pieces != 1")
+    # 1% needs exactly 8 pieces, and the slightest overestimate by the sketch rounds up to 16.
+    assert dict(cut.distinct().collect()) in ({None: 512, "warm": 8}, {None: 512, "warm": 16})
+
+
+def test_even_cuts_repeat_a_value_for_each_piece_that_it_fills(skewed):
+    cuts = even_cuts(skewed, "value", 20)
+    assert cuts == sorted(cuts) and len(cuts) == 20
+    assert cuts.count(50) == pytest.approx(10, abs=1)
+    assert even_cuts(skewed.where("value < 0"), "value", 20) == []
+
+
 def test_a_small_lookup_table_is_broadcast(spark, skewed):
     joined = lookup_join(skewed, spark.range(3).toDF("group"), ["group"])
     assert "BroadcastHashJoin" in plan_of(joined)
@@ -100,6 +119,14 @@ def test_ranks_are_exact_for_equal_distinct_and_very_long_values(spark, value):
     assert_same_rows(rows_of(ranking.with_ranks(rows, [], "value")), expected)
 
 
+def test_ranks_hold_with_as_many_partitions_as_a_large_cluster_has(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "4000"})
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS value")
+    ranked = rows_of(ranking.with_ranks(rows, [], "value"))
+    assert sorted(row[3] for row in ranked) == list(range(1, 30_001))
+    assert {row[1:3] for row in ranked if row[0] == 0} == {(20_001, 20_001)}
+
+
 def test_ranking_spreads_a_large_tie(skewed, as_if_large):
     assert largest_partition_share(ranking.with_ranks(skewed.dropna(), ["group"], "value")) < 0.3
 

@@ -1,6 +1,7 @@
 """The report job from end to end."""
 
 from decimal import Decimal
+from threading import Barrier
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -68,6 +69,27 @@ def test_a_restart_leaves_what_an_undisturbed_run_leaves(spark, small_dir, tmp_p
     assert exports() == undisturbed
 
 
+def test_reports_inherit_the_callers_job_properties_but_not_each_others(spark, empty_dir, tmp_path):
+    context, both_running, seen = spark.sparkContext, Barrier(2, timeout=60), {}
+
+    def labelled(name):
+        def compute(sales):
+            context.setLocalProperty("label", name)
+            both_running.wait()
+            seen[name] = (context.getLocalProperty("caller"), context.getLocalProperty("label"))
+            return sales
+
+        return Report(compute)
+
+    reports = {name: labelled(name) for name in ("one", "other")}
+    context.setLocalProperty("caller", "nightly")
+    try:
+        run_reports(spark, SALES_RECORDS.path(empty_dir), str(tmp_path), "parquet", reports)
+    finally:
+        context.setLocalProperty("caller", None)
+    assert seen == {"one": ("nightly", "one"), "other": ("nightly", "other")}
+
+
 def test_a_failed_load_fails_the_run(spark, tmp_path):
     source, output = str(tmp_path / "in"), str(tmp_path / "out")
     with pytest.raises(AnalysisException):
