@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import file_position, pieces_per_key
+from tallyhouse.operators.skew import pieces_per_key, salt
 from tallyhouse.sources.scratch import materialize
 
 _SALT = "_salt"
@@ -39,12 +39,10 @@ def lookup_join(
     """
     if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), keys, how)
-    pieces, position = pieces_per_key(rows, keys), file_position(rows)
-    # Away from their files, exact copies of one row differ only in their input partition.
-    trait = F.xxhash64(*rows.columns, F.spark_partition_id()) if position is None else position
+    pieces = pieces_per_key(rows, keys)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return _null_safe_join(
-        rows.withColumn(_SALT, F.when(pieces > 1, F.pmod(trait, pieces).cast("int")).otherwise(0)),
+        rows.withColumn(_SALT, salt(rows, pieces)),
         _with_key_types(table, rows, keys).withColumn(_SALT, every_salt),
         [*keys, _SALT],
         how,

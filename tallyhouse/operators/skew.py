@@ -41,13 +41,15 @@ def file_position(rows: DataFrame) -> Column | None:
     return F.xxhash64(source["file_path"], source["row_index"])
 
 
-def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
+def pieces_per_key(
+    rows: DataFrame, keys: Sequence[str], least_share: float = LEAST_HOT_SHARE
+) -> Column:
     """Into how many pieces to cut the rows of a key: one, or for a hot key by its size.
 
     ``rows`` are read once to find out. The result holds for any frame with the same key types.
     """
     partitions = shuffle_partitions(rows)
-    hot_share = max(0.5 / partitions, LEAST_HOT_SHARE)
+    hot_share = max(0.5 / partitions, least_share)
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # Grouped by a constant, no rows give no sketch; merging none at all would fail.
     hashed = rows.selectExpr(f"{key_hash} AS key", "0 AS whole")
@@ -60,3 +62,12 @@ def pieces_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
         for pieces, hashes in hot_keys.items()
     )
     return F.coalesce(*map(F.expr, cases), F.lit(1))
+
+
+def salt(rows: DataFrame, pieces: Column) -> Column:
+    """Which of its key's ``pieces`` a row belongs to, counted from 0."""
+    trait = file_position(rows)
+    if trait is None:
+        # Away from their files, exact copies of one row differ only in their input partition.
+        trait = F.xxhash64(*rows.columns, F.spark_partition_id())
+    return F.when(pieces > 1, F.pmod(trait, pieces).cast("int")).otherwise(0)

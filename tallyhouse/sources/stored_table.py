@@ -9,8 +9,12 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import as_decimals
 from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.skew import pieces_per_key, salt
 from tallyhouse.sources import filesystem
 
+# A partition with this share of a table's rows is written by many tasks, whatever its bytes.
+HOT_PARTITION_SHARE = 0.1
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -47,9 +51,16 @@ class StoredTable:
         return as_decimals(rows).selectExpr(*schema.names).to(schema)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. If they are many, they are read twice."""
         filesystem.check_replaceable(self.spark, self.path)
-        self._write(self._clustered(self.conform(rows)), "static")
+        content = self.conform(rows)
+        if self.partition_by and not fits_broadcast(content):
+            # Rebalancing goes by bytes, and a partition full of copies compresses to next to none.
+            pieces = pieces_per_key(content, self.partition_by, HOT_PARTITION_SHARE)
+            salted = content.withColumn("_piece", salt(content, pieces))
+            self._write(self._clustered(salted, "_piece").drop("_piece"), "static")
+        else:
+            self._write(self._clustered(content), "static")
 
     def clear(self) -> None:
         """Leave the table without rows."""
@@ -117,9 +128,9 @@ class StoredTable:
                 self._write_folder(self._no_rows(), emptied)
         filesystem.write_note(self.spark, self._pending_note, {})
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _clustered(self, rows: DataFrame, *within: str) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by, *within)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

@@ -33,6 +33,16 @@ def test_an_unwritten_table_is_empty(spark, tmp_path):
     assert (rows.columns, rows.collect()) == (["part", "key", "value"], [])
 
 
+def test_a_partition_full_of_copies_is_written_by_many_tasks(spark, tmp_path, as_if_large):
+    rows = spark.range(0, 9000, numPartitions=1).selectExpr("if(id < 3000, 0, id % 30) AS part")
+    copies = scratch.materialize(rows.selectExpr("part", "'a' AS key", "1 AS value"))
+    stored = StoredTable(spark, str(tmp_path), DDL, ["part"])
+    stored.overwrite(copies)
+    assert_same_rows(rows_of(stored.read()), rows_of(copies))
+    assert len(data_files(tmp_path / "part=0")) >= 6
+    assert len(data_files(tmp_path / "part=1")) == 1
+
+
 def test_merge_leaves_plain_parquet_and_spares_other_partitions(spark, table):
     untouched = data_files(f"{table.path}/part=2")
     update_add_and_delete(table)
