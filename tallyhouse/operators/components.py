@@ -6,38 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join, measured
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 
 def connected_components(rows: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
     """For members that share ``keys``, directly or through others: the least of them, as ``root``.
 
     Null keys link nothing. A member that is the least of its component gets no row.
-    ``rows`` are read several times, so they should be stored.
-
-    Links always point from the greater member to the lesser. Each pass moves every link one
-    step closer to the least member (connect, shortcut and alter, after Liu and Tarjan, "Simple
-    Concurrent Labeling Algorithms for Connected Components", 2019). The number of links never
-    grows, the number of passes grows with the logarithm of the longest chain, and each pass is
-    written to the checkpoint folder.
+    ``rows`` are read several times, so they should be stored. The members of each key are linked
+    to the least of them, which gives fewer links than members and never all pairs.
     """
-    links = materialize(_initial_links(rows, member, keys))
-    while True:
-        links = materialize(_move_links(links.select("greater", "lesser")))
-        if links.where("moved").isEmpty():
-            return links.select(F.col("greater").alias(member), F.col("lesser").alias("root"))
-
-
-def _initial_links(rows: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
-    """Link the members of each key to the least of them: fewer links than members, never pairs."""
     memberships = rows.select(*keys, F.col(member).alias("greater")).dropna()
     shared_keys = (
         memberships.groupBy(*keys)
         .agg(F.min("greater").alias("lesser"), F.count("*").alias("members"))
         .where("members > 1")
     )
-    links = lookup_join(memberships, measured(shared_keys), keys).select("greater", "lesser")
-    return links.where("greater != lesser").distinct()
+    with Scratch() as scratch:
+        links = lookup_join(memberships, measured(shared_keys, scratch.store), keys)
+        return linked_components(links.select("greater", "lesser")).toDF(member, "root")
+
+
+def linked_components(pairs: DataFrame) -> DataFrame:
+    """For each ``member`` of the linked ``pairs``: the least one that it can reach, as ``root``.
+
+    A member that is the least of its component gets no row.
+
+    Links always point from the greater member to the lesser. Each pass moves every link one
+    step closer to the least member (connect, shortcut and alter, after Liu and Tarjan, "Simple
+    Concurrent Labeling Algorithms for Connected Components", 2019). The number of links never
+    grows, and the number of passes grows with the logarithm of the longest chain. Each pass is
+    written to the checkpoint folder, where it takes the place of the one before.
+    """
+    ends = F.greatest(*pairs.columns).alias("greater"), F.least(*pairs.columns).alias("lesser")
+    with Scratch() as scratch:
+        links = scratch.store(pairs.select(*ends).where("greater != lesser").distinct())
+        while True:
+            earlier, links = links, scratch.store(_move_links(links.select("greater", "lesser")))
+            scratch.free(earlier)
+            if links.where("moved").isEmpty():
+                return scratch.keep(links).selectExpr("greater AS member", "lesser AS root")
 
 
 def _move_links(links: DataFrame) -> DataFrame:

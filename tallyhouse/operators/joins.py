@@ -1,30 +1,46 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType
 
 from tallyhouse.operators.skew import pieces_per_key, salt
 from tallyhouse.sources.scratch import materialize
 
 _SALT = "_salt"
 
+# In memory, each field of a row takes one slot, and one more holds the row's null flags.
+_SLOT_BYTES = 8
+_FITS_ITS_SLOT = (BooleanType, DatetimeType, NumericType)
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within the session's broadcast threshold, going by its source files."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(size)) <= settings.autoBroadcastJoinThreshold()
+    """Whether the rows of ``table``, once decoded, are within the session's broadcast threshold.
 
+    The planner goes by compressed files, and a small file can hold many millions of rows. So a
+    table that looks small is read and measured.
+    """
+    return _looks_small(table) and _decoded_bytes(table) <= _broadcast_threshold(table)
 
-def measured(table: DataFrame) -> DataFrame:
+
+def measured(table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """``table``, written out if the planner takes it for large, so that its true size is known.
 
     The planner assumes that an aggregate is about as large as its input, even if it has one
     row per year.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if _looks_small(table) else store(table)
+
+
+def sized_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` without the search for hot keys, for keys that are all but unique."""
+    return _null_safe_join(
+        rows, table.hint("broadcast" if fits_broadcast(table) else "merge"), keys, how
+    )
 
 
 def lookup_join(
@@ -43,12 +59,30 @@ def lookup_join(
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return _null_safe_join(
         rows.withColumn(_SALT, salt(rows, pieces)),
-        _with_key_types(table, rows, keys).withColumn(_SALT, every_salt),
+        _with_key_types(table, rows, keys).withColumn(_SALT, every_salt).hint("merge"),
         [*keys, _SALT],
         how,
     )
 
 
+def _looks_small(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_threshold(table)
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _decoded_bytes(table: DataFrame) -> int:
+    widths = [f"{_SLOT_BYTES * (len(table.columns) + 1)}L"] + [
+        f"ifnull(octet_length(string(`{field.name}`)), 0)"
+        for field in table.schema
+        if not isinstance(field.dataType, _FITS_ITS_SLOT)
+    ]
+    return table.selectExpr(f"ifnull(sum({' + '.join(widths)}), 0)").first()[0]
+
+
 def _null_safe_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_table_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))

@@ -4,7 +4,7 @@ A window ordered within a group hands the whole group to one task. Here the orde
 ranges, so that each task sums one range and needs only a subtotal from the others.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,16 +15,18 @@ _RANGE = "_range"
 
 
 def with_running_totals(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], values: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    values: Sequence[str],
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """Add ``running_<value>`` (up to this row) and ``overall_<value>`` (whole group) sums.
 
-    ``order`` must have no ties within a group. ``rows`` are computed when this is called,
+    ``order`` must have no ties within a group. ``rows`` go to ``store`` when this is called,
     because both readers of the ranges have to see the same range bounds.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id())
-    )
+    ranged = store(rows.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
     part = [*by, _RANGE]
     in_part = Window.partitionBy(*part)
     so_far = in_part.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -59,13 +59,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a fresh name in ``parent``. It alone goes when the application ends."""
-    path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder with a fresh name in ``parent``. It alone goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Let the folder go now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 @contextmanager

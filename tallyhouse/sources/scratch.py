@@ -1,17 +1,18 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sources.filesystem import new_temporary_folder
+from tallyhouse.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach and that lasts as long as the run."""
-    return new_temporary_folder(spark, _shared_folder(spark), purpose)
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,10 +21,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, the table has a true size for the planner to
     go by, and each reader pays only for the columns it uses.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
+    return _write(rows, _new_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """The tables that one step of a job needs for a while. They go when its block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.free(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for a table that only this step reads."""
+        folder = _new_folder(rows.sparkSession, "step")
+        table = _write(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned, after their last use."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a stored table outlive the block, because the step's result reads it."""
+        del self._folders[table]
+        return table
+
+
+def _write(rows: DataFrame, folder: TemporaryFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    return TemporaryFolder(spark, _shared_folder(spark), purpose)
 
 
 def _shared_folder(spark: SparkSession) -> str:
