@@ -34,10 +34,9 @@ def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.
     return pa.Array.from_buffers(pa.large_binary(), len(starts), buffers)
 
 
-def list_of_structs(counts: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
-    """An Arrow column whose rows take the next ``counts`` entries of the fields."""
-    entries = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-    return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), entries)
+def with_columns(rows: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    """The rows with further columns."""
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | columns)
 
 
 def groups(sizes: np.ndarray, limit: int = GROUP_BYTES) -> list[slice]:

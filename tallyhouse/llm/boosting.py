@@ -114,8 +114,8 @@ class _Grower:
             slot, *sides = split
             node.feature, cut = divmod(slot, _BINS)
             node.threshold, node.left = self._cuts[node.feature][cut], len(self.nodes)
-            middle, direction = sum(sides) / 2, self._directions[node.feature]
-            limits = [(low, middle), (middle, high)][::direction] if direction else [(low, high)] * 2
+            middle, sign = sum(sides) / 2, self._directions[node.feature]
+            limits = [(low, middle), (middle, high)][::sign] if sign else [(low, high)] * 2
             goes_left = self._slots[rows, node.feature] <= slot
             for value, part, limit in zip(sides, (rows[goes_left], rows[~goes_left]), limits):
                 waiting.append((self._add_leaf(value), part, limit, level + 1))

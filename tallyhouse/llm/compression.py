@@ -6,6 +6,7 @@ scoring is one pass over each text, without a shuffle.
 
 import math
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,12 @@ _EXCERPT_CHARS = 1024
 # The trainer selects from its samples. With fewer than this, they are the dictionary as they are.
 _MIN_SAMPLES = 16
 
+# A very short text hardly compresses, whatever its quality. So every text is measured as if it had
+# this many bytes of typical text as well.
+_PRIOR_BYTES = 64
+
+_Numbers = TypeVar("_Numbers", Column, np.ndarray)
+
 
 @dataclass(frozen=True)
 class Dictionaries:
@@ -37,27 +44,27 @@ class Dictionaries:
     good: bytes
     bad: bytes
 
-    def advantage(self, text: Column) -> Column:
-        """(bad - good) / (bad + good) of the compressed sizes: from -1 to 1, and 0 if empty."""
+    def sizes(self, text: Column) -> Column:
+        """The ``size`` of a text, and the bytes ``saved`` by the good dictionary over the bad."""
 
-        @F.arrow_udf("double")
-        def advantages(texts: pa.Array) -> pa.Array:
-            compressors = _compressor(self.good), _compressor(self.bad)
+        @F.arrow_udf("size long, saved long")
+        def measure(texts: pa.Array) -> pa.Array:
+            good, bad = _compressor(self.good), _compressor(self.bad)
             sizes = [
-                [_compressed_size(data, compressor) for compressor in compressors]
+                (len(data), _compressed_size(data, bad) - _compressed_size(data, good))
                 for data in each_bytes(texts)
             ]
-            good, bad = np.array(sizes).reshape(-1, 2).T
-            return pa.array((bad - good) / np.maximum(bad + good, 1))
+            return pa.array(sizes, pa.struct({"size": pa.int64(), "saved": pa.int64()}))
 
-        return advantages(text)
+        return measure(text)
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Dictionaries, and the curve from their advantage to the probability of label 1."""
+    """Dictionaries, the advantage of a typical text, and the curve from advantage to score."""
 
     dictionaries: Dictionaries
+    typical: float
     calibration: Calibration
 
 
@@ -76,25 +83,30 @@ def fit_compression_classifier(
         for label in (1, 0)
     )
     dictionaries = Dictionaries(good, bad)
-    advantage = dictionaries.advantage(whole_text())
-    unseen = labelled_sample(docs, labels.where(calibrates), advantage, max_rows // 3)
-    calibration = Calibration.fit(
-        np.array([row.value for row in unseen]), np.array([row.label for row in unseen])
-    )
-    return CompressionClassifier(dictionaries, calibration)
+    sizes = dictionaries.sizes(whole_text())
+    unseen = labelled_sample(docs, labels.where(calibrates), sizes, max_rows // 3)
+    label, size, saved = np.array([(row.label, *row.value) for row in unseen]).reshape(-1, 3).T
+    typical = float(np.median(saved / np.maximum(size, 1))) if unseen else 0.0
+    calibration = Calibration.fit(_advantage(size, saved, typical), label)
+    return CompressionClassifier(dictionaries, typical, calibration)
 
 
 def score_by_compression(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
-    """``doc_id``, ``advantage`` and ``score``, the probability of label 1, for every row.
+    """``doc_id``, ``advantage`` (bytes saved per byte) and ``score``, the probability of label 1.
 
     The score depends on the whole text and nothing else, so equal texts tie, repeated rows and
-    null ids give one result each, and no rows give none. A null or empty text has advantage 0
-    and the score that goes with that. Other columns are ignored.
+    null ids give one result each, and no rows give none. A null or empty text is no evidence
+    either way and gets the score of a typical text. Other columns are ignored.
     """
-    advantage = classifier.dictionaries.advantage(whole_text())
-    margin = classifier.calibration.slope * F.col("advantage") + classifier.calibration.intercept
-    measured = docs.select("doc_id", advantage.alias("advantage"))
-    return measured.withColumn("score", 1 / (1 + F.exp(-margin)))
+    sizes = docs.select("doc_id", classifier.dictionaries.sizes(whole_text()).alias("sizes"))
+    advantage = _advantage(F.col("sizes.size"), F.col("sizes.saved"), classifier.typical)
+    margin = classifier.calibration.slope * advantage + classifier.calibration.intercept
+    score = 1 / (1 + F.exp(-margin))
+    return sizes.select("doc_id", advantage.alias("advantage"), score.alias("score"))
+
+
+def _advantage(size: _Numbers, saved: _Numbers, typical: float) -> _Numbers:
+    return (saved + typical * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
 def _excerpt() -> Column:
@@ -107,7 +119,7 @@ def _train(samples: list[bytes], size: int) -> bytes:
     content = b"".join(samples)
     if len(content) <= size or len(samples) < _MIN_SAMPLES:
         return content[:size]
-    return zstandard.train_dictionary(size, samples, k=256, d=6, level=_LEVEL).as_bytes()
+    return zstandard.train_dictionary(size, samples, k=256, d=8, level=_LEVEL).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -65,6 +65,7 @@ _CLAUSES = {
     "unlicense-dedication": "free and unencumbered software released into the public domain",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
+    "apache-address": "www apache org licenses license 2 0",
     "apache-no-warranty": "distributed under the license is distributed on an as is basis",
     "apache-see": "see the license for the specific language governing permissions",
     "gnu-no-warranty": "is distributed in the hope that it will be useful but without any warranty",
@@ -74,7 +75,7 @@ _CLAUSES = {
 }
 
 # What may follow the sentence that names a licence in its standard notice.
-_APACHE_NOTICE = "apache-compliance? apache-copy? apache-no-warranty? apache-see?"
+_APACHE_NOTICE = "apache-compliance? apache-copy? apache-address? apache-no-warranty? apache-see?"
 _GNU_NOTICE = "gnu-no-warranty? gnu-see? gnu-copy?"
 
 _CLAUSE_RULES = (

@@ -9,10 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.compression import fit_compression_classifier, score_by_compression
+from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.documents import quality_labels, read_table
 from tallyhouse.llm.expressions import span_list
 from tallyhouse.llm.licences import scan_licences
 from tallyhouse.llm.mixing import Mix, plan_mix, repeating_weights
+from tallyhouse.llm.passages import remove_repeated_passages
+from tallyhouse.llm.pii import find_pii, fit_pii_model
+from tallyhouse.llm.pii_candidates import BASE_KINDS
+from tallyhouse.llm.pii_examples import made_up_examples
 from tallyhouse.llm.quality_rules import fit_quality_rules, judge_quality
 from tallyhouse.llm.repeats import remove_repeats
 from tallyhouse.llm.secret_scan import BASE_PATTERNS, scan_secrets
@@ -33,6 +38,18 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages that repeat or resemble earlier ones."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_shared",
+        (F.col("n_bytes") - F.octet_length("text")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
 def compression_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good. A fifth of the labels is held out, to measure it."""
     docs = _documents(spark, data_dir)
@@ -59,12 +76,26 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licences(_documents(spark, data_dir))
 
 
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the strict forms, and all spans."""
+    findings = F.col("findings")
+    base = F.filter(findings, lambda span: span["score"].isNull())
+    found = find_pii(_documents(spark, data_dir), fit_pii_model(made_up_examples()))
+    return found.select("doc_id", *_span_report(findings, base, BASE_KINDS))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint, and the first document of its group of near duplicates."""
     components = near_duplicates(_documents(spark, data_dir), shingle_words=3, radius=2)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds passages of the ``benchmark``, and of which items."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the :func:`standard_mix` takes."""
     return standard_mix(_documents(spark, data_dir)).usage()

@@ -112,7 +112,7 @@ def _unique_phrases(texts: DataFrame, parser: Parser, length: int) -> DataFrame:
         rows, starts, ends = parser.phrases(hashes, bounds)
         telling = (ends - starts >= parser.window + parser.modulus) & (ends - starts <= length)
         rows, starts, ends = rows[telling], starts[telling], ends[telling]
-        return _rows_with(
+        return arrays.with_columns(
             batch.select(ROW_KEY).take(rows),
             start=pa.array(starts - bounds[rows] + 1, pa.int32()),
             end=pa.array(ends - bounds[rows] - 1, pa.int32()),
@@ -148,7 +148,7 @@ def _distinct_pieces(contents: DataFrame, length: int, hashed_bytes: int) -> Dat
         run_lengths = np.diff(np.flatnonzero(arrays.run_starts(rows, cells)), append=len(cells))
         firsts = np.flatnonzero(arrays.ranges(0, run_lengths) % _PIECE_WINDOWS == 0)
         sizes = np.diff(firsts, append=len(cells)) + length - 1
-        return _rows_with(
+        return arrays.with_columns(
             batch.select([*ROW_KEY, "copies"]).take(rows[firsts]),
             start=pa.array(windows[firsts] - bounds[rows[firsts]], pa.int32()),
             content=arrays.substrings(data, windows[firsts], sizes).cast(batch["content"].type),
@@ -175,7 +175,7 @@ def _unique_windows(pieces: DataFrame, parser: Parser, length: int) -> DataFrame
         rows = rows[unique]
         places = windows[unique] - bounds[rows] + shard["start"].to_numpy()[rows]
         opens_run = arrays.run_starts(rows, places - np.arange(len(places)))
-        return _rows_with(
+        return arrays.with_columns(
             shard.select(ROW_KEY).take(rows[opens_run]),
             start=pa.array(places[np.roll(opens_run, -1)] + 1, pa.int32()),
             end=pa.array(places[opens_run] + length - 1, pa.int32()),
@@ -192,7 +192,3 @@ def _unique_windows(pieces: DataFrame, parser: Parser, length: int) -> DataFrame
         F.min("copies").alias("fewest_copies"),
     )
     return cells.where("fewest_copies = 1").mapInArrow(search_all, _BREAK_SCHEMA)
-
-
-def _rows_with(rows: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | columns)
