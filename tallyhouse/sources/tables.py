@@ -9,6 +9,10 @@ from tallyhouse.schema import CORRECTION_SCHEMA, DELIVERY_SCHEMA, FEED_SCHEMA, S
 
 DEFAULT_BATCH_BYTES = 64 * 1024**3
 
+# Spark skips files dated a week before the newest one, as those of a backfill often are. No file
+# can be this old.
+_ANY_FILE_AGE = "1000000d"
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -28,8 +32,10 @@ class InputTable:
     def stream(
         self, spark: SparkSession, data_dir: str, batch_bytes: int = DEFAULT_BATCH_BYTES
     ) -> DataFrame:
-        """The table's files as they arrive, about ``batch_bytes`` of them per micro-batch."""
-        reader = spark.readStream.schema(self.schema).option("maxBytesPerTrigger", batch_bytes)
+        """The table's files as they arrive, whatever their date: ``batch_bytes`` per batch."""
+        reader = spark.readStream.schema(self.schema).options(
+            maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE
+        )
         # The file source takes a single file only if it is named by a pattern, hence the braces.
         return reader.parquet(f"{data_dir}/{{{self.name}.parquet}}")
 
