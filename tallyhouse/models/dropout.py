@@ -12,20 +12,19 @@ from tallyhouse.sources.scratch import materialize
 # An item has dropped out if it has no record from four to six months after the cutoff.
 FIRST_MONTH_AHEAD, LAST_MONTH_AHEAD = 4, 6
 
-# One full year of earlier cutoffs is learned from, so that no season is favoured.
-TRAINING_CUTOFFS = 12
 
-
-def item_dropout_risk(sales: DataFrame, year: int, month: int) -> DataFrame:
+def item_dropout_risk(
+    sales: DataFrame, year: int, month: int, training_cutoffs: int = 12
+) -> DataFrame:
     """The ``risk`` that an item with a record at the cutoff drops out, and whether it did.
 
-    A logistic regression learns from earlier cutoffs whose outcome was already known at this
-    one. Items that fade, sell little or are new drop out more often. Records after the cutoff
-    affect only ``dropped``.
+    A logistic regression learns from the latest ``training_cutoffs`` months whose outcome was
+    already known at this one; whole years favour no season. Items that fade, sell little or are
+    new drop out more often. Records after the cutoff affect only ``dropped``.
     """
     cutoff = month_number_of(year, month)
     last_settled = cutoff - LAST_MONTH_AHEAD
-    first_learned = last_settled - TRAINING_CUTOFFS + 1
+    first_learned = last_settled - training_cutoffs + 1
     is_training = F.col("period").between(first_learned, last_settled)
     is_current = F.col("period") == cutoff
     cases = _cases(adjusted_history(sales, cutoff), first_learned)

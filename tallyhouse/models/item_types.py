@@ -1,15 +1,13 @@
 """Item types learned from the words of descriptions."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.operators.joins import lookup_join, sized_join
+from tallyhouse.sources.scratch import Scratch, materialize
 
-# The model knows at most this many words, the most frequent ones, which bounds its size.
-VOCABULARY_SIZE = 2**18
+# Every type is taken to have been seen this often with every word, on top of the true counts.
+SMOOTHING = 0.3
 
 
 def item_type_from_description(sales: DataFrame, test_from_year: int) -> DataFrame:
@@ -17,19 +15,68 @@ def item_type_from_description(sales: DataFrame, test_from_year: int) -> DataFra
 
     The model learns from descriptions in use before ``test_from_year``. Newer ones are its
     ``test``, as they show how it does on items it has not seen; ``unlabelled`` ones get a type.
+    It chooses among the types that were seen with one of the words, and else the commonest type.
+    The model is a table with a row per word and type, so no word has to be left out.
     """
-    descriptions = materialize(_labelled_descriptions(sales, test_from_year))
-    worded = descriptions.withColumn("words", _words())
-    training = worded.where("split = 'train'")
-    if training.isEmpty():
-        return descriptions.withColumn("predicted_type", F.lit(None).cast("string"))
-    types = StringIndexer(inputCol="known_type", outputCol="label").fit(training)
-    vectors = CountVectorizer(
-        inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+    with Scratch() as scratch:
+        descriptions = scratch.store(_labelled_descriptions(sales, test_from_year))
+        worded = descriptions.withColumn("words", _words())
+        training = worded.where("split = 'train'").selectExpr("known_type AS kind", "words")
+        kinds = scratch.store(
+            training.groupBy("kind").agg(
+                F.count("*").alias("examples"), F.sum(F.size("words")).alias("all_words")
+            )
+        )
+        likeliest = _likeliest_types(worded, _word_weights(training, kinds, scratch))
+        commonest = kinds.agg(F.min(F.struct(-F.col("examples"), "kind"))["kind"]).scalar()
+        return materialize(
+            sized_join(descriptions, likeliest, ["item_description"], "left").select(
+                *descriptions.columns, F.coalesce("kind", commonest).alias("predicted_type")
+            )
+        )
+
+
+def _word_weights(training: DataFrame, kinds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per word and type that occur together: the terms of the type's log probability.
+
+    That is its ``prior``, less its ``cost`` for each known word of a description, plus the
+    ``evidence`` of those seen with it. One row of each word ``is_first``, to count known words by.
+    """
+    pairs = training.select("kind", F.explode("words").alias("word"))
+    counts = scratch.store(
+        pairs.groupBy("word", "kind")
+        .count()
+        .withColumn("is_first", F.col("kind") == F.min("kind").over(Window.partitionBy("word")))
+    )
+    vocabulary = counts.where("is_first").count()
+    return scratch.store(
+        lookup_join(counts, kinds, ["kind"]).select(
+            "word",
+            "kind",
+            "is_first",
+            _whole_log(F.col("examples")).alias("prior"),
+            _whole_log(F.col("all_words") / SMOOTHING + vocabulary).alias("cost"),
+            _whole_log(F.col("count") / SMOOTHING + 1).alias("evidence"),
+        )
+    )
+
+
+def _likeliest_types(worded: DataFrame, weights: DataFrame) -> DataFrame:
+    words = worded.select("item_description", F.explode("words").alias("word"))
+    known_words = F.sum("firsts").over(Window.partitionBy("item_description"))
+    return (
+        lookup_join(words, weights, ["word"])
+        .groupBy("item_description", "kind", "prior", "cost")
+        .agg(F.sum("evidence").alias("evidence"), F.count_if("is_first").alias("firsts"))
+        .withColumn("surprise", known_words * F.col("cost") - F.col("prior") - F.col("evidence"))
+        .groupBy("item_description")
+        .agg(F.min(F.struct("surprise", "kind"))["kind"].alias("kind"))
     )
-    model = Pipeline(stages=[vectors, NaiveBayes(smoothing=0.3)]).fit(types.transform(training))
-    predicted = F.get(F.lit(types.labels), F.col("prediction").cast("int"))
-    return model.transform(worded).select(*descriptions.columns, predicted.alias("predicted_type"))
+
+
+def _whole_log(value: Column) -> Column:
+    """A logarithm in whole millionths, whose sums do not depend on the order of adding."""
+    return F.round(F.log(value) * 1e6).cast("long")
 
 
 def _labelled_descriptions(sales: DataFrame, test_from_year: int) -> DataFrame:
@@ -50,5 +97,5 @@ def _labelled_descriptions(sales: DataFrame, test_from_year: int) -> DataFrame:
 
 
 def _words() -> Column:
-    """All words of the description, case folded. A blank description has the empty word."""
-    return F.split(F.trim(F.upper(F.lower("item_description"))), r"\s+")
+    """The distinct words of the description, case folded. A blank one has the empty word."""
+    return F.array_distinct(F.split(F.trim(F.upper(F.lower("item_description"))), r"\s+"))

@@ -47,8 +47,10 @@ def item_sales_forecast(
 
 
 def item_dropout_risk(
-    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3
+    spark: SparkSession, data_dir: str, year: int = 2024, month: int = 3, training_cutoffs: int = 12
 ) -> DataFrame:
     """Each item's risk of leaving the range as of the given period, beside what happened."""
-    model = partial(dropout.item_dropout_risk, year=year, month=month)
+    model = partial(
+        dropout.item_dropout_risk, year=year, month=month, training_cutoffs=training_cutoffs
+    )
     return run_report(model, spark, data_dir)

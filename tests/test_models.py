@@ -125,6 +125,19 @@ def test_types_are_learned_from_older_descriptions_only_and_ignore_case(spark):
     ]
 
 
+def test_a_word_seen_once_decides_the_type_however_many_words_there_are(spark):
+    sales = spark.range(300_000).selectExpr(
+        "2020 AS year", "'PACK W' || id AS item_description", "'T' || id % 2 AS item_type"
+    )
+    result = item_types.item_type_from_description(sales, 2023)
+    assert result.where("predicted_type = known_type").count() == 300_000
+
+
+def test_without_training_months_all_items_have_the_same_risk(spark, small_dir):
+    risks = queries.item_dropout_risk(spark, small_dir, training_cutoffs=0).select("risk")
+    assert rows_of(risks.distinct()) == [(0.5,)]
+
+
 @pytest.mark.parametrize("year, predicted", [(2020, "T"), (2024, None)])
 def test_types_with_next_to_nothing_to_learn_from(spark, year, predicted):
     sales = sales_frame(spark, [sale(year, description="")])
