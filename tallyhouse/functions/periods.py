@@ -14,6 +14,15 @@ def is_calendar_month() -> Column:
     return F.col("month").between(1, 12)
 
 
+def is_undated() -> Column:
+    """True for 1900-1, the period under which records without a date are booked.
+
+    Totals and standard reports list it like any period. Analyses that read a story from the order
+    of periods, such as launches, handovers and gaps, must not take it for the earliest one.
+    """
+    return (F.col("year") == 1900) & (F.col("month") == 1)
+
+
 def month_number() -> Column:
     """Calendar months counted from January of year 0, so that periods can be subtracted."""
     return F.col("year").cast("long") * 12 + F.col("month") - 1

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.periods import is_undated
 from tallyhouse.identity.firms import resolve_firms, restate_by_firm
 from tallyhouse.schema import PERIOD
 
@@ -12,9 +13,11 @@ def supplier_handovers(sales: DataFrame) -> DataFrame:
 
     An item is handed over when its only firm of a period is not the one of its previous such
     period. Spellings are resolved to firms first, so a typing error is no handover, and periods
-    in which several firms share a code, as they share a catch-all code, say nothing.
+    in which several firms share a code, as they share a catch-all code, say nothing. Nor do
+    undated records.
     """
-    by_firm = restate_by_firm(sales.where("supplier IS NOT NULL"), resolve_firms(sales))
+    telling = sales.where(F.isnotnull("supplier") & ~is_undated())
+    by_firm = restate_by_firm(telling, resolve_firms(sales))
     history = Window.partitionBy("item_code").orderBy(*PERIOD)
     return (
         by_firm.groupBy("item_code", *PERIOD)

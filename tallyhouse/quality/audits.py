@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, from_micros, to_micros
-from tallyhouse.functions.periods import is_calendar_month, month_number
+from tallyhouse.functions.periods import is_calendar_month, is_undated, month_number
 from tallyhouse.operators.cleaning import incompleteness, is_complete, with_exact_amounts
 from tallyhouse.schema import (
     ITEM,
@@ -57,13 +57,15 @@ def period_coverage_audit(sales: DataFrame) -> DataFrame:
     """Per period, whether growth figures that involve it can be taken at face value.
 
     The growth reports compare each period with the latest earlier one, whatever lies between.
-    The ``finding`` warns of a booking period, a month without sales, a month after missing ones,
-    and a month with fewer than half the records of the one before.
+    The ``finding`` warns of undated records, a booking period, a month without sales, a month
+    after missing ones, and a month with fewer than half the records of the one before.
     """
-    calendar = Window.partitionBy(is_calendar_month()).orderBy(*PERIOD)
+    in_calendar = is_calendar_month() & ~is_undated()
+    calendar = Window.partitionBy(in_calendar).orderBy(*PERIOD)
     skipped = month_number() - F.lag(month_number()).over(calendar) - 1
     finding = (
-        F.when(~is_calendar_month(), "not a calendar month")
+        F.when(is_undated(), "undated")
+        .when(~is_calendar_month(), "not a calendar month")
         .when(F.col("selling_records") == 0, "no sales")
         .when(F.col("missing_months_before") > 0, "after a gap")
         .when(F.col("total_records") * 2 < F.lag("total_records").over(calendar), "thin")
@@ -75,7 +77,7 @@ def period_coverage_audit(sales: DataFrame) -> DataFrame:
             F.count("*").alias("total_records"),
             F.count_if(F.col(TOTAL) != 0).alias("selling_records"),
         )
-        .withColumn("missing_months_before", F.when(is_calendar_month(), skipped))
+        .withColumn("missing_months_before", F.when(in_calendar, skipped))
         .withColumn("finding", finding)
         .orderBy(*PERIOD)
     )

@@ -2,7 +2,8 @@ WITH periods AS (
   SELECT
     year,
     month,
-    CASE WHEN month BETWEEN 1 AND 12 THEN year::BIGINT * 12 + month END AS number,
+    (year, month) = (1900, 1) AS undated,
+    CASE WHEN month BETWEEN 1 AND 12 AND NOT undated THEN year::BIGINT * 12 + month END AS number,
     count(*) AS total_records,
     count(*) FILTER (total_sales != 0) AS selling_records
   FROM {{cleaned_records}}
@@ -19,6 +20,7 @@ SELECT
   year, month, total_records, selling_records,
   skipped AS missing_months_before,
   CASE
+    WHEN undated THEN 'undated'
     WHEN number IS NULL THEN 'not a calendar month'
     WHEN selling_records = 0 THEN 'no sales'
     WHEN skipped > 0 THEN 'after a gap'

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, percent, ratio, rounded_sum, to_cents
+from tallyhouse.functions.periods import is_undated
 from tallyhouse.operators.ranking import in_order, leaders
 from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.reports.rollup import mean_per_record
@@ -87,11 +88,12 @@ def item_pareto_classes(sales: DataFrame, a_percent: int = 80, b_percent: int =
 def item_cohort_retention(sales: DataFrame) -> DataFrame:
     """How many of the items first recorded in each year still have records in later years.
 
-    Items older than the history count as launched in its first year.
+    Items older than the history count as launched in its first year. Undated records are left out.
     """
     cohort = Window.partitionBy("launch_year").orderBy("year")
     return (
-        sales.groupBy("item_code", "year")
+        sales.where(~is_undated())
+        .groupBy("item_code", "year")
         .agg(exact_sum(TOTAL).alias("sales"))
         .withColumn("launch_year", F.min("year").over(Window.partitionBy("item_code")))
         .groupBy("launch_year", "year")

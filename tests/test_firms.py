@@ -67,6 +67,7 @@ def test_only_a_change_of_an_items_sole_firm_is_a_handover(spark):
         for month, suppliers in enumerate(months, 1)
         for supplier in suppliers
     ]
+    records.append(sale(1900, 1, supplier="BOLT TRADING", code="mistyped"))
     assert sorted(rows_of(handovers.supplier_handovers(sales_frame(spark, records)))) == [
         (2020, "ACME FOODS", "BOLT TRADING", 2),
         (2020, "BOLT TRADING", "ACME FOODS", 1),
