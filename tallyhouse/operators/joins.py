@@ -16,13 +16,19 @@ _SLOT_BYTES = 8
 _FITS_ITS_SLOT = (BooleanType, DatetimeType, NumericType)
 
 
+def looks_small(table: DataFrame) -> bool:
+    """Whether the planner's estimate for ``table`` is within the session's broadcast threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_threshold(table)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the rows of ``table``, once decoded, are within the session's broadcast threshold.
 
     The planner goes by compressed files, and a small file can hold many millions of rows. So a
     table that looks small is read and measured.
     """
-    return _looks_small(table) and _decoded_bytes(table) <= _broadcast_threshold(table)
+    return looks_small(table) and _decoded_bytes(table) <= _broadcast_threshold(table)
 
 
 def measured(table: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
@@ -31,7 +37,7 @@ def measured(table: DataFrame, store: Callable[[DataFrame], DataFrame] = materia
     The planner assumes that an aggregate is about as large as its input, even if it has one
     row per year.
     """
-    return table if _looks_small(table) else store(table)
+    return table if looks_small(table) else store(table)
 
 
 def sized_join(
@@ -65,11 +71,6 @@ def lookup_join(
     )
 
 
-def _looks_small(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_threshold(table)
-
-
 def _broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

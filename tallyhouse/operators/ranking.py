@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.operators.sketches import even_cuts
 from tallyhouse.operators.skew import file_position, shuffle_partitions
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
-# A top list numbers a tie of up to this many rows in one task; larger ties are split.
-TIE_ROWS_PER_TASK = 1_000_000
+# Exact copies of one row are numbered in blocks of this size, which spread over the tasks.
+COPIES_PER_BLOCK = 10_000
 
 _BANDS_PER_PARTITION = 2
 
@@ -74,26 +75,33 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, places: int) -> D
     """The rows of :func:`with_ranks` whose ``rank`` is within ``places``.
 
     The qualifying values are found from counts, so only the rows that have them are shuffled.
-    Tied rows are numbered in the order of their columns, unless the tie is too large for a task.
+    Tied rows are numbered in the order of their columns, by running counts over ranges of that
+    order, so a tie of any size is numbered in the same way and by many tasks.
     """
     descending = Window.partitionBy(*by).orderBy(F.desc(value))
-    levels = materialize(
-        rows.groupBy(*by, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("dense_rank", F.row_number().over(descending))
-        .where(f"dense_rank <= {places}")
-        .withColumn("rank", F.sum("_rows").over(descending) - F.col("_rows") + 1)
-        .where(f"rank <= {places}")
-    )
-    if not levels.where(f"_rows > {TIE_ROWS_PER_TASK}").isEmpty():
-        qualifying = lookup_join(rows, levels, [*by, value], "left_semi")
-        return with_ranks(materialize(qualifying), by, value)
-    in_tie = Window.partitionBy(*by, value).orderBy(*in_order(then_by=rows.columns))
-    return lookup_join(rows, levels, [*by, value]).select(
-        *rows.columns,
-        "rank",
-        F.col("dense_rank").cast("long"),
-        (F.col("rank") - 1 + F.row_number().over(in_tie)).alias("row_number"),
+    with Scratch() as scratch:
+        levels = scratch.store(
+            rows.groupBy(*by, value)
+            .agg(F.count("*").alias("_rows"))
+            .withColumn("dense_rank", F.row_number().over(descending))
+            .where(f"dense_rank <= {places}")
+            .withColumn("rank", F.sum("_rows").over(descending) - F.col("_rows") + 1)
+            .where(f"rank <= {places}")
+        )
+        distinct = (
+            lookup_join(rows, levels, [*by, value])
+            .groupBy(*rows.columns, "rank", "dense_rank")
+            .agg(F.count("*").alias("_copies"))
+        )
+        order = in_order(F.desc(value), then_by=rows.columns)
+        counted = with_running_totals(distinct, by, order, ["_copies"])
+    firsts = f"sequence(running__copies - _copies + 1, running__copies, {COPIES_PER_BLOCK})"
+    numbers = f"sequence(_first, least(running__copies, _first + {COPIES_PER_BLOCK - 1}))"
+    return (
+        counted.withColumn("_first", F.explode(F.expr(firsts)))
+        .repartition("_first")
+        .withColumn("row_number", F.explode(F.expr(numbers)))
+        .select(*rows.columns, "rank", F.col("dense_rank").cast("long"), "row_number")
     )
 
 

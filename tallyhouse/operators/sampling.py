@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.operators.joins import lookup_join
 from tallyhouse.operators.running_totals import with_running_totals
-
-# Exact copies of one row are numbered in blocks of this size, which spread over the tasks.
-COPIES_PER_BLOCK = 10_000
+from tallyhouse.operators.skew import file_position
+from tallyhouse.sources.scratch import Scratch
 
 # The short list of a stratum is too short with a chance below exp(-70), about 4e-31.
 _SAFETY = 70
@@ -21,41 +20,33 @@ def stratified_sample(
     """Draw exactly ``ceil(n / one_in)`` of the ``n`` rows of each stratum, without replacement.
 
     Adds ``stratum_records`` (``n``) and the ``weight`` by which a drawn row stands for others.
-    Every row gets a lot from its content and ``seed``, so neither order nor partitioning affects
-    the sample, and the lowest lots win. Only a short list of low lots, barely longer than the
-    sample, has to be sorted (Meng, "Scalable Simple Random Sampling", 2013).
+    Every row gets a lot from ``seed``, its content and its place in its Parquet file, so the same
+    files give the same sample wherever they lie and however they are split. Rows from anywhere
+    else are written out first. The lowest lots win, and only a short list of low lots, barely
+    longer than the sample, leaves the scan (Meng, "Scalable Simple Random Sampling", 2013).
     """
-    sizes = (
-        rows.groupBy(*strata)
-        .agg(F.count("*").alias("stratum_records"))
-        .withColumn("_wanted", F.expr(f"(stratum_records + {one_in - 1}) div {one_in}"))
-    )
-    listed = F.expr(f"_wanted + {_SAFETY} + sqrt({_SAFETY**2} + {2 * _SAFETY} * _wanted)")
-    short_list = (
-        lookup_join(_with_lots(rows, seed), measured(sizes), strata)
-        .where(F.col("_lot") / 2.0**64 + 0.5 <= listed / F.col("stratum_records"))
-        .withColumn("_drawn", F.lit(1))
-    )
-    order = [F.col(name) for name in ("_lot", *rows.columns, "_copy")]
-    return (
-        with_running_totals(short_list, strata, order, ["_drawn"])
-        .where("running__drawn <= _wanted")
-        .select(*rows.columns, "stratum_records", F.expr("stratum_records / _wanted AS weight"))
+    with Scratch() as scratch:
+        if file_position(rows) is None:
+            rows = scratch.store(rows)
+        sizes = (
+            rows.groupBy(*strata)
+            .agg(F.count("*").alias("stratum_records"))
+            .withColumn("_wanted", F.expr(f"(stratum_records + {one_in - 1}) div {one_in}"))
+        )
+        listed = F.expr(f"_wanted + {_SAFETY} + sqrt({_SAFETY**2} + {2 * _SAFETY} * _wanted)")
+        short_list = scratch.store(
+            lookup_join(rows.withColumn("_lot", _lot(rows, seed)), scratch.store(sizes), strata)
+            .where(F.col("_lot") / 2.0**64 + 0.5 <= listed / F.col("stratum_records"))
+            .withColumn("_drawn", F.lit(1))
+        )
+        order = [F.col(name) for name in ("_lot", *rows.columns)]
+        drawn = with_running_totals(short_list, strata, order, ["_drawn"])
+    return drawn.where("running__drawn <= _wanted").select(
+        *rows.columns, "stratum_records", F.expr("stratum_records / _wanted AS weight")
     )
 
 
-def _with_lots(rows: DataFrame, seed: int) -> DataFrame:
-    """Add a pseudo-random 64-bit ``_lot``. Copies are numbered, so each has a lot of its own."""
-    blocks = (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_first", F.expr(f"explode(sequence(1, _copies, {COPIES_PER_BLOCK}))"))
-    )
-    spread = blocks.where("_first = 1").union(blocks.where("_first > 1").repartition("_first"))
-    numbers = F.expr(f"sequence(_first, least(_copies, _first + {COPIES_PER_BLOCK - 1}))")
-    # The hash skips nulls; without the flags, (1, null) and (null, 1) would share their lot.
-    null_flags = (F.isnull(name) for name in rows.columns)
-    lot = F.xxhash64(F.lit(seed), *rows.columns, *null_flags, "_copy")
-    return spread.withColumn("_copy", F.explode(numbers)).select(
-        *rows.columns, "_copy", lot.alias("_lot")
-    )
+def _lot(rows: DataFrame, seed: int) -> Column:
+    """A pseudo-random 64-bit number. Files are told apart by their size, which a move keeps."""
+    source = rows.metadataColumn("_metadata")
+    return F.xxhash64(F.lit(seed), source["file_size"], source["row_index"], *rows.columns)

@@ -2,20 +2,20 @@
 
 import itertools
 import random
+import shutil
 from collections import Counter
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import components, ranking, sampling
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import looks_small, lookup_join, sized_join
 from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.operators.similarity import within_one_edit
 from tallyhouse.operators.sketches import even_cuts
 from tallyhouse.operators.skew import pieces_per_key
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
@@ -79,6 +79,14 @@ def test_a_small_lookup_table_is_broadcast(spark, skewed):
     assert "BroadcastHashJoin" in plan_of(joined)
 
 
+@pytest.mark.parametrize("join", [lookup_join, sized_join])
+@pytest.mark.parametrize("rows, note", [(20_000_000, "0"), (300, "repeat('a', 100000)")])
+def test_a_large_table_in_a_small_file_is_not_broadcast(spark, skewed, join, rows, note):
+    table = materialize(spark.range(rows).selectExpr("id div 1000000 AS group", f"{note} AS note"))
+    assert looks_small(table)
+    assert "Broadcast" not in plan_of(join(skewed, table, ["group"], "left"))
+
+
 def test_a_salted_lookup_of_no_rows_gives_none(spark, skewed, as_if_large):
     assert lookup_join(skewed.where("value < 0"), spark.range(3).toDF("group"), ["group"]).isEmpty()
 
@@ -94,10 +102,10 @@ def test_running_totals_equal_a_window(spark, as_if_large, by):
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
-@pytest.mark.parametrize("tie_rows", [100, 1_000_000])
+@pytest.mark.parametrize("block", [100, 1_000_000])
 @pytest.mark.parametrize("places", [None, 1, 700])
-def test_ranks_equal_a_window(skewed, as_if_large, monkeypatch, tie_rows, places):
-    monkeypatch.setattr(ranking, "TIE_ROWS_PER_TASK", tie_rows)
+def test_ranks_equal_a_window(skewed, as_if_large, monkeypatch, block, places):
+    monkeypatch.setattr(ranking, "COPIES_PER_BLOCK", block)
     rows = skewed.dropna()
     window = Window.partitionBy("group").orderBy(F.desc("value"))
     ranks = (rank().over(window) for rank in (F.rank, F.dense_rank, F.row_number))
@@ -131,6 +139,18 @@ def test_ranking_spreads_a_large_tie(skewed, as_if_large):
     assert largest_partition_share(ranking.with_ranks(skewed.dropna(), ["group"], "value")) < 0.3
 
 
+@pytest.mark.parametrize("size", [30, 1_200_000])
+def test_a_tie_of_any_size_is_numbered_by_its_columns_and_by_many_tasks(spark, as_if_large, size):
+    rows = spark.range(size).selectExpr("7 AS value", f"greatest(id, {size // 3}) AS n")
+    ranked = ranking.top_ranked(rows.withColumn("group", F.lit(0)), ["group"], "value", 10)
+    tasks = ranked.groupBy(F.spark_partition_id()).agg(
+        F.count("*"), F.count_if(F.expr(f"n != greatest(row_number - 1, {size // 3})"))
+    )
+    _, counts, misplaced = zip(*tasks.collect())
+    assert (sum(counts), sum(misplaced)) == (size, 0)
+    assert max(counts) < max(0.25 * size, 30)
+
+
 def least_reachable(pairs):
     groups = []
     for key in {key for _, key in pairs if key is not None}:
@@ -151,14 +171,24 @@ def test_components_equal_brute_force(spark, as_if_large, seed):
 
 
 @pytest.mark.parametrize("label", ["place", "-place", "hash(place)"])
-def test_a_long_chain_takes_few_passes(spark, monkeypatch, label):
-    passes = Mock(wraps=materialize)
-    monkeypatch.setattr(components, "materialize", passes)
+def test_a_long_chain_takes_few_passes_and_keeps_two_tables_at_most(
+    spark, monkeypatch, tmp_path, label
+):
+    tables_after_pass, store = [], Scratch.store
+
+    def counted_store(scratch, rows):
+        table = store(scratch, rows)
+        tables_after_pass.append(len(list(tmp_path.iterdir())))
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counted_store)
+    monkeypatch.setattr("tallyhouse.sources.scratch._shared_folder", lambda _spark: str(tmp_path))
     chain = spark.range(4096).selectExpr("id AS key", "explode(array(id, id + 1)) AS place")
     links = chain.withColumn("member", F.expr(label))
     result = components.connected_components(links, "member", ["key"])
     assert tuple(result.agg(F.count("*"), F.count_distinct("root")).first()) == (4096, 1)
-    assert passes.call_count <= 20
+    assert 5 < len(tables_after_pass) <= 20
+    assert (max(tables_after_pass), len(list(tmp_path.iterdir()))) == (2, 1)
 
 
 def edit_distance(one, other):
@@ -181,8 +211,7 @@ def test_pairs_within_one_edit_equal_brute_force(spark, as_if_large):
     assert found == [pair for pair in distances if pair[2] <= 1]
 
 
-def test_sample_has_the_exact_size_and_weight_in_each_stratum(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(sampling, "COPIES_PER_BLOCK", 64)
+def test_sample_has_the_exact_size_and_weight_in_each_stratum(spark, as_if_large):
     sizes = {None: 1, "a": 100, "b": 101, "c": 30_000}
     population = [(stratum, n % 7) for stratum, size in sizes.items() for n in range(size)]
     rows = spark.createDataFrame(population, "stratum string, value int")
@@ -196,10 +225,18 @@ def test_sample_has_the_exact_size_and_weight_in_each_stratum(spark, as_if_large
     assert Counter(tuple(row)[:2] for row in sample) <= Counter(population)
 
 
-def test_sample_does_not_depend_on_order_or_partitioning(skewed):
-    layouts = (skewed, skewed.repartition(7).sortWithinPartitions(F.desc("value")))
-    samples = (sampling.stratified_sample(rows, ["group"], 100) for rows in layouts)
-    assert_same_rows(*map(rows_of, samples))
+def test_the_same_files_give_the_same_sample_wherever_they_lie_and_however_split(
+    spark, skewed, configure, tmp_path
+):
+    def sample_of(folder):
+        rows = spark.read.parquet(str(tmp_path / folder))
+        return rows_of(sampling.stratified_sample(rows, ["group"], 100))
+
+    skewed.write.option("parquet.block.size", 1000).parquet(str(tmp_path / "here"))
+    shutil.copytree(tmp_path / "here", tmp_path / "there")
+    first = sample_of("here")
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    assert_same_rows(sample_of("there"), first)
 
 
 def test_sample_favours_neither_copies_nor_places(spark):
