@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_amount
 
-# Inferred types from narrowest to widest; text that fits none of them is a string.
-INFERRED_TYPES = ("int", "bigint", "double", "date")
+# Inferred types from narrowest to widest.
+INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
 
-# Every line is parsed into these text fields; its file's header says which column each one is.
-FIELDS = tuple(f"field_{index}" for index in range(16))
-
-# Spark's parser gives up at 20,480 fields, which a line of this size cannot reach.
-_SAFE_LINE_BYTES = 20_000
-
-_UP_TO_HEADER_END = r"\A\x{FEFF}?\s*+([^\n]*+)"
+_WHITE_SPACE = " \t\n\v\f\r"
+_UP_TO_HEADER_END = r"\A\x{FEFF}?(?:\s*\n)?([^\n]*+)"
 _INTEGER = r"[+-]?\d++"
 _PLAIN_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
 _EXPONENT = r"[eE][+-]?\d++"
@@ -28,7 +23,8 @@ _DATE = r"\d{4}-\d{2}-\d{2}"
 class Dialect:
     """How fields are separated and quoted. A record is always one line.
 
-    For files that double their inner quotes, give the quote as ``escape`` too.
+    The separator may be a tab. For files that double their inner quotes, give the quote as
+    ``escape`` too.
     """
 
     separator: str = ","
@@ -36,7 +32,8 @@ class Dialect:
     escape: str = "\\"
 
     def __post_init__(self) -> None:
-        if any(len(mark) != 1 or mark.isspace() for mark in astuple(self)):
+        visible = (self.quote, self.escape) if self.separator == "\t" else astuple(self)
+        if any(len(mark) != 1 or mark.isspace() for mark in visible):
             raise ValueError("separator, quote and escape must each be one visible character")
         if self.separator in (self.quote, self.escape):
             raise ValueError("the separator must differ from quote and escape")
@@ -55,29 +52,34 @@ class Dialect:
             "dateFormat": "yyyy-MM-dd",
         }
 
-    def parse(self, line: Column, width: Column) -> Column:
-        """The :data:`FIELDS` of a line that :func:`fits_fields`, as a struct of unquoted texts."""
-        # Padding keeps well-formed lines off the parser's slow path for short records.
-        padded = F.concat(line, F.repeat(F.lit(self.separator), len(FIELDS) - width))
-        return F.from_csv(padded, ", ".join(f"{name} string" for name in FIELDS), self.options())
-
     def cut(self, line: Column) -> Column:
-        """A line of any size as an array, cut at the separators outside quotes. Quotes stay."""
+        """A line as an array, cut at the separators outside quotes. Quotes and padding stay."""
         separator, quote, escape = map(re.escape, astuple(self))
-        inside = f"[^{quote}{escape}]*+"
+        padding, inside = rf"[\s&&[^{separator}]]*+", f"[^{quote}{escape}]*+"
         escaped = escape + (quote if escape == quote else r"[\s\S]")
-        quoted = rf"\s*+{quote}{inside}(?:{escaped}{inside})*+{quote}\s*+"
+        quoted = f"{padding}{quote}{inside}(?:{escaped}{inside})*+{quote}{padding}"
         field = f"({quoted}|[^{separator}]*+){separator}"
-        return F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
+        around_quotes = F.regexp_extract_all(F.concat(line, F.lit(self.separator)), F.lit(field), 1)
+        return F.when(line.contains(self.quote), around_quotes).otherwise(F.split(line, separator))
+
+    def unquoted(self, field: Column) -> Column:
+        """The text of a :func:`trimmed` field; null if it is empty, with or without quotes."""
+        inside = F.substring(field, 2, F.length(field) - 2)
+        for mark in dict.fromkeys((self.quote, self.escape)):
+            inside = F.replace(inside, F.lit(self.escape + mark), F.lit(mark))
+        is_quoted = field.startswith(self.quote) & field.endswith(self.quote)
+        return F.when(is_quoted, F.when(field != self.quote * 2, inside)).when(field != "", field)
+
+    def is_record(self, line: Column) -> Column:
+        """False for a blank line. A line of nothing but separators is a record of empty fields."""
+        return line.contains(self.separator) | ~is_blank(line)
 
     def column_names(self, header: Column) -> Column:
         """A header's names: trimmed, spaces turned into underscores, in upper case."""
 
         def normalise(field: Column) -> Column:
-            unquoted = F.from_csv(field, "name string", self.options())["name"]
-            name = F.when(field.contains(self.quote), unquoted).otherwise(field)
-            trimmed = F.btrim(F.coalesce(name, F.lit("")), F.lit(" \t\n\v\f\r"))
-            return F.upper(F.translate(trimmed, " ", "_"))
+            name = F.coalesce(self.unquoted(trimmed(field)), F.lit(""))
+            return F.upper(F.translate(trimmed(name), " ", "_"))
 
         names = F.transform(self.cut(header), normalise)
         return F.when(is_blank(header), F.array()).otherwise(names)
@@ -110,9 +112,9 @@ def is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def fits_fields(line: Column, width: Column) -> Column:
-    """Whether a line below a header of ``width`` names can be parsed without being cut first."""
-    return (width <= len(FIELDS)) & (F.octet_length(line) <= _SAFE_LINE_BYTES)
+def trimmed(field: Column) -> Column:
+    """A field without the ASCII white space around it. Other control characters are content."""
+    return F.btrim(field, F.lit(_WHITE_SPACE))
 
 
 def parse_int(text: Column) -> Column:
@@ -122,18 +124,40 @@ def parse_int(text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A number as an exact amount, else null, as for ``NaN``, ``n/a`` or ``1,204.50``."""
-    # Exponents go through double: a decimal would spell out every digit of 1e-999999999.
-    return F.when(_matches(text, _PLAIN_NUMBER), to_amount(text)).when(
-        _matches(text, _PLAIN_NUMBER + _EXPONENT), to_amount(text.try_cast("double"))
+    # A decimal would spell out every digit of 1e-999999999, so the size is looked at first.
+    size = F.abs(text.try_cast("double"))
+    in_range = F.when(size < 1e-7, "0").when(size <= 1e12, text)
+    return to_amount(
+        F.when(_matches(text, _PLAIN_NUMBER), text).when(
+            _matches(text, _PLAIN_NUMBER + _EXPONENT), in_range
+        )
     )
 
 
-def fits_type(text: Column, type_name: str) -> Column:
-    """Whether ``text`` is a value of one of the :data:`INFERRED_TYPES`."""
-    if type_name == "double":
-        return _matches(text, f"{_PLAIN_NUMBER}(?:{_EXPONENT})?|NaN")
-    spelling = _DATE if type_name == "date" else _INTEGER
-    return _matches(text, spelling) & text.try_cast(type_name).isNotNull()
+def narrowest_type(text: Column) -> Column:
+    """Where the first type that fits ``text`` stands in :data:`INFERRED_TYPES`; null for null."""
+
+    def converts(spelling: str, type_name: str) -> Column:
+        return _matches(text, spelling) & text.try_cast(type_name).isNotNull()
+
+    fits = {
+        "int": converts(_INTEGER, "int"),
+        "bigint": converts(_INTEGER, "bigint"),
+        "double": _matches(text, f"{_PLAIN_NUMBER}(?:{_EXPONENT})?|NaN"),
+        "date": converts(_DATE, "date"),
+        "string": text.isNotNull(),
+    }
+    return F.coalesce(*(F.when(fits[name], place) for place, name in enumerate(INFERRED_TYPES)))
+
+
+def common_type(narrowest: Column) -> Column:
+    """Aggregate: the first type that fits all values, given the :func:`narrowest_type` of each.
+
+    Each numeric type includes the narrower ones, but a date includes none of them.
+    """
+    date = INFERRED_TYPES.index("date")
+    uniform = (F.max(narrowest) < date) | (F.min(narrowest) == date)
+    return F.when(uniform, F.get(F.lit(list(INFERRED_TYPES)), F.max(narrowest))).otherwise("string")
 
 
 def _matches(text: Column, pattern: str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.csv_text import INFERRED_TYPES, fits_type
+from tallyhouse.functions.csv_text import common_type, narrowest_type
 from tallyhouse.schema import SALES_COLUMNS, SALES_SCHEMA
 from tallyhouse.sources.csv_files import CsvFiles, parsed_numbers
 
@@ -52,26 +52,20 @@ def csv_schema_inference(csv: CsvFiles) -> DataFrame:
 
     Loading never relies on this. It shows which depots drift and which columns hold stray text.
     """
-    types = [*INFERRED_TYPES, "string"]
-    date, string = types.index("date"), types.index("string")
-    fitting = (F.when(fits_type(F.col("text"), name), types.index(name)) for name in INFERRED_TYPES)
     seen = (
         csv.values()
-        .withColumn("kind", F.coalesce(*fitting, F.lit(string)))
+        .withColumn("narrowest", narrowest_type(F.col("text")))
         .groupBy("file_id", "index")
-        .agg(F.min("kind").alias("narrowest"), F.max("kind").alias("widest"))
+        .agg(common_type(F.col("narrowest")).alias("fitting"))
     )
     columns = csv.files.where("status = 'ok'").select(
         "file_id", F.posexplode("column_names").alias("index", "column_name")
     )
-    # Each numeric type includes the narrower ones, but a date includes none of them.
-    uniform = (F.col("widest") < date) | (F.col("narrowest") == date)
-    fitting_all = F.when(uniform, F.col("widest")).otherwise(string)
     return columns.join(seen, ["file_id", "index"], "left").select(
         "file_id",
         (F.col("index") + 1).alias("column_position"),
         "column_name",
-        F.get(F.lit(types), fitting_all).alias("inferred_type"),
+        F.coalesce("fitting", F.lit("string")).alias("inferred_type"),
     )
 
 

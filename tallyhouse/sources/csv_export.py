@@ -43,8 +43,8 @@ def export_report(report: DataFrame, folder: str, single_file: bool = True) -> N
     Either way it is computed in parallel; only the finished rows meet in the task that writes.
     """
     if single_file:
-        numbered = report.withColumn("_position", F.monotonically_increasing_id())
-        report = numbered.repartition(1).sortWithinPartitions("_position").drop("_position")
+        numbered = report.selectExpr("monotonically_increasing_id() AS place", "struct(*) AS row")
+        report = numbered.repartition(1).sortWithinPartitions("place").select("row.*")
     _overwrite(report, folder, _REPORT_OPTIONS)
 
 
@@ -61,4 +61,4 @@ def _overwrite(rows: DataFrame, folder: str, options: dict[str, str]) -> None:
 
 
 def _on_one_line(name: str) -> Column:
-    return F.expr(f"replace(replace(`{name}`, char(13), ' '), char(10), ' ')")
+    return F.expr(f"replace(replace(`{name.replace('`', '``')}`, char(13), ' '), char(10), ' ')")

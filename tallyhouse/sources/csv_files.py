@@ -4,14 +4,16 @@ Spark's CSV reader binds all files of a folder by position, so an extract with i
 another order would be misread without a word. Here every line is bound by its own file's header.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import csv_text
-from tallyhouse.functions.csv_text import FIELDS, STANDARD_DIALECT, Dialect
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
+from tallyhouse.operators.joins import looks_small, lookup_join
 from tallyhouse.schema import MEASURES, PERIOD, SALES_COLUMNS
 from tallyhouse.sources.scratch import materialize
 
@@ -29,7 +31,7 @@ class CsvFiles:
     ``files`` has ``file_id``, ``file_name``, ``column_names``, ``missing_columns``, ``status``
     (``ok``, ``empty``, ``collision`` or ``missing``) and, unless it is ``ok``, a ``reason``.
     ``lines`` has the non-blank lines below the header of the files that are ``ok``, each with
-    its header's ``width`` and the ``positions`` of the sales columns in it.
+    its header's ``column_names`` and the ``positions`` of the sales columns among them.
     """
 
     files: DataFrame
@@ -44,19 +46,20 @@ class CsvFiles:
 
         Ordinary files are parsed in the task that reads them. Only the lines of large files are
         shuffled, or all lines if the table is so small that a task or two would read it all.
-        Without ``deal_out`` none are, so that a look at the first records reads no further.
+        Without ``deal_out`` none are, so that a look at the first records reads no further. The
+        lines have the table's other columns too.
         """
         files = deliveries.withColumn("top", csv_text.up_to_header_end(F.col("content")))
         files = _with_header_check(files, csv_text.header_line(F.col("top")), dialect)
-        usable = files.where("status = 'ok'").select("file_id", *_layout(), "top", "content")
+        usable = files.where("status = 'ok'").select("*", _positions())
         if not deal_out:
-            lines = _data_lines(usable)
-        elif fits_broadcast(deliveries):
-            lines = _dealt_out(_data_lines(usable))
+            lines = _data_lines(usable, dialect)
+        elif looks_small(deliveries):
+            lines = _dealt_out(_data_lines(usable, dialect))
         else:
             is_large = F.octet_length("content") > LARGE_FILE_BYTES
-            large, ordinary = (_data_lines(usable.where(size)) for size in (is_large, ~is_large))
-            lines = _dealt_out(large).union(ordinary)
+            large = _dealt_out(_data_lines(usable.where(is_large), dialect))
+            lines = large.union(_data_lines(usable.where(~is_large), dialect))
         return cls(files.drop("top", "content"), lines.drop("line_number"), dialect)
 
     @classmethod
@@ -65,83 +68,65 @@ class CsvFiles:
     ) -> "CsvFiles":
         """From a CSV file, a folder of them or a glob. Large files are read in parallel splits.
 
-        Headers are collected in a pass of their own. A line that repeats its file's header is
-        not data, and a file of zero bytes is not seen.
+        Headers are collected in a pass of their own. Splits know no line numbers, so all lines
+        equal to the header are set aside, and those after the first are put back as data.
         """
-        text = spark.read.text(path, lineSep="\n").select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            "_metadata.file_name",
+        source = spark.read.text(path, lineSep="\n")
+        text = source.select(
+            *_file_identity(F.col("_metadata.file_path")),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").alias("line"),
         )
-        is_blank = csv_text.is_blank(F.col("line"))
-        first_line = F.min(F.when(~is_blank, F.struct("split", "position", "line")))["line"]
-        headers = (
-            text.withColumn("position", F.monotonically_increasing_id())
-            .groupBy("file_id", "file_name")
-            .agg(F.coalesce(first_line, F.lit("")).alias("header"))
-        )
-        files = materialize(_with_header_check(headers, F.col("header"), dialect))
-        layouts = files.where("status = 'ok'").select("file_id", "header", *_layout())
-        lines = (
-            lookup_join(text.where(~is_blank).select("file_id", "line"), layouts, ["file_id"])
-            .where("line != header")
-            .drop("header")
-        )
-        return cls(files.drop("header"), lines, dialect)
+        # A file of zero bytes has no line, and shows only in the listing.
+        listing = spark.createDataFrame(pa.table({"path": pa.array(source.inputFiles(), "string")}))
+        listed = listing.select(*_file_identity(F.col("path")))
+        files = materialize(_with_header_check(_headers(text, listed), F.col("header"), dialect))
+        layout = ("file_id", "column_names", _positions(), "header", "copies")
+        usable = files.where("status = 'ok'").select(*layout)
+        records = text.where(dialect.is_record(F.col("line"))).select("file_id", "line")
+        others = lookup_join(records, usable, ["file_id"]).where("line != header")
+        repeats = usable.selectExpr("*", "explode(array_repeat(header, int(copies - 1))) AS line")
+        lines = others.unionByName(repeats)
+        return cls(files.drop("header", "copies"), lines.drop("header", "copies"), dialect)
 
     def rejected(self) -> DataFrame:
         """The files that give no records, each with the ``reason``."""
         return self.files.where("status != 'ok'").select("file_id", "file_name", "reason")
 
-    def records(self, *carried: str) -> DataFrame:
+    def extra_names(self) -> list[str]:
+        """The further column names in the headers of all usable files, by code point."""
+        names = F.explode(F.array_except("column_names", F.lit([*HEADER_NAMES, ""])))
+        distinct = self.files.where("status = 'ok'").select(names).distinct()
+        return sorted(name for (name,) in distinct.collect())
+
+    def records(self, *carried: str, extras: Mapping[str, str] | None = None) -> DataFrame:
         """:meth:`text_records` in their declared types; a number that cannot be read is null."""
-        return self.text_records(*carried).withColumns(parsed_numbers())
+        texts, numbers = self.text_records(*carried, extras=extras), parsed_numbers()
+        typed = (numbers[name].alias(name) if name in numbers else name for name in texts.columns)
+        return texts.select(_computed_once(*typed))
 
-    def text_records(self, *carried: str) -> DataFrame:
+    def text_records(self, *carried: str, extras: Mapping[str, str] | None = None) -> DataFrame:
         """``file_id``, the nine sales columns as text, and the ``carried`` columns of ``lines``.
 
-        An oversized line is first narrowed to its nine sales fields, in their usual order.
+        ``extras`` maps further columns to their header names; a file without one has null there.
         """
-        places = range(len(SALES_COLUMNS))
-        wanted = (F.expr(f"coalesce(get(cut, positions[{place}]), '')") for place in places)
-        as_it_is = F.isnull("cut")
-        parsed = self.dialect.parse(
-            F.when(as_it_is, F.col("line")).otherwise(F.concat_ws(self.dialect.separator, *wanted)),
-            F.when(as_it_is, F.col("width")).otherwise(len(SALES_COLUMNS)),
-        )
-        bound = (
-            f"get(fields, if(cut IS NULL, positions[{place}], {place})) AS {name}"
-            for place, name in zip(places, SALES_COLUMNS)
-        )
-        # What a generator puts out is computed once, and not again in each filter that uses it.
+        places = {name: F.get("positions", at) for at, name in enumerate(SALES_COLUMNS)}
+        for column, name in (extras or {}).items():
+            places[column] = F.array_position("column_names", name).cast("int") - 1
+        fields = (csv_text.trimmed(F.get("cut", at)).alias(name) for name, at in places.items())
+        texts = (self.dialect.unquoted(F.col(name)).alias(name) for name in places)
         return (
-            self._oversized_cut()
-            .select("*", F.inline(F.array(parsed)))
-            .withColumn("fields", F.explode(F.array(F.array(*FIELDS))))
-            .selectExpr("file_id", *bound, *carried)
+            self.lines.select("*", _computed_once(self.dialect.cut(F.col("line")).alias("cut")))
+            .select(_computed_once("file_id", *fields, *carried))
+            .select(_computed_once("file_id", *texts, *carried))
         )
 
     def values(self) -> DataFrame:
-        """Every non-empty ``text`` below any header name, with that name's ``index`` from 0."""
-        pieces = self._oversized_cut().selectExpr(
-            "file_id",
-            "if(cut IS NULL, width, 1) AS width",
-            "posexplode(coalesce(slice(cut, 1, width), array(line))) AS (first, piece)",
-        )
-        parsed = self.dialect.parse(F.col("piece"), F.col("width"))
-        return (
-            pieces.select("*", F.inline(F.array(parsed)))
-            .select("*", F.posexplode(F.array(*FIELDS)).alias("place", "text"))
-            .where("place < width AND text IS NOT NULL")
-            .selectExpr("file_id", "first + place AS index", "text")
-        )
-
-    def _oversized_cut(self) -> DataFrame:
-        """The lines; the rare one that is too wide or long for the parser has its fields cut."""
-        line = F.col("line")
-        oversized = ~csv_text.fits_fields(line, F.col("width"))
-        return self.lines.withColumn("cut", F.when(oversized, self.dialect.cut(line)))
+        """The ``text`` of every field below a header name, with that name's ``index`` from 0."""
+        fields = F.slice(self.dialect.cut(F.col("line")), 1, F.size("column_names"))
+        text = self.dialect.unquoted(csv_text.trimmed(F.col("field"))).alias("text")
+        placed = self.lines.select("file_id", F.posexplode(fields).alias("index", "field"))
+        return placed.select("file_id", "index", _computed_once(text))
 
 
 def parsed_numbers() -> dict[str, Column]:
@@ -150,6 +135,39 @@ def parsed_numbers() -> dict[str, Column]:
     return periods | {name: csv_text.parse_amount(F.col(name)) for name in MEASURES}
 
 
+def _computed_once(*columns: Column | str) -> Column:
+    """What a generator puts out is computed once, and not again in each filter that uses it.
+
+    One that takes all of its input also gets a generated method of its own, which stays small
+    enough for the JVM to compile.
+    """
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def _file_identity(path: Column) -> tuple[Column, Column]:
+    """``file_id`` and ``file_name``. A listing has ``file:///a`` where a scan has ``file:/a``."""
+    file_id = F.xxhash64(F.regexp_replace(path, ":///", ":/"))
+    return file_id.alias("file_id"), F.substring_index(path, "/", -1).alias("file_name")
+
+
+def _headers(text: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per file: its first non-blank line as ``header``, and the ``copies`` of a usable header."""
+    header_like = F.when(F.upper("line").contains("TRANSFERS"), F.col("line"))
+    first = F.min(F.when(F.isnotnull("first"), F.struct("first", "copies")))
+    return (
+        text.where(~csv_text.is_blank(F.col("line")))
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_id", "file_name", header_like.alias("header_like"))
+        .agg(F.expr("min(struct(split, position, line)) AS first"), F.count("*").alias("copies"))
+        .unionByName(listed, allowMissingColumns=True)
+        .groupBy("file_id", "file_name")
+        .agg(
+            F.coalesce(first["first"]["line"], F.lit("")).alias("header"),
+            first["copies"].alias("copies"),
+        )
+    )
+
+
 def _with_header_check(files: DataFrame, header: Column, dialect: Dialect) -> DataFrame:
     verdict = """inline(array(CASE
         WHEN size(column_names) = 0 THEN ('empty', 'no header')
@@ -172,16 +190,16 @@ def _with_header_check(files: DataFrame, header: Column, dialect: Dialect) -> Da
     )
 
 
-def _layout() -> tuple[Column, Column]:
-    """The number of names in a header, and where each sales column stands among them."""
+def _positions() -> Column:
+    """Where each sales column stands among the names of a header."""
     places = ", ".join(f"int(array_position(column_names, '{name}')) - 1" for name in HEADER_NAMES)
-    return F.size("column_names").alias("width"), F.expr(f"array({places})").alias("positions")
+    return F.expr(f"array({places})").alias("positions")
 
 
-def _data_lines(files: DataFrame) -> DataFrame:
+def _data_lines(files: DataFrame, dialect: Dialect) -> DataFrame:
     lines = F.posexplode(csv_text.lines_below(F.col("top"), F.col("content")))
-    numbered = files.select("file_id", "width", "positions", lines.alias("line_number", "line"))
-    return numbered.where(~csv_text.is_blank(F.col("line")))
+    numbered = files.select("*", lines.alias("line_number", "line")).drop("top", "content")
+    return numbered.where(dialect.is_record(F.col("line")))
 
 
 def _dealt_out(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,8 @@
 """Reading CSV files and exporting them. All file contents are made up for the tests."""
 
 import random
+from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -43,6 +45,7 @@ def test_each_file_is_bound_by_its_own_header(spark):
     "dialect, written, meant",
     [
         (Dialect(";", '"', '"'), '"12"" A;B,"""', '12" A;B,"'),
+        (Dialect("\t"), ' "A\tB" ', "A\tB"),
         (Dialect("|", "'", "^"), "'A^'S|^^'", "A'S|^"),
     ],
 )
@@ -54,7 +57,7 @@ def test_other_dialects_load_at_any_width(spark, dialect, written, meant, extra_
     assert rows_of(records) == [(0, 2020, 1, "S", "1", meant, "T", 1.0, 2.0, 3.0)]
 
 
-@pytest.mark.parametrize("marks", [{"separator": "\t"}, {"separator": '"'}, {"quote": ""}])
+@pytest.mark.parametrize("marks", [{"separator": " "}, {"separator": '"'}, {"quote": ""}])
 def test_an_ambiguous_dialect_is_refused(marks):
     with pytest.raises(ValueError):
         Dialect(**marks)
@@ -127,7 +130,7 @@ def test_one_huge_file_is_parsed_by_many_tasks(spark, as_if_large):
 def test_filters_do_not_multiply_the_parsing(spark):
     records = delivered(spark, HEADER).records()
     filtered = records.where("year > 0 AND month > 0 AND item_code IS NOT NULL")
-    assert plan_of(filtered).count("from_csv") == plan_of(records).count("from_csv")
+    assert plan_of(filtered).count("split(") == plan_of(records).count("split(")
 
 
 def test_files_on_disk_load_like_deliveries(spark, awkward_dir, tmp_path, configure):
@@ -136,11 +139,59 @@ def test_files_on_disk_load_like_deliveries(spark, awkward_dir, tmp_path, config
         (tmp_path / f"{file_id}.csv").write_bytes(content.encode())
     on_disk = CsvFiles.from_path(spark, str(tmp_path))
     in_table = queries.delivered_files(spark, awkward_dir)
-    data_lines = in_table.records("line").where(f"line != '{HEADER}'")
-    expected = rows_of(data_lines.select(*SALES_COLUMNS))
-    assert_same_rows(rows_of(on_disk.records().select(*SALES_COLUMNS)), expected)
-    with_bytes = in_table.rejected().where("file_name != 'empty.csv'").select("reason")
-    assert_same_rows(rows_of(on_disk.rejected().select("reason")), rows_of(with_bytes))
+    assert_same_rows(*(rows_of(csv.records().drop("file_id")) for csv in (on_disk, in_table)))
+    assert_same_rows(*(rows_of(csv.rejected().select("reason")) for csv in (on_disk, in_table)))
+
+
+@pytest.fixture(params=["table", "disk"])
+def load(request, spark, tmp_path):
+    """Loads file contents as deliveries, or from a folder."""
+
+    def from_disk(*contents, dialect=STANDARD_DIALECT):
+        folder = tmp_path / "north depot"
+        folder.mkdir()
+        for number, content in enumerate(contents):
+            (folder / f"{number}.csv").write_bytes(content.encode())
+        return CsvFiles.from_path(spark, str(folder), dialect)
+
+    return from_disk if request.param == "disk" else partial(delivered, spark)
+
+
+def test_unusual_characters_are_content_and_spoil_no_other_line(load):
+    lines = ["2020,1,A￿B,\x01,\x1fD\x00 ,\x0bT\x0c,1,2,3", "2020,2,GOOD,2,D,T,10,20,30"]
+    assert sorted(rows_of(load("\n".join([HEADER, *lines])).records().drop("file_id"))) == [
+        (2020, 1, "A￿B", "\x01", "\x1fD\x00", "T", 1.0, 2.0, 3.0),
+        (2020, 2, "GOOD", "2", "D", "T", 10.0, 20.0, 30.0),
+    ]
+
+
+def test_numbers_with_exponents_keep_every_digit(load):
+    amounts = {
+        "123456789012.345678e0": Decimal("123456789012.345678"),
+        "-999999999999.999999e0": Decimal("-999999999999.999999"),
+        "1" + "0" * 400 + "E-400": 1,
+        "5e-7": Decimal("0.000001"),
+        "1e-999999999": 0,
+        "0e99999999999": 0,
+        "1e12": None,
+        "1e999999999": None,
+    }
+    records = load(HEADER + "".join(f"\n2020,1,S,{text},D,T,{text}" for text in amounts)).records()
+    assert dict(records.select("item_code", "retail_sales").collect()) == amounts
+
+
+def test_a_repeated_header_is_data_and_a_file_without_bytes_is_rejected(load):
+    csv = load(f"﻿{HEADER}\n{HEADER}\n2020,1,S,7\n{HEADER}", "")
+    assert sorted(row.item_code for row in csv.records().collect()) == ["7", *["ITEM CODE"] * 2]
+    assert rows_of(csv.rejected().drop("file_id")) == [("1.csv", "no header")]
+
+
+def test_empty_fields_keep_their_places_between_tabs(load):
+    content = f'\n,{HEADER}\n,2020,1,,"7",, "" ,,2,\n,,,\n \n'.replace(",", "\t")
+    assert_same_rows(
+        rows_of(load(content, dialect=Dialect("\t")).records().drop("file_id")),
+        [(2020, 1, None, "7", None, None, None, 2.0, None), (None,) * 9],
+    )
 
 
 AWKWARD_CHARACTERS = '\\",#\' \t\r\n\x00\x1f\u00a0\u2028\ufeffaÉ柚\U00020000'
