@@ -12,7 +12,7 @@ from tallyhouse.operators.similarity import within_one_edit
 from tallyhouse.reports.rollup import item_rollup, record_count
 from tallyhouse.reports.suppliers import supplier_totals
 from tallyhouse.schema import TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 # The part of a name's items that another name must also sell for it to be a slip of that one.
 MIN_OVERLAP = 0.5
@@ -43,7 +43,8 @@ def resolve_firms(sales: DataFrame, min_overlap: float = MIN_OVERLAP) -> DataFra
     their own thus stay apart, and as each name follows only its best match, an ambiguous slip
     never joins two firms. Each spelling comes with its ``records`` and exact ``sales``.
     """
-    return _firms_of(_supplied_items(sales), min_overlap)
+    with Scratch() as scratch:
+        return _firms_of(scratch.store(_supplied_items(sales)), min_overlap, scratch)
 
 
 def restate_by_firm(sales: DataFrame, firms: DataFrame) -> DataFrame:
@@ -57,9 +58,10 @@ def supplier_identity_resolution(sales: DataFrame) -> DataFrame:
 
     Records without a supplier get no row, but count in rank and share as in the other reports.
     """
-    supplied = _supplied_items(sales)
-    firms = _firms_of(supplied, MIN_OVERLAP)
-    totals = materialize(supplier_totals(restate_by_firm(supplied, firms)))
+    with Scratch() as scratch:
+        supplied = scratch.store(_supplied_items(sales))
+        firms = _firms_of(supplied, MIN_OVERLAP, scratch)
+        totals = materialize(supplier_totals(restate_by_firm(supplied, firms)))
     market = totals.agg(F.sum("total_sales")).scalar()
     restated = with_ranks(totals, [], "total_sales").select(
         F.col("supplier").alias("firm"),
@@ -82,23 +84,24 @@ def supplier_identity_resolution(sales: DataFrame) -> DataFrame:
 
 def _supplied_items(sales: DataFrame) -> DataFrame:
     """The one pass over the records: their rollup per spelling and item code."""
-    return materialize(item_rollup(sales, ["supplier", "item_code"]))
+    return item_rollup(sales, ["supplier", "item_code"])
 
 
-def _firms_of(supplied: DataFrame, min_overlap: float) -> DataFrame:
+def _firms_of(supplied: DataFrame, min_overlap: float, scratch: Scratch) -> DataFrame:
     named = supplied.where("supplier IS NOT NULL").withColumn("name", _name())
-    spellings = materialize(
+    spellings = scratch.store(
         named.groupBy("supplier", "name").agg(
             record_count(named).alias("records"), exact_sum(TOTAL).alias("sales")
         )
     )
-    slips = materialize(_best_matches(_similar_names(spellings), named, min_overlap))
+    similar = scratch.store(_similar_names(spellings, scratch))
+    slips = scratch.store(_best_matches(similar, named, min_overlap))
     linked = slips.selectExpr("name AS link", "explode(array(name, match)) AS name")
     roots = connected_components(linked, "name", ["link"])
     grouped = lookup_join(spellings, roots, ["name"], "left")
-    grouped = materialize(grouped.withColumn("root", F.coalesce("root", "name")))
+    grouped = scratch.store(grouped.withColumn("root", F.coalesce("root", "name")))
     commonest = F.min(F.struct(-F.col("records"), "supplier"))["supplier"]
-    firms = measured(grouped.groupBy("root").agg(commonest.alias("firm")))
+    firms = measured(grouped.groupBy("root").agg(commonest.alias("firm")), scratch.store)
     resolved = lookup_join(grouped, firms, ["root"]).select("supplier", "firm", "records", "sales")
     return materialize(resolved)
 
@@ -108,9 +111,9 @@ def _name() -> Column:
     return F.coalesce(F.nullif(plain_form("supplier"), F.lit("")), "supplier")
 
 
-def _similar_names(spellings: DataFrame) -> DataFrame:
+def _similar_names(spellings: DataFrame, scratch: Scratch) -> DataFrame:
     """Each ``name`` with every more frequent ``match`` that it could be a slip of."""
-    forms = materialize(
+    forms = scratch.store(
         spellings.where(plain_form("name") != "")
         .groupBy("name")
         .agg(F.sum("records").alias("records"), F.min(trading_form("supplier")).alias("trading"))
@@ -130,7 +133,7 @@ def _best_matches(similar: DataFrame, supplied: DataFrame, min_overlap: float) -
     ranges = supplied.select("name", "item_code").distinct()
     match_ranges = ranges.toDF("match", "item_code").withColumn("shared", F.lit(True))
     return (
-        lookup_join(ranges, measured(similar), ["name"])
+        lookup_join(ranges, similar, ["name"])
         .join(match_ranges, ["match", "item_code"], "left")
         .groupBy("name", "match", "match_records")
         .agg((F.count("shared") / F.count("*")).alias("overlap"))

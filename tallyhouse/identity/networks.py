@@ -9,7 +9,7 @@ from tallyhouse.functions.money import exact_sum, to_cents
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.schema import TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 
 
 def supplier_networks(sales: DataFrame) -> DataFrame:
@@ -32,13 +32,14 @@ def item_code_families(sales: DataFrame) -> DataFrame:
 
 def _linked_sales(sales: DataFrame, member: str, keys: Sequence[str]) -> DataFrame:
     """Per member: its component, the component's size, its own sales and the component's."""
-    pairs = materialize(sales.groupBy(member, *keys).agg(exact_sum(TOTAL).alias("sales")))
-    members = materialize(
-        pairs.groupBy(member)
-        .agg(F.sum("sales").alias("sales"))
-        .join(connected_components(pairs, member, keys), member, "left")
-        .withColumn("root", F.coalesce("root", member))
-    )
+    with Scratch() as scratch:
+        pairs = scratch.store(sales.groupBy(member, *keys).agg(exact_sum(TOTAL).alias("sales")))
+        members = materialize(
+            pairs.groupBy(member)
+            .agg(F.sum("sales").alias("sales"))
+            .join(connected_components(pairs, member, keys), member, "left")
+            .withColumn("root", F.coalesce("root", member))
+        )
     components = members.groupBy("root").agg(
         F.count("*").alias("members"), to_cents(F.sum("sales")).alias("joint_sales")
     )
