@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.cleaning import clean_sales, incompleteness, is_complete
 from tallyhouse.schema import CLEAN_SALES_DDL, MEASURES, PERIOD
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch, materialize
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.sources.tables import SALES_RECORDS
 
@@ -33,17 +33,28 @@ def load_csv_to_table(csv: CsvFiles, folder: str) -> DataFrame:
     spark = csv.files.sparkSession
     sales = StoredTable(spark, f"{folder}/sales", LOADED_SALES_DDL, PERIOD)
     quarantine = StoredTable(spark, f"{folder}/quarantine", QUARANTINE_DDL)
-    files = materialize(csv.files.select("file_id", "reason"))
-    records = materialize(parsed_records(csv))
-    sales.overwrite(clean_sales(records))
-    quarantine.overwrite(quarantined(files, records))
+    with Scratch() as scratch:
+        files = scratch.store(csv.files.select("file_id", "reason"))
+        records = scratch.store(parsed_records(csv))
+        sales.overwrite(clean_sales(records))
+        quarantine.overwrite(_quarantined(files, records))
+        return materialize(_accounts(files, records, sales.read(), quarantine.read()))
 
+
+def parsed_records(csv: CsvFiles) -> DataFrame:
+    """The typed records; only those bound for quarantine keep the text of their line."""
+    return csv.records("line").withColumn("line", F.when(~is_complete(), F.col("line")))
+
+
+def _accounts(
+    files: DataFrame, records: DataFrame, sales: DataFrame, quarantine: DataFrame
+) -> DataFrame:
     filled = F.expr(" + ".join(f"int({name} IS NULL)" for name in MEASURES))
     entries = (
         files.select("file_id", F.isnull("reason").alias("accepted")),
         records.select("file_id", F.when(is_complete(), filled).otherwise(0).alias("filled")),
-        sales.read().select("file_id", "total_sales"),
-        quarantine.read().select("file_id", "line"),
+        sales.select("file_id", "total_sales"),
+        quarantine.select("file_id", "line"),
     )
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
@@ -59,12 +70,7 @@ def load_csv_to_table(csv: CsvFiles, folder: str) -> DataFrame:
     )
 
 
-def parsed_records(csv: CsvFiles) -> DataFrame:
-    """The typed records; only those bound for quarantine keep the text of their line."""
-    return csv.records("line").withColumn("line", F.when(~is_complete(), F.col("line")))
-
-
-def quarantined(files: DataFrame, records: DataFrame) -> DataFrame:
+def _quarantined(files: DataFrame, records: DataFrame) -> DataFrame:
     """The rejected files and the incomplete records, each with the reason."""
     rejected = files.select("file_id", F.lit(None).cast("string").alias("line"), "reason")
     dropped = records.select("file_id", "line", incompleteness().alias("reason"))

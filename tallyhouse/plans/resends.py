@@ -1,56 +1,60 @@
 """A stored sales table in which a resent file replaces its earlier delivery."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.joins import lookup_join, measured
+from tallyhouse.operators.joins import lookup_join, sized_join
 from tallyhouse.plans.csv_load import LOADED_SALES_DDL
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.journal import JournaledTable, Receipts
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
 
-_SALES_DDL = f"{LOADED_SALES_DDL}, delivery_month int"
+_SALES_DDL = f"{LOADED_SALES_DDL}, load int, delivery_month int"
 _FILES_DDL = """
     file_id bigint, file_name string, delivered_at timestamp_ntz, reason string,
-    delivery_month int, delivery_year int
+    delivery_month int, load int
 """
 
-# Where a file's rows are stored, and which of several files has the last word.
-_PLACE = ("file_id", "delivery_month")
-_LATEST = "max(struct(delivered_at, file_id, delivery_month))"
+# Which of several files has the last word, and where its rows are stored.
+_LATEST = "max(struct(delivered_at, file_id, load, delivery_month))"
 
 
 class LatestDeliveries:
     """The clean rows of the latest usable file of each name, and a register of all files seen.
 
-    The rows are partitioned by month of delivery, so a load rewrites only the months of its own
-    files and of those that they replace. Loads may come in any order, and any number of times;
-    a stopped load is simply run again.
+    A load writes its winning files once, into partitions of its own, and notes the files that
+    they replace in the table's journal. Loads may come in any order, and any number of times; a
+    stopped load is simply run again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.sales = StoredTable(spark, f"{folder}/sales", _SALES_DDL, ["delivery_month"])
-        self.files = StoredTable(spark, f"{folder}/files", _FILES_DDL, ["delivery_year"])
+        rows = StoredTable(spark, f"{folder}/sales", _SALES_DDL, ["load", "delivery_month"])
+        self.sales = JournaledTable(rows, ["file_id"])
+        self.files = StoredTable(spark, f"{folder}/files", _FILES_DDL, ["load"])
+        self.loads = Receipts(spark, f"{folder}/loads")
 
     def load(self, deliveries: DataFrame) -> None:
         """Take in delivered files. One that cannot be used is registered with the reason."""
-        csv = CsvFiles.from_deliveries(deliveries)
-        delivery = {
-            "delivery_month": F.expr("year(delivered_at) * 100 + month(delivered_at)"),
-            "delivery_year": F.year("delivered_at"),
-        }
-        arrived = materialize(self.files.conform(csv.files.withColumns(delivery)))
-        usable = arrived.where("reason IS NULL")
-        takeovers = materialize(self._takeovers(usable))
-        winners = takeovers.select("latest.*").select(*_PLACE)
-        winning = replace(csv, lines=lookup_join(csv.lines, winners, ["file_id"]))
-        # Arrivals that lose are taken out too, since a stopped attempt may have stored their rows.
-        ousted = takeovers.select("ousted.*").select(*_PLACE).dropna().union(usable.select(*_PLACE))
-        self.sales.merge(clean_sales(winning.records("delivery_month")), ["file_id"], ousted)
-        self.files.merge(arrived, ["file_id"])
+        load, registered = self.loads.count(), self.loads.finished(self.files)
+        month = F.expr("year(delivered_at) * 100 + month(delivered_at)")
+        deliveries = deliveries.withColumns({"delivery_month": month, "load": F.lit(load)})
+        with Scratch() as scratch:
+            arrived = scratch.store(self.files.conform(CsvFiles.from_deliveries(deliveries).files))
+            new = scratch.store(_without(arrived, registered))
+            if new.isEmpty():
+                return
+            takeovers = scratch.store(_takeovers(new, registered))
+            losers = scratch.store(_without(arrived, takeovers.select("latest.*")))
+            winning = CsvFiles.from_deliveries(_without(deliveries, losers))
+            rows = clean_sales(winning.records("delivery_month"))
+            self.sales.base.write_partition(rows, load=load)
+            ousted = takeovers.where("ousted IS NOT NULL").select("ousted.*")
+            if not ousted.isEmpty():
+                self.sales.delete(ousted)
+            self.files.write_partition(new, load=load)
+            self.loads.add()
 
     def summary(self) -> DataFrame:
         """Per file name: the file in force, how many it replaced, and its stored rows and sales."""
@@ -58,7 +62,7 @@ class LatestDeliveries:
             F.count("*").alias("total_records"), F.sum("total_sales").alias("total_sales")
         )
         in_force = (
-            self.files.read()
+            self.loads.finished(self.files)
             .where("reason IS NULL")
             .groupBy("file_name")
             .agg(F.expr(f"{_LATEST}.file_id AS file_id"), F.expr("count(*) - 1 AS replaced_files"))
@@ -66,18 +70,23 @@ class LatestDeliveries:
         joined = in_force.join(stored, "file_id", "left").fillna(0)
         return joined.select(*in_force.columns, "total_records", "total_sales")
 
-    def _takeovers(self, usable: DataFrame) -> DataFrame:
-        """Each name whose ``latest`` file has just arrived, with the one ``ousted`` by it."""
-        names = measured(usable.select("file_name").distinct())
-        registered = self.files.read().where("reason IS NULL")
-        namesakes = lookup_join(registered, names, ["file_name"], "left_semi")
-        return (
-            namesakes.selectExpr("*", "false AS is_new")
-            .union(usable.selectExpr("*", "true"))
-            .groupBy("file_name")
-            .agg(
-                F.expr(f"{_LATEST} FILTER (WHERE is_new) AS latest"),
-                F.expr(f"{_LATEST} FILTER (WHERE NOT is_new) AS ousted"),
-            )
-            .where("ousted IS NULL OR latest >= ousted")
+
+def _without(files: DataFrame, others: DataFrame) -> DataFrame:
+    return sized_join(files, others.select("file_id"), ["file_id"], "left_anti")
+
+
+def _takeovers(new: DataFrame, registered: DataFrame) -> DataFrame:
+    """Each name whose ``latest`` file has just arrived, with the one ``ousted`` by it."""
+    names = new.select("file_name").distinct()
+    namesakes = lookup_join(registered, names, ["file_name"], "left_semi")
+    return (
+        namesakes.selectExpr("*", "false AS is_new")
+        .union(new.selectExpr("*", "true"))
+        .where("reason IS NULL")
+        .groupBy("file_name")
+        .agg(
+            F.expr(f"{_LATEST} FILTER (WHERE is_new) AS latest"),
+            F.expr(f"{_LATEST} FILTER (WHERE NOT is_new) AS ousted"),
         )
+        .where("ousted IS NULL OR latest > ousted")
+    )

@@ -8,7 +8,8 @@ from tallyhouse.operators.corrections import invalid_corrections, latest_per_key
 from tallyhouse.operators.joins import lookup_join, measured
 from tallyhouse.operators.ranking import with_ranks
 from tallyhouse.schema import CLEAN_SALES_DDL, CORRECTION_SCHEMA, PERIOD, RECORD_KEY, TOTAL
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.journal import JournaledTable
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
 
 _SALES_DDL = f"{CLEAN_SALES_DDL}, correction_id bigint"
@@ -24,26 +25,29 @@ class SalesHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         refused = f"{CORRECTION_SCHEMA.toDDL()}, reason string, issue_year int"
-        self.sales = StoredTable(spark, f"{folder}/sales", _SALES_DDL, PERIOD)
-        self.applied = StoredTable(spark, f"{folder}/applied", _APPLIED_DDL, ["year"])
+        sales = StoredTable(spark, f"{folder}/sales", _SALES_DDL, PERIOD)
+        applied = StoredTable(spark, f"{folder}/applied", _APPLIED_DDL, ["year"])
+        self.sales = JournaledTable(sales, RECORD_KEY)
+        self.applied = JournaledTable(applied, RECORD_KEY)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", refused, ["issue_year"])
 
     def rebuild(self, sales: DataFrame) -> None:
         """Start over from clean sales to which no correction has been applied."""
-        self.applied.clear()
-        self.sales.overwrite(sales.withColumn("correction_id", F.lit(None)))
+        self.applied.base.clear()
+        self.sales.base.overwrite(sales.withColumn("correction_id", F.lit(None)))
 
     def merge(self, corrections: DataFrame) -> None:
-        """Replace, add and delete rows by key, rewriting only the periods that are corrected."""
+        """Replace, add and delete rows by key. Only the corrections themselves are written."""
         refused = invalid_corrections(corrections).withColumn("issue_year", F.year("issued_at"))
         self.quarantine.merge(refused.dropDuplicates(["correction_id"]), ["correction_id"])
 
-        incoming = materialize(as_decimals(latest_per_key(valid_corrections(corrections))))
-        earlier = self.applied.read_partitions_of(incoming)
-        rivals = lookup_join(earlier, incoming.select(*RECORD_KEY), RECORD_KEY, "left_semi")
-        winners = materialize(latest_per_key(incoming.unionByName(rivals)))
-        self.applied.merge(winners, RECORD_KEY)
-        self.sales.merge(winners.where("NOT is_deleted"), RECORD_KEY, replacing=winners)
+        with Scratch() as scratch:
+            incoming = scratch.store(as_decimals(latest_per_key(valid_corrections(corrections))))
+            earlier = self.applied.read().where(self.applied.base.partitions_of(incoming))
+            rivals = lookup_join(earlier, incoming.select(*RECORD_KEY), RECORD_KEY, "left_semi")
+            winners = scratch.store(latest_per_key(incoming.unionByName(rivals)))
+            self.applied.merge(winners)
+            self.sales.merge(winners.where("NOT is_deleted"), replacing=winners)
 
 
 def report_impact(sales: DataFrame, corrections: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """How many files and folders lie directly in ``folder``; 0 if it is absent."""
+    file_system, location = _locate(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def check_replaceable(spark: SparkSession, folder: str) -> None:
     """Raise ``FileExistsError`` unless ``folder`` is absent or holds only earlier Spark output.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.money import as_decimals
-from tallyhouse.operators.joins import fits_broadcast, lookup_join
+from tallyhouse.operators.joins import looks_small, lookup_join
 from tallyhouse.operators.skew import pieces_per_key, salt
 from tallyhouse.sources import filesystem
 
@@ -54,7 +54,7 @@ class StoredTable:
         """Make ``rows`` the whole table. If they are many, they are read twice."""
         filesystem.check_replaceable(self.spark, self.path)
         content = self.conform(rows)
-        if self.partition_by and not fits_broadcast(content):
+        if self.partition_by and not looks_small(content):
             # Rebalancing goes by bytes, and a partition full of copies compresses to next to none.
             pieces = pieces_per_key(content, self.partition_by, HOT_PARTITION_SHARE)
             salted = content.withColumn("_piece", salt(content, pieces))
@@ -67,15 +67,23 @@ class StoredTable:
         if filesystem.exists(self.spark, self.path):
             self.overwrite(self._no_rows())
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the partitions they fall into; leave the others alone."""
+    def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
+        """Make ``rows`` the content of the partitions they fall into; leave the others alone.
+
+        Without ``shuffle``, every task writes a file into each partition that it has rows for.
+        """
         self._publish()
-        self._write(self._clustered(self.conform(rows)), "dynamic")
+        content = self.conform(rows)
+        self._write(self._clustered(content) if shuffle else content, "dynamic")
 
     def write_partition(self, rows: DataFrame, **values: int | str) -> None:
-        """Make ``rows``, which may be none, the content of one partition, without a shuffle."""
+        """Make ``rows``, which may be none, the content of one partition, without a shuffle.
+
+        ``values`` are those of all partition columns, or of the leading ones.
+        """
         placed = rows.withColumns({name: F.lit(value) for name, value in values.items()})
-        self._write_folder(placed, "/".join(f"{name}={values[name]}" for name in self.partition_by))
+        leading = self.partition_by[: len(values)]
+        self._write_folder(placed, "/".join(f"{name}={values[name]}" for name in leading))
 
     def merge(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
@@ -87,7 +95,8 @@ class StoredTable:
         long as its keys can be broadcast, the stored rows are not shuffled.
 
         Overwriting a partition is not atomic, so the new content is staged and noted first:
-        whenever the job stops, either the old rows or the complete new ones are on disk.
+        whenever the job stops, either the old rows or the complete new ones are on disk. That
+        writes it twice. Large tables with small changes collect them in a journal first.
         """
         if not filesystem.exists(self.spark, self.path):
             self.replace_partitions(rows)
@@ -100,7 +109,7 @@ class StoredTable:
         stored = self.read().where(_folder(self.partition_by).isin(touched))
         replaced_keys, added = replacing.select(*keys), self.conform(rows)
         kept = lookup_join(stored, replaced_keys, keys, "left_anti")
-        if fits_broadcast(replaced_keys):
+        if looks_small(replaced_keys):
             merged = kept.union(self._clustered(added))
         else:
             merged = self._clustered(kept.union(added))
@@ -137,8 +146,10 @@ class StoredTable:
         writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def _write_folder(self, rows: DataFrame, folder: str) -> None:
-        content = self.conform(rows).drop(*self.partition_by)
-        content.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        depth = folder.count("=")
+        writer = self.conform(rows).drop(*self.partition_by[:depth]).write.mode("overwrite")
+        writer = writer.option("partitionOverwriteMode", "static")
+        writer.partitionBy(*self.partition_by[depth:]).parquet(f"{self.path}/{folder}")
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).select().limit(0).to(StructType.fromDDL(self.ddl))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.corrections import PRECEDENCE, latest_per_key, valid_corrections
 from tallyhouse.schema import PERIOD, RECORD_KEY, TOTAL
+from tallyhouse.sources.journal import JournaledTable
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.runner import LiveTable, once_per, start_upserts
+from tallyhouse.streaming.runner import LiveTable, once_per, start_journaled_upserts
 
 _WINNERS_DDL = """
     year int, month int, supplier string, item_code string, correction_id bigint,
@@ -26,4 +27,4 @@ def start_latest_corrections(
         once_per(valid, "correction_id"), F.count("*").alias("corrections")
     ).withColumn(TOTAL, F.when(~F.col("is_deleted"), F.col(TOTAL)))
     table = StoredTable(corrections.sparkSession, f"{folder}/winners", _WINNERS_DDL, PERIOD)
-    return start_upserts(winners, table, RECORD_KEY, folder, interval)
+    return start_journaled_upserts(winners, JournaledTable(table, RECORD_KEY), folder, interval)

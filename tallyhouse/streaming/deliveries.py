@@ -4,33 +4,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import to_cents
-from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.plans.csv_load import LOADED_SALES_DDL, QUARANTINE_DDL, parsed_records, quarantined
+from tallyhouse.operators.cleaning import incompleteness, with_exact_amounts
+from tallyhouse.operators.joins import sized_join
+from tallyhouse.plans.csv_load import LOADED_SALES_DDL, parsed_records
 from tallyhouse.schema import PERIOD
 from tallyhouse.sources.csv_files import CsvFiles
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
-from tallyhouse.streaming.runner import LiveTable, cached, start_batches
+from tallyhouse.streaming.runner import LiveTable, start_query
+
+_FILES_DDL = "file_id bigint, batch_id bigint"
+_SALES_DDL = f"{LOADED_SALES_DDL}, batch_id bigint"
+_LINES_DDL = f"{_SALES_DDL}, line string, reason string, outcome string"
 
 
 def start_csv_ingest(deliveries: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
-    """Append each file's clean rows to ``sales`` once, and what is rejected to ``quarantine``.
+    """Append each file's clean rows once to a stored table, and what is rejected to a quarantine.
 
-    Each micro-batch has its own partition in both tables, which a replay overwrites.
+    They are ``lines/outcome=sales`` and ``lines/outcome=quarantine``. One write serves both, so
+    the parsed rows are neither cached nor shuffled. ``files`` lists the ids taken in. Each
+    micro-batch has its own partitions, which a replay overwrites.
     """
     spark = deliveries.sparkSession
-    sales, quarantine = (
-        StoredTable(spark, f"{folder}/{name}", f"{ddl}, batch_id bigint", ["batch_id"])
-        for name, ddl in (("sales", LOADED_SALES_DDL), ("quarantine", QUARANTINE_DDL))
-    )
+    files = StoredTable(spark, f"{folder}/files", _FILES_DDL, ["batch_id"])
+    lines = StoredTable(spark, f"{folder}/lines", _LINES_DDL, ["outcome", "batch_id"])
+    sales = StoredTable(spark, f"{lines.path}/outcome=sales", _SALES_DDL, ["batch_id"])
+    outcome = F.when(F.isnull("reason"), "sales").otherwise("quarantine")
 
-    def ingest(files: DataFrame, batch_id: int) -> None:
-        csv = CsvFiles.from_deliveries(files)
-        with cached(parsed_records(csv)) as records:
-            sales.write_partition(clean_sales(records), batch_id=batch_id)
-            quarantine.write_partition(quarantined(csv.files, records), batch_id=batch_id)
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        earlier = files.read().where(F.col("batch_id") < batch_id)
+        arrived = CsvFiles.from_deliveries(batch).files.groupBy("file_id", "reason").count()
+        with Scratch() as scratch:
+            known = sized_join(arrived, earlier, ["file_id"], "left")
+            arrivals = scratch.store(known.withColumn("is_new", F.isnull("batch_id")))
+            records = parsed_records(CsvFiles.from_deliveries(_once_each(batch, arrivals)))
+            rejected = arrivals.where("is_new AND reason IS NOT NULL").select("file_id", "reason")
+            rows = (
+                with_exact_amounts(records.withColumn("reason", incompleteness()))
+                .unionByName(rejected, allowMissingColumns=True)
+                .withColumns({"outcome": outcome, "batch_id": F.lit(batch_id)})
+            )
+            lines.replace_partitions(rows, shuffle=False)
+            files.write_partition(arrivals.where("is_new"), batch_id=batch_id)
 
-    new_files = deliveries.dropDuplicates(["file_id"])
-    return LiveTable(start_batches(new_files, ingest, folder, interval), sales)
+    writer = deliveries.writeStream.foreachBatch(ingest)
+    return LiveTable(start_query(writer, spark, folder, interval), sales)
 
 
 def ingested_by_period(sales: DataFrame) -> DataFrame:
@@ -41,3 +59,13 @@ def ingested_by_period(sales: DataFrame) -> DataFrame:
         F.count_distinct("item_code").alias("distinct_items_sold"),
         to_cents(F.sum("total_sales")).alias("total_sales"),
     )
+
+
+def _once_each(batch: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The new files of a batch. Only one that the batch holds twice has its content shuffled."""
+    repeated = arrivals.where("count > 1 OR NOT is_new")
+    if repeated.isEmpty():
+        return batch
+    ordinary = sized_join(batch, repeated.select("file_id"), ["file_id"], "left_anti")
+    twice = sized_join(batch, repeated.where("is_new").select("file_id"), ["file_id"], "left_semi")
+    return ordinary.unionByName(twice.dropDuplicates(["file_id"]))

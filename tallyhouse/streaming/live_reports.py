@@ -13,9 +13,16 @@ from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.ranking import leaders
 from tallyhouse.reports.channels import with_retail_percentage
 from tallyhouse.schema import NET_RETAIL, PERIOD, RETAIL, TOTAL, WAREHOUSE
+from tallyhouse.sources.journal import JournaledTable
 from tallyhouse.sources.stored_table import StoredTable
 from tallyhouse.streaming.postings import clean_postings
-from tallyhouse.streaming.runner import LiveTable, once_per, start_batches, start_upserts
+from tallyhouse.streaming.runner import (
+    LiveTable,
+    once_per,
+    start_batches,
+    start_journaled_upserts,
+    start_upserts,
+)
 
 _YEAR_MONTHLY_DDL = """
     year_month string, year int, month int, total_retail_sales decimal(26,2),
@@ -132,7 +139,8 @@ def start_item_year_to_date(feed: DataFrame, folder: str, interval: str | None =
         )
     )
     table = StoredTable(feed.sparkSession, f"{folder}/items", _ITEM_YEARS_DDL, ["year"])
-    return start_upserts(item_years, table, ["item_code", "year"], folder, interval)
+    journaled = JournaledTable(table, ["item_code", "year"])
+    return start_journaled_upserts(item_years, journaled, folder, interval)
 
 
 def _leaderboard(totals: DataFrame, places: int) -> DataFrame:

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyhouse.sources.journal import JournaledTable
 from tallyhouse.sources.stored_table import StoredTable
 
 # Copies may arrive at any time, so ids are never forgotten and the state belongs on disk.
@@ -33,7 +34,7 @@ class LiveTable:
     """A running query and the table that it keeps current."""
 
     query: StreamingQuery
-    table: StoredTable
+    table: StoredTable | JournaledTable
 
     def result(self) -> DataFrame:
         """Wait for the query to end, raising its failure if any, and read the table."""
@@ -75,7 +76,7 @@ def start_batches(
     """Start handing each micro-batch's new or changed rows, and its number, to ``write_batch``."""
 
     def computed_once(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with _cached(batch):
             write_batch(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(computed_once)
@@ -89,7 +90,7 @@ def start_upserts(
     folder: str,
     interval: str | None,
 ) -> LiveTable:
-    """Start upserting the changed rows of a streaming aggregate into ``table``."""
+    """Start upserting the changed rows of a streaming aggregate into a small ``table``."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         table.merge(changed, keys)
@@ -97,8 +98,19 @@ def start_upserts(
     return LiveTable(start_batches(aggregate, upsert, folder, interval), table)
 
 
+def start_journaled_upserts(
+    aggregate: DataFrame, table: JournaledTable, folder: str, interval: str | None
+) -> LiveTable:
+    """Like :func:`start_upserts`, for a table of which a micro-batch changes only a small part."""
+
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
+        table.merge(changed)
+
+    return LiveTable(start_batches(aggregate, upsert, folder, interval), table)
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block that reads them several times."""
     try:
         yield rows.persist()

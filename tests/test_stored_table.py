@@ -3,10 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
 from tallyhouse.sources import scratch
+from tallyhouse.sources.journal import JournaledTable
 from tallyhouse.sources.stored_table import StoredTable
 from tests.helpers import Stopped, assert_same_rows, data_files, rows_of, stopping_at
 
@@ -22,10 +24,15 @@ def table(spark, tmp_path):
     return stored
 
 
+def changes(spark):
+    """Rows that update and add, and the same with a key to delete."""
+    rows = spark.createDataFrame([(1, None, 20), (4, "e", 6)], DDL)
+    return rows, rows.union(spark.createDataFrame([(-3, "d", None)], DDL))
+
+
 def update_add_and_delete(table):
-    rows = table.spark.createDataFrame([(1, None, 20), (4, "e", 6)], DDL)
-    deleted = table.spark.createDataFrame([(-3, "d", None)], DDL)
-    table.merge(rows, ["key"], replacing=rows.union(deleted))
+    rows, replacing = changes(table.spark)
+    table.merge(rows, ["key"], replacing)
 
 
 def test_an_unwritten_table_is_empty(spark, tmp_path):
@@ -97,6 +104,36 @@ def test_reading_some_partitions_opens_no_others(spark, table):
     assert rows_of(table.read_partitions_of(wanted)) == [(2, "c", 4)]
 
 
+def test_a_journaled_merge_writes_only_what_changes(spark, table):
+    stored, journaled = data_files(table.path), JournaledTable(table, ["key"])
+    journaled.merge(*changes(spark))
+    assert_same_rows(rows_of(journaled.read()), MERGED)
+    assert stored < data_files(table.path)
+    written = (pq.read_metadata(path).num_rows for path in data_files(table.path) - stored)
+    assert sum(written) == sum(frame.count() for frame in changes(spark))
+
+
+@pytest.mark.parametrize("write_number", range(1, 6))
+def test_a_full_journal_is_folded_into_plain_parquet_despite_a_stop(spark, table, write_number):
+    journaled = JournaledTable(table, ["key"], max_entries=2)
+    journaled.merge(spark.createDataFrame([(1, None, 10), (-3, "d", 50)], DDL))
+    with stopping_at(write_number), pytest.raises(Stopped):
+        journaled.merge(*changes(spark))
+    journaled.merge(*changes(spark))
+    assert_same_rows(rows_of(journaled.read()), MERGED)
+    assert_same_rows(rows_of(spark.read.parquet(table.path).select("part", "key", "value")), MERGED)
+
+
+def test_a_step_frees_its_own_tables_and_no_others(spark):
+    outside = scratch.materialize(spark.range(1))
+    with scratch.Scratch() as step:
+        freed, kept = step.store(spark.range(2)), step.keep(step.store(spark.range(3)))
+        with pytest.raises(KeyError):
+            step.free(outside)
+    assert not any(Path(name.removeprefix("file://")).exists() for name in freed.inputFiles())
+    assert (outside.count(), kept.count()) == (1, 3)
+
+
 def session_like(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -1,5 +1,6 @@
 """The streaming jobs over several micro-batches, with redeliveries, a crash and restarts."""
 
+import os
 import time
 from pathlib import Path
 
@@ -7,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.queries import csv_clean_to_table
 from tallyhouse.sources.tables import SALES_CORRECTIONS, SALES_CSV_FILES, SALES_FEED, SALES_RECORDS
 from tallyhouse.streaming import live_reports, queries
 from tallyhouse.streaming.runner import STATE_SETTINGS
-from tests.helpers import assert_matches_definition, rows_of, sale, stopping_at
+from tests.helpers import assert_matches_definition, assert_same_rows, rows_of, sale, stopping_at
 
 JOBS_WITH_BATCH_SINKS = [
     (queries.stream_sales_spike_alerts, SALES_FEED),
@@ -24,18 +26,24 @@ JOBS_WITH_BATCH_SINKS = [
 
 
 class Inbox:
-    """A data folder in which a table arrives in three overlapping parts."""
+    """A data folder in which a table arrives in three overlapping parts.
+
+    As in a backfill, the second file to arrive is dated ten days back and the third in 1970.
+    """
 
     def __init__(self, table, source_dir, folder):
         self.data_dir = str(folder)
         self.rows = pq.read_table(table.path(source_dir))
         self.arrivals = Path(table.path(folder))
         self.arrivals.mkdir(parents=True)
+        self.dates = iter([time.time(), time.time() - 10 * 86400, 0])
         pq.write_table(pq.read_table(SALES_RECORDS.path(source_dir)), SALES_RECORDS.path(folder))
 
     def deliver(self, part):
         wanted = [row % 3 == part or row % 7 == 0 for row in range(len(self.rows))]
-        pq.write_table(self.rows.filter(wanted), self.arrivals / f"{part}.parquet")
+        path = self.arrivals / f"{part}.parquet"
+        pq.write_table(self.rows.filter(wanted), path)
+        os.utime(path, (0, next(self.dates)))
 
 
 @pytest.mark.parametrize("query, table", JOBS_WITH_BATCH_SINKS)
@@ -64,6 +72,20 @@ def test_a_batch_written_but_not_committed_is_not_appended_twice(spark, awkward_
     assert_matches_definition(result, "stream_clean_feed", awkward_dir)
 
 
+def test_rejected_files_and_dropped_lines_are_quarantined_once(spark, awkward_dir, tmp_path):
+    inbox = Inbox(SALES_CSV_FILES, awkward_dir, tmp_path / "in")
+    for part in range(3):
+        inbox.deliver(part)
+    streamed = queries.stream_csv_ingest(spark, inbox.data_dir, str(tmp_path / "job"))
+    assert_matches_definition(streamed, "stream_csv_ingest", awkward_dir)
+    csv_clean_to_table(spark, awkward_dir, str(tmp_path / "batch"))
+    quarantines = (
+        spark.read.parquet(str(tmp_path / folder)).select("file_id", "line", "reason")
+        for folder in ("job/lines/outcome=quarantine", "batch/quarantine")
+    )
+    assert_same_rows(*map(rows_of, quarantines))
+
+
 def post(spark, data_dir, *postings):
     rows = [(record_id, None, None, *record) for record_id, record in postings]
     feed = spark.createDataFrame(rows, SALES_FEED.schema).repartition(1)
