@@ -23,7 +23,7 @@ from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_export import export_report, import_report
 from tallyhouse.sources.csv_files import CsvFiles
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -37,34 +37,32 @@ CONCURRENT_EXPORTS = 8
 
 @dataclass(frozen=True)
 class Report:
-    """A function of clean sales, and whether their rollup per item is all that it needs."""
+    """A function of clean sales, and the ``rollup`` of them, if any, that is all it needs."""
 
     compute: Callable[[DataFrame], DataFrame]
-    from_rollup: bool = False
+    rollup: Callable[[DataFrame], DataFrame] | None = None
 
 
 STANDARD_REPORTS: Mapping[str, Report] = {
-    "overall_metrics": Report(overview.overall_metrics, from_rollup=True),
-    "sales_distribution": Report(overview.sales_distribution),
-    "yearly_sales": Report(trends.yearly_sales),
-    "monthly_sales": Report(trends.monthly_sales),
-    "year_monthly_sales": Report(trends.year_monthly_sales),
-    "top_suppliers": Report(suppliers.top_suppliers, from_rollup=True),
-    "supplier_market_share": Report(suppliers.supplier_market_share, from_rollup=True),
-    "top_items": Report(items.top_items, from_rollup=True),
-    "item_type_sales": Report(items.item_type_sales, from_rollup=True),
-    "bottom_items": Report(items.bottom_items, from_rollup=True),
+    "overall_metrics": Report(overview.overall_metrics, item_rollup),
+    "sales_distribution": Report(overview.sales_distribution, item_rollup),
+    "yearly_sales": Report(trends.yearly_sales, trends.period_rollup),
+    "monthly_sales": Report(trends.monthly_sales, trends.period_rollup),
+    "year_monthly_sales": Report(trends.year_monthly_sales, trends.period_rollup),
+    "top_suppliers": Report(suppliers.top_suppliers, item_rollup),
+    "supplier_market_share": Report(suppliers.supplier_market_share, item_rollup),
+    "top_items": Report(items.top_items, item_rollup),
+    "item_type_sales": Report(items.item_type_sales, item_rollup),
+    "bottom_items": Report(items.bottom_items, item_rollup),
     "top_items_per_year": Report(records.top_items_per_year),
-    "top_suppliers_per_year": Report(suppliers.top_suppliers_per_year),
-    "month_growth": Report(trends.month_growth),
-    "cummulative_sales": Report(trends.cummulative_sales),
-    "sales_comparison": Report(channels.sales_comparison, from_rollup=True),
-    "channel_by_item_type": Report(channels.channel_by_item_type, from_rollup=True),
-    "transfer_analysis": Report(channels.transfer_analysis),
-    "item_per_supplier": Report(suppliers.item_per_supplier, from_rollup=True),
-    "top_supplier_item_combinations": Report(
-        suppliers.top_supplier_item_combinations, from_rollup=True
-    ),
+    "top_suppliers_per_year": Report(suppliers.top_suppliers_per_year, item_rollup),
+    "month_growth": Report(trends.month_growth, trends.period_rollup),
+    "cummulative_sales": Report(trends.cummulative_sales, trends.period_rollup),
+    "sales_comparison": Report(channels.sales_comparison, item_rollup),
+    "channel_by_item_type": Report(channels.channel_by_item_type, item_rollup),
+    "transfer_analysis": Report(channels.transfer_analysis, item_rollup),
+    "item_per_supplier": Report(suppliers.item_per_supplier, item_rollup),
+    "top_supplier_item_combinations": Report(suppliers.top_supplier_item_combinations, item_rollup),
 }
 
 
@@ -124,16 +122,37 @@ def run_reports(
     """
     if source_format not in SOURCE_FORMATS:
         raise ValueError(f"source format must be one of {', '.join(SOURCE_FORMATS)}")
+    mark_started(spark, output)
+    with Scratch() as scratch:
+        raw = _load(spark, source, source_format, dialect, output)
+        sales, profile = _profile_and_clean(raw, scratch)
+        logger.info("Input: %s", profile)
+        return export_reports(
+            sales, output, profile, reports, single_file=single_file, capitalised=capitalised
+        )
+
+
+def export_reports(
+    sales: DataFrame,
+    output: str,
+    profile: Mapping[str, Any],
+    reports: Mapping[str, Report] = STANDARD_REPORTS,
+    *,
+    single_file: bool = True,
+    capitalised: bool = False,
+) -> ReportRun:
+    """The second half of :func:`run_reports`, for clean ``sales`` that are stored already.
+
+    ``profile`` describes them in the summary. The standard reports scan them four times: once for
+    each of two rollups, and twice for the largest records.
+    """
     if not reports or not all(name.isidentifier() for name in reports):
         raise ValueError("give at least one report, each named with letters, digits and '_'")
+    spark = sales.sparkSession
+    mark_started(spark, output)
 
-    _write_summary(spark, output, {"status": "started"})
-    sales, profile = _profile_and_clean(_load(spark, source, source_format, dialect, output))
-    logger.info("Input: %s", profile)
-
-    def export(name: str, rollup: Future[DataFrame]) -> StructType:
-        report = reports[name]
-        computed = report.compute(rollup.result() if report.from_rollup else sales)
+    def export(name: str, rollup: Future[DataFrame] | None) -> StructType:
+        computed = reports[name].compute(rollup.result() if rollup else sales)
         result = as_decimals(computed)
         if capitalised:
             result = result.toDF(*map(_capitalised, computed.columns))
@@ -141,11 +160,14 @@ def run_reports(
         logger.info("Exported %s", name)
         return result.schema
 
-    with _side_by_side(spark) as start:
-        rollup = start(materialize, item_rollup(sales))
-        records_first = sorted(reports, key=lambda name: reports[name].from_rollup)
-        exports = {name: start(export, name, rollup) for name in records_first}
-        key_figures = overview.kpi_summary(rollup.result()).first().asDict()
+    with Scratch() as scratch, _side_by_side(spark) as start:
+        needed = {item_rollup, *(report.rollup for report in reports.values() if report.rollup)}
+        rollups = {rollup: start(scratch.store, rollup(sales)) for rollup in needed}
+        records_first = sorted(reports, key=lambda name: reports[name].rollup is not None)
+        exports = {
+            name: start(export, name, rollups.get(reports[name].rollup)) for name in records_first
+        }
+        key_figures = overview.kpi_summary(rollups[item_rollup].result()).first().asDict()
         schemas = {name: exports[name].result() for name in reports}
 
     logger.info("Key figures: %s", key_figures)
@@ -154,6 +176,11 @@ def run_reports(
     return ReportRun(spark, output, summary, schemas)
 
 
+def mark_started(spark: SparkSession, output: str) -> None:
+    """Say that the reports in ``output`` are out of date until a run on it succeeds."""
+    _write_summary(spark, output, {"status": "started"})
+
+
 def run_succeeded(spark: SparkSession, output: str) -> bool:
     """Whether the latest run on ``output`` finished, so that its reports belong together."""
     summary = filesystem.read_note(spark, f"{output}/{SUMMARY_FILE}")
@@ -194,13 +221,13 @@ def _load(
     return csv.records().select(*SALES_COLUMNS)
 
 
-def _profile_and_clean(raw: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+def _profile_and_clean(raw: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, Any]]:
     """The clean sales and the profile of the raw records, from one pass over the source.
 
     Incomplete records are stored too, and each record with a note of the values that it had.
     """
     had = ", ".join(f"if({name} IS NULL, NULL, true) AS {name}" for name in raw.columns)
-    stored = materialize(with_exact_amounts(raw.selectExpr("*", f"struct({had}) AS had")))
+    stored = scratch.store(with_exact_amounts(raw.selectExpr("*", f"struct({had}) AS had")))
     columns = null_profile(stored.select("had.*")).collect()
     profile = {
         "schema": dict(raw.dtypes),

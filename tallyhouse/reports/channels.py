@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, percent, rounded_sum
 from tallyhouse.operators.ranking import in_order
-from tallyhouse.reports.rollup import mean_per_record
+from tallyhouse.reports.rollup import mean_per_record, record_count, sent_transfers
 from tallyhouse.schema import RETAIL, TRANSFERS, WAREHOUSE
 
 
@@ -31,13 +31,13 @@ def channel_by_item_type(sales: DataFrame) -> DataFrame:
 
 def transfer_analysis(sales: DataFrame) -> DataFrame:
     """Transfers to shops per item type. Returns and records without a transfer do not count."""
+    sent = sent_transfers(sales)
     return (
-        sales.where(F.col(TRANSFERS) > 0)
-        .groupBy("item_type")
+        sent.groupBy("item_type")
         .agg(
             rounded_sum(TRANSFERS).alias("total_retail_transfers"),
-            F.count("*").alias("transfer_records"),
-            mean_per_record(sales, TRANSFERS).alias("avg_transfers_per_record"),
+            record_count(sent).alias("transfer_records"),
+            mean_per_record(sent, TRANSFERS).alias("avg_transfers_per_record"),
         )
         .orderBy(in_order(F.desc("total_retail_transfers"), then_by=["item_type"]))
     )

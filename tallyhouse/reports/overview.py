@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, from_micros, rounded_sum, to_cents
-from tallyhouse.reports.rollup import mean_per_record, record_count
+from tallyhouse.functions.money import exact_sum, rounded_sum, to_cents
+from tallyhouse.reports.rollup import extreme_record, mean_per_record, record_count
 from tallyhouse.schema import RETAIL, TOTAL, TRANSFERS, WAREHOUSE
 
 DRILL_DOWN = ("year", "item_type", "supplier")
@@ -28,11 +28,11 @@ def sales_distribution(sales: DataFrame) -> DataFrame:
     """One row: mean, largest and smallest sales per record in each channel."""
     return sales.agg(
         mean_per_record(sales, RETAIL).alias("avg_retail_sales"),
-        to_cents(from_micros(F.max(RETAIL))).alias("max_retail_sales"),
-        to_cents(from_micros(F.min(RETAIL))).alias("min_retail_sales"),
+        extreme_record(sales, "max", RETAIL).alias("max_retail_sales"),
+        extreme_record(sales, "min", RETAIL).alias("min_retail_sales"),
         mean_per_record(sales, WAREHOUSE).alias("avg_warehouse_sales"),
-        to_cents(from_micros(F.max(WAREHOUSE))).alias("max_warehouse_sales"),
-        to_cents(from_micros(F.min(WAREHOUSE))).alias("min_warehouse"),
+        extreme_record(sales, "max", WAREHOUSE).alias("max_warehouse_sales"),
+        extreme_record(sales, "min", WAREHOUSE).alias("min_warehouse"),
     )
 
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.ranking import top_ranked, with_ranks
 from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.schema import TOTAL
 
-_RANK_NAMES = {
+RANK_NAMES = {
     "rank": "sales_rank",
     "dense_rank": "sales_dense_rank",
     "row_number": "sales_row_number",
@@ -19,15 +19,15 @@ _RANK_NAMES = {
 
 def record_ranks_per_year(sales: DataFrame) -> DataFrame:
     """Every record with its rank, dense rank and row number by total sales within its year."""
-    return with_ranks(sales, ["year"], TOTAL).withColumnsRenamed(_RANK_NAMES)
+    return with_ranks(sales, ["year"], TOTAL).withColumnsRenamed(RANK_NAMES)
 
 
 def top_items_per_year(sales: DataFrame, places: int = 10) -> DataFrame:
     """Each year's largest records, with ties. It ranks single records, not sums per item."""
     return (
         top_ranked(sales, ["year"], TOTAL, places)
-        .withColumns({name: F.col(name).cast("int") for name in _RANK_NAMES})
-        .withColumnsRenamed(_RANK_NAMES)
+        .withColumns({name: F.col(name).cast("int") for name in RANK_NAMES})
+        .withColumnsRenamed(RANK_NAMES)
         .orderBy("year", "sales_row_number")
     )
 

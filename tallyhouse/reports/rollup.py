@@ -1,24 +1,59 @@
 """One small table from which most reports follow, so that they need not all scan the records."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import exact_sum, micros_sum, rounded_quotient
+from tallyhouse.functions.money import (
+    exact_sum,
+    from_micros,
+    micros_sum,
+    rounded_quotient,
+    to_cents,
+)
 from tallyhouse.schema import ITEM, RETAIL, TOTAL, TRANSFERS, WAREHOUSE
 
 RECORDS = "rolled_up_records"
 
+_SENT, _SENDING_RECORDS = "sent_micros", "sending_records"
+_ENDS = ("min", "max")
 
-def item_rollup(sales: DataFrame, keys: Sequence[str] = ITEM) -> DataFrame:
-    """Clean sales added up to one row per item, with the number of records that it stands for.
 
-    A report that needs only sums and counts by some of the ``keys`` takes this in place of the
-    sales and gives the same result.
+def item_rollup(sales: DataFrame, keys: Sequence[str] = ("year", *ITEM)) -> DataFrame:
+    """Clean sales added up to one row per year and item, with the number of records behind it.
+
+    A report that needs only sums, counts and the aggregates below, by some of the ``keys``, takes
+    this in place of the sales and gives the same result.
     """
-    amounts = (micros_sum(name).alias(name) for name in (RETAIL, TRANSFERS, WAREHOUSE, TOTAL))
-    return sales.groupBy(*keys).agg(*amounts, record_count(sales).alias(RECORDS))
+    summed = (RETAIL, TRANSFERS, WAREHOUSE, TOTAL, _SENT)
+    extremes = (f"{end}({name}) AS {end}_{name}" for name in (RETAIL, WAREHOUSE) for end in _ENDS)
+    return (
+        sales.selectExpr("*", f"greatest({TRANSFERS}, 0) AS {_SENT}")
+        .groupBy(*keys)
+        .agg(
+            *(micros_sum(name).alias(name) for name in summed),
+            *map(F.expr, extremes),
+            F.expr(f"count(*) AS {RECORDS}"),
+            F.expr(f"count_if({TRANSFERS} > 0) AS {_SENDING_RECORDS}"),
+        )
+    )
+
+
+def sent_transfers(sales: DataFrame) -> DataFrame:
+    """The item types and transfers of the records that sent goods to a shop, rolled up or not."""
+    if RECORDS not in sales.columns:
+        return sales.where(F.col(TRANSFERS) > 0).select("item_type", TRANSFERS)
+    return sales.where(F.col(_SENDING_RECORDS) > 0).selectExpr(
+        "item_type", f"{_SENT} AS {TRANSFERS}", f"{_SENDING_RECORDS} AS {RECORDS}"
+    )
+
+
+def extreme_record(sales: DataFrame, end: Literal["min", "max"], micros: str) -> Column:
+    """Aggregate: the least or greatest sales of one record in a channel, to two decimals."""
+    amounts = f"{end}_{micros}" if RECORDS in sales.columns else micros
+    return to_cents(from_micros(F.expr(f"{end}({amounts})")))
 
 
 def record_count(sales: DataFrame) -> Column:

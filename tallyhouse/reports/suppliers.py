@@ -188,9 +188,11 @@ def supplier_growth_bridge(sales: DataFrame) -> DataFrame:
         ),
         F.sum("change").alias("sales_change"),
     )
-    years, year = sales.agg(F.collect_set("year")).scalar(), F.col("year")
+    stored = materialize(bridge)
+    years = stored.where("new_items + kept_items > 0").agg(F.collect_set("year")).scalar()
+    year = F.col("year")
     comparable = F.array_contains(years, year) & F.array_contains(years, year - 1)
-    return bridge.where(comparable).withColumn("year", year.cast("int"))
+    return stored.where(comparable).withColumn("year", year.cast("int"))
 
 
 def _item_entries_and_exits(dated: DataFrame) -> DataFrame:

@@ -4,13 +4,25 @@ Every window here runs over sums, one row per period, so its size follows the ca
 the number of records.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import growth_percent, rounded_sum
 from tallyhouse.functions.periods import year_before, year_month
 from tallyhouse.schema import PERIOD, RETAIL, TOTAL, WAREHOUSE
 
+_GRAIN = "rolled_up_by"
+
+
+def period_rollup(sales: DataFrame) -> DataFrame:
+    """The figures per year, per month of the year and per period, from one pass over the sales.
+
+    The reports here that are not per item or type take this in place of the sales.
+    """
+    grain = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in PERIOD))
+    grains = sales.groupingSets([["year"], ["month"], PERIOD], *PERIOD)
+    return grains.agg(*_sales_figures(), grain.alias(_GRAIN))
+
 
 def yearly_sales(sales: DataFrame) -> DataFrame:
     """Sales, distinct items and records per year."""
@@ -84,14 +96,24 @@ def item_type_year_over_year(sales: DataFrame) -> DataFrame:
 
 def monthly_totals(sales: DataFrame, *by: str) -> DataFrame:
     """Rounded ``monthly_sales`` per period and, if given, per further columns."""
+    if _GRAIN in sales.columns:
+        return _sales_per(sales, *PERIOD).selectExpr(*by, *PERIOD, "total_sales AS monthly_sales")
     return sales.groupBy(*by, *PERIOD).agg(rounded_sum(TOTAL).alias("monthly_sales"))
 
 
 def _sales_per(sales: DataFrame, *keys: str) -> DataFrame:
-    return sales.groupBy(*keys).agg(
+    if _GRAIN in sales.columns:
+        # In one partition, the few rows of the calendar are ordered without a shuffle.
+        rows = sales.where(F.col(_GRAIN) == ",".join(keys)).coalesce(1)
+        return rows.drop(_GRAIN, *(name for name in PERIOD if name not in keys))
+    return sales.groupBy(*keys).agg(*_sales_figures())
+
+
+def _sales_figures() -> list[Column]:
+    return [
         rounded_sum(RETAIL).alias("total_retail_sales"),
         rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
         rounded_sum(TOTAL).alias("total_sales"),
         F.count_distinct("item_code").alias("distinct_items_sold"),
         F.count("*").alias("total_records"),
-    )
+    ]

@@ -63,6 +63,22 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark):
+    """Yield a list that, after the block, has the final plan of every query run in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    spark.range(1).collect()
+    plans, before = [], newest()
+    yield plans
+    for number in range(before + 1, newest() + 1):
+        plans.append(store.execution(number).get().physicalPlanDescription())
+
+
 def run_sql(statement, data_dir):
     """The columns with their Spark type names, and the rows, of a DuckDB statement."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans.csv_load import parsed_records
 from tallyhouse.plans.report_run import STANDARD_REPORTS
 from tallyhouse.sources.queries import delivered_files
-from tests.helpers import plan_of
+from tests.helpers import executed_plans, plan_of
 
 # The JVM never compiles a method of more bytes than this; it stays interpreted.
 LARGEST_COMPILED_METHOD = 8000
@@ -55,7 +55,41 @@ def test_parsing_and_cleaning_csv_is_small_enough_to_be_compiled(
     configure({"spark.sql.adaptive.enabled": "false"})
     csv = delivered_files(spark, small_dir)
     for rows in (clean_sales(csv.records()), parsed_records(csv), csv.values()):
-        assert re.search(r"\*\(\d+\) Generate inline\(array\(from_csv", plan_of(rows))
+        assert re.search(r"\*\(\d+\) Generate .*split\(", plan_of(rows))
         rows.explain("codegen")
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
         assert 0 < max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
+
+
+def shuffled_columns(plans):
+    """For each shuffle in the plans, the names of the columns that it carries."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+@pytest.mark.parametrize("name", ["stream_csv_ingest", "csv_resend_replace"])
+def test_ordinary_files_and_their_lines_are_not_shuffled(spark, medium_dir, configure, name):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "50k"})
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, medium_dir)
+    shuffles = shuffled_columns(plans)
+    assert shuffles and not any({"content", "item_code"} & columns for columns in shuffles)
+    for plan in plans:
+        if any("line" in columns for columns in shuffled_columns([plan])):
+            assert re.search(r"octet_length\(content#\d+\) > ", plan)
+
+
+def test_only_the_short_list_of_a_sample_is_shuffled(spark, medium_dir):
+    with executed_plans(spark) as plans:
+        QUERIES["stratified_record_sample"](spark, medium_dir).collect()
+    shuffles = shuffled_columns(plan for plan in plans if "sales_records" in plan)
+    assert shuffles and not any("item_code" in columns for columns in shuffles)
+
+
+def test_the_report_job_scans_the_stored_records_five_times(spark, small_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    with executed_plans(spark) as plans:
+        QUERIES["sales_report_run"](spark, small_dir)
+    scans = re.findall(r"Location: .*(step-\w+).*\n(?:.+\n)*?ReadSchema: (.*)", "\n".join(plans))
+    (records,) = {table for table, schema in scans if "had:" in schema}
+    assert sum(table == records for table, _ in scans) == 5

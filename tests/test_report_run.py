@@ -4,7 +4,7 @@ from decimal import Decimal
 from threading import Barrier
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.cleaning import SalesSchemaError
@@ -45,24 +45,28 @@ def test_control_totals_of_a_run_on_deliveries_match_the_definitions(spark, data
     assert_same_rows(rows_of(queries.sales_report_run(spark, data_dir)), control_totals(as_history))
 
 
-def test_a_restart_leaves_what_an_undisturbed_run_leaves(spark, small_dir, tmp_path):
+def failing_in_its_last_task(sales):
+    after_a_wait = "java_method('java.lang.Thread', 'sleep', 2000L)"
+    return sales.sparkSession.range(0, 100, numPartitions=2).selectExpr(
+        f"if(id < 75, id, raise_error('writer lost ' || {after_a_wait})) AS id"
+    )
+
+
+def test_a_restart_leaves_what_an_undisturbed_run_leaves(spark, small_dir, tmp_path, configure):
     source, output = SALES_RECORDS.path(small_dir), str(tmp_path)
 
     def exports():
         return sorted((path.parent, path.read_text()) for path in tmp_path.rglob("*.csv"))
 
-    def stop_while_writing(_sales):
-        # Made up for the test: the torn files of a killed writer.
-        (tmp_path / "Top_Items/_temporary/0").mkdir(parents=True)
-        for folder in ("Top_Items", "Top_Items/_temporary/0"):
-            (tmp_path / folder / "part-torn.csv").write_text("item_code,item_desc")
-        raise Stopped
-
     run_reports(spark, source, output, "parquet")
     undisturbed = exports()
-    doomed = {**STANDARD_REPORTS, "top_items": Report(stop_while_writing)}
-    with pytest.raises(Stopped):
-        run_reports(spark, source, output, "parquet", doomed)
+    # With this committer, the files of finished tasks stay when their job fails.
+    configure({"mapreduce.fileoutputcommitter.algorithm.version": "2"})
+    doomed = {"top_items": Report(failing_in_its_last_task)}
+    with pytest.raises(SparkRuntimeException, match="writer lost"):
+        run_reports(spark, source, output, "parquet", doomed, single_file=False)
+    half_written = {path.suffix or path.name for path in (tmp_path / "Top_Items").iterdir()}
+    assert ".csv" in half_written and "_SUCCESS" not in half_written
     assert not run_succeeded(spark, output)
     run_reports(spark, source, output, "parquet")
     assert run_succeeded(spark, output)
