@@ -1,7 +1,7 @@
 """Plain SQL definitions of the queries, in DuckDB's dialect.
 
 Each lies in the ``sql`` folder of the package whose query it defines, and the tests hold the
-Spark job to it. ``{{name}}`` in a definition stands for another definition as a subquery.
+Spark job to it. ``{{name}}`` in a definition stands for another definition in brackets.
 """
 
 import re

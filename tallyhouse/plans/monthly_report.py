@@ -1,15 +1,14 @@
 """A stored monthly report that is kept current load by load."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, from_micros, to_cents
 from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.joins import sized_join
 from tallyhouse.schema import PERIOD, TOTAL
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
 
 HISTORY_LOAD = "history"
@@ -30,7 +29,8 @@ class MonthlyReport:
     Distinct counts cannot be added up, so the narrow table ``entries`` keeps what they are
     counted from: the history per item and period, and each posting once. A load reads only the
     entries of the periods that it posts to, and writes its own under its name. Repeating it
-    overwrites them, so nothing counts twice, and it is recorded as applied last of all.
+    overwrites them, so nothing counts twice, and it is recorded as applied last of all. The name
+    is a digest of the load's postings, so a feed that has grown is a new load.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -41,7 +41,7 @@ class MonthlyReport:
 
     def add_history(self, sales: DataFrame) -> None:
         """Write the first report from clean sales, unless that has been done."""
-        if self.is_applied(HISTORY_LOAD):
+        if filesystem.exists(self.spark, self._receipt(HISTORY_LOAD)):
             return
         entries = sales.groupBy(*PERIOD, "item_code").agg(
             exact_sum(TOTAL).alias("sales"), F.count("*").alias("records")
@@ -51,24 +51,26 @@ class MonthlyReport:
         )
         self._refresh(self.entries.read(), HISTORY_LOAD)
 
-    def add_postings(self, feed: DataFrame, load: str) -> None:
-        """Add the postings that no other load has brought, unless ``load`` is applied already."""
-        if self.is_applied(load):
+    def add_postings(self, feed: DataFrame) -> None:
+        """Add the postings that no other load has brought, unless this one is applied already."""
+        load = _load_name(feed)
+        if filesystem.exists(self.spark, self._receipt(load)):
             return
-        postings = materialize(
-            clean_sales(feed).select("record_id", *PERIOD, "item_code", TOTAL).distinct()
-        )
-        # A redelivery is an exact copy, so it can only be among the entries of its own period.
-        posted_to = self.entries.partitions_of(postings)
-        others = self.entries.read().where(posted_to & ~F.col("load").isin(HISTORY_LOAD, load))
         entry = {"sales": from_micros(F.col(TOTAL)), "records": F.lit(1), "load": F.lit(load)}
-        new = postings.join(others, "record_id", "left_anti")
-        self.entries.replace_partitions(new.withColumns(entry))
+        with Scratch() as scratch:
+            postings = scratch.store(
+                clean_sales(feed).select("record_id", *PERIOD, "item_code", TOTAL).distinct()
+            )
+            # A redelivery is an exact copy, so it can only be among the entries of its own period.
+            posted_to = self.entries.partitions_of(postings)
+            others = self.entries.read().where(posted_to & ~F.col("load").isin(HISTORY_LOAD, load))
+            new = sized_join(postings, others.select("record_id"), ["record_id"], "left_anti")
+            self.entries.replace_partitions(new.withColumns(entry))
         self._refresh(self.entries.read().where(posted_to), load)
 
-    def is_applied(self, load: str) -> bool:
-        """Whether a load of this name has run to its end."""
-        return filesystem.exists(self.spark, self._receipt(load))
+    def is_applied(self, feed: DataFrame) -> bool:
+        """Whether a load of just these postings has run to its end."""
+        return filesystem.exists(self.spark, self._receipt(_load_name(feed)))
 
     def _refresh(self, entries: DataFrame, load: str) -> None:
         """Upsert the periods of ``entries``, and the running sums of the rest of their years."""
@@ -89,10 +91,14 @@ class MonthlyReport:
             .withColumn("cummulative_sales", F.sum("total_sales").over(year.orderBy("month")))
             .where("is_moved")
         )
-        self.report.merge(materialize(revised), PERIOD)
+        with Scratch() as scratch:
+            self.report.merge(scratch.store(revised), PERIOD)
         filesystem.write_note(self.spark, self._receipt(load), {"applied": load})
 
     def _receipt(self, load: str) -> str:
-        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_-]*", load):
-            raise ValueError(f"a load is named with letters, digits, '_' and '-', not {load!r}")
         return f"{self.folder}/applied_loads/{load}"
+
+
+def _load_name(feed: DataFrame) -> str:
+    postings, digest = feed.selectExpr("count(*)", "sum(xxhash64(record_id)::decimal(28))").first()
+    return f"postings-{postings}-{int(digest or 0) % 2**64:016x}"

@@ -7,14 +7,20 @@ when the application ends.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.csv_text import Dialect
 from tallyhouse.functions.money import as_doubles
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans.csv_load import load_csv_to_table
+from tallyhouse.plans.evolving_table import load_with_extras
+from tallyhouse.plans.ledger import Ledger
 from tallyhouse.plans.monthly_report import MonthlyReport
 from tallyhouse.plans.report_run import run_reports
 from tallyhouse.plans.resends import LatestDeliveries
 from tallyhouse.plans.restatements import SalesHistory, report_impact
+from tallyhouse.plans.star_schema import StarSchema
+from tallyhouse.plans.vintages import VersionedSales, month_end
 from tallyhouse.schema import SALES_COLUMNS
+from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.queries import delivered_files
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import SALES_CORRECTIONS, SALES_CSV_FILES, SALES_FEED, SALES_RECORDS
@@ -67,6 +73,45 @@ def monthly_report_refresh(
     monthly.add_history(clean_sales(SALES_RECORDS.read(spark, data_dir)))
     feed = SALES_FEED.read(spark, data_dir)
     is_early = F.col("received_at") < F.lit(split_at).cast("timestamp_ntz")
-    monthly.add_postings(feed.where(is_early), f"before-{split_at}")
-    monthly.add_postings(feed.where(~is_early), f"from-{split_at}")
+    monthly.add_postings(feed.where(is_early))
+    monthly.add_postings(feed.where(~is_early))
     return as_doubles(monthly.report.read())
+
+
+def sales_ledger_close(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Close the books and export all reports from them; reconcile each period to its sources."""
+    ledger = Ledger(spark, folder or scratch_folder(spark, "ledger"))
+    ledger.close(*_books(spark, data_dir))
+    return as_doubles(ledger.reconciliation.read())
+
+
+def sales_report_vintages(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Store every version of each row; show each period's figures at each past month end."""
+    sales = VersionedSales(spark, folder or scratch_folder(spark, "versions"))
+    records, corrections, feed = _books(spark, data_dir)
+    sales.rebuild(records, corrections, feed)
+    changes = corrections.select("issued_at").union(feed.select("received_at"))
+    return as_doubles(sales.monthly_vintages(changes.select(month_end("issued_at").alias("as_of"))))
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the history as facts and dimensions, add the postings, and return the facts."""
+    star = StarSchema(spark, folder or scratch_folder(spark, "star"))
+    star.add_history(clean_sales(SALES_RECORDS.read(spark, data_dir)))
+    star.add_postings(SALES_FEED.read(spark, data_dir))
+    star.validate()
+    return as_doubles(star.described_facts())
+
+
+def csv_schema_evolution(
+    spark: SparkSession, data_dir: str, folder: str | None = None, separator: str = ","
+) -> DataFrame:
+    """Store the delivered files' clean rows with every extra column, and mark the top records."""
+    csv = CsvFiles.from_deliveries(SALES_CSV_FILES.read(spark, data_dir), Dialect(separator))
+    return as_doubles(load_with_extras(csv, folder or scratch_folder(spark, "csv-extras")))
+
+
+def _books(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [table.read(spark, data_dir) for table in (SALES_RECORDS, SALES_CORRECTIONS, SALES_FEED)]

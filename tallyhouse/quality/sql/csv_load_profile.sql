@@ -1,7 +1,8 @@
 WITH texts AS (
-  SELECT count(*) AS total_records, count(COLUMNS(* EXCLUDE file_id)) FROM {{delivered_texts}}
+  SELECT count(*) AS total_records, count(COLUMNS(* EXCLUDE (file_id, line_number)))
+  FROM {{delivered_texts}}
 ),
-typed AS (SELECT count(COLUMNS(* EXCLUDE file_id)) FROM {{delivered_records}})
+typed AS (SELECT count(COLUMNS(* EXCLUDE (file_id, line_number))) FROM {{delivered_records}})
 SELECT
   upper(name) AS column_name,
   CASE

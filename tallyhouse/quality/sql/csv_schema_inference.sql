@@ -12,14 +12,6 @@ SELECT
   file_id,
   column_position,
   name AS column_name,
-  CASE count(cell)
-    WHEN 0 THEN 'string'
-    WHEN count(try_cast(regexp_extract(cell, '^[+-]?\d+$') AS INTEGER)) THEN 'int'
-    WHEN count(try_cast(regexp_extract(cell, '^[+-]?\d+$') AS BIGINT)) THEN 'bigint'
-    WHEN count_if(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN'))
-      THEN 'double'
-    WHEN count(try_cast(regexp_extract(cell, '^\d{4}-\d\d-\d\d$') AS DATE)) THEN 'date'
-    ELSE 'string'
-  END AS inferred_type
+  {{inferred_type}} AS inferred_type
 FROM cells
 GROUP BY file_id, column_position, name

@@ -1,6 +1,7 @@
 -- The data lines of the usable files in their declared types, with exact amounts.
 SELECT
   file_id,
+  line_number,
   try_cast(regexp_extract(COLUMNS(['year', 'month']), '^[+-]?\d+$') AS INTEGER),
   supplier, item_code, item_description, item_type,
   try_cast(

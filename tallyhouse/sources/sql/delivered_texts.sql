@@ -1,6 +1,7 @@
 -- The data lines of the usable files, with the sales columns bound by name and still as text.
 SELECT
   file_id,
+  line_number,
   fields[list_position(names, 'YEAR')] AS year,
   fields[list_position(names, 'MONTH')] AS month,
   fields[list_position(names, 'SUPPLIER')] AS supplier,

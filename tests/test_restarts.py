@@ -21,6 +21,7 @@ from tests.helpers import (
     sales_frame,
     stopping_at,
 )
+from tests.test_streaming import Inbox
 
 
 def test_loading_files_again_leaves_the_same_tables(spark, awkward_dir, tmp_path):
@@ -39,10 +40,12 @@ def test_resends_in_any_order_with_a_stop(spark, awkward_dir, tmp_path, first, w
     earlier, later = (deliveries.where(F.col("file_id") % 2 == half) for half in (first, 1 - first))
     store = LatestDeliveries(spark, str(tmp_path))
     store.load(earlier)
+    first_load = data_files(tmp_path)
     with stopping_at(write_number), pytest.raises(Stopped):
         store.load(later)
     store.load(later)
     store.load(earlier)
+    assert first_load <= data_files(tmp_path)
     summary = store.summary()
     assert_matches_definition(summary, "csv_resend_replace", awkward_dir)
     assert store.sales.read().count() == summary.agg(F.sum("total_records")).first()[0]
@@ -65,7 +68,7 @@ def test_corrections_newest_first_with_a_stop(spark, awkward_dir, tmp_path, writ
     assert {"unknown change type", "missing item_code"} <= {row.reason for row in refused}
 
 
-def test_a_correction_rewrites_only_its_period_and_a_rebuild_forgets_it(spark, tmp_path):
+def test_a_correction_rewrites_no_stored_row_and_a_rebuild_forgets_it(spark, tmp_path):
     def upsert(correction_id, retail):
         correction = (correction_id, datetime(2025, 1, 1), "upsert", *sale(month=2, retail=retail))
         history.merge(spark.createDataFrame([correction], CORRECTION_SCHEMA))
@@ -74,9 +77,9 @@ def test_a_correction_rewrites_only_its_period_and_a_rebuild_forgets_it(spark, t
     sales = sales_frame(spark, [sale(month=1, retail=1), *[sale(month=2, retail=2)] * 2])
     history = SalesHistory(spark, str(tmp_path))
     history.rebuild(sales)
-    january = data_files(tmp_path / "sales/year=2020/month=1")
+    stored = data_files(tmp_path / "sales/year=2020")
     assert upsert(8, 80) == upsert(8, 80) == upsert(7, 70) == [(1, 1.0, None), (2, 80.0, 8)]
-    assert data_files(tmp_path / "sales/year=2020/month=1") == january
+    assert data_files(tmp_path / "sales/year=2020") == stored
     history.rebuild(sales)
     assert upsert(7, 70) == [(1, 1.0, None), (2, 70.0, 7)]
 
@@ -88,21 +91,34 @@ def test_overlapping_loads_with_a_stop_count_once(spark, awkward_dir, tmp_path,
     monthly = MonthlyReport(spark, str(tmp_path))
     monthly.add_history(clean_sales(SALES_RECORDS.read(spark, awkward_dir)))
     with stopping_at(write_number), pytest.raises(Stopped):
-        monthly.add_postings(first, "first")
-    assert not monthly.is_applied("first")
-    for postings, load in ((second, "second"), (first, "first"), (first, "first")):
-        monthly.add_postings(postings, load)
-        assert monthly.is_applied(load)
+        monthly.add_postings(first)
+    assert not monthly.is_applied(first)
+    for postings in (second, first, first):
+        monthly.add_postings(postings)
+        assert monthly.is_applied(postings)
     assert_matches_definition(monthly.report.read(), "monthly_report_refresh", awkward_dir)
 
 
+def test_a_kept_monthly_report_takes_in_a_feed_that_has_grown(spark, awkward_dir, tmp_path):
+    inbox, folder = Inbox(SALES_FEED, awkward_dir, tmp_path / "in"), str(tmp_path / "job")
+    inbox.deliver(0)
+    queries.monthly_report_refresh(spark, inbox.data_dir, folder)
+    inbox.deliver(1)
+    inbox.deliver(2)
+    refreshed = queries.monthly_report_refresh(spark, inbox.data_dir, folder)
+    assert_matches_definition(refreshed, "monthly_report_refresh", awkward_dir)
+    files = data_files(folder)
+    queries.monthly_report_refresh(spark, inbox.data_dir, folder)
+    assert data_files(folder) == files
+
+
 def test_a_late_posting_moves_later_running_sums_without_reading_those_months(spark, tmp_path):
     monthly = MonthlyReport(spark, str(tmp_path))
     monthly.add_history(sales_frame(spark, [sale(month=1, retail=1), sale(month=2, retail=2)]))
     for path in data_files(tmp_path / "entries/year=2020/month=2"):
         path.write_text("Made up for the test: not Parquet.")
     posting = (1, None, datetime(2025, 1, 1), *sale(month=1, retail=10))
-    monthly.add_postings(spark.createDataFrame([posting] * 2, FEED_SCHEMA), "arrears")
+    monthly.add_postings(spark.createDataFrame([posting] * 2, FEED_SCHEMA))
     assert sorted(rows_of(monthly.report.read())) == [
         (2020, 1, 11.0, 1, 2, 1, 11.0),
         (2020, 2, 2.0, 1, 1, 0, 13.0),
