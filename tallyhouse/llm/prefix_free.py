@@ -28,11 +28,15 @@ class Parser:
     window: int = 10
     modulus: int = 16
 
+    def is_trigger(self, window_hashes: np.ndarray) -> np.ndarray:
+        """Which of the windows with these hashes are triggers."""
+        return window_hashes % np.uint64(self.modulus) == 0
+
     def phrases(
         self, hashes: RollingHash, bounds: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text number, start and end of every phrase, in order."""
-        triggers = np.flatnonzero(hashes.windows(self.window) % np.uint64(self.modulus) == 0)
+        triggers = np.flatnonzero(self.is_trigger(hashes.windows(self.window)))
         text_ends = bounds[np.searchsorted(bounds, triggers, "right")]
         opens_phrase = np.zeros(bounds[-1] + 1, bool)
         opens_phrase[triggers[triggers + self.window <= text_ends]] = True

@@ -103,7 +103,9 @@ def _stretches(spans: DataFrame, breaks: DataFrame, length: int) -> DataFrame:
 def _unique_phrases(texts: DataFrame, parser: Parser, length: int) -> DataFrame:
     """A break at each phrase that occurs once in the corpus.
 
-    Phrases shorter than the mean are many and seldom unique, so they are taken to repeat.
+    Only a phrase between two triggers is parsed alike wherever its bytes occur; one that the edge
+    of its text cuts short may lie inside a longer one elsewhere. Phrases shorter than the mean
+    are many and seldom unique. Both kinds are taken to repeat.
     """
 
     def parse(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -111,6 +113,8 @@ def _unique_phrases(texts: DataFrame, parser: Parser, length: int) -> DataFrame:
         hashes = arrays.RollingHash(data)
         rows, starts, ends = parser.phrases(hashes, bounds)
         telling = (ends - starts >= parser.window + parser.modulus) & (ends - starts <= length)
+        edges = np.stack([starts[telling], ends[telling] - parser.window])
+        telling[telling] = parser.is_trigger(hashes.between(edges, edges + parser.window)).all(0)
         rows, starts, ends = rows[telling], starts[telling], ends[telling]
         return arrays.with_columns(
             batch.select(ROW_KEY).take(rows),
@@ -148,10 +152,11 @@ def _distinct_pieces(contents: DataFrame, length: int, hashed_bytes: int) -> Dat
         run_lengths = np.diff(np.flatnonzero(arrays.run_starts(rows, cells)), append=len(cells))
         firsts = np.flatnonzero(arrays.ranges(0, run_lengths) % _PIECE_WINDOWS == 0)
         sizes = np.diff(firsts, append=len(cells)) + length - 1
+        starts, rows = windows[firsts], rows[firsts]
         return arrays.with_columns(
-            batch.select([*ROW_KEY, "copies"]).take(rows[firsts]),
-            start=pa.array(windows[firsts] - bounds[rows[firsts]], pa.int32()),
-            content=arrays.substrings(data, windows[firsts], sizes).cast(batch["content"].type),
+            batch.select([*ROW_KEY, "copies"]).take(rows),
+            start=pa.array(starts - bounds[rows] + batch["start"].to_numpy()[rows], pa.int32()),
+            content=arrays.substrings(data, starts, sizes).cast(batch["content"].type),
             cell=pa.array(cells[firsts].view(np.int64)),
         )
 

@@ -91,6 +91,19 @@ def test_crowded_cells_are_cut_up_without_changing_the_result(spark, as_if_large
     assert_equals_counting(spark, rows, 28, parser=Parser(3, 4), cell_pieces=4)
 
 
+@pytest.mark.parametrize("length, parser", [(1, Parser()), (12, Parser(2, 2)), (40, Parser(4, 6))])
+def test_random_excerpts_of_one_text(spark, length, parser):
+    random = Random(length)
+    source = "".join(random.choices("abcé😀 ", k=20_000))
+
+    def excerpt():
+        start = random.randrange(len(source))
+        return source[start : start + random.randrange(80)]
+
+    rows = [(number // 2, excerpt() + excerpt()) for number in range(300)]
+    assert_equals_counting(spark, rows, length, parser=parser)
+
+
 def test_no_rows_give_none(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 

@@ -96,7 +96,9 @@ def test_crowded_cells_lose_no_link_and_large_trees_are_not_broadcast(spark, as_
 def test_exactly_one_whole_row_of_each_component_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_near_duplicates(docs).collect()
-    expected = {group for _, _, group in by_comparing_all(ROWS)}
+    firsts = {value: first for _, value, first in by_comparing_all(ROWS)}
+    components = set(groups_of(firsts, near_pairs(firsts, 2)).values())
+    expected = [firsts[min(component)] for component in components]
     assert sorted((row.doc_id for row in kept), key=repr) == sorted(expected, key=repr)
     assert set(kept) <= set(docs.collect())
 
