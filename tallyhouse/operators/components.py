@@ -55,7 +55,8 @@ def _move_links(links: DataFrame) -> DataFrame:
     """
     parents = links.groupBy("greater").agg(F.min("lesser").alias("parent"))
     of_lesser = parents.toDF("lesser", "lesser_parent")
-    both = lookup_join(lookup_join(links, parents, ["greater"]), of_lesser, ["lesser"], "left")
+    with_parent = lookup_join(links, parents, ["greater"])
+    both = lookup_join(with_parent, of_lesser, ["lesser"], "left", same_keys=links)
     one_end = F.expr("if(lesser = parent, greater, parent)")
     other_end = F.coalesce("lesser_parent", "lesser")
     return (

@@ -50,18 +50,23 @@ def sized_join(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    same_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, with a ``table`` that has few rows per key.
 
     Null keys match each other. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     The table is broadcast if it is within the session's broadcast threshold. Beyond that, one
     more pass over ``rows`` finds the hot keys; their rows are salted into pieces, and their table
-    rows are repeated to meet each piece.
+    rows are repeated to meet each piece. If ``rows`` are costly to compute, give a frame with the
+    ``same_keys`` for that pass.
     """
     if fits_broadcast(table):
         return _null_safe_join(rows, F.broadcast(table), keys, how)
-    pieces = pieces_per_key(rows, keys)
+    pieces = pieces_per_key(rows if same_keys is None else same_keys, keys)
     every_salt = F.explode(F.sequence(F.lit(0), pieces - 1))
     return _null_safe_join(
         rows.withColumn(_SALT, salt(rows, pieces)),

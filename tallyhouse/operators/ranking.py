@@ -33,11 +33,14 @@ def in_order(*leading: Column, then_by: Sequence[str]) -> list[Column]:
 def leaders(rows: DataFrame, by: Sequence[str], value: str, places: int, name: str) -> DataFrame:
     """The aggregated rows ranked within ``places`` in their group, with that rank as ``name``.
 
-    Spark applies the cut in every task before the shuffle. For unaggregated records, among
-    which copies can tie without limit, use :func:`top_ranked`.
+    The qualifying values are found from counts and joined back, so no task gathers a tie, not even
+    in a period without any sales. Nothing is computed yet; for row numbers, use :func:`top_ranked`.
     """
-    rank = F.rank().over(Window.partitionBy(*by).orderBy(F.desc(value)))
-    return rows.withColumn(name, rank).where(F.col(name) <= places)
+    keys = [*by, value]
+    levels = _top_levels(rows, by, value, places).select(
+        F.struct(*keys).alias("_level"), F.col("rank").cast("int").alias(name)
+    )
+    return rows.join(levels, F.struct(*keys) == F.col("_level")).drop("_level")
 
 
 def with_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -78,16 +81,8 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, places: int) -> D
     Tied rows are numbered in the order of their columns, by running counts over ranges of that
     order, so a tie of any size is numbered in the same way and by many tasks.
     """
-    descending = Window.partitionBy(*by).orderBy(F.desc(value))
     with Scratch() as scratch:
-        levels = scratch.store(
-            rows.groupBy(*by, value)
-            .agg(F.count("*").alias("_rows"))
-            .withColumn("dense_rank", F.row_number().over(descending))
-            .where(f"dense_rank <= {places}")
-            .withColumn("rank", F.sum("_rows").over(descending) - F.col("_rows") + 1)
-            .where(f"rank <= {places}")
-        )
+        levels = scratch.store(_top_levels(rows, by, value, places))
         distinct = (
             lookup_join(rows, levels, [*by, value])
             .groupBy(*rows.columns, "rank", "dense_rank")
@@ -105,6 +100,22 @@ def top_ranked(rows: DataFrame, by: Sequence[str], value: str, places: int) -> D
     )
 
 
+def _top_levels(rows: DataFrame, by: Sequence[str], value: str, places: int) -> DataFrame:
+    """The values ranked within ``places`` in each group, with their ``rank`` and ``dense_rank``.
+
+    Spark applies the first cut in every task, so a group brings ``places`` rows per task at most.
+    """
+    descending = Window.partitionBy(*by).orderBy(F.desc(value))
+    return (
+        rows.groupBy(*by, value)
+        .agg(F.count("*").alias("_rows"))
+        .withColumn("dense_rank", F.row_number().over(descending))
+        .where(f"dense_rank <= {places}")
+        .withColumn("rank", F.sum("_rows").over(descending) - F.col("_rows") + 1)
+        .where(f"rank <= {places}")
+    )
+
+
 def _in_parts(rows: DataFrame, value: str) -> DataFrame:
     """Add the ``_band`` of values that a row lies in and, in a large ``_tie``, its ``_block``.
 
