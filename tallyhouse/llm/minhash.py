@@ -2,26 +2,40 @@
 
 Paragraphs that agree in a band share a *bucket*. Verification happens in *tiles*: sets of bounded
 size, of which a task reports only enough links to connect what is similar. A small bucket is one
-tile. In a crowded one, each member is first held against the most central member, which settles a
-group of near copies in linear time. The members that are left are then tiled against all others,
-block by block, so no link is lost however large the bucket is.
+tile. A crowded one is taken apart without losing a link:
+
+1. Every member is compared with the most central one. That connects a group of near copies.
+2. Members that share a shingle which the centre lacks form a finer bucket, treated in the same way.
+3. Any other two members have only shingles of the centre in common. A member too far from the
+   centre can then match only a shorter one, up to a size that follows from the comparison. Only
+   such pairs are tiled, and paragraphs that merely share a template have none.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from tallyhouse.llm.arrays import bounds_of, mixed
+from tallyhouse.llm.arrays import bounds_of, each_bytes, mixed
 from tallyhouse.llm.steps import LINK_SCHEMA
 from tallyhouse.operators.joins import lookup_join, sized_join
 from tallyhouse.sources.scratch import Scratch
 
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
+_COMPARISON = pa.struct(
+    {
+        "centrality": pa.float64(),
+        **dict.fromkeys(("size", "reach", "common"), pa.int64()),
+        "novel": pa.list_(pa.int64()),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -41,6 +55,23 @@ class Similarity:
         shared = len(one & other)
         return shared / (len(one) + len(other) - shared) >= self.threshold
 
+    def compare(self, content: bytes, centre: bytes) -> dict:
+        """How a paragraph stands to a centre.
+
+        ``centrality`` is their similarity, ``common`` a hash of their common shingles, and
+        ``novel`` are the hashes of its others. Without sharing one of these, nothing with more than
+        ``reach`` shingles can be similar to it.
+        """
+        own, central = self.shingles(content), self.shingles(centre)
+        common, novel = own & central, own - central
+        return {
+            "centrality": len(common) / (len(central) + len(novel)),
+            "size": len(own),
+            "reach": math.floor(round(len(common) / self.threshold, 6)) - len(novel),
+            "common": xxh64_intdigest(b"\n".join(sorted(common))) >> 1,
+            "novel": [xxh64_intdigest(shingle) >> 1 for shingle in novel],
+        }
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -74,113 +105,156 @@ class Banding:
 
 
 def collisions(paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
-    """``bucket``, ``digest``, ``weight`` and the bucket's ``load`` wherever a bucket is shared.
+    """The ``paragraphs`` once per ``bucket`` that they share, with that bucket's ``load``.
 
-    ``paragraphs`` are distinct, with a ``digest``, their ``buckets`` and a ``weight`` in a tile.
+    They are distinct and have a ``digest``, their ``buckets`` and a ``weight`` in a tile. A bucket
+    is left out if all its members are ``settled``: known to be connected.
     """
-    members = paragraphs.select("digest", "weight", F.explode("buckets").alias("bucket"))
-    loads = members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("weight").alias("load"))
-    shared = scratch.store(loads.where("size > 1").drop("size"))
+    members = paragraphs.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    loads = members.groupBy("bucket").agg(
+        F.sum("weight").alias("load"), F.expr("count(*) > 1 AND NOT every(settled) AS is_open")
+    )
+    shared = scratch.store(loads.where("is_open").drop("is_open"))
     return scratch.store(lookup_join(members, shared, ["bucket"]))
 
 
 @dataclass(frozen=True)
 class Verifier:
-    """Links the similar members of buckets. ``contents`` has the ``content`` of each ``digest``."""
+    """Links the similar members of buckets. ``contents`` has the ``content`` of each ``digest``.
+
+    A bucket that is still crowded after ``max_splits`` is tiled against itself, block by block.
+    """
 
     contents: DataFrame
     similarity: Similarity
     block_weight: int
+    max_splits: int
     scratch: Scratch
 
     def links(self, colliding: DataFrame) -> DataFrame:
         """Enough links to connect every two similar paragraphs among the :func:`collisions`."""
         fits = F.col("load") <= self.block_weight
-        # Similar paragraphs meet in many bands. Buckets with the same members are one tile.
-        tiles = (
-            colliding.where(fits)
-            .groupBy("bucket")
-            .agg(F.sort_array(F.collect_list("digest")).alias("digests"))
-            .select("digests")
+        links, tiles = [], [_whole_tiles(colliding.where(fits))]
+        # The original of a group of near copies is with the crowd in every band.
+        company = F.sum("load").over(Window.partitionBy("digest"))
+        crowded = colliding.where(~fits)
+        for split in range(self.max_splits):
+            if crowded.isEmpty():
+                break
+            ranked = crowded if split else crowded.withColumn("centrality", company)
+            compared = self._against_centres(ranked)
+            links.append(compared.where("settled").select("digest", "centre"))
+            tiles.append(self._grid_tiles(self._by_size(compared)))
+            buckets = F.transform("novel", lambda shingle: F.xxhash64("centre", shingle))
+            members = ("digest", "weight", "settled", "centrality", buckets.alias("buckets"))
+            finer = collisions(compared.select(*members), self.scratch)
+            tiles.append(_whole_tiles(finer.where(fits)))
+            crowded = finer.where(~fits)
+        else:
+            both_sides = F.explode(F.lit([True, False]))
+            tiles.append(self._grid_tiles(crowded.withColumn("seeks", both_sides)))
+        return reduce(DataFrame.union, links, self._links_in(reduce(DataFrame.union, tiles)))
+
+    def _against_centres(self, crowded: DataFrame) -> DataFrame:
+        """Each ``digest`` with the ``centre`` of each of its buckets, and how they compare."""
+        similarity = self.similarity
+
+        @F.arrow_udf("centrality double, size long, reach long, common long, novel array<long>")
+        def compare(contents: pa.Array, centres: pa.Array) -> pa.Array:
+            comparisons = map(similarity.compare, each_bytes(contents), each_bytes(centres))
+            return pa.array(comparisons, _COMPARISON)
+
+        centre = F.max(F.struct("centrality", "digest"))["digest"].alias("centre")
+        pairs = self.scratch.store(
+            lookup_join(crowded, crowded.groupBy("bucket").agg(centre), ["bucket"])
+            .select("digest", "weight", "centre")
             .distinct()
-            .select(F.xxhash64("digests").alias("tile"), F.explode("digests").alias("digest"))
         )
-        links = self._links_in(tiles.withColumn("family", F.col("digest")))
-        crowded = colliding.where(~fits)
-        return links if crowded.isEmpty() else links.union(self._crowded_links(crowded))
+        own, central = sized_join(pairs, self.contents, ["digest"]), ("centre", "central")
+        return self.scratch.store(
+            lookup_join(own, self.contents.toDF(*central), ["centre"], same_keys=pairs)
+            .withColumn("comparison", compare("content", "central"))
+            .select(*pairs.columns, "comparison.*")
+            .withColumn("settled", F.col("centrality") >= similarity.threshold)
+        )
 
-    def _crowded_links(self, crowded: DataFrame) -> DataFrame:
-        company = F.sum("load").over(Window.partitionBy("digest"))
-        centres = (
-            crowded.withColumn("company", company)
-            .groupBy("bucket")
-            .agg(F.max(F.struct("company", "digest"))["digest"].alias("centre"))
+    def _by_size(self, compared: DataFrame) -> DataFrame:
+        """A bucket per centre and size: the members of that size, and those that ``seek`` it.
+
+        Settled members with the same part of the centre match the same seekers, so one will do.
+        """
+        smallest = F.floor(F.col("size") * self.similarity.threshold)
+        seekers = compared.where(~F.col("settled") & (F.col("reach") >= smallest)).select(
+            "centre", F.explode(F.sequence(smallest, "reach")).alias("size"), "digest", "weight"
         )
-        ends = {"one": F.greatest("digest", "centre"), "other": F.least("digest", "centre")}
-        members = self.scratch.store(lookup_join(crowded, centres, ["bucket"]).withColumns(ends))
-        pairs = members.where("one != other").select("one", "other").distinct()
-        duels = pairs.select(
-            F.xxhash64("one", "other").alias("tile"),
-            F.explode(F.array("one", "other")).alias("digest"),
+        sought = (
+            compared.groupBy("centre", "size", F.expr("if(settled, common, digest)"))
+            .agg(F.min("digest").alias("digest"), F.max("weight").alias("weight"))
+            .select(*seekers.columns)
         )
-        central = self.scratch.store(self._links_in(duels.withColumn("family", F.col("digest"))))
-        verdicts = sized_join(members, central.withColumn("near", F.lit(True)), list(ends), "left")
-        settled = F.expr("near IS NOT NULL OR digest = centre")
-        rest = self._block_tiles(self.scratch.store(verdicts.withColumn("settled", settled)))
-        return central.union(self._links_in(rest))
+        both = seekers.selectExpr("*", "true AS seeks").union(sought.selectExpr("*", "false"))
+        return both.withColumn("bucket", F.xxhash64("centre", "size"))
 
-    def _block_tiles(self, members: DataFrame) -> DataFrame:
-        """Cut each bucket into blocks, the open members first; pair each open block with all."""
+    def _grid_tiles(self, members: DataFrame) -> DataFrame:
+        """Cut both sides of each bucket into blocks, and make a tile of every two that face."""
 
-        def blocks_for(chosen: Column) -> Column:
-            return F.ceil(F.sum(F.col("weight") * chosen.cast("int")) / self.block_weight)
+        def blocks_for(side: Column) -> Column:
+            return F.ceil(F.sum(F.col("weight") * side.cast("int")) / self.block_weight)
 
-        settled, lot = F.col("settled"), F.xxhash64("digest")
-        counts = members.groupBy("bucket").agg(
-            blocks_for(~settled).alias("open"), blocks_for(settled).alias("closed")
+        grids = members.groupBy("bucket").agg(
+            blocks_for(F.col("seeks")).alias("height"), blocks_for(~F.col("seeks")).alias("width")
         )
-        closed_block = F.col("open") + F.pmod(lot, "closed")
-        block = F.when(settled, closed_block).otherwise(F.pmod(lot, "open"))
-        partners = F.sequence(F.lit(0), F.expr("open + if(settled, 0, closed) - 1"))
+        block = "pmod(xxhash64(digest), if(seeks, height, width))"
+        tile = f"xxhash64(bucket, if(seeks, array({block}, facing), array(facing, {block})))"
         return (
-            lookup_join(members, counts.where("open > 0"), ["bucket"])
-            .withColumn("partner", F.explode(partners))
-            .select(
-                F.xxhash64("bucket", F.sort_array(F.array(block, "partner"))).alias("tile"),
-                "digest",
-                F.expr("if(settled, centre, digest)").alias("family"),
-            )
+            lookup_join(members, self.scratch.store(grids.where("height * width > 0")), ["bucket"])
+            .selectExpr("*", "explode(sequence(0, if(seeks, width, height) - 1)) AS facing")
+            .selectExpr(f"{tile} AS tile", "digest", "seeks")
         )
 
     def _links_in(self, tiles: DataFrame) -> DataFrame:
-        """Links between the families in each ``tile``. A ``family`` is known to be connected."""
         similarity = self.similarity
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 links = [
-                    {"one": max(link), "other": min(link)}
+                    {"one": one, "other": other}
                     for members in batch["members"]
-                    for link in _connect(members.as_py(), similarity)
+                    for one, other in _connect(members.as_py(), similarity)
                 ]
                 yield pa.RecordBatch.from_pylist(links, _LINKS)
 
-        members = F.collect_list(F.struct("family", "content")).alias("members")
-        filled = lookup_join(tiles, self.contents, ["digest"]).groupBy("tile").agg(members)
-        return filled.mapInArrow(verify, LINK_SCHEMA)
+        filled = lookup_join(self.scratch.store(tiles), self.contents, ["digest"])
+        members = F.collect_list(F.struct("digest", "seeks", "content")).alias("members")
+        return filled.groupBy("tile").agg(members).mapInArrow(verify, LINK_SCHEMA)
+
+
+def _whole_tiles(colliding: DataFrame) -> DataFrame:
+    """A tile per bucket. Similar paragraphs meet in many, so those with equal members are one."""
+    return (
+        colliding.groupBy("bucket")
+        .agg(F.sort_array(F.collect_list("digest")).alias("digests"))
+        .select("digests")
+        .distinct()
+        .selectExpr(
+            "xxhash64(digests) AS tile", "explode(digests) AS digest", "boolean(NULL) AS seeks"
+        )
+    )
 
 
 def _connect(members: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """A spanning forest. Once a family has met one similar member of a group, it skips the rest."""
-    families: dict[int, list[set[bytes]]] = {}
+    """A spanning forest of a tile. In a tile with two sides, only opposite members are compared.
+
+    Once a member has met a similar one in a connected group, it skips the rest of that group.
+    """
+    groups: dict[int, list[tuple[bool | None, set[bytes]]]] = {}
     for member in members:
-        families.setdefault(member["family"], []).append(similarity.shingles(member["content"]))
-    groups: dict[int, list[set[bytes]]] = {}
-    for family, own in families.items():
+        digest, seeks = member["digest"], member["seeks"]
+        own, facing = similarity.shingles(member["content"]), None if seeks is None else not seeks
         joined = [
             name
             for name, group in groups.items()
-            if any(similarity.holds(one, other) for one in own for other in group)
+            if any(side is facing and similarity.holds(own, other) for side, other in group)
         ]
-        yield from ((family, name) for name in joined)
-        groups[family] = [*(shingles for name in joined for shingles in groups.pop(name)), *own]
+        yield from ((digest, name) for name in joined)
+        groups[digest] = [*(each for name in joined for each in groups.pop(name)), (seeks, own)]

@@ -45,12 +45,14 @@ def remove_repeated_passages(
     sizes: PassageSizes = PassageSizes(),
     recall: float = 0.999,
     block_weight: int = 256,
+    max_splits: int = 4,
 ) -> DataFrame:
     """Remove every passage that an earlier one equals or, through any chain, resembles.
 
     Earlier means by id, a null id last, and then by place in the text. Case of A to Z and spacing
     are ignored. A pair of paragraphs at the threshold is found with probability ``recall``, and no
-    pair below it is ever linked. ``block_weight`` bounds the work of a task and changes no result.
+    pair below it is ever linked. A task compares about ``block_weight`` paragraphs with as many
+    others at a time; a larger bucket is split, up to ``max_splits`` times. Neither loses a link.
 
     Every row gives ``doc_id``, ``n_bytes``, ``n_shared`` (its passages that also occur elsewhere,
     kept or not), ``removed`` (spans of bytes) and ``text`` (the rest). A null text is empty. Rows
@@ -72,7 +74,7 @@ def remove_repeated_passages(
             )
             .where("first != last OR buckets IS NOT NULL")
         )
-        linked = _paragraph_clusters(texts, distinct, similarity, block_weight)
+        linked = _paragraph_clusters(texts, distinct, similarity, block_weight, max_splits)
         keepers = _keepers(distinct.drop("buckets"), linked, scratch)
         later = F.when(_place() != F.col("keeper"), F.struct("start", "end"))
         verdicts = materialize(
@@ -98,13 +100,18 @@ def _place() -> Column:
 
 
 def _paragraph_clusters(
-    texts: DataFrame, distinct: DataFrame, similarity: Similarity, block_weight: int
+    texts: DataFrame,
+    distinct: DataFrame,
+    similarity: Similarity,
+    block_weight: int,
+    max_splits: int,
 ) -> DataFrame:
     """``digest`` and ``cluster`` of the paragraphs that resemble another one."""
     bulk = F.expr(f"(first.end - first.start) DIV {_WEIGHT_BYTES}")
-    weight = 1 + F.least(bulk, F.lit(block_weight // 4))
+    weight = (1 + F.least(bulk, F.lit(block_weight // 4))).alias("weight")
+    paragraphs = distinct.select("digest", "buckets", weight, F.lit(False).alias("settled"))
     with Scratch() as scratch:
-        colliding = collisions(distinct.withColumn("weight", weight), scratch)
+        colliding = collisions(paragraphs, scratch)
         wanted = sized_join(distinct, colliding.select("digest").distinct(), ["digest"])
         spans = scratch.store(
             wanted.select("first.*", "digest")
@@ -117,7 +124,7 @@ def _paragraph_clusters(
             .select("digest", "content")
             .distinct()
         )
-        verifier = Verifier(contents, similarity, block_weight, scratch)
+        verifier = Verifier(contents, similarity, block_weight, max_splits, scratch)
         return clusters(verifier.links(colliding), "digest")
 
 
