@@ -81,11 +81,18 @@ _LOOSE_PATTERNS = {
 _EMAIL_MARKS = ("@", "at]", "at)", " dot ", "dot]", "dot)")
 _EMAIL_ENDING = regex.compile(rf"(?:{_DOT})(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es)$")
 
-# Every run of up to six groups of digits is proposed for each kind that can have so many digits.
 _GROUP = regex.compile(r"\+?(?:\([0-9]{1,4}\)|[0-9]+)")
 _GROUP_SEPARATORS = ("", " ", "-", ".", "/")
 _MAX_GROUPS = 6
-_DIGIT_COUNTS = {"card": (13, 19), "phone": (7, 15), "ssn": (9, 9), "birth_date": (6, 8)}
+
+# Every run of digit groups is proposed for each kind that it fits: fewest and most digits, and
+# most groups.
+_DIGIT_RUNS = {
+    "card": (13, 19, _MAX_GROUPS),
+    "phone": (7, 15, _MAX_GROUPS),
+    "ssn": (9, 9, 3),
+    "birth_date": (6, 8, 3),
+}
 
 _DIGITS = regex.compile(r"[0-9]+")
 _SSN = regex.compile(r"(?!000|666|9)[0-9]{3}([ -]?)(?!00)[0-9]{2}\1(?!0000)[0-9]{4}")
@@ -176,9 +183,9 @@ def _digit_runs(text: str) -> Iterator[Span]:
         earlier = run[1 - _MAX_GROUPS :] if continues and not group[0].startswith("+") else []
         added, end = len(group[0].strip("+()")), group.end()
         run = [(start, digits + added) for start, digits in [*earlier, (group.start(), 0)]]
-        for start, digits in run:
-            for kind, (fewest, most) in _DIGIT_COUNTS.items():
-                if fewest <= digits <= most:
+        for groups, (start, digits) in enumerate(reversed(run), 1):
+            for kind, (fewest, most, most_groups) in _DIGIT_RUNS.items():
+                if fewest <= digits <= most and groups <= most_groups:
                     yield Span(kind, start, end)
 
 
