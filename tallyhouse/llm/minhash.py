@@ -225,8 +225,9 @@ class Verifier:
                 yield pa.RecordBatch.from_pylist(links, _LINKS)
 
         filled = lookup_join(self.scratch.store(tiles), self.contents, ["digest"])
-        members = F.collect_list(F.struct("digest", "seeks", "content")).alias("members")
-        return filled.groupBy("tile").agg(members).mapInArrow(verify, LINK_SCHEMA)
+        # The forest depends on the order, and a task that is run again must give the same one.
+        members = F.sort_array(F.collect_list(F.struct("digest", "seeks", "content")))
+        return filled.groupBy("tile").agg(members.alias("members")).mapInArrow(verify, LINK_SCHEMA)
 
 
 def _whole_tiles(colliding: DataFrame) -> DataFrame:
