@@ -119,7 +119,9 @@ def _train(samples: list[bytes], size: int) -> bytes:
     content = b"".join(samples)
     if len(content) <= size or len(samples) < _MIN_SAMPLES:
         return content[:size]
-    return zstandard.train_dictionary(size, samples, k=256, d=8, level=_LEVEL).as_bytes()
+    # By default the trainer sets some samples aside, and crashes if only empty ones are left.
+    options = {"k": 256, "d": 8, "split_point": 1.0, "level": _LEVEL}
+    return zstandard.train_dictionary(size, samples, **options).as_bytes()
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

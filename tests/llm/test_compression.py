@@ -50,6 +50,13 @@ def test_odd_rows_are_scored_and_a_long_text_counts_as_a_whole(spark):
     assert scores[70].score < 0.3 < 0.7 < scores[906].score
 
 
+def test_a_class_of_mostly_empty_texts_still_gives_a_dictionary(spark):
+    docs = documents(spark, [(at, None if at % 500 else prose(200, at)) for at in range(2000)])
+    labels = labels_of(spark, [(at, 1) for at in range(2000)])
+    dictionaries = fit_compression_classifier(docs, labels, dictionary_bytes=1000).dictionaries
+    assert 0 < len(dictionaries.good) <= 1000 and dictionaries.bad == b""
+
+
 def test_empty_tables(spark):
     classifier = fit_compression_classifier(documents(spark, []), labels_of(spark, []))
     assert score_by_compression(documents(spark, []), classifier).collect() == []
