@@ -33,14 +33,24 @@ def in_order(*leading: Column, then_by: Sequence[str]) -> list[Column]:
 def leaders(rows: DataFrame, by: Sequence[str], value: str, places: int, name: str) -> DataFrame:
     """The aggregated rows ranked within ``places`` in their group, with that rank as ``name``.
 
-    The qualifying values are found from counts and joined back, so no task gathers a tie, not even
-    in a period without any sales. Nothing is computed yet; for row numbers, use :func:`top_ranked`.
+    Each group is dealt into lanes, so no task gathers a tie, not even in a period without sales.
+    Spark cuts every lane to its own leaders before the shuffle, and their counts give the true
+    ranks. For unaggregated records, among which copies share a lane, use :func:`top_ranked`.
     """
-    keys = [*by, value]
-    levels = _top_levels(rows, by, value, places).select(
-        F.struct(*keys).alias("_level"), F.col("rank").cast("int").alias(name)
+    lanes = shuffle_partitions(rows)
+    in_lane = Window.partitionBy(*by, "_lane").orderBy(F.desc(value))
+    candidates = (
+        rows.withColumn("_lane", F.pmod(F.hash(*rows.columns), F.lit(lanes)))
+        .withColumn("_lane_rank", F.rank().over(in_lane))
+        .where(F.col("_lane_rank") <= places)
+        .withColumn("_level", F.struct(*by, value))
     )
-    return rows.join(levels, F.struct(*keys) == F.col("_level")).drop("_level")
+    levels = _top_levels(candidates, by, value, places).select(
+        F.struct(*by, value).alias("_level"),
+        F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("_lane"),
+        F.col("rank").cast("int").alias(name),
+    )
+    return candidates.join(levels.hint("merge"), ["_level", "_lane"]).select(*rows.columns, name)
 
 
 def with_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:

@@ -151,6 +151,15 @@ def test_a_tie_of_any_size_is_numbered_by_its_columns_and_by_many_tasks(spark, a
     assert max(counts) < max(0.25 * size, 30)
 
 
+def test_leaders_equal_a_window_and_a_large_tie_stays_spread(skewed, as_if_large):
+    rows = materialize(skewed.withColumn("supplier", F.monotonically_increasing_id()))
+    rank = F.rank().over(Window.partitionBy("group").orderBy(F.desc("value")))
+    expected = rows.withColumn("place", rank).where("place <= 700")
+    leaders = ranking.leaders(rows, ["group"], "value", 700, "place")
+    assert_same_rows(rows_of(leaders), rows_of(expected))
+    assert largest_partition_share(leaders) < 0.3
+
+
 def least_reachable(pairs):
     groups = []
     for key in {key for _, key in pairs if key is not None}:

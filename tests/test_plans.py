@@ -17,9 +17,11 @@ LARGEST_COMPILED_METHOD = 8000
 
 @pytest.mark.parametrize("name", STANDARD_REPORTS)
 def test_a_standard_report_filters_at_the_scan_and_stays_in_the_jvm(spark, small_dir, name):
-    plan = plan_of(QUERIES[name](spark, small_dir))
-    assert "PushedFilters: [IsNotNull(" in plan
-    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", plan)
+    with executed_plans(spark) as plans:
+        plans.append(plan_of(QUERIES[name](spark, small_dir)))
+    scanning = [plan for plan in plans if "sales_records" in plan]
+    assert scanning and all("PushedFilters: [IsNotNull(" in plan for plan in scanning)
+    assert not re.search("Python|Arrow|CartesianProduct|NestedLoop", "".join(plans))
 
 
 def test_a_report_reads_only_its_columns(spark, small_dir):
@@ -93,3 +95,9 @@ def test_the_report_job_scans_the_stored_records_five_times(spark, small_dir, co
     scans = re.findall(r"Location: .*(step-\w+).*\n(?:.+\n)*?ReadSchema: (.*)", "\n".join(plans))
     (records,) = {table for table, schema in scans if "had:" in schema}
     assert sum(table == records for table, _ in scans) == 5
+
+
+def test_leaders_and_their_ranks_come_from_one_scan(spark, small_dir):
+    leaders = QUERIES["top_suppliers_per_year"](spark, small_dir)
+    leaders.collect()
+    assert plan_of(leaders).partition("== Initial Plan ==")[0].count("FileScan") == 1

@@ -5,7 +5,6 @@ import pytest
 from tallyhouse.plans.report_run import STANDARD_REPORTS
 from tallyhouse.quality import audits
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
-from tallyhouse.reports.rollup import item_rollup
 from tests.helpers import assert_same_rows, rows_of, sale, sales_frame
 
 
@@ -93,9 +92,12 @@ def test_report_gives_the_worked_answer(sales, report):
     assert rows_of(report(sales)) == ANSWERS[report]
 
 
-@pytest.mark.parametrize("report", [r.compute for r in STANDARD_REPORTS.values() if r.from_rollup])
-def test_the_item_rollup_gives_the_same_report_as_the_records(sales, report):
-    assert rows_of(report(item_rollup(sales))) == rows_of(report(sales))
+@pytest.mark.parametrize("name", [name for name, each in STANDARD_REPORTS.items() if each.rollup])
+def test_a_report_from_its_rollup_equals_the_one_from_the_records(sales, name):
+    report = STANDARD_REPORTS[name]
+    from_rollup, from_records = report.compute(report.rollup(sales)), report.compute(sales)
+    assert from_rollup.columns == from_records.columns
+    assert rows_of(from_rollup) == rows_of(from_records)
 
 
 def test_returns_are_set_against_the_gross_sales_of_their_channel(sales):
