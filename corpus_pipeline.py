@@ -1,8 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it left, and the data folder with
-the ``labels`` and the ``benchmark``. All but the last return the columns that they were given.
-Nulls, empty texts and repeated rows are treated as the stage's operator describes.
+the ``labels`` and the ``benchmark``. Every stage reads texts of any length whole, carries null ids
+and further columns of any name along, and makes no rows of no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +18,46 @@ from tallyhouse.sources.scratch import Scratch
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules or the trees, fitted on the labels, reject."""
+    """Drop the documents that the fixed rules or the trees, fitted on the labels, reject.
+
+    Null and empty texts go. Repeated rows share their verdict. Without labels, only the fixed
+    rules apply.
+    """
     return drop_low_quality(docs, fit_quality_rules(docs, quality_labels(spark, sf_dir)))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are linked within two bits."""
+    """Keep the first document of each group whose fingerprints are linked within two bits.
+
+    Null and empty texts form one group. One of several repeated rows stays, a null id comes last,
+    and a hash breaks a tie between equal ids.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Repeated rows
+    share their verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks."""
+    """Replace personal data by marks, and correct ``n_chars``.
+
+    Every row stays, repeated ones too. Null and empty texts are unchanged.
+    """
     return redact_pii(docs, fit_pii_model(made_up_examples()))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take the sources by weight, into shuffled shards."""
+    """Take the sources by weight, into shuffled shards.
+
+    Null and empty texts are not taken, a null source is a source, and repeated rows each count.
+    The added ``shard``, ``position`` and ``epoch`` replace columns of the same names.
+    """
     return standard_mix(docs).rows()
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from tallyhouse.llm.arrays import bounds_of, groups, owners, ranges, run_starts
+from tallyhouse.llm.arrays import groups, owners, ranges, run_starts
 
 _SPACE = ord(" ")
 _PADDING = 0
