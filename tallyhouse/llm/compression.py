@@ -24,9 +24,6 @@ _LEVEL = 3
 # against the trained ones, and its score does not fade with its length.
 _BLOCK_BYTES = 1024
 
-# Dictionaries learn from an excerpt of this many characters from each sampled document.
-_EXCERPT_CHARS = 1024
-
 # The trainer selects from its samples. With fewer than this, they are the dictionary as they are.
 _MIN_SAMPLES = 16
 
@@ -69,15 +66,22 @@ class CompressionClassifier:
 
 
 def fit_compression_classifier(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, dictionary_bytes: int = 64 * 1024
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = 20_000,
+    excerpt_chars: int = 1024,
+    dictionary_bytes: int = 64 * 1024,
 ) -> CompressionClassifier:
     """Learn from at most ``max_rows`` documents with ``label`` 1 (good) or 0 (bad).
 
-    Two thirds of them make the dictionaries. The others calibrate the score, since a document
-    that went into a dictionary would compress far too well. Without labels every score is 0.5.
+    Two thirds of them make the dictionaries, each with ``excerpt_chars`` from a random place, so
+    that the sample is bounded in bytes too. The others calibrate the score on their whole texts,
+    since a document that went into a dictionary would compress far too well. Without labels every
+    score is 0.5.
     """
     calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(3)) == 0
-    excerpts = labelled_sample(docs, labels.where(~calibrates), _excerpt(), max_rows * 2 // 3)
+    excerpt = _excerpt(excerpt_chars)
+    excerpts = labelled_sample(docs, labels.where(~calibrates), excerpt, max_rows * 2 // 3)
     good, bad = (
         _train([bytes(row.value) for row in excerpts if row.label == label], dictionary_bytes)
         for label in (1, 0)
@@ -109,10 +113,10 @@ def _advantage(size: _Numbers, saved: _Numbers, typical: float) -> _Numbers:
     return (saved + typical * _PRIOR_BYTES) / (size + _PRIOR_BYTES)
 
 
-def _excerpt() -> Column:
+def _excerpt(length: int) -> Column:
     text = whole_text()
-    places = F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))
-    return F.substring(text, F.pmod(F.hash(text), places) + 1, _EXCERPT_CHARS).cast("binary")
+    places = F.greatest(F.length(text) - length + 1, F.lit(1))
+    return F.substring(text, F.pmod(F.hash(text), places) + 1, length).cast("binary")
 
 
 def _train(samples: list[bytes], size: int) -> bytes:
