@@ -49,16 +49,18 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every passage that an earlier one equals or, through any chain, resembles.
 
-    Earlier means by id, a null id last, and then by place in the text. Case of A to Z and spacing
-    are ignored. A pair of paragraphs at the threshold is found with probability ``recall``, and no
-    pair below it is ever linked. A task compares about ``block_weight`` paragraphs with as many
-    others at a time; a larger bucket is split, up to ``max_splits`` times. Neither loses a link.
+    Earlier means by id, a null id last, and then by place in the text. Passages are equal if the
+    64-bit digests of their words are, with A to Z in lower case. A pair of paragraphs at the
+    threshold is found with probability ``recall``, and every link is verified on the texts. A task
+    compares about ``block_weight`` paragraphs with as many others at a time; a larger bucket is
+    split, up to ``max_splits`` times. Neither loses a link.
 
     Every row gives ``doc_id``, ``n_bytes``, ``n_shared`` (its passages that also occur elsewhere,
-    kept or not), ``removed`` (spans of bytes) and ``text`` (the rest). A null text is empty. Rows
-    with the same id and text are one document, and each gets its result; among different texts
-    with the same id, a hash breaks the tie. No rows give none. Other columns are ignored. A task
-    needs some 50 bytes per byte of its longest text.
+    kept or not), ``keeper_ids`` (the documents in which these stay, its own id included),
+    ``removed`` (spans of bytes) and ``text`` (the rest). A null text is empty, and a null id is
+    never listed. Rows with the same id and text are one document, and each gets its result; among
+    different texts with the same id, a hash breaks the tie. No rows give none. Other columns are
+    ignored. A task needs some 50 bytes per byte of its longest text.
     """
     if not 0 < similarity.shingle_words <= sizes.min_words <= sizes.sure_words:
         raise ValueError("a shingle must fit into a passage, and a passage into a sure repeat")
@@ -82,6 +84,7 @@ def remove_repeated_passages(
             .groupBy(*ROW_KEY)
             .agg(
                 F.size(F.collect_set(F.struct("start", "end"))).alias("n_shared"),
+                F.sort_array(F.collect_set("keeper.doc_id")).alias("keeper_ids"),
                 merged_spans(F.collect_set(later)).alias("removed"),
             )
         )
@@ -90,6 +93,7 @@ def remove_repeated_passages(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         F.coalesce("n_shared", F.lit(0)).cast("long").alias("n_shared"),
+        F.coalesce("keeper_ids", F.array()).alias("keeper_ids"),
         removed.alias("removed"),
         without_spans(F.col("data"), removed).cast("string").alias("text"),
     )

@@ -47,6 +47,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("text")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("text", 256).alias("kept_sha256"),
+        "keeper_ids",
     )
 
 
