@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SUM_BLOCK = 256
+_CHUNK_SIZE = 256
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -16,12 +16,22 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def running_sums(values: Column) -> Column:
-    """The sum of an array of integers up to each element.
+def chunks(values: Column) -> Column:
+    """An array cut into short ones, of which the last may be empty.
 
-    Appending to an array copies it, so a long array is summed in blocks.
+    Appending to an array copies it, so a long array is built up chunk by chunk.
     """
 
+    def cut(array: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(array) + 1, F.lit(_CHUNK_SIZE))
+        return F.transform(firsts, lambda first: F.slice(array, first, _CHUNK_SIZE))
+
+    return let(values, cut)
+
+
+def running_sums(values: Column) -> Column:
+    """The sum of an array of integers up to each element."""
+
     def sums_from(first: Column, numbers: Column) -> Column:
         return F.aggregate(
             numbers,
@@ -29,18 +39,14 @@ def running_sums(values: Column) -> Column:
             lambda sums, number: F.array_append(sums, F.element_at(sums, -1) + number),
         )
 
-    def in_blocks(numbers: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_SUM_BLOCK))
-        return F.transform(firsts, lambda first: F.slice(numbers, first, _SUM_BLOCK))
-
-    def summed(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda a, b: a + b))
-        before = F.slice(sums_from(F.lit(0), totals), 1, F.size(blocks))
+    def summed(parts: Column) -> Column:
+        totals = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda a, b: a + b))
+        before = F.slice(sums_from(F.lit(0), totals), 1, F.size(parts))
         return F.zip_with(
-            before, blocks, lambda first, block: F.slice(sums_from(first, block), 2, _SUM_BLOCK)
+            before, parts, lambda first, part: F.slice(sums_from(first, part), 2, _CHUNK_SIZE)
         )
 
-    return F.flatten(let(let(values, in_blocks), summed))
+    return F.flatten(let(chunks(values), summed))
 
 
 def located_matches(text: Column, pattern: str) -> Column:

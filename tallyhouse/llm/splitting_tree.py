@@ -9,7 +9,7 @@ and cut into shards of equal size, yet no step sees more than one count per sour
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import let
+from tallyhouse.llm.expressions import chunks, let
 
 # By Hoeffding's bound, less than 1e-21 of a draw of n lies further than this times sqrt(n) from
 # its mean: far less than a 53-bit random number can hit.
@@ -108,14 +108,27 @@ def _halves(seed: int) -> Column:
         )
         return F.filter(both, lambda child: child["width"] > 0)
 
-    total = F.aggregate(shares["count"], F.lit(0).cast("long"), lambda a, b: a + b)
-    drawn = F.call_function("div", total * half, width)
+    drawn = F.call_function("div", _total(shares["count"]) * half, width)
     node_seed = F.xxhash64(F.lit(seed), shard, width)
-    return let(_multivariate(shares["count"], total, drawn, node_seed), children)
+    return let(_multivariate(shares["count"], drawn, node_seed), children)
 
 
-def _multivariate(counts: Column, total: Column, drawn: Column, seed: Column) -> Column:
-    """How many of each of ``counts`` a draw holds: one draw after the other from what is left."""
+def _multivariate(counts: Column, drawn: Column, seed: Column) -> Column:
+    """How many of each of ``counts`` a draw holds. It is shared among their chunks first."""
+
+    def within(parts: Column) -> Column:
+        return let(
+            _in_turn(F.transform(parts, _total), drawn, seed),
+            lambda quotas: F.transform(
+                parts, lambda part, at: _in_turn(part, quotas[at], F.xxhash64(at, seed))
+            ),
+        )
+
+    return F.flatten(let(chunks(counts), within))
+
+
+def _in_turn(counts: Column, drawn: Column, seed: Column) -> Column:
+    """Like :func:`_multivariate`, by one draw after the other from what is left."""
 
     def urn(left: Column, wanted: Column, taken: Column) -> Column:
         return F.struct(left.alias("left"), wanted.alias("wanted"), taken.alias("taken"))
@@ -127,5 +140,9 @@ def _multivariate(counts: Column, total: Column, drawn: Column, seed: Column) ->
             lambda got: urn(left - count, wanted - got, F.array_append(taken, got)),
         )
 
-    full = urn(total, drawn, F.array().cast("array<long>"))
+    full = urn(_total(counts), drawn, F.array().cast("array<long>"))
     return F.aggregate(counts, full, draw, lambda state: state["taken"])
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)

@@ -97,6 +97,15 @@ def test_every_block_is_dealt_once_and_sources_spread_as_in_a_shuffle(spark):
     assert variance == pytest.approx(20 * 0.75 * 0.25, rel=0.2)
 
 
+def test_very_many_sources_are_dealt_evenly_and_without_regard_to_their_order(spark):
+    sources = 256 * 400
+    quotas = spark.range(sources).selectExpr("int(id) AS source_number", "1 AS blocks")
+    dealt = deal_blocks(quotas, 4, seed=0).groupBy("shard")
+    shards = dealt.agg(F.count_distinct("source_number"), F.avg("source_number")).collect()
+    assert [count for _, count, _ in shards] == [sources // 4] * 4
+    assert [mean for _, _, mean in shards] == pytest.approx([sources / 2] * 4, rel=0.015)
+
+
 @pytest.mark.parametrize("total, marked, drawn", [(20, 7, 12), (10, 9, 8), (10**9, 10**8, 30)])
 def test_draws_follow_the_hypergeometric_distribution(spark, total, marked, drawn):
     arguments = (F.lit(number).cast("long") for number in (total, marked, drawn))
