@@ -60,10 +60,13 @@ class Mix:
         It has the input's columns and ``shard``, ``position`` (in the shard) and ``epoch`` (which
         pass over the source), all from 0. Input columns with these three names give way.
         """
-        distinct = _keyed_rows(self.docs).groupBy(*ROW_KEY).agg(F.first("row").alias("row"))
+        # Structs are equal despite nulls, so the join finds the texts where grouping left them.
+        key = F.struct(*ROW_KEY).cast("struct<doc_id: long, variant: long>").alias("key")
+        distinct = _keyed_rows(self.docs).groupBy(key).agg(F.first("row").alias("row"))
         shuffled = Window.partitionBy("shard").orderBy("lot")
         placed = (
-            sized_join(self.copies, distinct, ROW_KEY)
+            self.copies.select(key, "shard", "epoch", "lot")
+            .join(distinct.hint("merge"), "key")
             .withColumn("position", F.row_number().over(shuffled).cast("long") - 1)
             .withColumn("row", F.col("row").dropFields(*_PLACE))
         )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.mixing import named_weights, plan_mix, repeating_weights
 from tallyhouse.llm.queries import source_mix
 from tallyhouse.llm.splitting_tree import deal_blocks, hypergeometric
+from tests.helpers import plan_of
 from tests.llm.samples import documents, in_any_order, odd_rows, prose
 
 ROWS = [
@@ -60,6 +61,10 @@ def test_the_shards_hold_the_planned_copies_evenly_and_shuffled(mix):
         assert [row.doc_id for row in own] != sorted(row.doc_id for row in own)
 
 
+def test_the_plan_is_shuffled_once_and_the_texts_twice(mix):
+    assert plan_of(mix.rows()).count("Exchange") == 3
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, mix, as_if_large):
     relaid = documents(spark, ROWS[::-1]).repartition(5)
     rows = in_any_order(mix.rows().collect())
