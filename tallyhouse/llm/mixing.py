@@ -19,6 +19,7 @@ from tallyhouse.llm.documents import ROW_KEY, WORD, keyed
 from tallyhouse.llm.splitting_tree import deal_blocks
 from tallyhouse.operators.joins import lookup_join, sized_join
 from tallyhouse.operators.running_totals import with_running_totals
+from tallyhouse.operators.skew import shuffle_partitions
 from tallyhouse.sources.scratch import Scratch, materialize
 
 _PLACE = ("shard", "position", "epoch")
@@ -32,6 +33,7 @@ class Mix:
     sizes: DataFrame
     sources: DataFrame
     copies: DataFrame
+    shards: int
 
     def usage(self) -> DataFrame:
         """For every input row: how many words the mix takes of it, and into which shards.
@@ -64,9 +66,12 @@ class Mix:
         key = F.struct(*ROW_KEY).cast("struct<doc_id: long, variant: long>").alias("key")
         distinct = _keyed_rows(self.docs).groupBy(key).agg(F.first("row").alias("row"))
         shuffled = Window.partitionBy("shard").orderBy("lot")
+        # Dealing the shards in turn gives every task as many; a hash would not.
+        tasks = min(self.shards, shuffle_partitions(self.docs))
         placed = (
             self.copies.select(key, "shard", "epoch", "lot")
             .join(distinct.hint("merge"), "key")
+            .repartitionById(tasks, "shard")
             .withColumn("position", F.row_number().over(shuffled).cast("long") - 1)
             .withColumn("row", F.col("row").dropFields(*_PLACE))
         )
@@ -125,10 +130,10 @@ def plan_mix(
             *ROW_KEY,
             "row_id",
             "epoch",
-            "shard",
+            F.col("shard").cast("int"),
             F.xxhash64(F.lit(seed), "source_number", "offset").alias("lot"),
         )
-        return Mix(docs, sizes, sources, materialize(copies))
+        return Mix(docs, sizes, sources, materialize(copies), shards)
 
 
 def _keyed_rows(docs: DataFrame) -> DataFrame:

@@ -65,6 +65,12 @@ def test_the_plan_is_shuffled_once_and_the_texts_twice(mix):
     assert plan_of(mix.rows()).count("Exchange") == 3
 
 
+def test_the_shards_are_dealt_to_the_tasks_in_turn(mix, configure):
+    configure({"spark.sql.shuffle.partitions": "5"})
+    places = mix.rows().select("shard", F.spark_partition_id()).collect()
+    assert set(map(tuple, places)) == {(shard, shard % 5) for shard in range(12)}
+
+
 def test_the_mix_depends_on_the_seed_and_not_on_the_layout(spark, mix, as_if_large):
     relaid = documents(spark, ROWS[::-1]).repartition(5)
     rows = in_any_order(mix.rows().collect())
