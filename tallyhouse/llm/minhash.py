@@ -104,16 +104,15 @@ class Banding:
         return keys.T.view(np.int64)
 
 
-def collisions(paragraphs: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``paragraphs`` once per ``bucket`` that they share, with that bucket's ``load``.
+def collisions(paragraphs: DataFrame, scratch: Scratch, *figures: Column) -> DataFrame:
+    """The ``paragraphs`` once per ``bucket`` that they share, with its ``load`` and ``figures``.
 
     They are distinct and have a ``digest``, their ``buckets`` and a ``weight`` in a tile. A bucket
     is left out if all its members are ``settled``: known to be connected.
     """
     members = paragraphs.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    loads = members.groupBy("bucket").agg(
-        F.sum("weight").alias("load"), F.expr("count(*) > 1 AND NOT every(settled) AS is_open")
-    )
+    is_open = F.expr("count(*) > 1 AND NOT every(settled) AS is_open")
+    loads = members.groupBy("bucket").agg(F.sum("weight").alias("load"), is_open, *figures)
     shared = scratch.store(loads.where("is_open").drop("is_open"))
     return scratch.store(lookup_join(members, shared, ["bucket"]))
 
@@ -134,26 +133,27 @@ class Verifier:
     def links(self, colliding: DataFrame) -> DataFrame:
         """Enough links to connect every two similar paragraphs among the :func:`collisions`."""
         fits = F.col("load") <= self.block_weight
-        links, tiles = [], [_whole_tiles(colliding.where(fits))]
-        # The original of a group of near copies is with the crowd in every band.
-        company = F.sum("load").over(Window.partitionBy("digest"))
-        crowded = colliding.where(~fits)
-        for split in range(self.max_splits):
-            if crowded.isEmpty():
-                break
-            ranked = crowded if split else crowded.withColumn("centrality", company)
-            compared = self._against_centres(ranked)
-            links.append(compared.where("settled").select("digest", "centre"))
-            tiles.append(self._grid_tiles(self._by_size(compared)))
-            buckets = F.transform("novel", lambda shingle: F.xxhash64("centre", shingle))
-            members = ("digest", "weight", "settled", "centrality", buckets.alias("buckets"))
-            finer = collisions(compared.select(*members), self.scratch)
-            tiles.append(_whole_tiles(finer.where(fits)))
+        small, crowded, comparisons = colliding.where(fits), colliding.where(~fits), []
+        while len(comparisons) < self.max_splits and not crowded.isEmpty():
+            centred = crowded if comparisons else self._with_first_centres(crowded)
+            comparisons.append(self._against_centres(centred))
+            finer = collisions(_by_novel_shingles(comparisons[-1]), self.scratch, _centre())
+            small = small.unionByName(finer.where(fits).select(*small.columns))
             crowded = finer.where(~fits)
-        else:
-            both_sides = F.explode(F.lit([True, False]))
-            tiles.append(self._grid_tiles(crowded.withColumn("seeks", both_sides)))
-        return reduce(DataFrame.union, links, self._links_in(reduce(DataFrame.union, tiles)))
+        both_sides = F.explode(F.lit([True, False])).alias("seeks")
+        facing, settled = crowded.select("bucket", "digest", "weight", both_sides), []
+        if comparisons:
+            compared = reduce(DataFrame.union, comparisons)
+            facing = facing.unionByName(self._by_size(compared))
+            settled = [compared.where("settled").select("digest", "centre")]
+        tiles = _whole_tiles(small).union(self._grid_tiles(facing))
+        return reduce(DataFrame.union, settled, self._links_in(tiles))
+
+    def _with_first_centres(self, crowded: DataFrame) -> DataFrame:
+        """Add a ``centre``: the original of a group of near copies is in the crowd of each band."""
+        ranked = crowded.withColumn("centrality", F.sum("load").over(Window.partitionBy("digest")))
+        centres = ranked.groupBy("bucket").agg(_centre())
+        return self.scratch.store(lookup_join(crowded, centres, ["bucket"]))
 
     def _against_centres(self, crowded: DataFrame) -> DataFrame:
         """Each ``digest`` with the ``centre`` of each of its buckets, and how they compare."""
@@ -164,12 +164,7 @@ class Verifier:
             comparisons = map(similarity.compare, each_bytes(contents), each_bytes(centres))
             return pa.array(comparisons, _COMPARISON)
 
-        centre = F.max(F.struct("centrality", "digest"))["digest"].alias("centre")
-        pairs = self.scratch.store(
-            lookup_join(crowded, crowded.groupBy("bucket").agg(centre), ["bucket"])
-            .select("digest", "weight", "centre")
-            .distinct()
-        )
+        pairs = crowded.select("digest", "weight", "centre").distinct()
         own, central = sized_join(pairs, self.contents, ["digest"]), ("centre", "central")
         return self.scratch.store(
             lookup_join(own, self.contents.toDF(*central), ["centre"], same_keys=pairs)
@@ -193,7 +188,7 @@ class Verifier:
             .select(*seekers.columns)
         )
         both = seekers.selectExpr("*", "true AS seeks").union(sought.selectExpr("*", "false"))
-        return both.withColumn("bucket", F.xxhash64("centre", "size"))
+        return both.selectExpr("xxhash64(centre, size) AS bucket", "digest", "weight", "seeks")
 
     def _grid_tiles(self, members: DataFrame) -> DataFrame:
         """Cut both sides of each bucket into blocks, and make a tile of every two that face."""
@@ -230,6 +225,17 @@ class Verifier:
         return filled.groupBy("tile").agg(members.alias("members")).mapInArrow(verify, LINK_SCHEMA)
 
 
+def _centre() -> Column:
+    """Aggregate: the most central member of a bucket."""
+    return F.max(F.struct("centrality", "digest"))["digest"].alias("centre")
+
+
+def _by_novel_shingles(compared: DataFrame) -> DataFrame:
+    """The members with a bucket for each shingle that their centre lacks."""
+    buckets = F.transform("novel", lambda shingle: F.xxhash64("centre", shingle))
+    return compared.select("digest", "weight", "settled", "centrality", buckets.alias("buckets"))
+
+
 def _whole_tiles(colliding: DataFrame) -> DataFrame:
     """A tile per bucket. Similar paragraphs meet in many, so those with equal members are one."""
     return (
@@ -257,5 +263,5 @@ def _connect(members: Iterable[dict], similarity: Similarity) -> Iterator[tuple[
             for name, group in groups.items()
             if any(side is facing and similarity.holds(own, other) for side, other in group)
         ]
-        yield from ((digest, name) for name in joined)
+        yield from ((name, digest) for name in joined)
         groups[digest] = [*(each for name in joined for each in groups.pop(name)), (seeks, own)]

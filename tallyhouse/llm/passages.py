@@ -134,11 +134,13 @@ def _paragraph_clusters(
 
 def _keepers(distinct: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFrame:
     """For each ``digest`` that occurs twice or resembles another: the place that stays."""
-    alone = sized_join(distinct.where("first != last"), linked, ["digest"], "left_anti")
-    members = scratch.store(sized_join(distinct, linked, ["digest"]))
-    firsts = members.groupBy("cluster").agg(F.min("first").alias("keeper"))
-    together = lookup_join(members, firsts, ["cluster"]).select("digest", "keeper")
-    return scratch.store(together.union(alone.select("digest", "first")))
+    shared = scratch.store(
+        sized_join(distinct, linked, ["digest"], "left")
+        .where("first != last OR cluster IS NOT NULL")
+        .selectExpr("digest", "first", "coalesce(cluster, digest) AS cluster")
+    )
+    firsts = shared.groupBy("cluster").agg(F.min("first").alias("keeper"))
+    return scratch.store(lookup_join(shared, firsts, ["cluster"]).select("digest", "keeper"))
 
 
 def _passages(

@@ -75,15 +75,16 @@ def spanning_links(one: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
 def clusters(links: DataFrame, member: str) -> DataFrame:
     """Every ``member`` of the links with its connected component as ``cluster``.
 
-    Each batch of links is first contracted where it is, which saves passes over all of them. The
-    links are sorted for that, so that a task which is run again gives the very same links.
+    A member with very many links must be their ``other`` end. The links of each ``one`` end are
+    brought together and contracted batch by batch, which saves passes over all of them. They are
+    sorted for that, so that a task which is run again gives the very same links.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield spanning_links(batch["one"].to_numpy(), batch["other"].to_numpy())
 
-    ordered = links.distinct().sortWithinPartitions("one", "other")
+    ordered = links.repartition("one").distinct().sortWithinPartitions("one", "other")
     rooted = linked_components(ordered.mapInArrow(contract, LINK_SCHEMA))
     roots = rooted.select("root").distinct().selectExpr("root AS member", "root")
     return rooted.unionByName(roots).toDF(member, "cluster")
