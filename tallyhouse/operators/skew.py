@@ -53,8 +53,10 @@ def pieces_per_key(
     key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
     # Grouped by a constant, no rows give no sketch; merging none at all would fail.
     hashed = rows.selectExpr(f"{key_hash} AS key", "0 AS whole")
+    frequent = frequent_values(hashed, ["whole"], "key", hot_share, hot_share / 2)
     hot_keys = defaultdict(list)
-    for hot in frequent_values(hashed, ["whole"], "key", hot_share, hot_share / 2).collect():
+    # The last merge makes one sketch, so further tasks would have nothing to do.
+    for hot in frequent.coalesce(1).collect():
         needed = _PIECES_PER_PARTITION * partitions * hot.estimated_records / hot.total_records
         hot_keys[2 ** math.ceil(math.log2(needed))].append(f"{hot.key}L")
     cases = (
