@@ -16,19 +16,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def chunks(values: Column) -> Column:
-    """An array cut into short ones, of which the last may be empty.
-
-    Appending to an array copies it, so a long array is built up chunk by chunk.
-    """
-
-    def cut(array: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(array) + 1, F.lit(_CHUNK_SIZE))
-        return F.transform(firsts, lambda first: F.slice(array, first, _CHUNK_SIZE))
-
-    return let(values, cut)
-
-
 def running_sums(values: Column) -> Column:
     """The sum of an array of integers up to each element."""
 
@@ -46,7 +33,7 @@ def running_sums(values: Column) -> Column:
             before, parts, lambda first, part: F.slice(sums_from(first, part), 2, _CHUNK_SIZE)
         )
 
-    return F.flatten(let(chunks(values), summed))
+    return F.flatten(let(_chunks(values), summed))
 
 
 def located_matches(text: Column, pattern: str) -> Column:
@@ -118,3 +105,16 @@ def span_list(spans: Column) -> Column:
         F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])),
         ",",
     )
+
+
+def _chunks(values: Column) -> Column:
+    """An array cut into short ones, of which the last may be empty.
+
+    Appending to an array copies it, so a long array is built up chunk by chunk.
+    """
+
+    def cut(array: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.size(array) + 1, F.lit(_CHUNK_SIZE))
+        return F.transform(firsts, lambda first: F.slice(array, first, _CHUNK_SIZE))
+
+    return let(values, cut)

@@ -4,8 +4,8 @@ Each source is read as a stream: its documents in a random order, pass after pas
 is reached. The stream is cut into blocks, a splitting tree deals the blocks to the shards, and
 each shard is shuffled on its own. The plan is made on sizes alone; texts move only at the end.
 
-Everything is built-in functions, and every random choice is a hash of the seed and the data. The
-table of sources, one row each, passes through one task. The documents of a source never do.
+Everything is built-in functions, and every random choice is a hash of the seed and the data.
+Neither the documents of a source nor the table of sources pass through one task.
 """
 
 import math
@@ -24,6 +24,9 @@ from tallyhouse.sources.scratch import Scratch, materialize
 
 _PLACE = ("shard", "position", "epoch")
 
+# Sums of decimals do not depend on how the sources are spread over the tasks.
+_WEIGHT_TYPE = "decimal(33,18)"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -105,9 +108,10 @@ def plan_mix(
     ``max_epochs`` times, so a source misses its target by at most half of its longest document.
     A shard holds up to ``shard_blocks`` blocks of about ``block_words`` words.
 
-    A null source is a source, and a weight that is null or negative is 0. A null or blank text
-    has size 0 and is not taken. Repeated rows and rows with null ids each count on their own. No
-    rows give an empty mix. The same rows and seed give the same mix however they are partitioned.
+    There may be any number of sources, and null is one of them. Weights must be below 10**15, and
+    one that is null or negative is 0. A null or blank text has size 0 and is not taken. Repeated
+    rows and rows with null ids each count on their own. No rows give an empty mix. The same rows
+    and seed give the same mix however they are partitioned.
     """
     if volume < 0 or min(max_epochs, block_words, shard_blocks) < 1:
         raise ValueError("volume must not be negative, and epochs, blocks and shards need a size")
@@ -119,11 +123,11 @@ def plan_mix(
             F.regexp_count("text", F.lit(WORD)).cast("long").alias("size"),
         )
     )
-    sources = materialize(_targets(sizes, weight, volume, max_epochs))
+    sources = _targets(sizes, weight, volume, max_epochs)
     quotas = sources.select("source_number", F.ceil(F.col("target") / block_words).alias("blocks"))
     shards = math.ceil((quotas.agg(F.sum("blocks")).first()[0] or 1) / shard_blocks)
     with Scratch() as scratch:
-        dealt = scratch.store(deal_blocks(quotas, shards, seed))
+        dealt = scratch.store(deal_blocks(quotas, shards, seed, scratch.store))
         streams = _streams(sizes, sources, max_epochs, seed, scratch)
         blocks = streams.withColumn("block", F.expr(f"offset DIV {block_words}"))
         copies = sized_join(blocks, dealt, ["source_number", "block"]).select(
@@ -150,26 +154,25 @@ def _targets(sizes: DataFrame, weight: Column, volume: float, max_epochs: int) -
     are capped gives a number of words per weight for the rest; the greatest of these is right.
     """
     cap = F.col("source_size").cast("double") * max_epochs
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    by_room = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source_number")
-    earlier = by_room.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-
-    def before(value: Column) -> Column:
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0.0))
-
-    words_left = volume * F.sum("source_size").over(everything) - before(cap)
-    weight_left = F.sum("weight").over(everything) - before(F.col("weight"))
-    rate = F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left))
-    target = F.least(cap, F.col("weight") * F.coalesce(F.max("rate").over(everything), F.lit(0.0)))
-    return (
-        sizes.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_number", F.row_number().over(by_name) - 1)
-        .withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
-        .withColumn("rate", rate)
-        .select("source", "source_number", "source_size", target.alias("target"))
-    )
+    by_room = [F.try_divide(cap, "weight").asc_nulls_last(), F.col("source_number")]
+    capped_words = max_epochs * F.expr("running_source_size - source_size")
+    words_left = volume * F.col("overall_source_size") - capped_words
+    rate = F.try_divide(words_left, F.expr("double(overall_weight - running_weight + weight)"))
+    with Scratch() as scratch:
+        sources = _numbered_sources(sizes, scratch)
+        weighted = sources.withColumn("weight", F.greatest(weight.cast(_WEIGHT_TYPE), F.lit(0)))
+        sums = with_running_totals(weighted, [], by_room, ["source_size", "weight"], scratch.store)
+        greatest_rate = sums.where("weight > 0").agg(F.max(rate)).first()[0] or 0.0
+        target = F.least(cap, F.col("weight") * greatest_rate).alias("target")
+        return materialize(sums.select("source", "source_number", "source_size", target))
+
+
+def _numbered_sources(sizes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``source_size`` and ``source_number`` of each ``source``: from 0 by code point, null last."""
+    totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.lit(1).alias("rows"))
+    by_name = [F.col("source").asc_nulls_last()]
+    counted = with_running_totals(totals, [], by_name, ["rows"], scratch.store)
+    return counted.selectExpr("source", "source_size", "running_rows - 1 AS source_number")
 
 
 def _streams(

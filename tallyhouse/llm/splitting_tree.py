@@ -4,12 +4,21 @@ A node of the tree stands for a range of shards and holds, for each source, a ra
 source's block numbers. It hands a multivariate hypergeometric draw of them to its first half and
 the rest to its second. The counts in the leaves are distributed as if all blocks had been shuffled
 and cut into shards of equal size, yet no step sees more than one count per source.
+
+A node is one row, so a tree takes a bounded number of sources. The places in the shards are counted
+off round by round, and each tree fills the next run of them.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.expressions import chunks, let
+from tallyhouse.llm.expressions import let
+from tallyhouse.operators.running_totals import with_running_totals
+from tallyhouse.sources.scratch import materialize
+
+_SOURCES_PER_TREE = 256
 
 # By Hoeffding's bound, less than 1e-21 of a draw of n lies further than this times sqrt(n) from
 # its mean: far less than a 53-bit random number can hit.
@@ -22,28 +31,19 @@ _LEVELS_PER_STAGE = 8
 _PRIME = 2**61 - 1
 
 
-def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def deal_blocks(
+    quotas: DataFrame, shards: int, seed: int, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """One row with ``source_number``, ``block`` and ``shard`` for every block of every source.
 
     ``quotas`` has a ``source_number`` and its number of ``blocks``. Each block is dealt exactly
-    once, and the shards differ by one block at most.
+    once, and the shards differ by one block at most. The roots of the trees go to ``store``.
     """
-    whole = F.struct(
-        "source_number",
-        F.col("blocks").cast("long").alias("blocks"),
-        F.lit(0).cast("long").alias("first"),
-        F.col("blocks").cast("long").alias("count"),
-    )
-    nodes = quotas.where("blocks > 0").agg(
-        F.lit(0).cast("long").alias("shard"),
-        F.lit(shards).cast("long").alias("width"),
-        F.sort_array(F.collect_list(whole)).alias("shares"),
-    )
-    halves = F.inline(_halves(seed))
+    nodes, halves = _roots(quotas, shards, store), F.inline(_halves(shards, seed))
     for level in range(1, (shards - 1).bit_length() + 1):
-        nodes = nodes.select(halves)
+        nodes = nodes.select("places", halves)
         if level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition("shard")
+            nodes = nodes.repartition("places", "shard")
     numbers = F.sequence("first", F.col("first") + F.col("count") - 1)
     shift = F.pmod(F.xxhash64(F.lit(seed), "source_number"), "blocks")
     block = F.pmod(F.col("number").cast("decimal(18)") * _PRIME + shift, "blocks").cast("long")
@@ -83,8 +83,27 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, seed: Column) -
     return F.aggregate(counts, nothing, consider, lambda last: last["best"]["count"])
 
 
-def _halves(seed: int) -> Column:
-    """The children of the node in a row. A leaf is its own only child."""
+def _roots(quotas: DataFrame, shards: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The root of each tree: all shards, all blocks of its sources, and the ``places`` for them."""
+    blocks, zero = F.col("blocks").cast("long"), F.lit(0).cast("long")
+    whole = F.struct(
+        "source_number", blocks.alias("blocks"), zero.alias("first"), blocks.alias("count")
+    )
+    trees = (
+        quotas.where("blocks > 0")
+        .groupBy(F.expr(f"source_number DIV {_SOURCES_PER_TREE}").alias("tree"))
+        .agg(F.sort_array(F.collect_list(whole)).alias("shares"), F.sum(blocks).alias("blocks"))
+    )
+    return with_running_totals(trees, [], [F.col("tree")], ["blocks"], store).select(
+        F.expr("struct(running_blocks - blocks AS start, running_blocks AS end) AS places"),
+        zero.alias("shard"),
+        F.lit(shards).cast("long").alias("width"),
+        "shares",
+    )
+
+
+def _halves(shards: int, seed: int) -> Column:
+    """The children of the node in a row that get any block. A leaf is its own only child."""
     shard, width, shares = F.col("shard"), F.col("width"), F.col("shares")
     half = F.shiftright(width, 1)
 
@@ -106,29 +125,19 @@ def _halves(seed: int) -> Column:
             node(shard, half, F.zip_with(shares, counts, head)),
             node(shard + half, width - half, F.zip_with(shares, counts, tail)),
         )
-        return F.filter(both, lambda child: child["width"] > 0)
+        return F.filter(both, lambda child: F.size(child["shares"]) > 0)
 
-    drawn = F.call_function("div", _total(shares["count"]) * half, width)
-    node_seed = F.xxhash64(F.lit(seed), shard, width)
+    def in_first_half(places: Column) -> Column:
+        rounds = F.call_function("div", places, F.lit(shards))
+        return rounds * half + F.least(F.greatest(places % shards - shard, F.lit(0)), half)
+
+    drawn = in_first_half(F.col("places.end")) - in_first_half(F.col("places.start"))
+    node_seed = F.xxhash64(F.lit(seed), "places.start", shard, width)
     return let(_multivariate(shares["count"], drawn, node_seed), children)
 
 
 def _multivariate(counts: Column, drawn: Column, seed: Column) -> Column:
-    """How many of each of ``counts`` a draw holds. It is shared among their chunks first."""
-
-    def within(parts: Column) -> Column:
-        return let(
-            _in_turn(F.transform(parts, _total), drawn, seed),
-            lambda quotas: F.transform(
-                parts, lambda part, at: _in_turn(part, quotas[at], F.xxhash64(at, seed))
-            ),
-        )
-
-    return F.flatten(let(chunks(counts), within))
-
-
-def _in_turn(counts: Column, drawn: Column, seed: Column) -> Column:
-    """Like :func:`_multivariate`, by one draw after the other from what is left."""
+    """How many of each of ``counts`` a draw holds: one after the other, from what is left."""
 
     def urn(left: Column, wanted: Column, taken: Column) -> Column:
         return F.struct(left.alias("left"), wanted.alias("wanted"), taken.alias("taken"))

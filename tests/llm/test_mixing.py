@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,6 +37,20 @@ def assert_near_targets(usage, max_epochs=2):
         assert passes <= set(range(max_epochs + 1)) and max(passes) - min(passes) <= 1
 
 
+def reshared(usage, repeating):
+    """The targets for 150% of the words and two passes, by capping until none is above."""
+    caps = dict(sorted({row.source: 2 * row.source_size for row in usage}.items()))
+    weights = dict(zip(caps, cycle(repeating)))
+    capped, targets = {}, {}
+    while not targets or any(targets[source] > caps[source] for source in caps):
+        capped |= {source: caps[source] for source in targets if targets[source] > caps[source]}
+        words_left = 0.75 * sum(caps.values()) - sum(capped.values())
+        rate = words_left / sum(weights[source] for source in caps if source not in capped)
+        targets = {source: rate * weight for source, weight in weights.items()} | capped
+    assert capped
+    return targets
+
+
 @pytest.fixture(scope="module")
 def mix(spark):
     return small_mix(documents(spark, ROWS))
@@ -117,6 +132,26 @@ def test_very_many_sources_are_dealt_evenly_and_without_regard_to_their_order(sp
     assert [mean for _, _, mean in shards] == pytest.approx([sources / 2] * 4, rel=0.015)
 
 
+def test_trees_with_fewer_blocks_than_shards_still_fill_the_shards_evenly(spark, as_if_large):
+    blocks, shards = {source * 100: source % 7 for source in range(600)}, 37
+    quotas = spark.createDataFrame(list(blocks.items()), "source_number long, blocks long")
+    dealt = deal_blocks(quotas, shards, seed=1).collect()
+    assert sorted(row[:2] for row in dealt) == [
+        (source, block) for source, count in blocks.items() for block in range(count)
+    ]
+    sizes = Counter(row.shard for row in dealt)
+    assert sorted(sizes) == list(range(shards)) and set(sizes.values()) == {48, 49}
+
+
+def test_targets_of_many_sources_equal_resharing_step_by_step(spark, as_if_large):
+    rows = [(at, prose(at % 23, at), f"site {at % 700}") for at in range(1500)]
+    weights = (0.7, 0.2, 1 / 3, 0.05)
+    plan = plan_mix(documents(spark, rows), repeating_weights(*weights), 1.5, 2, block_words=16)
+    usage = plan.usage().collect()
+    assert {row.source: row.target for row in usage} == pytest.approx(reshared(usage, weights))
+    assert_near_targets(usage)
+
+
 @pytest.mark.parametrize("total, marked, drawn", [(20, 7, 12), (10, 9, 8), (10**9, 10**8, 30)])
 def test_draws_follow_the_hypergeometric_distribution(spark, total, marked, drawn):
     arguments = (F.lit(number).cast("long") for number in (total, marked, drawn))
@@ -130,13 +165,5 @@ def test_draws_follow_the_hypergeometric_distribution(spark, total, marked, draw
 
 def test_the_report_on_a_data_folder(spark, medium_dir):
     usage = source_mix(spark, medium_dir).collect()
-    caps = dict(sorted({row.source: 2 * row.source_size for row in usage}.items()))
-    weights = {source: (5, 2, 1)[at % 3] for at, source in enumerate(caps)}
-    capped, targets = {}, {}
-    while not targets or any(targets[source] > caps[source] for source in caps):
-        capped |= {source: caps[source] for source in targets if targets[source] > caps[source]}
-        words_left = 0.75 * sum(caps.values()) - sum(capped.values())
-        rate = words_left / sum(weights[source] for source in caps if source not in capped)
-        targets = {source: rate * weight for source, weight in weights.items()} | capped
-    assert capped and {row.source: row.target for row in usage} == pytest.approx(targets)
+    assert {row.source: row.target for row in usage} == pytest.approx(reshared(usage, (5, 2, 1)))
     assert_near_targets(usage)
