@@ -59,16 +59,20 @@ def with_ranks(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     ``by`` and the numeric ``value`` must not be null. Two narrow passes find the parts and count
     them. The rows themselves are shuffled once, evenly, however many of them tie. Unless they
     come straight from Parquet, they are written out first, so that all passes see the same parts.
+
+    The order of row numbers within a tie may differ between calls. Within one call it follows the
+    rows' places in their files, so a task that is run again gives each row the same number.
     """
     if file_position(rows) is None:
         rows = materialize(rows)
     placed = _in_parts(rows.withColumn("_position", file_position(rows)), value)
     part = [*by, "_band", "_tie", "_block"]
     in_part = Window.partitionBy(*part).orderBy(F.desc(value))
+    # The finer order comes first, so that one sort serves all three.
     local_ranks = {
+        "row_number": F.row_number().over(in_part.orderBy(F.desc(value), "_position")),
         "rank": F.rank().over(in_part),
         "dense_rank": F.dense_rank().over(in_part),
-        "row_number": F.row_number().over(in_part),
     }
     ranks = {
         "rank": F.expr("rank + _greater_rows"),

@@ -14,7 +14,7 @@ from tallyhouse.operators.joins import looks_small, lookup_join, sized_join
 from tallyhouse.operators.running_totals import with_running_totals
 from tallyhouse.operators.similarity import within_one_edit
 from tallyhouse.operators.sketches import even_cuts
-from tallyhouse.operators.skew import pieces_per_key
+from tallyhouse.operators.skew import file_position, pieces_per_key
 from tallyhouse.sources.scratch import Scratch, materialize
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
@@ -135,6 +135,14 @@ def test_ranks_hold_with_as_many_partitions_as_a_large_cluster_has(spark, config
     assert {row[1:3] for row in ranked if row[0] == 0} == {(20_001, 20_001)}
 
 
+def test_tied_rows_are_numbered_by_their_places_and_not_as_they_arrive(spark):
+    rows = materialize(spark.range(0, 6000, numPartitions=3).selectExpr("id", "id % 2000 AS value"))
+    order = Window.orderBy(F.desc("value"), "position")
+    placed = rows.withColumn("position", file_position(rows))
+    ranked = ranking.with_ranks(rows, [], "value").select("id", "row_number")
+    assert_same_rows(rows_of(ranked), rows_of(placed.select("id", F.row_number().over(order))))
+
+
 def test_ranking_spreads_a_large_tie(skewed, as_if_large):
     assert largest_partition_share(ranking.with_ranks(skewed.dropna(), ["group"], "value")) < 0.3
 
