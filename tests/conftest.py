@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Tests that step in while a stage runs need its task counts without delay.
+        .config("spark.ui.liveUpdate.period", "0")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # The same plans come up again and again; these two let their compiled code be reused.
         .config("spark.sql.codegen.cache.maxEntries", "5000")

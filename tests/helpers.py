@@ -1,8 +1,10 @@
 """Building small inputs, comparing results and stopping jobs."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import duckdb
 import pytest
@@ -146,6 +148,48 @@ def stopping_at(write_number):
         yield
 
 
+def assert_survives_lost_shuffles(spark, query, data_dir):
+    """The query gives its usual rows although stages fail to fetch their input and are retried."""
+    expected = rows_of(query(spark, data_dir))
+    # With more tasks than cores, some read the lost output and others the recomputed one.
+    partitions = {"spark.sql.shuffle.partitions": 3 * spark.sparkContext.defaultParallelism}
+    with session_settings(spark, AS_IF_LARGE | partitions), _losing_shuffles(spark) as jobs:
+        found = rows_of(query(spark, data_dir))
+    history = spark.sparkContext._jsc.sc().statusStore()
+    assert any(history.job(job).numFailedStages() for job in jobs)
+    assert_same_rows(found, expected)
+
+
+@contextmanager
+def _losing_shuffles(spark):
+    """Make Spark forget all shuffle output, as it does when the executor that holds it is lost.
+
+    It happens once per job, when only some tasks are done. Yields the list of the jobs so hit.
+    """
+    status, executor = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().env()
+    done, hit = Event(), []
+
+    def is_midway(job):
+        stages = status.getJobInfo(job).stageIds
+        last = len(stages) > 1 and status.getStageInfo(max(stages))
+        return last and 0 < last.numCompletedTasks < last.numTasks - last.numActiveTasks
+
+    def lose():
+        while not done.wait(0.01):
+            for job in status.getActiveJobsIds():
+                if job not in hit and is_midway(job):
+                    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+                    hit.append(job)
+
+    with ThreadPoolExecutor(1) as pool:
+        watcher = pool.submit(lose)
+        try:
+            yield hit
+        finally:
+            done.set()
+            watcher.result()
+
+
 def data_files(folder):
     """The Parquet files of a table; a rewritten file has a new name."""
     return {path for path in Path(folder).rglob("*.parquet") if "_merge" not in path.parts}
