@@ -98,7 +98,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the :func:`standard_mix` takes."""
+    """How many words of each document the standard mix takes."""
     return standard_mix(_documents(spark, data_dir)).usage()
 
 
