@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before it left, and the data folder with
 the ``labels`` and the ``benchmark``. Every stage reads texts of any length whole, carries null ids
 and further columns of any name along, and makes no rows of no rows.
+
+``python corpus_pipeline.py corpus/ runs/first`` keeps every stage, and resumes after a stop.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.decontamination import drop_contaminated
@@ -14,6 +19,7 @@ from tallyhouse.llm.pii_examples import made_up_examples
 from tallyhouse.llm.quality_rules import drop_low_quality, fit_quality_rules
 from tallyhouse.llm.queries import standard_mix
 from tallyhouse.llm.simhash import drop_near_duplicates
+from tallyhouse.llm.stages import run_stages
 from tallyhouse.sources.scratch import Scratch
 
 
@@ -83,3 +89,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.free(*written)
             written = [docs]
         return scratch.keep(docs)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages into a folder, and print what each leaves and where."""
+    parser = argparse.ArgumentParser(description="Make a training mix from raw documents.")
+    parser.add_argument("data_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("folder", help="gets a table and a receipt for each stage")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    for done in run_stages(spark, STAGES, arguments.data_dir, arguments.folder):
+        print(f"{done.stage:26}{done.rows:>15,} rows{done.text_bytes:>21,} bytes  {done.path}")
+
+
+if __name__ == "__main__":
+    main()
