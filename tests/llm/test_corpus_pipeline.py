@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.llm.documents import read_table
 from tallyhouse.sources.scratch import materialize
-from tests.llm.samples import documents, in_any_order, odd_rows, prose
+from tests.llm.samples import documents, in_any_order, odd_rows, prose, write_folder
 
 ITEM = prose(30, "item")
 CLEAN = [(at, prose(60 + at, at), "ab"[at % 2]) for at in range(40)]
@@ -19,16 +19,6 @@ LONG_ODD = [row for row in ODD if len((row[1] or "").split()) >= 20]
 DISTINCT_ODD = list(dict.fromkeys(LONG_ODD))
 
 
-def write_folder(spark, folder, rows, labels, items):
-    documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
-    for name, table, schema in (
-        ("labels", labels, "doc_id long, quality int"),
-        ("benchmark", items, "item_id long, text string"),
-    ):
-        spark.createDataFrame(table, schema).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
-
-
 def test_each_stage_acts_on_its_cases_and_keeps_the_rest(spark, tmp_path):
     labels = [(row[0], 1) for row in CLEAN[::2]] + [(row[0], 0) for row in JUNK[::2]] + [(906, 1)]
     rows = [*CLEAN, *JUNK, *COPIES, *LEAK, PRIVATE, *ODD]
