@@ -47,8 +47,7 @@ def scan_licences(docs: DataFrame, catalogue: Catalogue = STANDARD_CATALOGUE) ->
     Each row is scanned whole and on its own, so repeated rows and null ids give one result each,
     and no rows give none. A null or empty text states no licence. Other columns are ignored.
     """
-    sentences = F.split(F.lower(whole_text()), _SENTENCE_END)
-    identifiers = F.transform(sentences, lambda sentence: _identifiers(sentence, catalogue))
+    identifiers = let(F.lower(whole_text()), lambda text: _sequence(text, catalogue))
     patterns = [_rule_pattern(rule) for rule in catalogue.rules]
     outcomes = [
         F.struct(F.lit(rule.licence).alias("licence"), F.lit(rule.family).alias("family"))
@@ -58,7 +57,7 @@ def scan_licences(docs: DataFrame, catalogue: Catalogue = STANDARD_CATALOGUE) ->
     families = F.array_intersect(F.lit(list(FAMILIES)), matched["family"])
     uncovered = F.regexp_replace(sequence, _any_of(patterns), "")
     return (
-        docs.select("doc_id", F.array_join(identifiers, "").alias("sequence"))
+        docs.select("doc_id", identifiers.alias("sequence"))
         .withColumn("matched", _recognised(sequence, patterns, outcomes))
         .select(
             "doc_id",
@@ -70,6 +69,17 @@ def scan_licences(docs: DataFrame, catalogue: Catalogue = STANDARD_CATALOGUE) ->
     )
 
 
+def _sequence(text: Column, catalogue: Catalogue) -> Column:
+    """The identifiers of all sentences. A text without a keyword has none that a rule could use."""
+    sentences = F.split(text, _SENTENCE_END)
+    identifiers = F.transform(sentences, lambda sentence: _identifiers(sentence, catalogue))
+    return F.when(_has_keyword(text, catalogue), F.array_join(identifiers, "")).otherwise("")
+
+
+def _has_keyword(text: Column, catalogue: Catalogue) -> Column:
+    return reduce(or_, (text.contains(keyword) for keyword in catalogue.keywords))
+
+
 def _identifiers(sentence: Column, catalogue: Catalogue) -> Column:
     """A sentence as ``<identifier>`` once or more. The bare number of a list item is nothing."""
     normalised = F.trim(
@@ -78,10 +88,9 @@ def _identifiers(sentence: Column, catalogue: Catalogue) -> Column:
     names = [F.lit(f"<{identifier}>") for identifier in catalogue.sentences]
     known = F.array_join(_recognised(normalised, list(catalogue.sentences.values()), names), "")
     other = F.when(sentence.rlike(r"\blicen[sc]"), f"<{UNKNOWN}>").otherwise(f"<{_PROSE}>")
-    may_be_legal = reduce(or_, (sentence.contains(keyword) for keyword in catalogue.keywords))
-    return F.when(
-        may_be_legal, let(known, lambda found: F.when(found != "", found).otherwise(other))
-    ).when(sentence.rlike(r"\p{L}{2}"), f"<{_PROSE}>")
+    examined = let(known, lambda found: F.when(found != "", found).otherwise(other))
+    has_words = sentence.rlike(r"\p{L}{2}")
+    return F.when(_has_keyword(sentence, catalogue), examined).when(has_words, f"<{_PROSE}>")
 
 
 def _recognised(text: Column, patterns: Sequence[str], outcomes: Sequence[Column]) -> Column:
