@@ -46,11 +46,15 @@ def exact_sum(micros: str) -> Column:
     """Aggregate: the sum of a column of millionths, as a decimal amount.
 
     Whole units and their fractions are added up apart. That leaves room for 9e18 in sales and
-    9e12 records, where one plain bigint sum would overflow at 9e12 in sales.
+    9e12 records, where one plain bigint sum would overflow at 9e12 in sales. A :func:`micros_sum`
+    is a wide decimal, which is far cheaper to add than to divide, so it is summed as it is. The
+    optimizer keeps only the branch for the column's type.
     """
     if not micros.endswith(MICROS_SUFFIX):
         raise ValueError(f"{micros} is not a column of millionths; add up decimals with F.sum")
-    return F.expr(f"sum({micros} div 1000000) + sum(bigint({micros} % 1000000)) * 0.000001")
+    in_parts = f"sum({micros} div 1000000) + sum(bigint({micros} % 1000000)) * 0.000001"
+    whole = f"cast(sum({micros}) * 0.000001 AS decimal(28,6))"
+    return F.expr(f"if(typeof(sum({micros})) = 'bigint', {in_parts}, {whole})")
 
 
 def micros_sum(micros: str) -> Column:

@@ -9,16 +9,15 @@ from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from tallyhouse.functions.csv_text import STANDARD_DIALECT, Dialect
 from tallyhouse.functions.money import MICROS_SUFFIX, as_decimals
-from tallyhouse.operators.cleaning import conform_columns, is_complete, with_exact_amounts
-from tallyhouse.quality.profiles import null_profile
+from tallyhouse.operators.cleaning import clean_sales, conform_columns
 from tallyhouse.reports import channels, items, overview, records, suppliers, trends
-from tallyhouse.reports.rollup import item_rollup
+from tallyhouse.reports.rollup import item_rollup, supplier_rollup
 from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.csv_export import export_report, import_report
@@ -32,37 +31,43 @@ SUMMARY_FILE = "_run.json"
 REJECTED_FILES = "_rejected/files"
 
 # Reports run side by side, so that the narrow last stages of one do not idle the cluster.
-CONCURRENT_EXPORTS = 8
+CONCURRENT_EXPORTS = 16
 
 
 @dataclass(frozen=True)
 class Report:
-    """A function of clean sales, and the ``rollup`` of them, if any, that is all it needs."""
+    """A function of clean sales, and the ``rollup`` of them, if any, that is all it needs.
+
+    A ``short`` one, such as a top list, ends in one partition and so in one file without a shuffle.
+    """
 
     compute: Callable[[DataFrame], DataFrame]
     rollup: Callable[[DataFrame], DataFrame] | None = None
+    short: bool = False
 
 
 STANDARD_REPORTS: Mapping[str, Report] = {
-    "overall_metrics": Report(overview.overall_metrics, item_rollup),
-    "sales_distribution": Report(overview.sales_distribution, item_rollup),
-    "yearly_sales": Report(trends.yearly_sales, trends.period_rollup),
-    "monthly_sales": Report(trends.monthly_sales, trends.period_rollup),
-    "year_monthly_sales": Report(trends.year_monthly_sales, trends.period_rollup),
-    "top_suppliers": Report(suppliers.top_suppliers, item_rollup),
-    "supplier_market_share": Report(suppliers.supplier_market_share, item_rollup),
-    "top_items": Report(items.top_items, item_rollup),
+    "overall_metrics": Report(overview.overall_metrics, item_rollup, short=True),
+    "sales_distribution": Report(overview.sales_distribution, supplier_rollup, short=True),
+    "yearly_sales": Report(trends.yearly_sales, trends.period_rollup, short=True),
+    "monthly_sales": Report(trends.monthly_sales, trends.period_rollup, short=True),
+    "year_monthly_sales": Report(trends.year_monthly_sales, trends.period_rollup, short=True),
+    "top_suppliers": Report(suppliers.top_suppliers, item_rollup, short=True),
+    "supplier_market_share": Report(suppliers.supplier_market_share, supplier_rollup, short=True),
+    "top_items": Report(items.top_items, item_rollup, short=True),
     "item_type_sales": Report(items.item_type_sales, item_rollup),
-    "bottom_items": Report(items.bottom_items, item_rollup),
+    "bottom_items": Report(items.bottom_items, item_rollup, short=True),
     "top_items_per_year": Report(records.top_items_per_year),
-    "top_suppliers_per_year": Report(suppliers.top_suppliers_per_year, item_rollup),
-    "month_growth": Report(trends.month_growth, trends.period_rollup),
-    "cummulative_sales": Report(trends.cummulative_sales, trends.period_rollup),
-    "sales_comparison": Report(channels.sales_comparison, item_rollup),
-    "channel_by_item_type": Report(channels.channel_by_item_type, item_rollup),
-    "transfer_analysis": Report(channels.transfer_analysis, item_rollup),
+    "top_suppliers_per_year": Report(suppliers.top_suppliers_per_year, supplier_rollup),
+    "month_growth": Report(trends.month_growth, trends.period_rollup, short=True),
+    "cummulative_sales": Report(trends.cummulative_sales, trends.period_rollup, short=True),
+    "sales_comparison": Report(channels.sales_comparison, supplier_rollup, short=True),
+    "channel_by_item_type": Report(channels.channel_by_item_type, supplier_rollup),
+    "transfer_analysis": Report(channels.transfer_analysis, supplier_rollup),
     "item_per_supplier": Report(suppliers.item_per_supplier, item_rollup),
-    "top_supplier_item_combinations": Report(suppliers.top_supplier_item_combinations, item_rollup),
+    "top_supplier_item_combinations": Report(
+        suppliers.top_supplier_item_combinations, item_rollup, short=True
+    ),
 }
 
 
@@ -124,8 +129,7 @@ def run_reports(
         raise ValueError(f"source format must be one of {', '.join(SOURCE_FORMATS)}")
     mark_started(spark, output)
     with Scratch() as scratch:
-        raw = _load(spark, source, source_format, dialect, output)
-        sales, profile = _profile_and_clean(raw, scratch)
+        sales, profile = _load(spark, source, source_format, dialect, output, scratch)
         logger.info("Input: %s", profile)
         return export_reports(
             sales, output, profile, reports, single_file=single_file, capitalised=capitalised
@@ -143,8 +147,8 @@ def export_reports(
 ) -> ReportRun:
     """The second half of :func:`run_reports`, for clean ``sales`` that are stored already.
 
-    ``profile`` describes them in the summary. The standard reports scan them four times: once for
-    each of two rollups, and twice for the largest records.
+    ``profile`` describes them in the summary. The standard reports scan them five times: once for
+    each of three rollups, and twice for the largest records.
     """
     if not reports or not all(name.isidentifier() for name in reports):
         raise ValueError("give at least one report, each named with letters, digits and '_'")
@@ -152,11 +156,12 @@ def export_reports(
     mark_started(spark, output)
 
     def export(name: str, rollup: Future[DataFrame] | None) -> StructType:
-        computed = reports[name].compute(rollup.result() if rollup else sales)
+        report = reports[name]
+        computed = report.compute(rollup.result() if rollup else sales)
         result = as_decimals(computed)
         if capitalised:
             result = result.toDF(*map(_capitalised, computed.columns))
-        export_report(result, report_folder(output, name), single_file)
+        export_report(result, report_folder(output, name), single_file and not report.short)
         logger.info("Exported %s", name)
         return result.schema
 
@@ -208,33 +213,38 @@ def _side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
 
 
 def _load(
-    spark: SparkSession, source: str, source_format: str, dialect: Dialect, output: str
-) -> DataFrame:
+    spark: SparkSession,
+    source: str,
+    source_format: str,
+    dialect: Dialect,
+    output: str,
+    scratch: Scratch,
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Profile and clean the source. Meanwhile, its unusable files are listed in ``output``."""
     if source_format == "parquet":
-        return conform_columns(spark.read.parquet(source))
+        return _profile_and_clean(conform_columns(spark.read.parquet(source)), scratch)
     if source_format == "csv":
         csv = CsvFiles.from_path(spark, source, dialect)
     else:
         deliveries = spark.read.parquet(source).select(*DELIVERY_SCHEMA.names)
         csv = CsvFiles.from_deliveries(deliveries, dialect)
-    export_report(csv.rejected(), f"{output}/{REJECTED_FILES}", single_file=False)
-    return csv.records().select(*SALES_COLUMNS)
+    with _side_by_side(spark) as start:
+        loading = start(_profile_and_clean, csv.records().select(*SALES_COLUMNS), scratch)
+        export_report(csv.rejected(), f"{output}/{REJECTED_FILES}", single_file=False)
+        return loading.result()
 
 
 def _profile_and_clean(raw: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict[str, Any]]:
     """The clean sales and the profile of the raw records, from one pass over the source.
 
-    Incomplete records are stored too, and each record with a note of the values that it had.
+    The records are counted by the tasks that write them, so a task that is run again counts once.
     """
-    had = ", ".join(f"if({name} IS NULL, NULL, true) AS {name}" for name in raw.columns)
-    stored = scratch.store(with_exact_amounts(raw.selectExpr("*", f"struct({had}) AS had")))
-    columns = null_profile(stored.select("had.*")).collect()
-    profile = {
-        "schema": dict(raw.dtypes),
-        "records": columns[0].total_records,
-        "nulls": {column.column_name.lower(): column.null_count for column in columns},
-    }
-    return stored.drop("had").where(is_complete()), profile
+    observation = Observation()
+    nulls = (F.expr(f"count_if({name} IS NULL) AS {name}") for name in raw.columns)
+    counted = raw.observe(observation, F.expr("count(*) AS records"), *nulls)
+    sales = scratch.store(clean_sales(counted))
+    counts = observation.get
+    return sales, {"schema": dict(raw.dtypes), "records": counts.pop("records"), "nulls": counts}
 
 
 def _capitalised(column: str) -> str:

@@ -1,4 +1,4 @@
-"""One small table from which most reports follow, so that they need not all scan the records."""
+"""Small tables from which most reports follow, so that they need not all scan the records."""
 
 from collections.abc import Sequence
 from typing import Literal
@@ -21,8 +21,8 @@ _SENT, _SENDING_RECORDS = "sent_micros", "sending_records"
 _ENDS = ("min", "max")
 
 
-def item_rollup(sales: DataFrame, keys: Sequence[str] = ("year", *ITEM)) -> DataFrame:
-    """Clean sales added up to one row per year and item, with the number of records behind it.
+def item_rollup(sales: DataFrame, keys: Sequence[str] = ITEM) -> DataFrame:
+    """Clean sales added up to one row per item, with the number of records behind it.
 
     A report that needs only sums, counts and the aggregates below, by some of the ``keys``, takes
     this in place of the sales and gives the same result.
@@ -41,6 +41,11 @@ def item_rollup(sales: DataFrame, keys: Sequence[str] = ("year", *ITEM)) -> Data
     )
 
 
+def supplier_rollup(sales: DataFrame) -> DataFrame:
+    """Like :func:`item_rollup` but per year, supplier and type, for reports that count no items."""
+    return item_rollup(sales, ("year", "supplier", "item_type"))
+
+
 def sent_transfers(sales: DataFrame) -> DataFrame:
     """The item types and transfers of the records that sent goods to a shop, rolled up or not."""
     if RECORDS not in sales.columns:

@@ -80,6 +80,9 @@ def test_a_sum_beyond_64_bits_of_millionths_is_exact(spark, configure, ansi):
     frame = spark.range(30_000).selectExpr("if(id % 3 = 0, -id, 999999999999999999) AS x_micros")
     exact = sum(-n if n % 3 == 0 else 10**18 - 1 for n in range(30_000))
     assert frame.agg(money.exact_sum("x_micros")).first()[0] == Decimal(exact).scaleb(-6)
+    subtotals = frame.groupBy(F.col("x_micros") % 7).agg(money.micros_sum("x_micros"))
+    again = subtotals.toDF("part", "x_micros").agg(money.exact_sum("x_micros"))
+    assert again.first()[0] == Decimal(exact).scaleb(-6)
 
 
 def test_only_millionths_are_summed_as_such():

@@ -9,6 +9,7 @@ from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.plans.csv_load import parsed_records
 from tallyhouse.plans.report_run import STANDARD_REPORTS
 from tallyhouse.sources.queries import delivered_files
+from tallyhouse.sources.tables import SALES_RECORDS
 from tests.helpers import executed_plans, plan_of
 
 # The JVM never compiles a method of more bytes than this; it stays interpreted.
@@ -93,10 +94,18 @@ def test_the_report_job_scans_the_stored_records_five_times(spark, small_dir, co
     with executed_plans(spark) as plans:
         QUERIES["sales_report_run"](spark, small_dir)
     scans = re.findall(r"Location: .*(step-\w+).*\n(?:.+\n)*?ReadSchema: (.*)", "\n".join(plans))
-    (records,) = {table for table, schema in scans if "had:" in schema}
+    (records,) = {table for table, schema in scans if "net_" in schema and "rank" not in schema}
     assert sum(table == records for table, _ in scans) == 5
 
 
+@pytest.mark.parametrize("name", [name for name, each in STANDARD_REPORTS.items() if each.short])
+def test_a_short_report_ends_in_one_partition_at_any_size(spark, small_dir, configure, name):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    report, sales = STANDARD_REPORTS[name], clean_sales(SALES_RECORDS.read(spark, small_dir))
+    plan = report.compute(report.rollup(sales))._jdf.queryExecution().executedPlan()
+    assert plan.outputPartitioning().numPartitions() == 1
+
+
 def test_leaders_and_their_ranks_come_from_one_scan(spark, small_dir):
     leaders = QUERIES["top_suppliers_per_year"](spark, small_dir)
     leaders.collect()

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from threading import Barrier
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
@@ -10,6 +11,7 @@ from tallyhouse.definitions import sql_definition
 from tallyhouse.operators.cleaning import SalesSchemaError
 from tallyhouse.plans import queries
 from tallyhouse.plans.report_run import STANDARD_REPORTS, Report, run_reports, run_succeeded
+from tallyhouse.schema import SALES_COLUMNS
 from tallyhouse.sources.tables import SALES_RECORDS
 from tests import awkward_data
 from tests.awkward_data import HEADER
@@ -45,6 +47,14 @@ def test_control_totals_of_a_run_on_deliveries_match_the_definitions(spark, data
     assert_same_rows(rows_of(queries.sales_report_run(spark, data_dir)), control_totals(as_history))
 
 
+def test_the_summary_counts_all_records_before_cleaning(spark, data_dir, tmp_path):
+    reports = {"sales_comparison": STANDARD_REPORTS["sales_comparison"]}
+    run = run_reports(spark, SALES_RECORDS.path(data_dir), str(tmp_path), "parquet", reports)
+    raw = pq.read_table(SALES_RECORDS.path(data_dir))
+    assert run.summary["input"]["records"] == len(raw)
+    assert run.summary["input"]["nulls"] == {name: raw[name].null_count for name in SALES_COLUMNS}
+
+
 def failing_in_its_last_task(sales):
     after_a_wait = "java_method('java.lang.Thread', 'sleep', 2000L)"
     return sales.sparkSession.range(0, 100, numPartitions=2).selectExpr(
