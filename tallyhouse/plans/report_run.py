@@ -1,11 +1,11 @@
 """The report job: load, profile and clean sales, then export every report as a CSV file."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -20,7 +20,7 @@ from tallyhouse.reports import channels, items, overview, records, suppliers, tr
 from tallyhouse.reports.rollup import item_rollup, supplier_rollup
 from tallyhouse.schema import DELIVERY_SCHEMA, SALES_COLUMNS
 from tallyhouse.sources import filesystem
-from tallyhouse.sources.csv_export import export_report, import_report
+from tallyhouse.sources.csv_export import export_report, import_fields, import_report
 from tallyhouse.sources.csv_files import CsvFiles
 from tallyhouse.sources.scratch import Scratch
 
@@ -86,16 +86,13 @@ class ReportRun:
 
     def read_back(self) -> DataFrame:
         """Per report, from its export: files, records and the sum of all its amounts."""
-        exports = {report: self.exported(report) for report in self.schemas}
+        folders = [report_folder(self.output, report) for report in self.schemas]
+        fields = import_fields(self.spark, folders, max(map(len, self.schemas.values())))
+        files = Counter(path.split("/")[-2] for path in fields.inputFiles())
         # Each report also gets a row that stands for no record, so that an empty one is listed.
-        folders = ", ".join(
-            f"('{report}', {len(export.inputFiles())}, 0, 0)" for report, export in exports.items()
-        )
-        entries = reduce(
-            DataFrame.union,
-            (_control_entries(report, export) for report, export in exports.items()),
-            self.spark.sql(f"VALUES {folders} AS entries(report, files, records, amount)"),
-        )
+        listed = ", ".join(f"('{name}', {files[name.title()]}, 0, 0)" for name in self.schemas)
+        entries = self.spark.sql(f"VALUES {listed} AS entries(report, files, records, amount)")
+        entries = entries.union(_control_entries(fields, self.schemas))
         return entries.groupBy("report").agg(
             F.max("files").alias("data_files"),
             F.sum("records").alias("data_rows"),
@@ -254,10 +251,21 @@ def _capitalised(column: str) -> str:
     return column.title().replace("Mom_", "MoM_")
 
 
-def _control_entries(report: str, export: DataFrame) -> DataFrame:
-    amounts = [field.name for field in export.schema if isinstance(field.dataType, DecimalType)]
-    total = " + ".join(["0", *(f"coalesce(`{name}`, 0)" for name in amounts)])
-    return export.selectExpr(f"'{report}'", "0", "1", f"cast({total} AS decimal(38,6))")
+def _control_entries(fields: DataFrame, schemas: Mapping[str, StructType]) -> DataFrame:
+    """An entry for each exported record. Its folder tells which of its fields are amounts."""
+
+    def case(report: str, schema: StructType) -> str:
+        amounts = (
+            f"coalesce(cast(field_{at} AS {field.dataType.simpleString()}), 0)"
+            for at, field in enumerate(schema)
+            if isinstance(field.dataType, DecimalType)
+        )
+        total = " + ".join(["0", *amounts])
+        return f"WHEN '{report.title()}' THEN ('{report}', 0, 1, cast({total} AS decimal(38,6)))"
+
+    folder = "split_part(_metadata.file_path, '/', -2)"
+    cases = " ".join(case(report, schema) for report, schema in schemas.items())
+    return fields.selectExpr(f"inline(array(CASE {folder} {cases} END))")
 
 
 def _write_summary(spark: SparkSession, output: str, summary: dict[str, Any]) -> None:

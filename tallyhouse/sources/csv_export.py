@@ -4,6 +4,8 @@ An export replaces an earlier one in its folder and has a header even without ro
 text become spaces: with one record per line, the files can be read back in parallel splits.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -53,6 +55,12 @@ def import_report(spark: SparkSession, folder: str, schema: StructType) -> DataF
     return spark.read.options(**_REPORT_OPTIONS).csv(folder, schema)
 
 
+def import_fields(spark: SparkSession, folders: Sequence[str], width: int) -> DataFrame:
+    """Read different reports in one scan, by position, into the text columns ``field_0`` on."""
+    schema = ", ".join(f"field_{at} string" for at in range(width))
+    return spark.read.options(**_REPORT_OPTIONS).csv(list(folders), schema, enforceSchema=True)
+
+
 def _overwrite(rows: DataFrame, folder: str, options: dict[str, str]) -> None:
     check_replaceable(rows.sparkSession, folder)
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
