@@ -58,6 +58,8 @@ MIN_ASSIGNED_CHARACTERS = 6
 # Sums of c log c are whole multiples of one part in this many, so sliding piles up no error.
 _PARTS_PER_BIT = 10**9
 
+_PACKED_BITS = 62
+
 
 def scan_secrets(
     docs: DataFrame,
@@ -86,34 +88,39 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     """The greatest Shannon entropy, in bits per symbol, of any window in a run of the class.
 
     With counts c in a window of w symbols, the entropy is log w - sum(c log c) / w. A step of
-    the window changes two counts, and the sum is corrected for just these.
+    the window changes two counts, and the sum is corrected for just these. Since each step copies
+    the counts, they are packed into a few numbers, as their digits in base w + 1.
     """
     width = characters.window
     terms = [round(count * math.log2(count or 1) * _PARTS_PER_BIT) for count in range(width + 1)]
     growth = F.lit([now - before for before, now in zip([0, *terms], terms)]).cast("array<long>")
+    digits = int(_PACKED_BITS / math.log2(width + 1))
+    places = [divmod(symbol, digits) for symbol in range(len(characters.alphabet) + 1)]
+    number_of = F.lit([number for number, _ in places])
+    unit_of = F.lit([(width + 1) ** digit for _, digit in places]).cast("array<long>")
 
     def state(counts: Column, total: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
 
     def steps(symbols: Column) -> Column:
-        # Symbols count from 1. While the window fills, symbol 0 leaves it, whose count stays 0.
+        # Symbols count from 1. The window starts full of 0s, and is measured once they have left.
         delayed = F.slice(F.concat(F.array_repeat(F.lit(0), width), symbols), 1, F.size(symbols))
         return F.zip_with(
             symbols, delayed, lambda new, old: F.struct(new.alias("new"), old.alias("old"))
         )
 
+    def count_in(counts: Column, symbol: Column) -> Column:
+        return F.call_function("div", counts[number_of[symbol]], unit_of[symbol]) % (width + 1)
+
+    def unit_in(number: Column, symbol: Column) -> Column:
+        return F.when(number_of[symbol] == number, unit_of[symbol]).otherwise(0)
+
     def slide(window: Column, step: Column) -> Column:
         counts, total, new, old = window["counts"], window["total"], step["new"], step["old"]
-        new_count = counts[new] + (new != old).cast("int")
-        old_count = F.greatest(counts[old] - 1, F.lit(0))
+        new_count = count_in(counts, new) + (new != old).cast("int")
         return state(
-            F.transform(
-                counts,
-                lambda count, symbol: F.when(symbol == new, new_count)
-                .when(symbol == old, old_count)
-                .otherwise(count),
-            ),
-            total - growth[counts[old]] + growth[new_count],
+            F.transform(counts, lambda packed, at: packed - unit_in(at, old) + unit_in(at, new)),
+            total - growth[count_in(counts, old)] + growth[new_count],
             F.when(old > 0, F.least(window["least"], total)),
         )
 
@@ -122,9 +129,9 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         return F.round(math.log2(width) - least / (width * _PARTS_PER_BIT), 6)
 
     symbols = F.transform(F.split(run, ""), lambda one: F.instr(F.lit(characters.alphabet), one))
-    no_counts = F.array_repeat(F.lit(0), len(characters.alphabet) + 1)
-    empty = state(no_counts, F.lit(0).cast("long"), F.lit(None).cast("long"))
-    return F.aggregate(let(symbols, steps), empty, slide, bits)
+    only_zeros = F.lit([width] + [0] * places[-1][0]).cast("array<long>")
+    start = state(only_zeros, F.lit(terms[width]).cast("long"), F.lit(None).cast("long"))
+    return F.aggregate(let(symbols, steps), start, slide, bits)
 
 
 def _base_matches(text: Column, kind: str) -> Column:

@@ -7,6 +7,7 @@ import hashlib
 import math
 import re
 from collections import Counter
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -57,7 +58,11 @@ def test_fixed_forms_equal_their_definition(spark):
     assert_is_one_native_pass(scanned)
 
 
-@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda each: each.name)
+@pytest.mark.parametrize(
+    "characters",
+    [*CHARACTER_CLASSES, *(replace(CHARACTER_CLASSES[-1], window=width) for width in (1, 300))],
+    ids=lambda each: f"{each.name}-{each.window}",
+)
 def test_sliding_counts_give_the_entropy_of_the_best_window(spark, characters):
     random, width = Random(1), characters.window
     runs = [
