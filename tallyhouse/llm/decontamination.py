@@ -1,10 +1,12 @@
 """Finding documents that hold passages of a benchmark, even with edits.
 
-Benchmark items are cut into overlapping passages, so that a partly quoted item is found as well.
-The passages go to the tasks in shards of bounded size, one pass over the documents per shard. For
-a benchmark of one shard, no document is shuffled.
+A passage starts at every character of a benchmark item, so a quotation is found wherever it begins.
+Items are cut into overlapping *sections*, and each passage lies whole in one. The sections go to
+the tasks in shards of bounded size, one pass over the documents per shard. For a benchmark of one
+shard, no document is shuffled.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -20,14 +22,18 @@ from tallyhouse.llm.qgrams import Normaliser, QGramIndex, intact_qgrams
 from tallyhouse.operators.joins import sized_join
 from tallyhouse.sources.scratch import Scratch, materialize
 
-_HITS = pa.list_(pa.struct({"item_id": pa.int64(), "number": pa.int64(), "edits": pa.int32()}))
+_HITS = pa.list_(
+    pa.struct(
+        {"item_id": pa.int64(), "number": pa.int64(), "start": pa.int32(), "edits": pa.int32()}
+    )
+)
 
 
 @dataclass(frozen=True)
 class Overlap:
     """What counts as a leak: ``passage_chars`` of an item, with ``error_rate`` edits per character.
 
-    Case, punctuation and spacing are ignored. Passages overlap by half. A shorter item is one
+    Case, punctuation and spacing are ignored. Passages start anywhere. A shorter item is one
     passage, unless it has fewer than ``min_chars``, which any text may hold by chance. ``q`` is
     the length of the filter's q-grams and changes no result.
     """
@@ -46,11 +52,17 @@ class Overlap:
 
     def passages(self, item: str) -> list[str]:
         """The passages of an item in normal form."""
+        return [item[start : start + self.passage_chars] for start in self._starts(item)]
+
+    def sections(self, item: str) -> list[str]:
+        """Parts of an item in normal form, each with the next ``passage_chars`` of its passages."""
+        step = self.passage_chars
+        return [item[start : start + 2 * step - 1] for start in self._starts(item)[::step]]
+
+    def _starts(self, item: str) -> range:
         if len(item) < self.min_chars:
-            return []
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, (self.passage_chars + 1) // 2), last]
-        return [item[start : start + self.passage_chars] for start in starts]
+            return range(0)
+        return range(max(len(item) - self.passage_chars, 0) + 1)
 
 
 def find_contamination(
@@ -63,6 +75,7 @@ def find_contamination(
 
     The columns are ``doc_id``, ``contaminated``, ``n_passages`` (distinct ones found),
     ``fewest_edits`` (of any of them) and ``item_ids``. If items share a passage, all are named.
+    A shard covers as much of the benchmark as ``shard_passages`` passages laid end to end.
 
     Repeated rows and null ids give one result each, and no rows give none. A null or empty text is
     clean, and so is everything if the benchmark is empty. A null or empty item matches nothing, a
@@ -108,20 +121,32 @@ def _with_hits(
 
 
 def _shards(benchmark: DataFrame, overlap: Overlap, size: int) -> Iterator[list[Row]]:
-    """All passages with their ``item_id`` and a ``number``, at most ``size`` at a time."""
+    """All sections with their ``item_id`` and a ``number``, at most ``size`` at a time.
+
+    Each lists the ``starts`` of its passages. One that an item repeats is listed only once.
+    """
 
     @F.arrow_udf("array<string>")
-    def passages_of(items: pa.Array) -> pa.Array:
+    def sections_of(items: pa.Array) -> pa.Array:
         normal = map(Normaliser().text, each_bytes(items))
-        return pa.array(map(overlap.passages, normal), pa.list_(pa.string()))
+        return pa.array(map(overlap.sections, normal), pa.list_(pa.string()))
 
-    passages = benchmark.select(
-        F.col("item_id").cast("long"), F.explode(passages_of(whole_text())).alias("passage")
+    @F.arrow_udf("array<string>")
+    def passages_of(sections: pa.Array) -> pa.Array:
+        return pa.array(map(overlap.passages, sections.to_pylist()), pa.list_(pa.string()))
+
+    sections = benchmark.select(
+        F.col("item_id").cast("long"), F.explode(sections_of(whole_text())).alias("section")
+    )
+    listed = (
+        sections.select("*", F.posexplode(passages_of("section")).alias("start", "passage"))
+        .groupBy("item_id", "passage")
+        .agg(F.min(F.struct("section", "start")).alias("first"))
+        .groupBy("item_id", "first.section")
+        .agg(F.collect_list("first.start").alias("starts"))
     )
     with Scratch() as scratch:
-        table = scratch.store(
-            passages.distinct().withColumn("number", F.monotonically_increasing_id())
-        )
+        table = scratch.store(listed.withColumn("number", F.monotonically_increasing_id()))
         last = -1
         while shard := table.where(F.col("number") > last).orderBy("number").take(size):
             yield shard
@@ -129,18 +154,27 @@ def _shards(benchmark: DataFrame, overlap: Overlap, size: int) -> Iterator[list[
 
 
 def _hits(shard: Sequence[Row], overlap: Overlap) -> Column:
-    passages = [row.passage for row in shard]
+    sections = [row.section for row in shard]
     names = [(row.item_id, row.number) for row in shard]
+    start_bits = [sum(1 << start for start in row.starts) for row in shard]
+
+    def named(found: dict[int, int], bounds: list[int]) -> Iterator[tuple]:
+        for passage, edits in found.items():
+            section = bisect_right(bounds, passage) - 1
+            start = passage - bounds[section]
+            if start_bits[section] >> start & 1:
+                yield *names[section], start, edits
 
-    @F.arrow_udf("array<struct<item_id: long, number: long, edits: int>>")
+    @F.arrow_udf("array<struct<item_id: long, number: long, start: int, edits: int>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = QGramIndex(passages, overlap.q, overlap.error_rate)
+        index = QGramIndex(sections, overlap.q, overlap.error_rate, overlap.passage_chars)
+        bounds = index.passage_bounds.tolist()
         for texts in batches:
-            hits = [
-                [(*names[passage], edits) for passage, edits in found.items()]
+            hits = (
+                list(named(found, bounds))
                 for group in text_groups(texts)
                 for found in index.find(list(each_bytes(texts[group])))
-            ]
+            )
             yield pa.array(hits, _HITS)
 
     return search("text")

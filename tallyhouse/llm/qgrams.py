@@ -3,7 +3,8 @@
 If a pattern of m characters occurs with at most k edits, at least m + 1 - q (k + 1) of its q-grams
 are intact, and they lie on k + 1 neighbouring diagonals (Jokinen and Ukkonen, 1991; the banded
 filter follows Rasmussen, Stoye and Myers, 2006). So only bands of diagonals with that many shared
-q-grams need to be aligned, and no occurrence is lost.
+q-grams need to be aligned, and no occurrence is lost. To find every window of a longer pattern, the
+pattern is indexed once, and the bound is applied to a window that slides along each band.
 """
 
 import sys
@@ -11,7 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 
-from tallyhouse.llm.arrays import groups, owners, ranges, run_starts
+from tallyhouse.llm.arrays import bounds_of, groups, owners, ranges, run_starts
 
 _SPACE = ord(" ")
 _PADDING = 0
@@ -45,12 +46,21 @@ class Normaliser:
 
 
 class QGramIndex:
-    """Patterns in normal form, each to be found with at most ``error_rate`` edits per character."""
+    """Patterns in normal form, whose passages may have ``error_rate`` edits per character.
 
-    def __init__(self, patterns: Sequence[str], q: int, error_rate: float):
+    A *passage* is any ``window`` characters of a pattern, or all of it if it is shorter or there is
+    no window. Passages are numbered by pattern and then by start.
+    """
+
+    def __init__(
+        self, patterns: Sequence[str], q: int, error_rate: float, window: int | None = None
+    ):
         self._q, self._normaliser = q, Normaliser()
-        self._lengths = np.array([len(pattern) for pattern in patterns], np.int64)
-        self._longest = self._lengths.max(initial=q)
+        whole = np.array([len(pattern) for pattern in patterns], np.int64)
+        self._longest = whole.max(initial=q)
+        self._lengths = np.minimum(whole, window or self._longest)
+        self._passage_counts = whole - self._lengths + 1
+        self.passage_bounds = bounds_of(self._passage_counts)
         self._budgets = edit_budget(self._lengths, error_rate)
         self._needed = intact_qgrams(self._lengths, q, error_rate)
         # A band is two neighbouring strips of this many diagonals, so bands overlap by half.
@@ -58,7 +68,7 @@ class QGramIndex:
         symbols = _code_points("".join(pattern.ljust(self._longest) for pattern in patterns))
         self._patterns = symbols.reshape(-1, self._longest)
 
-        counts = self._lengths - q + 1
+        counts = whole - q + 1
         owner, offset = owners(counts), ranges(0, counts)
         grams = _gram_hashes(symbols, q)[owner * self._longest + offset]
         order = np.argsort(grams)
@@ -69,31 +79,54 @@ class QGramIndex:
         self._slot_sizes, self._slot_ends = sizes.astype(np.int32), np.cumsum(sizes, dtype=np.int32)
 
     def find(self, texts: Sequence[bytes]) -> list[dict[int, int]]:
-        """For each text: the numbers of the patterns in it, with the fewest edits that it takes."""
+        """For each text: the numbers of the passages in it, with the fewest edits that it takes."""
         padding = 3 * self._strip
         symbols = self._normaliser.joined(texts, padding)
         text_starts = np.flatnonzero(symbols == _PADDING)[padding - 1 :: padding] + 1
         found: list[dict[int, int]] = [{} for _ in texts]
-        for patterns, diagonals in self._promising_bands(symbols):
-            edits, ends = self._align(symbols, patterns, diagonals)
-            matches = np.column_stack([np.searchsorted(text_starts, ends) - 1, patterns, edits])
-            for text, pattern, cost in matches[edits <= self._budgets[patterns]].tolist():
-                found[text][pattern] = min(cost, found[text].get(pattern, cost))
+        for patterns, starts, diagonals in self._promising_passages(symbols):
+            edits, ends = self._align(symbols, patterns, starts, diagonals)
+            passages = self.passage_bounds[patterns] + starts
+            matches = np.column_stack([np.searchsorted(text_starts, ends) - 1, passages, edits])
+            for text, passage, cost in matches[edits <= self._budgets[patterns]].tolist():
+                found[text][passage] = min(cost, found[text].get(passage, cost))
         return found
 
-    def _promising_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pattern and the first diagonal of each band that meets the bound, some at a time."""
+    def _promising_passages(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The pattern, start and first diagonal of each passage that meets the bound in a band."""
+        for patterns, diagonals, shared in self._promising_bands(symbols):
+            before = np.pad(shared.cumsum(axis=1), ((0, 0), (1, 0)))
+            counts = self._passage_counts[patterns]
+            bands, starts = owners(counts), ranges(0, counts)
+            ends = starts + self._lengths[patterns[bands]] - self._q + 1
+            intact = before[bands, ends] - before[bands, starts]
+            passing = np.flatnonzero(intact >= self._needed[patterns[bands]])
+            for at in range(0, len(passing), _BANDS_AT_ONCE):
+                some = passing[at : at + _BANDS_AT_ONCE]
+                yield patterns[bands[some]], starts[some], diagonals[bands[some]]
+
+    def _promising_bands(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The bands that meet the bound as a whole, some at a time.
+
+        Each has a pattern, a first diagonal, and a flag for each q-gram of the pattern that it has.
+        """
         strips_per_pattern = (len(symbols) + self._longest) // self._strip + 2
         for entries, places in self._shared_qgrams(symbols):
-            strip_of_hit = (places - self._offset[entries] + self._longest) // self._strip
-            keys, hits = np.unique(
-                self._owner[entries] * strips_per_pattern + strip_of_hit, return_counts=True
-            )
+            offsets = self._offset[entries]
+            strip_of_hit = (places - offsets + self._longest) // self._strip
+            key_of_hit = self._owner[entries] * strips_per_pattern + strip_of_hit
+            ordered = np.sort(key_of_hit * self._longest + offsets)
+            firsts = np.flatnonzero(run_starts(ordered // self._longest))
+            keys, hits = ordered[firsts] // self._longest, np.diff(firsts, append=len(ordered))
             hits[:-1] += hits[1:] * (np.diff(keys) == 1)
-            passing = keys[hits >= self._needed[keys // strips_per_pattern]]
+            passing = np.flatnonzero(hits >= self._needed[keys // strips_per_pattern])
             for at in range(0, len(passing), _BANDS_AT_ONCE):
-                patterns, strips = np.divmod(passing[at : at + _BANDS_AT_ONCE], strips_per_pattern)
-                yield patterns, strips * self._strip - self._longest
+                some = passing[at : at + _BANDS_AT_ONCE]
+                patterns, strips = np.divmod(keys[some], strips_per_pattern)
+                shared = np.zeros((len(some), self._longest), bool)
+                in_bands = ordered[ranges(firsts[some], hits[some])]
+                shared[owners(hits[some]), in_bands % self._longest] = True
+                yield patterns, strips * self._strip - self._longest, shared
 
     def _shared_qgrams(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Index entries and the places that have their q-gram. No occurrence is split up."""
@@ -111,17 +144,18 @@ class QGramIndex:
             yield entries[shared], places[shared]
 
     def _align(
-        self, symbols: np.ndarray, patterns: np.ndarray, diagonals: np.ndarray
+        self, symbols: np.ndarray, patterns: np.ndarray, starts: np.ndarray, diagonals: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The least edit distance of each pattern to the text in its band, and where that ends.
+        """The least edit distance of each passage to the text in its band, and where that ends.
 
         An occurrence may stray below its lowest intact q-gram, so the strip before is included.
         """
         width, lengths = 3 * self._strip, self._lengths[patterns]
-        columns, first = np.arange(width, dtype=np.int32), diagonals - self._strip
-        text = symbols.take(first[:, None] + np.arange(self._longest + width), mode="clip")
+        columns, first = np.arange(width, dtype=np.int32), diagonals + starts - self._strip
+        rows = np.arange(lengths.max())
+        text = symbols.take(first[:, None] + np.arange(len(rows) + width), mode="clip")
         costs = np.zeros((len(patterns), width), np.int32)
-        for row, wanted in enumerate(self._patterns[patterns].T):
+        for row, wanted in enumerate(self._patterns[patterns[:, None], starts[:, None] + rows].T):
             best = costs + (text[:, row : row + width] != wanted[:, None])
             np.minimum(best[:, :-1], costs[:, 1:] + 1, out=best[:, :-1])
             best = np.minimum.accumulate(best - columns, axis=1) + columns

@@ -85,6 +85,36 @@ def test_whole_partial_and_edited_leaks_among_odd_rows(spark, shard_passages):
     assert (counts[1], counts[4], counts[9]) == ((whole, 0), (1, 5), (0, None))
 
 
+@pytest.mark.parametrize("length", [100, 64])
+def test_a_quotation_is_found_at_every_offset(spark, length):
+    item = "".join(Random(0).choices("abcdefghijklmnop", k=330))
+    quotes = [item[start : start + length] for start in range(len(item) - length + 1)]
+    # Made-up damage, which uses up the budget of edits.
+    marred = ["".join("x" if at % 10 == 5 else c for at, c in enumerate(one)) for one in quotes]
+    docs = documents(spark, list(enumerate(quotes + marred)))
+    options = benchmark_of(spark, [(1, item)]), Overlap(passage_chars=length)
+    edits = [row.fewest_edits for row in find_contamination(docs, *options).collect()]
+    assert edits == [0] * len(quotes) + [length // 10] * len(quotes)
+    assert drop_contaminated(docs, *options).isEmpty()
+
+
+def test_the_sliding_filter_equals_a_full_alignment_of_every_window():
+    random = Random(2)
+    patterns = ["".join(random.choices("abcd", k=length)) for length in (70, 33, 55)]
+    passages = [each for one in patterns for each in Overlap(passage_chars=40).passages(one)]
+    texts = [damaged(one[edits:], edits, random) for one in patterns for edits in range(10)]
+    costs = [[fewest_edits(passage, text) for passage in passages] for text in texts]
+    assert qgrams.QGramIndex(patterns, 4, 0.1, 40).find([text.encode() for text in texts]) == [
+        {at: cost for at, cost in enumerate(row) if cost <= len(passages[at]) // 10}
+        for row in costs
+    ]
+
+
+def test_a_passage_that_an_item_repeats_counts_once(spark):
+    rows = [(1, "ab" * 200)]
+    assert find_contamination(documents(spark, rows), benchmark_of(spark, rows)).first()[2] == 2
+
+
 def test_clean_rows_stay_whole_and_are_not_shuffled(spark):
     docs = documents(spark, ROWS)
     clean = drop_contaminated(docs, benchmark_of(spark, ITEMS))
