@@ -1,12 +1,17 @@
 """Removing paragraphs that repeat, exactly or nearly, and passages that repeat inside others.
 
-A *passage* is a paragraph (a line) or a window of words. Paragraphs are matched by MinHash banding.
-That cannot see a quotation in the middle of an otherwise different paragraph, so windows are
-chosen by winnowing (Schleimer, Wilkerson and Aiken, 2003) and matched exactly. Equal and similar
-passages form clusters, and the first passage of each cluster stays.
+A *passage* is a paragraph (a line) or a window of words. Equal and similar passages form clusters,
+and the first passage of each cluster stays. Paragraphs are matched by MinHash banding.
+
+That cannot see a quotation in the middle of an otherwise different paragraph, so the window at
+every word is matched exactly as well. Few of them have to be shuffled for that. The *seed* of a
+window is its least hash of a few words, as in winnowing (Schleimer, Wilkerson and Aiken, 2003), and
+a *piece* is a run of windows around one seed. Equal windows have equal seeds, so a piece with a
+unique seed repeats nothing. Later copies of a piece go whole, and only different pieces with the
+same seed are compared window by window.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +27,9 @@ from tallyhouse.llm.steps import clusters, stored_steps
 from tallyhouse.operators.joins import lookup_join, sized_join
 from tallyhouse.sources.scratch import Scratch, materialize
 
-_PASSAGE_SCHEMA = "doc_id long, variant long, start int, end int, digest long, buckets array<long>"
+_PLACED_DIGEST = "doc_id long, variant long, start int, end int, digest long"
+_PASSAGE_SCHEMA = f"{_PLACED_DIGEST}, buckets array<long>, seed long"
+_WINDOW_SCHEMA = f"piece long, piece_start int, copied boolean, {_PLACED_DIGEST}"
 
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -33,10 +40,18 @@ _WEIGHT_BYTES = 1024
 
 @dataclass(frozen=True)
 class PassageSizes:
-    """A passage has ``min_words`` or more. A repeat of ``sure_words`` is found anywhere."""
+    """A passage has ``min_words`` or more.
+
+    An exact repeat of ``sure_words``, by default as many, is removed whole wherever it stands.
+    """
 
     min_words: int = 30
-    sure_words: int = 50
+    sure_words: int | None = None
+
+    @property
+    def window_words(self) -> int:
+        """The length of the windows that are matched exactly."""
+        return self.min_words if self.sure_words is None else self.sure_words
 
 
 def remove_repeated_passages(
@@ -55,37 +70,39 @@ def remove_repeated_passages(
     compares about ``block_weight`` paragraphs with as many others at a time; a larger bucket is
     split, up to ``max_splits`` times. Neither loses a link.
 
-    Every row gives ``doc_id``, ``n_bytes``, ``n_shared`` (its passages that also occur elsewhere,
-    kept or not), ``keeper_ids`` (the documents in which these stay, its own id included),
-    ``removed`` (spans of bytes) and ``text`` (the rest). A null text is empty, and a null id is
-    never listed. Rows with the same id and text are one document, and each gets its result; among
-    different texts with the same id, a hash breaks the tie. No rows give none. Other columns are
-    ignored. A task needs some 50 bytes per byte of its longest text.
+    Every row gives ``doc_id``, ``n_bytes``, ``n_shared`` (its paragraphs and longest runs of
+    windows that also occur elsewhere, kept or not), ``keeper_ids`` (the documents in which these
+    stay, its own id included), ``removed`` (spans of bytes) and ``text`` (the rest). A null text is
+    empty, and a null id is never listed. Rows with the same id and text are one document, and each
+    gets its result; among different texts with the same id, a hash breaks the tie. No rows give
+    none. Other columns are ignored. A task needs some 50 bytes per byte of its longest text.
     """
-    if not 0 < similarity.shingle_words <= sizes.min_words <= sizes.sure_words:
+    if not 0 < similarity.shingle_words <= sizes.min_words <= sizes.window_words:
         raise ValueError("a shingle must fit into a passage, and a passage into a sure repeat")
     texts, banding = keyed_bytes(docs), Banding.tuned(similarity.threshold, recall)
     with stored_steps(docs.sparkSession) as scratch:
         passages = scratch.store(_passages(texts, sizes, similarity.shingle_words, banding))
-        distinct = scratch.store(
-            passages.groupBy("digest")
-            .agg(
-                F.min(_place()).alias("first"),
-                F.max(_place()).alias("last"),
-                F.first("buckets", ignorenulls=True).alias("buckets"),
-            )
-            .where("first != last OR buckets IS NOT NULL")
-        )
+        paragraphs = passages.where("seed IS NULL").drop("seed")
+        pieces = passages.where("seed IS NOT NULL").drop("buckets")
+        distinct = scratch.store(_distinct(paragraphs, F.first("buckets").alias("buckets")))
         linked = _paragraph_clusters(texts, distinct, similarity, block_weight, max_splits)
         keepers = _keepers(distinct.drop("buckets"), linked, scratch)
-        later = F.when(_place() != F.col("keeper"), F.struct("start", "end"))
+        in_paragraphs = lookup_join(paragraphs.drop("buckets"), keepers, ["digest"]).select(
+            *ROW_KEY,
+            _span().alias("paragraph"),
+            F.when(_place() != F.col("keeper"), F.array(_span())).alias("later"),
+            F.array("keeper.doc_id").alias("keeper_ids"),
+        )
+        in_pieces = _repeats_in_pieces(texts, pieces, sizes.window_words, scratch)
+        shared = F.concat(F.collect_set("paragraph"), merged_spans(_gathered("shared")))
+        keeper_ids = F.array_compact(F.array_distinct(_gathered("keeper_ids")))
         verdicts = materialize(
-            lookup_join(passages.drop("buckets"), keepers, ["digest"])
+            in_paragraphs.unionByName(in_pieces, allowMissingColumns=True)
             .groupBy(*ROW_KEY)
             .agg(
-                F.size(F.collect_set(F.struct("start", "end"))).alias("n_shared"),
-                F.sort_array(F.collect_set("keeper.doc_id")).alias("keeper_ids"),
-                merged_spans(F.collect_set(later)).alias("removed"),
+                F.size(F.array_distinct(shared.cast("array<string>"))).alias("n_shared"),
+                F.sort_array(keeper_ids).alias("keeper_ids"),
+                merged_spans(_gathered("later")).alias("removed"),
             )
         )
     removed = F.coalesce("removed", F.array())
@@ -103,6 +120,84 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), *ROW_KEY, "start", "end")
 
 
+def _span() -> Column:
+    return F.struct("start", "end")
+
+
+def _gathered(name: str) -> Column:
+    """Aggregate: the elements of a column of arrays."""
+    return F.flatten(F.collect_list(name))
+
+
+def _distinct(passages: DataFrame, *figures: Column) -> DataFrame:
+    """The ``first`` and ``last`` place of each ``digest``, and further ``figures``."""
+    return passages.groupBy("digest").agg(
+        F.min(_place()).alias("first"), F.max(_place()).alias("last"), *figures
+    )
+
+
+def _repeats_in_pieces(
+    texts: DataFrame, pieces: DataFrame, width: int, scratch: Scratch
+) -> DataFrame:
+    """Per piece: the spans of its ``shared`` windows, the ``later`` ones, and ``keeper_ids``."""
+    seeds = pieces.groupBy("seed").agg(
+        F.count("*").alias("copies"), F.expr("min(digest) != max(digest) AS contested")
+    )
+    common = scratch.store(seeds.where("copies > 1").drop("copies"))
+    seeded = scratch.store(lookup_join(pieces, common, ["seed"]).drop("seed"))
+    firsts = scratch.store(
+        _distinct(seeded, F.max("contested").alias("contested")).selectExpr(
+            "first.*", "digest", "contested", "first != last AS copied"
+        )
+    )
+    only_copied = firsts.where("copied AND NOT contested").select(
+        "digest",
+        F.struct(*ROW_KEY, "start").alias("first"),
+        F.array(_span()).alias("shared"),
+        F.array("doc_id").alias("keeper_ids"),
+    )
+    compared = _by_windows(texts, firsts.where("contested"), width, scratch)
+    judged = scratch.store(compared.unionByName(only_copied, allowMissingColumns=True))
+    is_copy = F.struct(*ROW_KEY, "start") != F.col("first")
+    later = F.when(is_copy, F.array(_span())).otherwise(F.col("later")).alias("later")
+    return lookup_join(seeded, judged, ["digest"]).select(*ROW_KEY, "shared", later, "keeper_ids")
+
+
+def _by_windows(texts: DataFrame, pieces: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """What distinct ``pieces`` repeat in their ``first`` place, from all of their windows."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        words = _Words(batch["content"], batch["piece_start"].to_numpy())
+        labels = batch.select(["piece", "piece_start", "copied", *ROW_KEY])
+        yield words.placed(labels, words.window_starts(width), width)
+
+    spans = pieces.groupBy(*ROW_KEY).agg(
+        F.collect_list(F.struct("start", "end", "digest", "copied")).alias("spans")
+    )
+    contents = (
+        sized_join(texts, scratch.store(spans), ROW_KEY)
+        .select(*ROW_KEY, F.inline(with_contents(F.col("data"), F.col("spans"))))
+        .withColumnsRenamed({"digest": "piece", "start": "piece_start"})
+    )
+    windows = scratch.store(_in_groups(contents, "content", cut, _WINDOW_SCHEMA))
+    keepers = scratch.store(
+        _distinct(windows, F.max("copied").alias("copied"))
+        .where("first != last OR copied")
+        .selectExpr("digest", "first AS keeper")
+    )
+    first = F.struct(*ROW_KEY, F.col("piece_start").alias("start")).alias("first")
+    later = F.when(_place() != F.col("keeper"), _span())
+    return (
+        lookup_join(windows, keepers, ["digest"])
+        .groupBy(F.col("piece").alias("digest"), first)
+        .agg(
+            merged_spans(F.collect_list(_span())).alias("shared"),
+            merged_spans(F.collect_list(later)).alias("later"),
+            F.sort_array(F.collect_set("keeper.doc_id")).alias("keeper_ids"),
+        )
+    )
+
+
 def _paragraph_clusters(
     texts: DataFrame,
     distinct: DataFrame,
@@ -146,42 +241,81 @@ def _keepers(distinct: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFr
 def _passages(
     texts: DataFrame, sizes: PassageSizes, shingle_words: int, banding: Banding
 ) -> DataFrame:
-    """The span and ``digest`` of every passage, and the ``buckets`` of every paragraph."""
+    """The span and ``digest`` of paragraphs, with ``buckets``, and of pieces, with a ``seed``."""
 
     def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        data, bounds = arrays.flat_bytes(batch["data"])
-        starts, ends = _word_spans(data, bounds)
-        rows = np.searchsorted(bounds, starts, "right") - 1
-        words = arrays.RollingHash(arrays.RollingHash(_LOWER_CASE[data]).between(starts, ends))
-
-        def passages(firsts: np.ndarray, counts: np.ndarray, buckets: pa.Array) -> pa.RecordBatch:
-            offsets = bounds[rows[firsts]]
-            return arrays.with_columns(
-                batch.select(ROW_KEY).take(rows[firsts]),
-                start=pa.array(starts[firsts] - offsets, pa.int32()),
-                end=pa.array(ends[firsts + counts - 1] - offsets, pa.int32()),
-                digest=pa.array(words.between(firsts, firsts + counts).view(np.int64)),
-                buckets=buckets.cast(pa.list_(pa.int64())),
-            )
+        words, keys = _Words(batch["data"]), batch.select(ROW_KEY)
+        bucket_list = pa.list_(pa.int64())
 
-        lines = np.searchsorted(np.flatnonzero(data == ord("\n")), starts)
-        firsts = np.flatnonzero(arrays.run_starts(rows, lines))
-        counts = np.diff(firsts, append=len(rows))
+        firsts = np.flatnonzero(arrays.run_starts(words.rows, words.lines()))
+        counts = np.diff(firsts, append=len(words.rows))
         firsts, counts = firsts[counts >= sizes.min_words], counts[counts >= sizes.min_words]
         shingle_counts = counts - shingle_words + 1
-        shingles = words.windows(shingle_words)[arrays.ranges(firsts, shingle_counts)]
+        shingles = words.hashes.windows(shingle_words)[arrays.ranges(firsts, shingle_counts)]
         buckets = banding.buckets(shingles, shingle_counts).ravel()
-        yield passages(firsts, counts, pa.FixedSizeListArray.from_arrays(buckets, banding.bands))
+        yield arrays.with_columns(
+            words.placed(keys, firsts, counts),
+            buckets=pa.FixedSizeListArray.from_arrays(buckets, banding.bands).cast(bucket_list),
+            seed=pa.nulls(len(firsts), pa.int64()),
+        )
+
+        firsts, counts, seeds = _pieces(words, sizes.window_words)
+        yield arrays.with_columns(
+            words.placed(keys, firsts, counts),
+            buckets=pa.nulls(len(firsts), bucket_list),
+            seed=pa.array(seeds.view(np.int64)),
+        )
+
+    return _in_groups(texts, "data", cut, _PASSAGE_SCHEMA)
 
-        firsts = _winnowed(words.windows(sizes.min_words), rows, sizes)
-        yield passages(firsts, np.full(len(firsts), sizes.min_words), pa.nulls(len(firsts)))
+
+def _in_groups(
+    rows: DataFrame,
+    column: str,
+    cut: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Apply ``cut`` to groups of rows that have a bounded amount of text in ``column``."""
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in arrays.text_groups(batch["data"]):
+            for group in arrays.text_groups(batch[column]):
                 yield from cut(batch[group])
 
-    return texts.mapInArrow(cut_all, _PASSAGE_SCHEMA)
+    return rows.mapInArrow(cut_all, schema)
+
+
+class _Words:
+    """The words of some texts end to end. Each text begins at its offset in a document."""
+
+    def __init__(self, texts: pa.Array, offsets: np.ndarray | int = 0):
+        self._data, bounds = arrays.flat_bytes(texts)
+        self._starts, self._ends = _word_spans(self._data, bounds)
+        self._origins = bounds[:-1] - offsets
+        self.rows = np.searchsorted(bounds, self._starts, "right") - 1
+        letters = arrays.RollingHash(_LOWER_CASE[self._data])
+        self.hashes = arrays.RollingHash(letters.between(self._starts, self._ends))
+
+    def lines(self) -> np.ndarray:
+        """How many line ends come before each word."""
+        return np.searchsorted(np.flatnonzero(self._data == ord("\n")), self._starts)
+
+    def window_starts(self, width: int) -> np.ndarray:
+        """The words from which their text has ``width`` words left."""
+        last_rows = self.rows[width - 1 :]
+        return np.flatnonzero(self.rows[: len(last_rows)] == last_rows)
+
+    def placed(
+        self, labels: pa.RecordBatch, firsts: np.ndarray, counts: np.ndarray | int
+    ) -> pa.RecordBatch:
+        """For runs of words: the ``labels`` of their texts, their spans and their ``digest``."""
+        rows = self.rows[firsts]
+        return arrays.with_columns(
+            labels.take(rows),
+            start=pa.array(self._starts[firsts] - self._origins[rows], pa.int32()),
+            end=pa.array(self._ends[firsts + counts - 1] - self._origins[rows], pa.int32()),
+            digest=pa.array(self.hashes.between(firsts, firsts + counts).view(np.int64)),
+        )
 
 
 def _word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,10 +326,15 @@ def _word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
 
 
-def _winnowed(hashes: np.ndarray, rows: np.ndarray, sizes: PassageSizes) -> np.ndarray:
-    """The first words of the windows that have the least hash in some ``sure_words`` of a row."""
-    choices = sizes.sure_words - sizes.min_words + 1
-    least = arrays.sliding(np.minimum, hashes, choices)
-    least = least * (rows[: len(least)] == rows[sizes.sure_words - 1 :])
-    greatest = arrays.sliding(np.maximum, np.pad(least, choices - 1), choices)
-    return np.flatnonzero(hashes == greatest[: len(hashes)])
+def _pieces(words: _Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the count of words and the seed of each piece. Every window is in one.
+
+    Of equal seeds the leftmost counts, so the windows of a piece differ even in periodic text.
+    """
+    seed_words, windows = max(width // 3, 1), words.window_starts(width)
+    hashes = words.hashes.windows(seed_words)
+    seeds = arrays.sliding(np.minimum, hashes, width - seed_words + 1)[windows]
+    opens = arrays.run_starts(words.rows[windows], seeds)
+    opens[1:] |= (hashes[windows] == seeds)[:-1]
+    firsts = np.flatnonzero(opens)
+    return windows[firsts], np.diff(firsts, append=len(seeds)) + width - 1, seeds[firsts]
