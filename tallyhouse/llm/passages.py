@@ -1,7 +1,8 @@
 """Removing paragraphs that repeat, exactly or nearly, and passages that repeat inside others.
 
-A *passage* is a paragraph (a line) or a window of words. Equal and similar passages form clusters,
-and the first passage of each cluster stays. Paragraphs are matched by MinHash banding.
+A *passage* is a paragraph (a long line, or short ones joined) or a window of words. Equal and
+similar passages form clusters, and the first passage of each cluster stays. Paragraphs are matched
+by MinHash banding.
 
 That cannot see a quotation in the middle of an otherwise different paragraph, so the window at
 every word is matched exactly as well. Few of them have to be shuffled for that. The *seed* of a
@@ -23,6 +24,7 @@ from tallyhouse.llm import arrays
 from tallyhouse.llm.documents import ROW_KEY, keyed_bytes
 from tallyhouse.llm.expressions import merged_spans, with_contents, without_spans
 from tallyhouse.llm.minhash import Banding, Similarity, Verifier, collisions
+from tallyhouse.llm.paragraphs import paragraph_spans
 from tallyhouse.llm.steps import clusters, stored_steps
 from tallyhouse.operators.joins import lookup_join, sized_join
 from tallyhouse.sources.scratch import Scratch, materialize
@@ -81,7 +83,7 @@ def remove_repeated_passages(
         raise ValueError("a shingle must fit into a passage, and a passage into a sure repeat")
     texts, banding = keyed_bytes(docs), Banding.tuned(similarity.threshold, recall)
     with stored_steps(docs.sparkSession) as scratch:
-        passages = scratch.store(_passages(texts, sizes, similarity.shingle_words, banding))
+        passages = scratch.store(_passages(texts, sizes, similarity, banding))
         paragraphs = passages.where("seed IS NULL").drop("seed")
         pieces = passages.where("seed IS NOT NULL").drop("buckets")
         distinct = scratch.store(_distinct(paragraphs, F.first("buckets").alias("buckets")))
@@ -90,7 +92,7 @@ def remove_repeated_passages(
         in_paragraphs = lookup_join(paragraphs.drop("buckets"), keepers, ["digest"]).select(
             *ROW_KEY,
             _span().alias("paragraph"),
-            F.when(_place() != F.col("keeper"), F.array(_span())).alias("later"),
+            F.when(_is_clear_of(_place(), F.col("keeper")), F.array(_span())).alias("later"),
             F.array("keeper.doc_id").alias("keeper_ids"),
         )
         in_pieces = _repeats_in_pieces(texts, pieces, sizes.window_words, scratch)
@@ -120,6 +122,14 @@ def _place() -> Column:
     return F.struct(F.isnull("doc_id").alias("nameless"), *ROW_KEY, "start", "end")
 
 
+def _is_clear_of(place: Column, keeper: Column) -> Column:
+    """Whether a place lies wholly after its keeper. Paragraphs that overlap are no repeats."""
+    same_text = F.struct(*(place[key].alias(key) for key in ROW_KEY)) == F.struct(
+        *(keeper[key].alias(key) for key in ROW_KEY)
+    )
+    return ~same_text | (place["start"] >= keeper["end"])
+
+
 def _span() -> Column:
     return F.struct("start", "end")
 
@@ -232,14 +242,17 @@ def _keepers(distinct: DataFrame, linked: DataFrame, scratch: Scratch) -> DataFr
     shared = scratch.store(
         sized_join(distinct, linked, ["digest"], "left")
         .where("first != last OR cluster IS NOT NULL")
-        .selectExpr("digest", "first", "coalesce(cluster, digest) AS cluster")
+        .selectExpr("digest", "first", "last", "coalesce(cluster, digest) AS cluster")
     )
-    firsts = shared.groupBy("cluster").agg(F.min("first").alias("keeper"))
+    ends = shared.groupBy("cluster").agg(
+        F.min("first").alias("keeper"), F.max("last").alias("last")
+    )
+    firsts = ends.where(_is_clear_of(F.col("last"), F.col("keeper"))).drop("last")
     return scratch.store(lookup_join(shared, firsts, ["cluster"]).select("digest", "keeper"))
 
 
 def _passages(
-    texts: DataFrame, sizes: PassageSizes, shingle_words: int, banding: Banding
+    texts: DataFrame, sizes: PassageSizes, similarity: Similarity, banding: Banding
 ) -> DataFrame:
     """The span and ``digest`` of paragraphs, with ``buckets``, and of pieces, with a ``seed``."""
 
@@ -247,11 +260,12 @@ def _passages(
         words, keys = _Words(batch["data"]), batch.select(ROW_KEY)
         bucket_list = pa.list_(pa.int64())
 
-        firsts = np.flatnonzero(arrays.run_starts(words.rows, words.lines()))
-        counts = np.diff(firsts, append=len(words.rows))
-        firsts, counts = firsts[counts >= sizes.min_words], counts[counts >= sizes.min_words]
-        shingle_counts = counts - shingle_words + 1
-        shingles = words.hashes.windows(shingle_words)[arrays.ranges(firsts, shingle_counts)]
+        shingles = words.hashes.windows(similarity.shingle_words)
+        firsts, counts = paragraph_spans(
+            words.rows, words.lines(), shingles, sizes.min_words, similarity
+        )
+        shingle_counts = counts - similarity.shingle_words + 1
+        shingles = shingles[arrays.ranges(firsts, shingle_counts)]
         buckets = banding.buckets(shingles, shingle_counts).ravel()
         yield arrays.with_columns(
             words.placed(keys, firsts, counts),
