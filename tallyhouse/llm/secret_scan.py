@@ -18,12 +18,28 @@ from tallyhouse.llm.expressions import let, located_matches
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """A run of ``alphabet`` looks random if some ``window`` in it has ``min_bits`` per symbol."""
+    """A run of ``alphabet`` looks random if some ``window`` in it has ``min_bits`` per symbol.
+
+    A shorter run of at least ``shortest`` symbols is measured whole, against a lower threshold.
+    """
 
     name: str
     alphabet: str
     window: int
     min_bits: float
+    shortest: int = 16
+
+    def threshold(self, length: int) -> float:
+        """``min_bits``, less what a random run of this length falls short of a random window."""
+        return self.min_bits - (self._random_bits(self.window) - self._random_bits(length))
+
+    def _random_bits(self, length: int) -> float:
+        """The mean entropy of a random run, in which the count of each symbol is binomial."""
+        share, bits = 1 / len(self.alphabet), 0.0
+        for count in range(1, length + 1):
+            chance = math.comb(length, count) * share**count * (1 - share) ** (length - count)
+            bits += chance * count / length * math.log2(length / count)
+        return bits / share
 
 
 # Each threshold lies about two and a half standard deviations below the entropy of a random window.
@@ -89,7 +105,8 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 
     With counts c in a window of w symbols, the entropy is log w - sum(c log c) / w. A step of
     the window changes two counts, and the sum is corrected for just these. Since each step copies
-    the counts, they are packed into a few numbers, as their digits in base w + 1.
+    the counts, they are packed into a few numbers, as their digits in base w + 1. A run that is
+    shorter than the window is measured whole.
     """
     width = characters.window
     terms = [round(count * math.log2(count or 1) * _PARTS_PER_BIT) for count in range(width + 1)]
@@ -125,8 +142,10 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
         )
 
     def bits(window: Column) -> Column:
-        least = F.least(window["least"], window["total"])
-        return F.round(math.log2(width) - least / (width * _PARTS_PER_BIT), 6)
+        length = F.least(F.length(run), F.lit(width))
+        of_zeros = F.lit(terms).cast("array<long>")[width - length]
+        least = F.least(window["least"], window["total"]) - of_zeros
+        return F.round(F.log2(length) - least / (length.cast("long") * _PARTS_PER_BIT), 6)
 
     symbols = F.transform(F.split(run, ""), lambda one: F.instr(F.lit(characters.alphabet), one))
     only_zeros = F.lit([width] + [0] * places[-1][0]).cast("array<long>")
@@ -148,12 +167,19 @@ def _base_matches(text: Column, kind: str) -> Column:
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
-    runs = located_matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}")
+    shortest = min(characters.shortest, characters.window)
+    thresholds = F.lit([characters.threshold(n) for n in range(shortest, characters.window + 1)])
+
+    def looks_random(run: Column) -> Column:
+        length = F.least(F.length(run["value"]), F.lit(characters.window))
+        return run["entropy"] >= thresholds[length - shortest]
+
+    runs = located_matches(text, f"[{re.escape(characters.alphabet)}]{{{shortest},}}")
     measured = F.transform(
         F.filter(runs, lambda run: ~run["value"].rlike(allowed)),
         lambda run: run.withField("entropy", peak_entropy(run["value"], characters)),
     )
-    return F.filter(measured, lambda run: run["entropy"] >= characters.min_bits)
+    return F.filter(measured, looks_random)
 
 
 def _ranked(spans: Column, rank: int, kind: str) -> Column:

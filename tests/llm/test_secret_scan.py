@@ -92,6 +92,26 @@ def test_random_strings_are_found_unless_the_allow_list_has_them(spark):
     assert all(row.secrets for row in scan_secrets(docs, allow_list=[]).collect()[4:])
 
 
+@pytest.mark.parametrize("characters", CHARACTER_CLASSES, ids=lambda each: each.name)
+def test_keys_shorter_than_the_window_are_measured_whole(spark, characters):
+    random = Random(2)
+    alphabet = characters.alphabet[:16] if characters.name == "hex" else characters.alphabet
+    # Made-up keys, each with a digit so that none passes for a word.
+    keys = [
+        "7" + "".join(random.choices(alphabet, k=length - 1))
+        for length in range(16, characters.window)
+        for _ in range(50)
+    ]
+    texts = [*keys, "a1" * 9, "A1B1" * 4, RANDOM_KEY[:15]]
+    docs = documents(spark, [(at, f"é {text}==") for at, text in enumerate(texts)])
+    rows = scan_secrets(docs, [characters]).collect()
+    found = {texts[row.doc_id]: row.secrets[0] for row in rows if row.secrets}
+    assert set(found) <= set(keys) and len(found) >= 0.95 * len(keys)
+    for key, span in found.items():
+        assert (span.start, span.end) == (2, 2 + len(key))
+        assert span.entropy == pytest.approx(entropy(key), abs=1e-6)
+
+
 def test_no_rows_give_none(spark):
     assert scan_secrets(documents(spark, [])).collect() == []
 
