@@ -4,14 +4,20 @@ Every window here runs over sums, one row per period, so its size follows the ca
 the number of records.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import growth_percent, rounded_sum
+from tallyhouse.functions.money import growth_percent, micros_sum, rounded_sum
 from tallyhouse.functions.periods import year_before, year_month
 from tallyhouse.schema import PERIOD, RETAIL, TOTAL, WAREHOUSE
 
 _GRAIN = "rolled_up_by"
+_AMOUNTS = (RETAIL, WAREHOUSE, TOTAL)
+
+# So many consecutive month numbers share one bit mask. Any other number falls into a further one.
+_MASK_MONTHS = 16
 
 
 def period_rollup(sales: DataFrame) -> DataFrame:
@@ -19,9 +25,37 @@ def period_rollup(sales: DataFrame) -> DataFrame:
 
     The reports here that are not per item or type take this in place of the sales.
     """
+    entries = period_entries(sales, [["year"], ["month"], PERIOD])
+    figures = _sales_figures(F.count("item_code"), F.sum("records"))
+    return entries.groupBy(*PERIOD, _GRAIN).agg(*figures)
+
+
+def period_entries(sales: DataFrame, grains: Sequence[Sequence[str]]) -> DataFrame:
+    """For each group of each grain: one row of amounts and ``records``, and one per ``item_code``.
+
+    A grain is the year, the month or both. An item's months are gathered as the bits of a number,
+    so tasks hold and shuffle a row per item and year, where a distinct count has one per month.
+    """
+    offset = f"coalesce(pmod(month, {_MASK_MONTHS}), 0)"
+    of_period = ["NULL", "month", "1", "1", *_AMOUNTS]
+    of_item = ["item_code", f"month - {offset}", f"shiftleft(1, {offset})", *["NULL"] * 4]
+    names = ", ".join(["item_code", "month", "months", "records", *_AMOUNTS])
+    merged = (
+        F.bit_or("months").alias("months"),
+        F.sum("records").alias("records"),
+        *(micros_sum(name).alias(name) for name in _AMOUNTS),
+    )
     grain = F.concat_ws(",", *(F.when(F.grouping(name) == 0, name) for name in PERIOD))
-    grains = sales.groupingSets([["year"], ["month"], PERIOD], *PERIOD)
-    return grains.agg(*_sales_figures(), grain.alias(_GRAIN))
+    return (
+        sales.selectExpr("year", f"stack(2, {', '.join(of_period + of_item)}) AS ({names})")
+        .groupBy("item_code", *PERIOD)
+        .agg(*merged)
+        .groupingSets([["item_code", *keys] for keys in grains], "item_code", *PERIOD)
+        .agg(*merged, grain.alias(_GRAIN))
+        .withColumn("bit", F.explode(F.lit(list(range(_MASK_MONTHS)))))
+        .where("if(month IS NULL, bit = 0, getbit(months, bit) = 1)")
+        .selectExpr(_GRAIN, "year", "month + bit AS month", "item_code", "records", *_AMOUNTS)
+    )
 
 
 def yearly_sales(sales: DataFrame) -> DataFrame:
@@ -106,14 +140,14 @@ def _sales_per(sales: DataFrame, *keys: str) -> DataFrame:
         # In one partition, the few rows of the calendar are ordered without a shuffle.
         rows = sales.where(F.col(_GRAIN) == ",".join(keys)).coalesce(1)
         return rows.drop(_GRAIN, *(name for name in PERIOD if name not in keys))
-    return sales.groupBy(*keys).agg(*_sales_figures())
+    return sales.groupBy(*keys).agg(*_sales_figures(F.count_distinct("item_code"), F.count("*")))
 
 
-def _sales_figures() -> list[Column]:
+def _sales_figures(items: Column, records: Column) -> list[Column]:
     return [
         rounded_sum(RETAIL).alias("total_retail_sales"),
         rounded_sum(WAREHOUSE).alias("total_warehouse_sales"),
         rounded_sum(TOTAL).alias("total_sales"),
-        F.count_distinct("item_code").alias("distinct_items_sold"),
-        F.count("*").alias("total_records"),
+        items.alias("distinct_items_sold"),
+        records.alias("total_records"),
     ]

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Event
+from uuid import uuid4
 
 import duckdb
 import pytest
@@ -81,6 +82,22 @@ def executed_plans(spark):
         plans.append(store.execution(number).get().physicalPlanDescription())
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """Yield a list that, after the block, has the rows that each stage run in it shuffled."""
+    context, group, counts = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, history = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(status.getJobInfo, status.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds if status.getStageInfo(stage)}
+    counts.extend(history.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def run_sql(statement, data_dir):
     """The columns with their Spark type names, and the rows, of a DuckDB statement."""
     with duckdb.connect() as connection:
