@@ -15,6 +15,10 @@ _SALT = "_salt"
 _SLOT_BYTES = 8
 _FITS_ITS_SLOT = (BooleanType, DatetimeType, NumericType)
 
+# A Bloom filter has a 64-bit word for every few keys. Past its greatest size it lets more rows by.
+_KEYS_PER_WORD = 4
+_MOST_WORDS = 2**20
+
 
 def looks_small(table: DataFrame) -> bool:
     """Whether the planner's estimate for ``table`` is within the session's broadcast threshold."""
@@ -76,6 +80,28 @@ def lookup_join(
     )
 
 
+def sparse_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A :func:`lookup_join` with a stored ``table`` that matches only a small part of ``rows``.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead, and
+    only the rows that pass it are shuffled. The others, where wanted, come from a second scan.
+    """
+    if fits_broadcast(table):
+        return _null_safe_join(rows, F.broadcast(table), keys, how)
+    words = min(table.count() // _KEYS_PER_WORD + 1, _MOST_WORDS)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"pmod({key_hash} >> 24, {words})")
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in range(0, 24, 6))
+    bloom = _with_key_types(table, rows, keys).groupBy(word.alias("_word"))
+    bloom = bloom.agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.expr(f"(~_bits & ({bits})) <=> 0")
+    joined = lookup_join(probed.where(passes).drop(*bloom.columns), table, keys, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(probed.where(~passes).drop(*bloom.columns), allowMissingColumns=True)
+
+
 def _broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.cleaning import clean_sales, incompleteness, is_complete
 from tallyhouse.operators.corrections import invalid_corrections, latest_per_key, valid_corrections
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import sparse_join
 from tallyhouse.plans.report_run import export_reports, mark_started
-from tallyhouse.schema import CLEAN_SALES_DDL, PERIOD, RECORD_KEY, SALES_SCHEMA, TOTAL
+from tallyhouse.reports.trends import period_entries
+from tallyhouse.schema import (
+    CLEAN_SALES_DDL,
+    CLEAN_SALES_DERIVED,
+    PERIOD,
+    RECORD_KEY,
+    SALES_SCHEMA,
+    TOTAL,
+)
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
 
@@ -32,9 +40,8 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str):
         refused = f"{ORIGIN_DDL}, {SALES_SCHEMA.toDDL()}, reason string"
-        self.rows = StoredTable(
-            spark, f"{folder}/ledger", f"{CLEAN_SALES_DDL}, {ORIGIN_DDL}", PERIOD
-        )
+        booked = f"{CLEAN_SALES_DDL}, {ORIGIN_DDL}"
+        self.rows = StoredTable(spark, f"{folder}/ledger", booked, PERIOD, CLEAN_SALES_DERIVED)
         self.quarantine = StoredTable(spark, f"{folder}/quarantine", refused)
         self.reconciliation = StoredTable(spark, f"{folder}/reconciliation", _RECONCILIATION_DDL)
         self.reports = f"{folder}/reports"
@@ -54,7 +61,7 @@ class Ledger:
             restated = winners.where("NOT is_deleted")
             posted = scratch.store(clean_sales(feed).distinct())
             addressed = winners.selectExpr(*RECORD_KEY, "true AS is_removed")
-            marked = lookup_join(history, addressed, RECORD_KEY, "left")
+            marked = sparse_join(history, addressed, RECORD_KEY, "left")
             kept = marked.where("is_removed IS NULL")
             self.rows.overwrite(with_origins(self.rows, kept, restated, posted))
             closing = clean_sales(self.rows.read().drop("source", "source_id"))
@@ -105,11 +112,15 @@ def _reconciliation(
         return F.count(amount).alias(f"{part}_records"), exact_sum(amount).alias(f"{part}_sales")
 
     history = marked.withColumn("removed_micros", F.when(F.col("is_removed"), F.col(TOTAL)))
-    items = F.count_distinct("item_code").alias("closing_items")
+    closing_figures = (
+        F.sum("records").alias("closing_records"),
+        exact_sum(TOTAL).alias("closing_sales"),
+        F.count("item_code").alias("closing_items"),
+    )
     sums = (
         history.groupBy(*PERIOD).agg(*figures("history"), *figures("removed", "removed_micros")),
         restated.groupBy(*PERIOD).agg(*figures("restated")),
         posted.groupBy(*PERIOD).agg(*figures("posted")),
-        closing.groupBy(*PERIOD).agg(*figures("closing"), items),
+        period_entries(closing, [PERIOD]).groupBy(*PERIOD).agg(*closing_figures),
     )
     return reduce(lambda left, right: left.join(right, list(PERIOD), "full"), sums).fillna(0)

@@ -50,6 +50,13 @@ CLEAN_SALES_DDL = """
     net_retail_sales decimal(19,6)
 """
 
+# How three of these columns follow from the others.
+CLEAN_SALES_DERIVED = {
+    "total_sales": "retail_sales + warehouse_sales",
+    "year_month": "concat_ws('-', year, month)",
+    "net_retail_sales": "retail_sales - retail_transfers",
+}
+
 DELIVERY_SCHEMA = StructType(
     [
         StructField("file_id", LongType()),

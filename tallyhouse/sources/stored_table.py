@@ -1,7 +1,7 @@
 """Partitioned Parquet tables whose updates can be repeated after a stop."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +22,16 @@ class StoredTable:
 
     Partition values must be non-null numbers or simple names. One job at a time may use a
     table through this class, and a frame read from it holds only until the next update.
+
+    ``derived`` gives the SQL of columns that always follow from the others. They are stored like
+    any other, but left out of the shuffle before a write and computed again after it.
     """
 
     spark: SparkSession
     path: str
     ddl: str
     partition_by: Sequence[str] = ()
+    derived: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing was written yet. A stopped merge is completed first."""
@@ -139,7 +143,9 @@ class StoredTable:
 
     def _clustered(self, rows: DataFrame, *within: str) -> DataFrame:
         """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        return rows.hint("rebalance", *self.partition_by, *within)
+        types = dict(rows.dtypes)
+        derived = {name: F.expr(sql).cast(types[name]) for name, sql in self.derived.items()}
+        return rows.hint("rebalance", *self.partition_by, *within).withColumns(derived)
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)

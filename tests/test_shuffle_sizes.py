@@ -1,12 +1,19 @@
 """How much the large jobs shuffle once nothing can be broadcast."""
 
+from datetime import datetime
+
 import pytest
 
 from tallyhouse.operators.cleaning import clean_sales
+from tallyhouse.operators.joins import lookup_join, sparse_join
+from tallyhouse.plans.ledger import Ledger
 from tallyhouse.reports import trends
+from tallyhouse.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 from tallyhouse.sources.scratch import materialize
 from tests.helpers import (
+    assert_same_rows,
     raw_frame,
+    rows_of,
     sale,
     sales_frame,
     shuffled_rows,
@@ -55,3 +62,38 @@ def test_the_period_rollup_counts_items_in_months_of_any_number(spark):
     for report in (trends.yearly_sales, trends.monthly_sales, trends.year_monthly_sales):
         assert report(rollup).dtypes == report(sales).dtypes
         assert report(rollup).collect() == report(sales).collect()
+
+
+@pytest.fixture(scope="module")
+def books(spark, records):
+    corrections = [
+        (1, datetime(2025, 1, 1), "delete", *sale(code="1")),
+        (2, datetime(2025, 1, 1), "upsert", *sale(code="2", retail=10)),
+    ]
+    postings = [(1, None, datetime(2025, 2, 1), *sale(code="3", retail=100))]
+    tables = ((corrections, CORRECTION_SCHEMA), (postings, FEED_SCHEMA))
+    return records, *(materialize(spark.createDataFrame(*table).coalesce(1)) for table in tables)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_is_exact_although_its_filter_errs(spark, as_if_large, monkeypatch, how):
+    monkeypatch.setattr("tallyhouse.operators.joins._MOST_WORDS", 1)
+    rows = spark.range(400).selectExpr("nullif(id % 200, 0) AS key", "id % 3 AS own")
+    table = spark.range(30).selectExpr("int(nullif(id % 25 * 9, 0)) AS key", "id AS other")
+    found, expected = (join(rows, table, ["key"], how) for join in (sparse_join, lookup_join))
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(rows_of(found), rows_of(expected))
+
+
+def test_closing_shuffles_the_history_once(spark, books, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("tallyhouse.plans.ledger.export_reports", lambda *_: None)
+    ledger = Ledger(spark, str(tmp_path))
+    with shuffled_rows(spark) as counts:
+        ledger.close(*books)
+    assert whole_shuffles(counts) == 1
+    assert rows_of(ledger.reconciliation.read().where("month = 1")) == [
+        (2020, 1, 100, 700.0, 2, 14.0, 1, 10.0, 1, 100.0, 100, 796.0, 99)
+    ]
+    december = ledger.rows.read().where("month = 12")
+    derived = december.select("total_sales", "year_month", "net_retail_sales")
+    assert rows_of(derived) == [(7.0, "2020-12", 2.0)] * 100
