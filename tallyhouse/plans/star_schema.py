@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum
 from tallyhouse.operators.cleaning import clean_sales
-from tallyhouse.operators.joins import lookup_join, sized_join
+from tallyhouse.operators.joins import fits_broadcast, lookup_join, sized_join, sparse_join
 from tallyhouse.operators.ranking import in_order
 from tallyhouse.operators.running_totals import with_running_totals
-from tallyhouse.schema import ITEM, MEASURES, PERIOD
+from tallyhouse.schema import CLEAN_SALES_DERIVED, ITEM, MEASURES, PERIOD
 from tallyhouse.sources.journal import JournaledTable, Receipts
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
@@ -24,6 +24,7 @@ _FACTS_DDL = """
     retail_transfers decimal(29,6), warehouse_sales decimal(29,6), total_sales decimal(29,6),
     total_records bigint
 """
+_FACTS_DERIVED = {"total_sales": CLEAN_SALES_DERIVED["total_sales"]}
 
 
 class IntegrityError(RuntimeError):
@@ -59,7 +60,7 @@ class StarSchema:
             dimension("suppliers", "supplier_key", "supplier"),
             dimension("items", "item_key", "item_code", "item_description", "item_type"),
         )
-        facts = StoredTable(spark, f"{folder}/facts", _FACTS_DDL, PERIOD)
+        facts = StoredTable(spark, f"{folder}/facts", _FACTS_DDL, PERIOD, _FACTS_DERIVED)
         self.facts = JournaledTable(facts, _GRAIN)
         self._postings = by_load("postings", "record_id bigint")
         self._revisions = by_load("revisions", _FACTS_DDL)
@@ -67,11 +68,11 @@ class StarSchema:
         self._merges = Receipts(spark, f"{folder}/merges")
 
     def add_history(self, sales: DataFrame) -> None:
-        """Make clean sales the first load, unless that has been done."""
+        """Make clean sales the first load, unless that has been done. They are read repeatedly."""
         if self._loads.count():
             return
         with Scratch() as scratch:
-            self.facts.base.overwrite(self._keyed_sums(sales, scratch))
+            self.facts.base.overwrite(self._keyed_sums(sales, scratch), same_keys=sales)
         self._loads.add()
 
     def add_postings(self, feed: DataFrame) -> None:
@@ -88,7 +89,7 @@ class StarSchema:
                 return
             added = scratch.store(self.facts.base.conform(self._keyed_sums(postings, scratch)))
             stored = self.facts.read().where(self.facts.base.partitions_of(added))
-            both = sized_join(stored, added.select(*_GRAIN), _GRAIN, "left_semi").union(added)
+            both = sparse_join(stored, added.select(*_GRAIN), _GRAIN, "left_semi").union(added)
             revised = both.groupBy(*_GRAIN).agg(*(F.sum(name).alias(name) for name in _FIGURES))
             self._revisions.write_partition(revised, load=load)
             self._postings.write_partition(postings, load=load)
@@ -111,27 +112,38 @@ class StarSchema:
 
     def described_facts(self) -> DataFrame:
         """Every stored fact with the text of its members."""
-        facts, attributes = self.facts.read(), []
-        for dimension in self.dimensions:
-            facts = lookup_join(facts, self.members(dimension), [dimension.key])
-            attributes += dimension.attributes
-        return facts.select(*_GRAIN, *attributes, *_FIGURES)
+        facts = described = self.facts.read()
+        # Members that can be broadcast come last, which keeps their text out of the shuffles.
+        for dimension in sorted(self.dimensions, key=lambda d: fits_broadcast(self.members(d))):
+            members = self.members(dimension)
+            described = lookup_join(described, members, [dimension.key], same_keys=facts)
+        attributes = (name for dimension in self.dimensions for name in dimension.attributes)
+        return described.select(*_GRAIN, *attributes, *_FIGURES)
 
     def _keyed_sums(self, sales: DataFrame, scratch: Scratch) -> DataFrame:
-        """The sales at the grain of the facts. Members that are new are stored on the way."""
+        """The sales at the grain of the facts. Members that are new are stored on the way.
+
+        Keys are looked up once per product, an item of a supplier. Its records find them under a
+        number, so their text is never shuffled.
+        """
+        products = keyed = scratch.store(sales.select(*ITEM).distinct())
+        for dimension in self.dimensions:
+            self._add_members(dimension, products, scratch)
+            members = dimension.table.read().drop("load")
+            keyed = lookup_join(keyed, members, dimension.attributes, same_keys=products)
+        product = _product_number(products).alias("product")
+        keys = scratch.store(keyed.select(product, "supplier_key", "item_key"))
+        records = sales.select(product, *PERIOD, *(f"{name}_micros" for name in _AMOUNTS))
         amounts = (exact_sum(f"{name}_micros").alias(name) for name in _AMOUNTS)
-        sums = scratch.store(
-            sales.groupBy(*PERIOD, *ITEM).agg(*amounts, F.count("*").alias("total_records"))
+        return (
+            lookup_join(records, keys, ["product"])
+            .groupBy(*_GRAIN)
+            .agg(*amounts, F.count("*").alias("total_records"))
         )
-        keyed = sums
-        for dimension in self.dimensions:
-            self._add_members(dimension, sums, scratch)
-            keyed = lookup_join(keyed, dimension.table.read().drop("load"), dimension.attributes)
-        return keyed
 
-    def _add_members(self, dimension: Dimension, sums: DataFrame, scratch: Scratch) -> None:
+    def _add_members(self, dimension: Dimension, products: DataFrame, scratch: Scratch) -> None:
         known, attributes = self.members(dimension), dimension.attributes
-        new = sized_join(sums.select(*attributes).distinct(), known, attributes, "left_anti")
+        new = sized_join(products.select(*attributes).distinct(), known, attributes, "left_anti")
         ones, order = scratch.store(new.withColumn("new", F.lit(1))), in_order(then_by=attributes)
         numbered = with_running_totals(ones, [], order, ["new"], scratch.store)
         members = numbered.withColumn(dimension.key, F.col("running_new") + known.count())
@@ -141,3 +153,16 @@ class StarSchema:
         for load in range(self._merges.count() + 1, self._loads.count()):
             self.facts.merge(self._revisions.read().where(F.col("load") == load))
             self._merges.add()
+
+
+def _product_number(products: DataFrame) -> Column:
+    """A hash of the item attributes, with the first seed under which no two ``products`` agree."""
+    seed = 0
+    while not products.groupBy(_product_hash(seed)).count().where("count > 1").isEmpty():
+        seed += 1
+    return _product_hash(seed)
+
+
+def _product_hash(seed: int) -> Column:
+    """The hash function skips nulls, so it is told where they are."""
+    return F.xxhash64(F.lit(seed), *ITEM, *map(F.isnull, ITEM))

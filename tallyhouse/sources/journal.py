@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, sparse_join
 from tallyhouse.sources import filesystem
 from tallyhouse.sources.stored_table import StoredTable
 
@@ -62,7 +62,7 @@ class JournaledTable:
         if not self._open_entries():
             return self.base.read()
         replaced = self._receipts.finished(self._replaced).select(*self.keys)
-        kept = lookup_join(self.base.read(), replaced, self.keys, "left_anti")
+        kept = sparse_join(self.base.read(), replaced, self.keys, "left_anti")
         return kept.unionByName(self._latest_rows())
 
     def merge(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
@@ -100,7 +100,9 @@ class JournaledTable:
             filesystem.write_note(self.base.spark, self._folded_note, {})
 
     def _latest_rows(self) -> DataFrame:
+        rows = self._receipts.finished(self._rows)
+        if self._receipts.count() == 1:
+            return rows.drop("entry")
         replaced = self._receipts.finished(self._replaced)
         latest = replaced.groupBy(*self.keys).agg(F.max("entry").alias("entry"))
-        rows = self._receipts.finished(self._rows)
         return lookup_join(rows, latest, [*self.keys, "entry"], "left_semi").drop("entry")

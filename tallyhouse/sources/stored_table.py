@@ -54,13 +54,17 @@ class StoredTable:
         schema = StructType.fromDDL(self.ddl)
         return as_decimals(rows).selectExpr(*schema.names).to(schema)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. If they are many, they are read twice."""
+    def overwrite(self, rows: DataFrame, same_keys: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole table. If they are many, one more pass finds the hot partitions.
+
+        If they are costly to compute, give a frame with the ``same_keys`` for that pass.
+        """
         filesystem.check_replaceable(self.spark, self.path)
         content = self.conform(rows)
         if self.partition_by and not looks_small(content):
             # Rebalancing goes by bytes, and a partition full of copies compresses to next to none.
-            pieces = pieces_per_key(content, self.partition_by, HOT_PARTITION_SHARE)
+            keys = content if same_keys is None else same_keys
+            pieces = pieces_per_key(keys, self.partition_by, HOT_PARTITION_SHARE)
             salted = content.withColumn("_piece", salt(content, pieces))
             self._write(self._clustered(salted, "_piece").drop("_piece"), "static")
         else:

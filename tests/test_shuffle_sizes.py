@@ -3,21 +3,25 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.joins import lookup_join, sparse_join
+from tallyhouse.plans import star_schema
 from tallyhouse.plans.ledger import Ledger
 from tallyhouse.reports import trends
 from tallyhouse.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 from tallyhouse.sources.scratch import materialize
 from tests.helpers import (
     assert_same_rows,
+    executed_plans,
     raw_frame,
     rows_of,
     sale,
     sales_frame,
     shuffled_rows,
 )
+from tests.test_plans import shuffled_columns
 
 RECORDS = [
     sale(month=month, code=str(code), retail=3, transfers=1, warehouse=4)
@@ -97,3 +101,29 @@ def test_closing_shuffles_the_history_once(spark, books, tmp_path, as_if_large,
     december = ledger.rows.read().where("month = 12")
     derived = december.select("total_sales", "year_month", "net_retail_sales")
     assert rows_of(derived) == [(7.0, "2020-12", 2.0)] * 100
+
+
+def test_facts_are_loaded_without_text_and_validated_in_place(spark, books, tmp_path, as_if_large):
+    star = star_schema.StarSchema(spark, str(tmp_path))
+    with executed_plans(spark) as plans:
+        star.add_history(clean_sales(books[0]))
+    of_facts = [columns for columns in shuffled_columns(plans) if "month" in columns]
+    assert of_facts and not any({"supplier", "item_description"} & each for each in of_facts)
+    star.add_postings(books[2])
+    with shuffled_rows(spark) as counts:
+        star.validate()
+    assert any(counts) and whole_shuffles(counts) == 0
+    facts = star.described_facts().where("total_records > 1")
+    assert rows_of(facts.select("month", "item_code", "total_sales")) == [(1, "3", 107.0)]
+
+
+def test_products_with_equal_hashes_keep_their_own_facts(spark, tmp_path, monkeypatch):
+    hashed = star_schema._product_hash
+    monkeypatch.setattr(
+        star_schema, "_product_hash", lambda seed: hashed(seed) if seed else F.hash("item_code")
+    )
+    rows = [sale(description="X", kind=None, retail=1), sale(description=None, kind="X", retail=2)]
+    star = star_schema.StarSchema(spark, str(tmp_path))
+    star.add_history(materialize(sales_frame(spark, rows)))
+    facts = star.described_facts().select("item_description", "item_type", "total_sales")
+    assert_same_rows(rows_of(facts), [("X", None, 1.0), (None, "X", 2.0)])
