@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.corrections import valid_corrections
-from tallyhouse.operators.joins import lookup_join
+from tallyhouse.operators.joins import lookup_join, sparse_join
 from tallyhouse.plans.ledger import ORIGIN_DDL, with_origins
-from tallyhouse.schema import CLEAN_SALES_DDL, PERIOD, RECORD_KEY
+from tallyhouse.schema import CLEAN_SALES_DDL, CLEAN_SALES_DERIVED, PERIOD, RECORD_KEY
 from tallyhouse.sources.scratch import Scratch
 from tallyhouse.sources.stored_table import StoredTable
 
@@ -24,7 +24,9 @@ class VersionedSales:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.versions = StoredTable(spark, f"{folder}/versions", _VERSIONS_DDL, PERIOD)
+        self.versions = StoredTable(
+            spark, f"{folder}/versions", _VERSIONS_DDL, PERIOD, CLEAN_SALES_DERIVED
+        )
 
     def rebuild(self, records: DataFrame, corrections: DataFrame, feed: DataFrame) -> None:
         """Write the table anew from the raw tables. Corrections restate history, never postings."""
@@ -32,7 +34,7 @@ class VersionedSales:
         with Scratch() as scratch:
             spans = scratch.store(_correction_spans(valid_corrections(corrections), scratch))
             first_corrected = spans.groupBy(*RECORD_KEY).agg(F.min("valid_from").alias("valid_to"))
-            history = lookup_join(
+            history = sparse_join(
                 clean_sales(records), scratch.store(first_corrected), RECORD_KEY, "left"
             )
             postings = clean_sales(feed).distinct().withColumnRenamed("received_at", "valid_from")

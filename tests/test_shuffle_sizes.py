@@ -9,6 +9,7 @@ from tallyhouse.operators.cleaning import clean_sales
 from tallyhouse.operators.joins import lookup_join, sparse_join
 from tallyhouse.plans import star_schema
 from tallyhouse.plans.ledger import Ledger
+from tallyhouse.plans.vintages import VersionedSales
 from tallyhouse.reports import trends
 from tallyhouse.schema import CORRECTION_SCHEMA, FEED_SCHEMA
 from tallyhouse.sources.scratch import materialize
@@ -127,3 +128,12 @@ def test_products_with_equal_hashes_keep_their_own_facts(spark, tmp_path, monkey
     star.add_history(materialize(sales_frame(spark, rows)))
     facts = star.described_facts().select("item_description", "item_type", "total_sales")
     assert_same_rows(rows_of(facts), [("X", None, 1.0), (None, "X", 2.0)])
+
+
+def test_versioning_shuffles_the_history_once(spark, books, tmp_path, as_if_large):
+    sales = VersionedSales(spark, str(tmp_path))
+    with shuffled_rows(spark) as counts:
+        sales.rebuild(*books)
+    assert whole_shuffles(counts) == 1
+    for instant, total in (("2025-01-01", 8400.0), ("2025-01-02", 8396.0), ("2025-03-01", 8496.0)):
+        assert rows_of(sales.books_at(instant).agg(F.sum("total_sales").alias("sum"))) == [(total,)]
