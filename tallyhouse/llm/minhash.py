@@ -9,10 +9,13 @@ tile. A crowded one is taken apart without losing a link:
 3. Any other two members have only shingles of the centre in common. A member too far from the
    centre can then match only a shorter one, up to a size that follows from the comparison. Only
    such pairs are tiled, and paragraphs that merely share a template have none.
+
+Members with many such shingles in common would meet again in as many finer buckets. Where that is
+more work than comparing all members of a centre with each other, they are tiled as one bucket.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -25,7 +28,7 @@ from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.arrays import bounds_of, each_bytes, mixed
 from tallyhouse.llm.steps import LINK_SCHEMA
-from tallyhouse.operators.joins import lookup_join, sized_join
+from tallyhouse.operators.joins import lookup_join, sized_join, sparse_join
 from tallyhouse.sources.scratch import Scratch
 
 _LINKS = pa.schema({"one": pa.int64(), "other": pa.int64()})
@@ -37,6 +40,9 @@ _COMPARISON = pa.struct(
     }
 )
 
+# In a tile of more members than this, numbering their shingles costs less than it saves.
+_FEW_MEMBERS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -50,10 +56,9 @@ class Similarity:
         words = content.lower().split()
         return set(map(b" ".join, zip(*(words[at:] for at in range(self.shingle_words)))))
 
-    def holds(self, one: set[bytes], other: set[bytes]) -> bool:
-        """Whether two non-empty sets of shingles are similar."""
-        shared = len(one & other)
-        return shared / (len(one) + len(other) - shared) >= self.threshold
+    def holds(self, shared: int, one: int, other: int) -> bool:
+        """Whether sets of ``one`` and ``other`` shingles, some ``shared``, are similar."""
+        return shared / (one + other - shared) >= self.threshold
 
     def compare(self, content: bytes, centre: bytes) -> dict:
         """How a paragraph stands to a centre.
@@ -133,13 +138,17 @@ class Verifier:
     def links(self, colliding: DataFrame) -> DataFrame:
         """Enough links to connect every two similar paragraphs among the :func:`collisions`."""
         fits = F.col("load") <= self.block_weight
-        small, crowded, comparisons = colliding.where(fits), colliding.where(~fits), []
+        small, crowded = colliding.where(fits), colliding.where(~fits)
+        comparisons, unsplit = [], []
         while len(comparisons) < self.max_splits and not crowded.isEmpty():
-            centred = crowded if comparisons else self._with_first_centres(crowded)
-            comparisons.append(self._against_centres(centred))
-            finer = collisions(_by_novel_shingles(comparisons[-1]), self.scratch, _centre())
+            if not comparisons:
+                contents, crowded = self._contents_of(crowded), self._with_first_centres(crowded)
+            comparisons.append(self._against_centres(crowded, contents))
+            finer, whole = self._split(comparisons[-1], len(comparisons))
+            unsplit.append(whole)
             small = small.unionByName(finer.where(fits).select(*small.columns))
             crowded = finer.where(~fits)
+        crowded = reduce(DataFrame.union, unsplit, crowded.select("bucket", "digest", "weight"))
         both_sides = F.explode(F.lit([True, False])).alias("seeks")
         facing, settled = crowded.select("bucket", "digest", "weight", both_sides), []
         if comparisons:
@@ -149,13 +158,40 @@ class Verifier:
         tiles = _whole_tiles(small).union(self._grid_tiles(facing))
         return reduce(DataFrame.union, settled, self._links_in(tiles))
 
+    def _contents_of(self, members: DataFrame) -> DataFrame:
+        """The contents of some members, so that comparing them does not shuffle all the others."""
+        digests = self.scratch.store(members.select("digest").distinct())
+        return self.scratch.store(sparse_join(self.contents, digests, ["digest"], "left_semi"))
+
+    def _split(self, compared: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+        """The finer buckets, and one bucket in their place for each centre where that is less work.
+
+        The work is the weight sent to tiles: a member goes to one per block of its bucket.
+        """
+        finer = collisions(_by_novel_shingles(compared), self.scratch, _centre())
+        blocks = F.ceil(F.col("load") / self.block_weight)
+        split = finer.select("parent", (F.col("weight") * blocks).alias("work"))
+        members = compared.selectExpr("centre AS parent", "digest", "weight")
+        dense = self.scratch.store(
+            members.unionByName(split, allowMissingColumns=True)
+            .groupBy("parent")
+            .agg(F.sum("weight").alias("load"), F.sum("work").alias("work"))
+            .where(F.col("work") > F.col("load") * blocks)
+            .select("parent")
+        )
+        whole = lookup_join(members, dense, ["parent"], "left_semi")
+        return (
+            lookup_join(finer, dense, ["parent"], "left_anti"),
+            whole.selectExpr(f"xxhash64(parent, -{depth}) AS bucket", "digest", "weight"),
+        )
+
     def _with_first_centres(self, crowded: DataFrame) -> DataFrame:
         """Add a ``centre``: the original of a group of near copies is in the crowd of each band."""
         ranked = crowded.withColumn("centrality", F.sum("load").over(Window.partitionBy("digest")))
         centres = ranked.groupBy("bucket").agg(_centre())
         return self.scratch.store(lookup_join(crowded, centres, ["bucket"]))
 
-    def _against_centres(self, crowded: DataFrame) -> DataFrame:
+    def _against_centres(self, crowded: DataFrame, contents: DataFrame) -> DataFrame:
         """Each ``digest`` with the ``centre`` of each of its buckets, and how they compare."""
         similarity = self.similarity
 
@@ -165,9 +201,9 @@ class Verifier:
             return pa.array(comparisons, _COMPARISON)
 
         pairs = crowded.select("digest", "weight", "centre").distinct()
-        own, central = sized_join(pairs, self.contents, ["digest"]), ("centre", "central")
+        own, central = sized_join(pairs, contents, ["digest"]), ("centre", "central")
         return self.scratch.store(
-            lookup_join(own, self.contents.toDF(*central), ["centre"], same_keys=pairs)
+            lookup_join(own, contents.toDF(*central), ["centre"], same_keys=pairs)
             .withColumn("comparison", compare("content", "central"))
             .select(*pairs.columns, "comparison.*")
             .withColumn("settled", F.col("centrality") >= similarity.threshold)
@@ -231,9 +267,10 @@ def _centre() -> Column:
 
 
 def _by_novel_shingles(compared: DataFrame) -> DataFrame:
-    """The members with a bucket for each shingle that their centre lacks."""
+    """The members with a bucket for each shingle that their centre, now ``parent``, lacks."""
     buckets = F.transform("novel", lambda shingle: F.xxhash64("centre", shingle))
-    return compared.select("digest", "weight", "settled", "centrality", buckets.alias("buckets"))
+    own = ("digest", "weight", "settled", "centrality")
+    return compared.select(*own, F.col("centre").alias("parent"), buckets.alias("buckets"))
 
 
 def _whole_tiles(colliding: DataFrame) -> DataFrame:
@@ -249,19 +286,38 @@ def _whole_tiles(colliding: DataFrame) -> DataFrame:
     )
 
 
-def _connect(members: Iterable[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
+def _connect(members: Sequence[dict], similarity: Similarity) -> Iterator[tuple[int, int]]:
     """A spanning forest of a tile. In a tile with two sides, only opposite members are compared.
 
     Once a member has met a similar one in a connected group, it skips the rest of that group.
     """
-    groups: dict[int, list[tuple[bool | None, set[bytes]]]] = {}
-    for member in members:
+    shingles = [similarity.shingles(member["content"]) for member in members]
+    sizes, shared = list(map(len, shingles)), _overlaps(shingles)
+    groups: dict[int, list[tuple[bool | None, int]]] = {}
+    for own, member in enumerate(members):
         digest, seeks = member["digest"], member["seeks"]
-        own, facing = similarity.shingles(member["content"]), None if seeks is None else not seeks
-        joined = [
-            name
-            for name, group in groups.items()
-            if any(side is facing and similarity.holds(own, other) for side, other in group)
-        ]
+        facing, joined = None if seeks is None else not seeks, []
+        for name, group in groups.items():
+            for side, at in group:
+                if side is facing and similarity.holds(shared(own, at), sizes[own], sizes[at]):
+                    joined.append(name)
+                    break
         yield from ((name, digest) for name in joined)
         groups[digest] = [*(each for name in joined for each in groups.pop(name)), (seeks, own)]
+
+
+def _overlaps(sets: Sequence[set[bytes]]) -> Callable[[int, int], int]:
+    """How many shingles two of the sets share. Many sets are compared as bits, one per shingle."""
+    if len(sets) <= _FEW_MEMBERS:
+        return lambda one, other: len(sets[one] & sets[other])
+    seen, repeated = set(), set()
+    for own in sets:
+        repeated |= own & seen
+        seen |= own
+    numbers = {shingle: number for number, shingle in enumerate(repeated)}
+    masks = []
+    for own in sets:
+        bits = np.zeros(len(numbers), bool)
+        bits[[numbers[shingle] for shingle in own & repeated]] = True
+        masks.append(int.from_bytes(np.packbits(bits).tobytes()))
+    return lambda one, other: (masks[one] & masks[other]).bit_count()

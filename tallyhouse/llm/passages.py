@@ -84,18 +84,22 @@ def remove_repeated_passages(
     texts, banding = keyed_bytes(docs), Banding.tuned(similarity.threshold, recall)
     with stored_steps(docs.sparkSession) as scratch:
         passages = scratch.store(_passages(texts, sizes, similarity, banding))
-        paragraphs = passages.where("seed IS NULL").drop("seed")
+        banded = passages.where("seed IS NULL").drop("seed")
         pieces = passages.where("seed IS NOT NULL").drop("buckets")
-        distinct = scratch.store(_distinct(paragraphs, F.first("buckets").alias("buckets")))
+        with Scratch() as steps:
+            in_pieces = scratch.store(_repeats_in_pieces(texts, pieces, sizes.window_words, steps))
+        distinct = scratch.store(_distinct(banded, F.first("buckets").alias("buckets")))
+        paragraphs = scratch.store(banded.drop("buckets"))
+        # The largest table goes before verifying, the step with the largest shuffles, begins.
+        scratch.free(passages)
         linked = _paragraph_clusters(texts, distinct, similarity, block_weight, max_splits)
         keepers = _keepers(distinct.drop("buckets"), linked, scratch)
-        in_paragraphs = lookup_join(paragraphs.drop("buckets"), keepers, ["digest"]).select(
+        in_paragraphs = lookup_join(paragraphs, keepers, ["digest"]).select(
             *ROW_KEY,
             _span().alias("paragraph"),
             F.when(_is_clear_of(_place(), F.col("keeper")), F.array(_span())).alias("later"),
             F.array("keeper.doc_id").alias("keeper_ids"),
         )
-        in_pieces = _repeats_in_pieces(texts, pieces, sizes.window_words, scratch)
         shared = F.concat(F.collect_set("paragraph"), merged_spans(_gathered("shared")))
         keeper_ids = F.array_compact(F.array_distinct(_gathered("keeper_ids")))
         verdicts = materialize(
